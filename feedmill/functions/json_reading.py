@@ -12,6 +12,7 @@ _FRAME = "feedmill_frame"
 _FRAME_SCHEMA = f"{_FRAME} array<map<string,string>>, malformed string"
 _FRAME_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
 
+STRING_MARK = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
 _INTEGER = r"-?[0-9]++"
@@ -23,26 +24,25 @@ _SECONDS = r":[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
-def object_members(text: Column) -> Column:
-    """The top-level members of `text`, last first; null unless it is exactly one JSON object."""
+def parse(text: Column) -> Column:
+    """Parse `text` for `object_members`. This is the expensive step; keep it in a column."""
     # Inside a frame, anything after the object breaks the syntax or shows up as a third item.
     framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":null}}]}}'))
-
-    def unframe(parsed: Column) -> Column:
-        items = parsed[_FRAME]
-        found, closing = F.get(items, 0), F.get(items, 1)
-        is_one_object = (
-            parsed["malformed"].isNull()
-            & (F.size(items) == 2)
-            & found.isNotNull()
-            & F.map_contains_key(closing, _FRAME)
-        )
-        names, values = F.reverse(F.map_keys(found)), F.reverse(F.map_values(found))
-        return F.when(is_one_object, F.struct(names.alias("names"), values.alias("values")))
-
-    # Going through a one-item array binds the parsed value, so the text is parsed only once.
-    parsed = F.from_json(framed, _FRAME_SCHEMA, _FRAME_OPTIONS)
-    return F.get(F.transform(F.array(parsed), unframe), 0)
+    return F.from_json(framed, _FRAME_SCHEMA, _FRAME_OPTIONS)
+
+
+def object_members(parsed: Column) -> Column:
+    """The top-level members, last first; null unless the text was exactly one JSON object."""
+    items = parsed[_FRAME]
+    found, closing = F.get(items, 0), F.get(items, 1)
+    is_one_object = (
+        parsed["malformed"].isNull()
+        & (F.size(items) == 2)
+        & found.isNotNull()
+        & F.map_contains_key(closing, _FRAME)
+    )
+    names, values = F.reverse(F.map_keys(found)), F.reverse(F.map_values(found))
+    return F.when(is_one_object, F.struct(names.alias("names"), values.alias("values")))
 
 
 def has_member(members: Column, name: str) -> Column:
@@ -56,28 +56,31 @@ def member(members: Column, name: str) -> Column:
     return F.get(members["values"], position - 1)
 
 
-def member_types(text: Column) -> Column:
-    """Like `object_members`, but each value is the name of the member's JSON type."""
-
-    # Once every string starts with an 's', a value's first character gives away its type.
-    def type_of(value: Column) -> Column:
-        first = F.substring(value, 1, 1)
-        return (
-            F.when(value.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "[", "array")
-            .when(first == "{", "object")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-
-    def describe(marked: Column) -> Column:
-        names = F.transform(marked["names"], lambda name: F.substr(name, F.lit(2)))
-        types = F.transform(marked["values"], type_of)
-        return F.when(marked.isNotNull(), F.struct(names.alias("names"), types.alias("values")))
-
-    marked = object_members(F.regexp_replace(text, _STRING_LITERAL, '"s$1'))
-    return F.get(F.transform(F.array(marked), describe), 0)
+def mark_strings(text: Column) -> Column:
+    """Start every string, member names too, with `STRING_MARK`, so that `json_type` can tell."""
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1')
+
+
+def json_type(marked_value: Column) -> Column:
+    """The JSON type of a member of a text whose strings were marked."""
+    first = F.substring(marked_value, 1, 1)
+    return (
+        F.when(marked_value.isNull(), "null")
+        .when(first == STRING_MARK, "string")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def is_string_member(text: Column, name: str) -> Column:
+    """Whether the last member called `name` is a JSON string. Parses `text` anew."""
+
+    def is_string(parsed: Column) -> Column:
+        return member(object_members(parsed), STRING_MARK + name).startswith(STRING_MARK)
+
+    return F.exists(F.array(parse(mark_strings(text))), is_string)
 
 
 def as_int64(value: Column) -> Column:

@@ -1,12 +1,10 @@
-"""The wire format of tweet messages: pure-ASCII JSON with a space after each comma and colon.
-
-`to_json` drops the spaces and writes raw UTF-8, so the format is spelled out here.
-"""
+"""Writing tweets as JSON messages. Both spellings here decode to the same six members."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from feedmill.functions.times import DAY, MICROS, utc_day
 from feedmill.schemas import FEED_TWEET
 
 # The two-character escapes of JSON. The backslash must be replaced first.
@@ -22,7 +20,13 @@ _SHORT_ESCAPES = {
 
 
 def tweet_json(tweet: Column) -> Column:
-    """The message text for a struct that holds the six tweet members in the feed's types."""
+    """Compact UTF-8 JSON for a struct that holds the six tweet members in the feed's types."""
+    members = F.struct(*(tweet[name].alias(name) for name in FEED_TWEET.names))
+    return F.to_json(members, {"ignoreNullFields": "false"})
+
+
+def ascii_tweet_json(tweet: Column) -> Column:
+    """The spelling of past messages, byte for byte: ASCII, a space after each comma and colon."""
     pieces = []
     for field in FEED_TWEET.fields:
         encode = json_string_list if isinstance(field.dataType, ArrayType) else json_string
@@ -50,10 +54,10 @@ def json_string_list(values: Column) -> Column:
 
 def feed_time(time: Column | str) -> Column:
     """A timestamp as the feed writes it: UTC, cut to milliseconds."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(time)
-    # date_format would pass through the session time zone and trip over its clock changes.
-    return F.to_csv(F.struct(wall_clock), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"})
+    # The time of day is formatted on a day on which no session time zone changes its clocks.
+    micros_of_day = F.pmod(F.unix_micros(time), F.lit(DAY * MICROS))
+    clock = F.lit("1970-01-15").cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * micros_of_day
+    return F.concat(utc_day(time).cast("string"), F.date_format(clock, "'T'HH:mm:ss.SSS'Z'"))
 
 
 def _escape_run(run: Column) -> Column:

@@ -16,12 +16,13 @@ import re
 import unicodedata
 from collections import deque
 from functools import reduce
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.text import TOKEN, cashtags, hashtags, matches_keyword, mentions, tokens
+from feedmill.functions.text import TOKEN, cashtags, hashtags, mentions, tokens
 
 _PIECE = re.compile(r'[()]|-(?=\S)|(?:\w+:)?"(?:[^"\\]|\\.)*"|[^\s()"]+|"')
 _OPERATOR = re.compile(r"([a-z_]+):(?!//)(.+)", re.DOTALL)
@@ -38,8 +39,13 @@ class _Clause(NamedTuple):
     stands_alone: bool
 
 
+def searchable(data: Column) -> Column:
+    """The `data` struct of a feed response with its `tokens`, which all rules then share."""
+    return data.withField("tokens", tokens(data["text"]))
+
+
 def rule_predicate(rule: str, tweet: Column) -> Column:
-    """Whether `tweet`, the `data` struct of a feed response, matches `rule`. Never null."""
+    """Whether `tweet`, a column made by `searchable`, matches `rule`. Never null."""
     pieces = deque(_PIECE.findall(rule))
     try:
         clause = _alternatives(pieces, tweet)
@@ -57,7 +63,7 @@ def _alternatives(pieces: deque[str], tweet: Column) -> _Clause:
     while pieces and pieces[0] == "OR":
         pieces.popleft()
         clauses.append(_sequence(pieces, tweet))
-    holds = reduce(lambda left, right: left | right, (clause.holds for clause in clauses))
+    holds = reduce(or_, (clause.holds for clause in clauses))
     return _Clause(holds, all(clause.stands_alone for clause in clauses))
 
 
@@ -65,7 +71,7 @@ def _sequence(pieces: deque[str], tweet: Column) -> _Clause:
     clauses = [_single(pieces, tweet)]
     while pieces and pieces[0] not in ("OR", ")"):
         clauses.append(_single(pieces, tweet))
-    holds = reduce(lambda left, right: left & right, (clause.holds for clause in clauses))
+    holds = reduce(and_, (clause.holds for clause in clauses))
     return _Clause(holds, any(clause.stands_alone for clause in clauses))
 
 
@@ -87,22 +93,23 @@ def _single(pieces: deque[str], tweet: Column) -> _Clause:
         name, argument = operator.groups()
         holds = _operator_test(name, _unquote(argument), tweet)
         return _Clause(F.coalesce(holds, F.lit(False)), name not in _NARROWING_OPERATORS)
-    return _Clause(F.coalesce(_text_test(piece, tweet["text"]), F.lit(False)), stands_alone=True)
+    return _Clause(F.coalesce(_text_test(piece, tweet), F.lit(False)), stands_alone=True)
 
 
-def _text_test(term: str, text: Column) -> Column:
+def _text_test(term: str, tweet: Column) -> Column:
     sign, name = term[0], term[1:]
+    text, words = tweet["text"], tweet["tokens"]
     if sign == '"':
-        return _holds_phrase(text, _unquote(term))
+        return _holds_phrase(words, _unquote(term))
     if sign == "#":
-        return F.array_contains(hashtags(text), name.lower())
+        return _holds_words(words, name) & F.array_contains(hashtags(text), name.lower())
     if sign == "@":
-        return F.array_contains(mentions(text), name.lower())
+        return _holds_words(words, name) & F.array_contains(mentions(text), name.lower())
     if sign == "$":
-        return F.array_contains(cashtags(text), name.upper())
+        return text.contains("$") & F.array_contains(cashtags(text), name.upper())
     if unicodedata.category(sign) == "So":
         return text.contains(term.removesuffix("\N{VARIATION SELECTOR-16}"))
-    return matches_keyword(text, term)
+    return _holds_words(words, term)
 
 
 def _operator_test(name: str, argument: str, tweet: Column) -> Column:
@@ -114,7 +121,7 @@ def _operator_test(name: str, argument: str, tweet: Column) -> Column:
             return F.lower(F.regexp_extract(text, rf"\ART @({TOKEN})", 1)) == handle.lower()
         case "url", fragment:
             links = F.array_join(F.regexp_extract_all(text, F.lit(_LINK), 0), " ")
-            return _holds_phrase(links, fragment)
+            return _holds_phrase(tokens(links), fragment)
         case "lang" | "source", value:
             return F.lower(tweet[name]) == value.lower()
         case "is", "retweet":
@@ -136,12 +143,18 @@ def _operator_test(name: str, argument: str, tweet: Column) -> Column:
     raise RuleError(f"unknown operator {name}:{argument}")
 
 
-def _holds_phrase(text: Column, phrase: str) -> Column:
-    def spaced(words: Column) -> Column:
-        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+def _holds_words(words: Column, wanted: str) -> Column:
+    tests = [F.array_contains(words, word) for word in _words(wanted)]
+    return reduce(and_, tests) if tests else F.lit(False)
+
+
+def _holds_phrase(words: Column, phrase: str) -> Column:
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    return _holds_words(words, phrase) & spaced.contains(f" {' '.join(_words(phrase))} ")
+
 
-    in_order = F.contains(spaced(tokens(text)), spaced(tokens(F.lit(phrase))))
-    return matches_keyword(text, phrase) & in_order
+def _words(text: str) -> list[str]:
+    return re.findall(r"\w+", text.lower())
 
 
 def _unquote(argument: str) -> str:

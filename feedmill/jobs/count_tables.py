@@ -38,8 +38,8 @@ def fill_outages(
     tweets inside an outage, so a second run adds nothing.
     """
     spark = tweets.sparkSession
-    stored_columns = spark.read.option("recursiveFileLookup", True).parquet(table).columns
-    schema = WINDOW_COUNT if "window_end" in stored_columns else SOURCE_COUNT
+    stored = AppendTable(spark, table, SOURCE_COUNT).stored_schema() or SOURCE_COUNT
+    schema = WINDOW_COUNT if "window_end" in stored.names else SOURCE_COUNT
     counts = AppendTable(spark, table, schema).create_if_absent()
 
     # The window that ends within the last `window_seconds` of an outage belongs to the next write.

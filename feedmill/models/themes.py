@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import distinct_tokens
 from feedmill.functions.times import utc_day
-from feedmill.operators.evaluation import Measured, materialize, measure
+from feedmill.operators.evaluation import Measured, materialize, measure, with_column_once
 from feedmill.operators.joins import lookup
 
-# A term must be in this many tweets, but in at most this share of them.
+# A term must be in this many tweets to be part of the vocabulary.
 MIN_TWEETS = 5
-MAX_SHARE = 0.15
 
 # A term that one language uses this many times as often as the others marks that language. Left
 # in, such terms make the model rediscover the languages instead of what is being talked about.
 LANGUAGE_MARKER_RATIO = 4
 
+# The model learns in this many steps of at least this many tweets. Steps grow with the corpus, so
+# that together they amount to at least one pass over it.
+TRAINING_STEPS = 12
+TWEETS_PER_STEP = 10_000
+
 _LINKS_HANDLES_AND_RETWEET_MARKS = r"https?://\S+|@\w+|\ART\b"
 
 
@@ -26,51 +30,32 @@ def daily_themes(
     tweets: DataFrame,
     themes: int = 12,
     vocabulary_size: int = 5_000,
+    stop_word_share: float = 0.1,
     label_terms: int = 6,
-    iterations: int = 20,
     seed: int = 0,
 ) -> DataFrame:
     """Per UTC day and theme: its distinct tweets and their share of the day.
 
-    Each tweet counts for its strongest theme, which is labelled with its heaviest `top_terms`.
-    Tweets without any term of the vocabulary count under a null theme, so a day's shares sum to 1.
+    Each tweet counts for its strongest `topic`, which is labelled with its heaviest `top_terms`.
+    Terms in more than `stop_word_share` of a language's tweets are ignored. Tweets without any term
+    of the vocabulary count under a null topic, so a day's shares sum to 1.
     """
     words = F.regexp_replace("text", _LINKS_HANDLES_AND_RETWEET_MARKS, " ")
     documents = materialize(
         tweets.where(F.col("id").isNotNull() & F.col("text").isNotNull())
         .groupBy("id", "text")
-        .agg(utc_day(F.min("created_at")).alias("created_day"), F.min("lang").alias("lang"))
-        .select("created_day", F.ifnull("lang", F.lit("")).alias("lang"), distinct_tokens(words).alias("terms"))
-    )
-    vocabulary = _vocabulary(documents, vocabulary_size)
-
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-        vectors = vectorizer.transform(documents.rows)
-        model = LDA(
-            k=themes,
-            maxIter=iterations,
-            subsamplingRate=0.25,
-            learningOffset=1.0,
-            docConcentration=[0.05],
-            optimizeDocConcentration=False,
-            seed=seed,
-        ).fit(vectors)
-        labels = [
-            " ".join(vocabulary[index] for index in row.termIndices)
-            for row in sorted(model.describeTopics(label_terms).collect())
-        ]
-        weights = vector_to_array(F.col("topicDistribution"))
-        strongest = F.array_position("weights", F.array_max("weights")).cast("int") - 1
-        assigned = (
-            model.transform(vectors)
-            .withColumn("weights", weights)
-            .withColumn("topic", F.when(F.array_max("weights") > 0, strongest))
+        .agg(
+            utc_day(F.min("created_at")).alias("created_day"),
+            F.coalesce(F.min("lang"), F.lit("")).alias("lang"),
         )
+        .select("created_day", "lang", distinct_tokens(words).alias("terms"))
+    )
+    if vocabulary := _vocabulary(documents, vocabulary_size, stop_word_share):
+        assigned, labels = _assign_topics(documents, vocabulary, themes, label_terms, seed)
     else:
-        labels = []
-        assigned = documents.rows.withColumn("topic", F.lit(None).cast("int"))
+        assigned, labels = documents.rows.withColumn("topic", F.lit(None).cast("int")), []
 
+    # A day has one row per topic here, so this window is small.
     day_total = F.sum("tweet_count").over(Window.partitionBy("created_day"))
     return (
         assigned.groupBy("created_day", "topic")
@@ -85,20 +70,54 @@ def daily_themes(
     )
 
 
-def _vocabulary(documents: Measured, size: int) -> list[str]:
-    """The `size` most used terms that are neither rare, ubiquitous nor the mark of a language."""
+def _vocabulary(documents: Measured, size: int, stop_word_share: float) -> list[str]:
+    """The `size` most used terms that are neither rare, stop words nor the mark of a language."""
     languages = measure(documents.rows.groupBy("lang").agg(F.count("*").alias("lang_tweets")))
-    uses = documents.rows.select("lang", F.explode("terms").alias("term")).groupBy("term", "lang").count()
-    tweets, main = F.col("tweets"), F.col("main")
-    elsewhere_at_same_rate = (
-        main["count"] / main["lang_tweets"] * (documents.row_count - main["lang_tweets"])
+    uses = (
+        documents.rows.select("lang", F.explode("terms").alias("term"))
+        .groupBy("term", "lang")
+        .agg(F.count("*").alias("uses"))
     )
-    marks_language = elsewhere_at_same_rate > LANGUAGE_MARKER_RATIO * (tweets - main["count"] + 1)
+    is_stop_word = F.col("uses") > MIN_TWEETS + stop_word_share * F.col("lang_tweets")
+    main_uses, main_tweets = F.col("main.uses"), F.col("main.lang_tweets")
+    due_elsewhere = main_uses / main_tweets * (documents.row_count - main_tweets)
+    marks_language = due_elsewhere > LANGUAGE_MARKER_RATIO * (F.col("tweets") - main_uses + 1)
     terms = (
         lookup(uses, languages, ["lang"])
         .groupBy("term")
-        .agg(F.sum("count").alias("tweets"), F.max(F.struct("count", "lang_tweets")).alias("main"))
-        .where(tweets.between(MIN_TWEETS, MAX_SHARE * documents.row_count) & ~marks_language)
+        .agg(
+            F.sum("uses").alias("tweets"),
+            F.bool_or(is_stop_word).alias("is_stop_word"),
+            F.max(F.struct("uses", "lang_tweets")).alias("main"),
+        )
+        .where((F.col("tweets") >= MIN_TWEETS) & ~F.col("is_stop_word") & ~marks_language)
         .orderBy(F.desc("tweets"), "term")
     )
     return [row.term for row in terms.take(size)]
+
+
+def _assign_topics(
+    documents: Measured, vocabulary: list[str], themes: int, label_terms: int, seed: int
+) -> tuple[DataFrame, list[str]]:
+    """Fit the model; return the documents with their `topic`, and each topic's label."""
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    vectors = vectorizer.transform(documents.rows)
+    step_share = max(TWEETS_PER_STEP / documents.row_count, 1 / TRAINING_STEPS)
+    model = LDA(
+        k=themes,
+        maxIter=TRAINING_STEPS,
+        subsamplingRate=min(step_share, 1.0),
+        learningOffset=0.1,
+        # A tweet is short and mostly about one thing.
+        docConcentration=[0.05],
+        optimizeDocConcentration=False,
+        seed=seed,
+    ).fit(vectors)
+    labels = [
+        " ".join(vocabulary[index] for index in row.termIndices)
+        for row in sorted(model.describeTopics(label_terms).collect())
+    ]
+    weights = vector_to_array(F.col("topicDistribution"))
+    strongest = F.array_position("weights", F.array_max("weights")).cast("int") - 1
+    weighted = with_column_once(model.transform(vectors), "weights", weights)
+    return weighted.withColumn("topic", F.when(F.array_max("weights") > 0, strongest)), labels

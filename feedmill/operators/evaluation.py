@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -29,7 +29,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a plain column's expression into every filter that uses it. It does not do so
     with the output of a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 @contextmanager
@@ -47,9 +47,12 @@ def measure(rows: DataFrame) -> Measured:
     return _measured(rows, rows.agg(*_size_totals(rows)).first().asDict())
 
 
-def materialize(rows: DataFrame, **totals: Column) -> Measured:
-    """Cut the lineage of `rows` with a table in shared scratch space, measuring it on the way."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **totals: Column) -> Measured:
+    """Cut the lineage of `rows` with a table in shared scratch space, measuring it on the way.
+
+    The table is read back by the session `spark`, if one is given.
+    """
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/rows"
     observation = Observation()
     extra = [total.alias(name) for name, total in totals.items()]

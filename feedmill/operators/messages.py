@@ -16,11 +16,12 @@ from feedmill.functions.json_reading import (
     as_int64,
     as_int64_list,
     has_member,
+    is_string_member,
     member,
-    member_types,
     object_members,
+    parse,
 )
-from feedmill.functions.json_writing import feed_time, tweet_json
+from feedmill.functions.json_writing import ascii_tweet_json, feed_time, tweet_json
 from feedmill.operators.evaluation import with_column_once
 from feedmill.schemas import FEED_TWEET
 
@@ -46,7 +47,7 @@ def with_published_tweet(messages: DataFrame) -> DataFrame:
 def encode_raw_tweets(tweets: DataFrame) -> DataFrame:
     """Add to rows of the raw table the `payload` that their publisher once sent."""
     as_sent = F.struct(
-        F.when(F.col("created_at").isNotNull(), feed_time("created_at")).alias("created_at"),
+        feed_time("created_at").alias("created_at"),
         F.col(_HISTORY).cast("array<string>").alias(_HISTORY),
         F.col("id").cast("string").alias("id"),
         "lang",
@@ -55,7 +56,7 @@ def encode_raw_tweets(tweets: DataFrame) -> DataFrame:
     )
     return (
         with_column_once(tweets, "_as_sent", as_sent)
-        .withColumn("payload", tweet_json(F.col("_as_sent")).cast("binary"))
+        .withColumn("payload", ascii_tweet_json(F.col("_as_sent")).cast("binary"))
         .drop("_as_sent")
     )
 
@@ -108,10 +109,11 @@ def with_tweet_id(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose `id` member is a string or a number, with that member as text."""
     text = F.col("id")
     could_be_other_type = text.isin("true", "false") | F.substring(text, 1, 1).isin("[", "{", '"')
+    is_string = is_string_member(payload_text(), "id")
     return (
         _with_members(deliveries)
         .select(*deliveries.columns, member(F.col("_members"), "id").alias("id"))
-        .where(F.when(could_be_other_type, _is_string_member("id")).otherwise(text.isNotNull()))
+        .where(F.when(could_be_other_type, is_string).otherwise(text.isNotNull()))
     )
 
 
@@ -120,8 +122,13 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
+def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column `name`: the members of the JSON object in `text`, or null."""
+    return with_column_once(rows.withColumn(name, parse(text)), name, object_members(F.col(name)))
+
+
 def _with_members(deliveries: DataFrame) -> DataFrame:
-    return with_column_once(deliveries, "_members", object_members(payload_text()))
+    return with_members(deliveries, "_members", payload_text())
 
 
 def _unreadable_reason() -> Column:
@@ -134,10 +141,5 @@ def _as_history(value: Column) -> Column:
     # spent only on payloads where some string may start with a bracket.
     text = F.col("payload").cast("string")
     could_be_string = text.contains('"[') | text.contains('"\\u005')
-    is_string = F.when(could_be_string, _is_string_member(_HISTORY)).otherwise(False)
+    is_string = F.when(could_be_string, is_string_member(text, _HISTORY)).otherwise(False)
     return F.when(~is_string, as_int64_list(value))
-
-
-def _is_string_member(name: str) -> Column:
-    types = F.array(member_types(F.col("payload").cast("string")))
-    return F.exists(types, lambda found: member(found, name) == "string")

@@ -26,6 +26,14 @@ def all_plans() -> dict[str, Plan]:
     }
 
 
+def run_plan(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made plan over the tables of a data folder."""
+    plans = all_plans()
+    if name not in plans:
+        raise ValueError(f"there is no plan {name!r}; choose from {', '.join(sorted(plans))}")
+    return plans[name](spark, data_dir)
+
+
 def plans_with_sql() -> list[str]:
     """The names of the plans whose result is also stated in SQL."""
     return sorted(path.stem for path in _SQL_FOLDER.glob("*.sql"))

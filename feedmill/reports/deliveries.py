@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.json_reading import member_types
+from feedmill.functions.json_reading import STRING_MARK, json_type, mark_strings
 from feedmill.functions.times import (
     DAY,
     MICROS,
@@ -15,9 +15,9 @@ from feedmill.functions.times import (
     period_number,
     period_start,
 )
-from feedmill.operators.evaluation import materialize, with_column_once
+from feedmill.operators.evaluation import materialize
 from feedmill.operators.joins import lookup
-from feedmill.operators.messages import payload_text, with_created_at
+from feedmill.operators.messages import payload_text, with_created_at, with_members
 from feedmill.operators.ordering import accumulate_before
 from feedmill.operators.windows import WINDOW_SECONDS
 from feedmill.schemas import RAW_TWEET
@@ -113,12 +113,15 @@ def compare_clocks(deliveries: DataFrame, window_seconds: int = WINDOW_SECONDS)
 
 def member_census(deliveries: DataFrame) -> DataFrame:
     """Which top-level members the payloads carry, in which JSON types, how often and when."""
-    typed = with_column_once(deliveries, "members", member_types(payload_text()))
-    is_last_of_its_name = F.array_position("members.names", F.col("member")) == F.col("index") + 1
+    is_last_of_its_name = F.array_position("members.names", F.col("name")) == F.col("index") + 1
     return (
-        typed.select("*", F.posexplode("members.names").alias("index", "member"))
+        with_members(deliveries, "members", mark_strings(payload_text()))
+        .select("*", F.posexplode("members.names").alias("index", "name"))
         .where(is_last_of_its_name)
-        .groupBy("member", F.get("members.values", "index").alias("json_type"))
+        .groupBy(
+            F.substr("name", F.lit(len(STRING_MARK) + 1)).alias("member"),
+            json_type(F.get("members.values", "index")).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("deliveries"),
             F.min("publish_time").alias("first_seen"),

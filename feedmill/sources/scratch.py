@@ -19,7 +19,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, empty folder that every executor can reach."""
-    folder = OwnFolder(spark, _shared_root(spark), f"feedmill-{label}-")
+    folder = OwnFolder.create(spark, _shared_root(spark), f"feedmill-{label}-")
     if (scope := _scope.get()) is not None:
         scope.enter_context(folder)
     else:

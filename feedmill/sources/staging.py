@@ -26,7 +26,7 @@ _DIALECT = {
 
 def new_staging_folder(spark: SparkSession, staging_root: str) -> OwnFolder:
     """Create a staging folder that belongs to this run alone."""
-    return OwnFolder(spark, staging_root, STAGING_PREFIX)
+    return OwnFolder.create(spark, staging_root, STAGING_PREFIX)
 
 
 def write_csv(rows: DataFrame, folder: OwnFolder, name: str, **options: str) -> None:

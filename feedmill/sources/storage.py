@@ -40,11 +40,14 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder with a run-unique name. The library deletes nothing but such folders."""
+    """A folder that this run has made. The library deletes nothing but such folders."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4()}")
-        self.make_folder()
+    @classmethod
+    def create(cls, spark: SparkSession, parent: str, prefix: str) -> "OwnFolder":
+        """Make a folder in `parent` that is named `prefix` plus a unique id."""
+        folder = cls(spark, f"{parent}/{prefix}{uuid.uuid4()}")
+        folder.make_folder()
+        return folder
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
@@ -52,12 +55,13 @@ class OwnFolder(Location):
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)
 
-    def publish(self, name: str, target: Location) -> None:
+    def publish(self, name: str, target: Location) -> "OwnFolder":
         """Rename the entry `name` to `target`, which thereby appears whole or not at all."""
         if target.exists():
             raise FileExistsError(f"{target.path} was written by another job")
         if not self._file_system.rename((self / name)._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path}/{name} to {target.path}")
+        return OwnFolder(self.spark, target.path)
 
     def __enter__(self) -> "OwnFolder":
         return self
@@ -68,7 +72,7 @@ class OwnFolder(Location):
 
 def draft_folder(parent: Location) -> OwnFolder:
     """A place for unfinished output inside `parent`. Spark's readers skip its name."""
-    return OwnFolder(parent.spark, parent.path, "_draft-")
+    return OwnFolder.create(parent.spark, parent.path, "_draft-")
 
 
 def _hadoop_path(spark: SparkSession, path: str):

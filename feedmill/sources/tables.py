@@ -1,7 +1,7 @@
 """Parquet tables, one class per way of writing: append, replace, replace days and upsert.
 
-Output is written to a hidden draft folder and made visible by one rename, so a failed write
-leaves a table as it was. Like streaming checkpoints, this needs storage with atomic renames.
+New rows are written out of sight and then renamed into place, so a write that fails leaves a table
+as it was. Like streaming checkpoints, this needs storage with atomic renames.
 """
 
 import uuid
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.schemas import STRING, columns
-from feedmill.sources.storage import Location, draft_folder
+from feedmill.sources.storage import Location, OwnFolder, draft_folder
+
+# A long-running upsert keeps this many of its own versions for readers that are still at work.
+KEPT_VERSIONS = 20
 
 
 class SchemaMismatchError(ValueError):
@@ -20,10 +23,18 @@ class SchemaMismatchError(ValueError):
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file, folder or `AppendTable`, with exactly the declared columns."""
-    has_loads = bool(Location(spark, path).find("load=*"))
-    reader = spark.read.schema(schema).option("recursiveFileLookup", has_loads)
-    return _declared(reader.parquet(path), schema)
+    """The declared columns of a Parquet file or folder, or of any table of this module."""
+    location = Location(spark, path)
+    reader = spark.read.schema(schema)
+    if location.find("load=*"):
+        rows = reader.option("recursiveFileLookup", True).parquet(path)
+    elif not (versions := location.find("version=*")):
+        rows = reader.parquet(path)
+    elif shards := _current_shards(location):
+        rows = reader.option("recursiveFileLookup", True).parquet(*shards.values())
+    else:
+        rows = reader.parquet(f"{path}/{versions[-1]}")
+    return _declared(rows, schema)
 
 
 def stream_table(
@@ -43,8 +54,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     if partition_by is None:
         rows.write.parquet(path)
     else:
-        # Rebalancing gathers small partitions into few files and splits huge ones over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        _spread_for_writing(rows, partition_by).write.partitionBy(partition_by).parquet(path)
 
 
 class _Table:
@@ -54,6 +64,12 @@ class _Table:
         self.path = self.location.path
         self.schema = schema
 
+    def read(self) -> DataFrame:
+        """The table's current rows; none if it has never been written."""
+        if not self.location.exists():
+            return self._empty()
+        return read_table(self.spark, self.path, self.schema)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         conformed = _declared(rows, self.schema)
         self._require_schema(conformed.schema, "the new rows have")
@@ -71,17 +87,22 @@ class _Table:
 
     def _empty(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls)
+        return self.spark.range(0).select(*nulls).limit(0)
 
 
 class AppendTable(_Table):
     """A table that only grows. Each append is one `load=<name>` subfolder."""
 
+    def stored_schema(self) -> StructType | None:
+        """The schema that the table's files really have; None if there are none."""
+        if not self.location.find("[^_.]*"):
+            return None
+        return self.spark.read.option("recursiveFileLookup", True).parquet(self.path).schema
+
     def create_if_absent(self) -> "AppendTable":
         """Create the table, or refuse an existing one that has other columns."""
-        if self.location.find("[^_.]*"):
-            stored = self.spark.read.option("recursiveFileLookup", True).parquet(self.path)
-            self._require_schema(stored.schema, "it holds")
+        if (stored := self.stored_schema()) is not None:
+            self._require_schema(stored, "it holds")
         else:
             self.location.make_folder()
         return self
@@ -95,46 +116,19 @@ class AppendTable(_Table):
             write_parquet(self._conform(rows), f"{draft.path}/rows")
             draft.publish("rows", target)
 
-    def read(self) -> DataFrame:
-        if not self.location.exists():
-            return self._empty()
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
-
 
 class DailyTable(_Table):
     """A table with one `day=<date>` subfolder per UTC day, refreshed day by day."""
 
     def replace_days(self, rows: DataFrame, day: Column) -> None:
         """Replace the days that occur in `rows` and leave all other days alone."""
-        (
-            self._conform(rows)
-            .withColumn("day", day)
-            .hint("rebalance", "day")
-            .write.partitionBy("day")
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(self.path)
-        )
-
-    def read(self) -> DataFrame:
-        return _declared(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
-
-
-class _VersionedTable(_Table):
-    """Every write adds a `version=<n>` subfolder, so readers of the old rows are not disturbed."""
+        by_day = _spread_for_writing(self._conform(rows).withColumn("day", day), "day")
+        writer = by_day.write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
-    def _versions(self) -> list[str]:
-        return self.location.find("version=*")
 
-    def _next_version(self) -> Location:
-        versions = self._versions()
-        number = int(versions[-1].removeprefix("version=")) + 1 if versions else 1
-        return self.location / f"version={number:010d}"
-
-
-class SnapshotTable(_VersionedTable):
-    """A table whose rows are replaced all at once. The highest version is the table."""
+class SnapshotTable(_Table):
+    """A table whose rows are replaced all at once: its highest `version=<n>` subfolder."""
 
     def replace(
         self,
@@ -142,8 +136,8 @@ class SnapshotTable(_VersionedTable):
         day: Column | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Replace all rows, divided by `day` if given, unless `check` raises on what was written."""
-        target = self._next_version()
+        """Replace all rows, divided by `day` if given, unless `check` raises on the new files."""
+        target = _next_version(self.location)
         rows = self._conform(rows)
         with draft_folder(self.location) as draft:
             written = f"{draft.path}/rows"
@@ -152,27 +146,17 @@ class SnapshotTable(_VersionedTable):
             else:
                 write_parquet(rows.withColumn("day", day), written, partition_by="day")
             if check is not None:
-                check(self._read_version(written))
+                check(read_table(self.spark, written, self.schema))
             draft.publish("rows", target)
 
-    def read(self) -> DataFrame:
-        versions = self._versions()
-        return self._read_version(f"{self.path}/{versions[-1]}") if versions else self._empty()
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that are no longer part of the table, for a retention policy to remove."""
-        return [f"{self.path}/{version}" for version in self._versions()[:-1]]
 
-    def _read_version(self, path: str) -> DataFrame:
-        return _declared(self.spark.read.schema(self.schema).parquet(path), self.schema)
-
-
-class KeyedTable(_VersionedTable):
+class KeyedTable(_Table):
     """A table with one row per key, kept current by upserts.
 
     Of the rows offered for a key, the one with the greatest `precedence` is kept, whenever it
     arrives, so merges can be repeated or reordered freely. Rows are stored by `shard`, a coarse
-    integer function of the key, and a merge rewrites only the shards that it touches.
+    integer function of the key. A merge writes only the shards that it touches, as
+    `version=<n>/shard=<s>`, and each shard's highest version counts.
 
     An extra column, `outcome`, tells what the last merge that offered the key found: 'inserted'
     for a new key and 'updated' for a known one. Seeded rows that no merge has met are 'kept'.
@@ -192,38 +176,32 @@ class KeyedTable(_VersionedTable):
         self._values = [_quoted(name) for name in schema.names if name not in key]
         self._precedence = precedence
         self._shard = shard
+        self._own_versions: list[OwnFolder] = []
 
     def seed(self, rows: DataFrame) -> None:
         """Fill a new table."""
-        if self._versions():
+        if self.location.find("version=*"):
             raise FileExistsError(f"{self.path} already holds a table")
-        self._write(self._winners(rows, F.lit("kept")), self._next_version())
+        self._write(self._winners(rows, F.lit("kept")), _next_version(self.location))
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert `updates`, which may hold any number of rows per key."""
-        target = self._next_version()
-        shards = self._current_shards()
-        if shards:
-            touched = {f"shard={row[0]}" for row in updates.select(self._shard).distinct().collect()}
+        target = _next_version(self.location)
+        rows = self._conform(updates.withColumn("outcome", F.lit(None).cast(STRING)))
+        if shards := _current_shards(self.location):
+            touched = [f"shard={shard}" for (shard,) in rows.select(self._shard).distinct().collect()]
             if not touched:
                 return
-            shards = {shard: path for shard, path in shards.items() if shard in touched}
-        offered = self._conform(updates.withColumn("outcome", F.lit(None).cast(STRING)))
+            if folders := [shards[name] for name in touched if name in shards]:
+                reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+                rows = reader.parquet(*folders).unionByName(rows)
         outcome = (
             F.when(F.count("outcome") == 0, "inserted")
             .when(F.count("*") > 1, "updated")
             .otherwise(F.max("outcome"))
         )
-        self._write(self._winners(self._read_shards(shards).unionByName(offered), outcome), target)
-
-    def read(self) -> DataFrame:
-        return self._read_shards(self._current_shards())
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that are no longer part of the table, for a retention policy to remove."""
-        folders = self._shard_folders()
-        current = set(_last_per_shard(folders).values())
-        return [folder for folder in folders if folder not in current]
+        self._write(self._winners(rows, outcome), target)
+        self._remove_own_superseded_versions()
 
     def _winners(self, rows: DataFrame, outcome: Column) -> DataFrame:
         winner = F.max_by(F.struct(*self._values), self._precedence)
@@ -237,23 +215,49 @@ class KeyedTable(_VersionedTable):
         with draft_folder(self.location) as draft:
             sharded = self._conform(rows).withColumn("shard", self._shard)
             write_parquet(sharded, f"{draft.path}/rows", partition_by="shard")
-            draft.publish("rows", target)
-
-    def _shard_folders(self) -> list[str]:
-        return [f"{self.path}/{folder}" for folder in self.location.find("version=*/shard=*")]
-
-    def _current_shards(self) -> dict[str, str]:
-        return _last_per_shard(self._shard_folders())
+            self._own_versions.append(draft.publish("rows", target))
 
-    def _read_shards(self, shards: dict[str, str]) -> DataFrame:
-        if not shards:
-            return self._empty()
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*shards.values())
-
-
-def _last_per_shard(folders: list[str]) -> dict[str, str]:
-    return {folder.rsplit("/", 1)[1]: folder for folder in folders}
+    def _remove_own_superseded_versions(self) -> None:
+        """Remove what this run wrote and none of the last `KEPT_VERSIONS` table states uses."""
+        if len(self._own_versions) <= KEPT_VERSIONS:
+            return
+        oldest_kept = self._own_versions[-KEPT_VERSIONS].path.rsplit("/", 1)[1]
+        shards = _current_shards(self.location, up_to=oldest_kept)
+        in_use = {folder.rsplit("/", 1)[0] for folder in shards.values()}
+        for version in self._own_versions[:-KEPT_VERSIONS]:
+            if version.path not in in_use:
+                version.remove()
+                self._own_versions.remove(version)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that a snapshot or keyed table no longer uses, for a retention policy."""
+    location = Location(spark, path)
+    if in_use := set(_current_shards(location).values()):
+        folders = (f"{location.path}/{name}" for name in location.find("version=*/shard=*"))
+        return [folder for folder in folders if folder not in in_use]
+    return [f"{location.path}/{name}" for name in location.find("version=*")[:-1]]
+
+
+def _next_version(table: Location) -> Location:
+    versions = table.find("version=*")
+    number = int(versions[-1].removeprefix("version=")) + 1 if versions else 1
+    return table / f"version={number:010d}"
+
+
+def _current_shards(table: Location, up_to: str | None = None) -> dict[str, str]:
+    """The folder of each shard's highest version, optionally as of the version `up_to`."""
+    found = (name.split("/") for name in table.find("version=*/shard=*"))
+    return {
+        shard: f"{table.path}/{version}/{shard}"
+        for version, shard in found
+        if up_to is None or version <= up_to
+    }
+
+
+def _spread_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Gather small partitions into few files and split huge ones over many tasks."""
+    return rows.hint("rebalance", partition_by)
 
 
 def _declared(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.jobs.raw_table import RawTable
+from feedmill.operators.evaluation import measure
+from feedmill.operators.joins import lookup
 from feedmill.schemas import BIGINT, DELIVERY, columns
 from feedmill.sources.tables import AppendTable
 from feedmill.sources.topics import open_topic
@@ -73,4 +75,4 @@ def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
     replaced = rows.where(F.col("replaces").isNotNull()).select(
         F.col("replaces").alias("delivery_id")
     )
-    return rows.join(replaced, "delivery_id", "left_anti").drop("replaces")
+    return lookup(rows, measure(replaced), ["delivery_id"], "left_anti").drop("replaces")

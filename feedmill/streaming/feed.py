@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.json_writing import tweet_json
-from feedmill.functions.rules import rule_predicate
+from feedmill.functions.rules import rule_predicate, searchable
 from feedmill.functions.text import distinct_tokens
+from feedmill.operators.evaluation import with_column_once
 from feedmill.operators.matching import (
     keyword_matches,
     keyword_terms,
@@ -108,13 +109,12 @@ def route_feed_by_expression(
     if not rules:
         raise ValueError("at least one rule is needed")
     verdicts = [
-        F.when(rule_predicate(rule, F.col("data")), F.lit(rule_id).cast("bigint"))
+        F.when(rule_predicate(rule, F.col("tweet")), F.lit(rule_id).cast("bigint"))
         for rule_id, rule in rules.items()
     ]
-    matches = (
-        stream_feed(spark, feed, run)
-        .where(F.col("data").isNotNull())
-        .withColumn("rule_id", F.explode(F.array_compact(F.array(*verdicts))))
+    tweets = stream_feed(spark, feed, run).where(F.col("data").isNotNull())
+    matches = with_column_once(tweets, "tweet", searchable(F.col("data"))).withColumn(
+        "rule_id", F.explode(F.array_compact(F.array(*verdicts)))
     )
 
     def write(batch: DataFrame, load: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import hashtags
-from feedmill.functions.times import MICROS, floor_div, period_end, period_start, plus_seconds
+from feedmill.functions.times import MICROS, floor_div, period_end, plus_seconds
 from feedmill.operators.intervals import least_covering
 from feedmill.operators.messages import with_tweet_id
 from feedmill.schemas import BIGINT, STRING, TIMESTAMP, columns
@@ -68,57 +68,55 @@ def measure_publish_delay(
     table: str,
     run: StreamRun,
     patience_seconds: int = 120,
+    period_seconds: int = 300,
 ) -> StreamJob:
     """Append, for each tweet on the feed, its first message on the topic and how long that took.
 
     A message counts if it was published and delivered within `patience_seconds` of the response;
     without one the response gets nulls. A stream-stream join would pair all responses and messages
     of an often repeated id. Instead, both wait in state by period: a period's responses settle
-    together, against the deliveries of that period and the next, once both streams are past them.
+    together, against the deliveries that can serve them, once both streams are past its end and
+    the patience.
     """
     delays = AppendTable(spark, table, PUBLISH_DELAY).create_if_absent()
-
-    def periods_after(time: str, count: int):
-        return plus_seconds(period_start(time, patience_seconds), count * patience_seconds)
+    patience, period = patience_seconds * MICROS, period_seconds * MICROS
+    closes_at = F.timestamp_micros((F.col("period") + 1) * period + patience)
 
     responses = (
         stream_feed(spark, feed, run)
         .where(F.col("data.id").isNotNull())
-        .select("data.id", "response_id", "received_at")
-        .withColumn("closes_at", periods_after("received_at", 2))
+        .select("data.id", "response_id", "received_at", F.unix_micros("received_at").alias("point"))
+        .withColumn("period", floor_div(F.col("point"), period))
+        .withColumn("closes_at", closes_at)
     )
-    both_periods = F.array(periods_after("delivered_at", 1), periods_after("delivered_at", 2))
+
+    # A delivery serves the responses that were received from `low` to `high`.
+    published, delivered = F.unix_micros("publish_time"), F.unix_micros("delivered_at")
+    served_periods = F.sequence(floor_div(F.col("low"), period), floor_div(F.col("high"), period))
     deliveries = (
         with_tweet_id(open_topic(spark, subscription).subscribe(run.batch_limit))
-        .select("id", "message_id", "publish_time", "delivered_at")
-        .withColumn("closes_at", F.explode(both_periods))
+        .select(
+            "id",
+            "delivered_at",
+            (F.greatest(published, delivered) - patience).alias("low"),
+            F.least(published, delivered).alias("high"),
+            F.struct(published.alias("published"), "message_id").alias("value"),
+        )
+        .where(F.col("low") <= F.col("high"))
+        .withColumn("period", F.explode(served_periods))
+        .withColumn("closes_at", closes_at)
     )
+
     waiting = on_arrival_clock(responses, run, "received_at", "closes_at").unionByName(
         on_arrival_clock(deliveries, run, "delivered_at", "closes_at"), allowMissingColumns=True
     )
+    key, point, interval = ["closes_at", "id"], ["response_id", "point"], ["low", "high", "value"]
 
     def write(batch: DataFrame, load: str) -> None:
-        delays.append(_settle(batch, patience_seconds * MICROS), load)
-
-    return StreamJob(waiting.groupBy(*waiting.columns).count(), write, run, emit="closed")
+        points = batch.where(F.col("point").isNotNull()).select(*key, *point)
+        intervals = batch.where(F.col("point").isNull()).select(*key, *interval)
+        delay_ms = floor_div(F.col("value.published") - F.col("point"), 1_000)
+        settled = least_covering(points, intervals, key, longest=patience)
+        delays.append(settled.select("*", "value.message_id", delay_ms.alias("delay_ms")), load)
 
-
-def _settle(events: DataFrame, patience_micros: int) -> DataFrame:
-    """Match responses to deliveries, each of which serves an interval of response times."""
-    published, delivered = F.unix_micros("publish_time"), F.unix_micros("delivered_at")
-    responses = events.where(F.col("response_id").isNotNull()).select(
-        "closes_at", "id", "response_id", F.unix_micros("received_at").alias("point")
-    )
-    deliveries = events.where(F.col("message_id").isNotNull()).select(
-        "closes_at",
-        "id",
-        (F.greatest(published, delivered) - patience_micros).alias("low"),
-        F.least(published, delivered).alias("high"),
-        F.struct(published.alias("published"), "message_id").alias("value"),
-    )
-    return least_covering(responses, deliveries, ["closes_at", "id"], patience_micros).select(
-        "response_id",
-        "id",
-        "value.message_id",
-        floor_div(F.col("value.published") - F.col("point"), 1_000).alias("delay_ms"),
-    )
+    return StreamJob(waiting.groupBy(*key, *point, *interval).count(), write, run, emit="closed")

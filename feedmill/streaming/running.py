@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.operators.evaluation import cached
+from feedmill.operators.evaluation import materialize
 from feedmill.session import default_settings, is_single_machine
 from feedmill.sources.scratch import scratch_scope
 from feedmill.sources.storage import Location
@@ -27,6 +27,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The metric for the number of state rows costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a busy source sends sessions rather than rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -173,10 +175,11 @@ class StreamJob:
             if self._emit is None:
                 self._write(batch, load)
                 return
-            # Counting runs the stateful step once, on all partitions, whatever `write` does.
-            with cached(batch):
-                if batch.count():
-                    self._write(batch, load)
+            # This runs the stateful step exactly once, whatever `write` does, and hands the rows
+            # to the caller's session, where adaptive execution is not switched off.
+            emitted = materialize(batch, self._rows.sparkSession)
+            if emitted.row_count:
+                self._write(emitted.rows, load)
 
     def _mark_end_of_input(self) -> bool:
         """Place the end marker if this run calls for one, and say whether it is new."""

@@ -67,6 +67,20 @@ class CountTemplate:
         return f"{self.warehouse}/{_folder_name(table_name)}"
 
 
+def launch_count_template(
+    spark: SparkSession,
+    input_subscription: str,
+    output_table: str,
+    subscriptions: Mapping[str, str],
+    warehouse: str,
+    run: StreamRun,
+    window_interval_sec: int = WINDOW_SECONDS,
+) -> StreamJob:
+    """Start the windowed count from a named subscription into a named table of `warehouse`."""
+    deployment = CountTemplate(subscriptions, warehouse, run)
+    return deployment.launch(spark, input_subscription, output_table, window_interval_sec)
+
+
 def _require_form(parameter: str, value: str, pattern: str) -> None:
     if not isinstance(value, str) or not re.fullmatch(pattern, value):
         raise ParameterError(f"{parameter} must match {pattern}, not {value!r}")

@@ -21,7 +21,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = True
+) -> None:
     """Assert equal column names, column types and rows. Floats may differ by rounding."""
     actual = _with_naive_times(result.toArrow())
     with connect(data_dir) as connection:
@@ -31,6 +33,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     for found, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same_value, found, wanted)), f"got {found}, expected {wanted}"
     assert len(actual_rows) == len(expected_rows)
+    assert actual_rows or may_be_empty
 
 
 def _with_naive_times(table: pa.Table) -> pa.Table:
