@@ -26,9 +26,8 @@ class RawTable:
         self.dead_letters = AppendTable(spark, dead_letters, DEAD_LETTER).create_if_absent()
         self._strict = strict
 
-    def append_deliveries(self, deliveries: DataFrame, load: str | None = None) -> None:
-        """Add each delivery to exactly one of the two tables. A named `load` is added once."""
-        decoded = decoded_for_storage(deliveries)
+    def append(self, decoded: DataFrame, load: str | None = None) -> None:
+        """Add each decoded delivery to exactly one of the tables. A named `load` is added once."""
         is_valid = F.col("reason").isNull()
         if self._strict:
             complaint = F.format_string("invalid delivery %d: %s", "delivery_id", "reason")
@@ -56,7 +55,7 @@ def append_backlog(
     Existing rows are not touched and nothing is merged. Name the `load` to make a rerun harmless.
     """
     raw_table = RawTable(deliveries.sparkSession, table, dead_letters)
-    raw_table.append_deliveries(deliveries, load)
+    raw_table.append(decoded_for_storage(deliveries), load)
     return raw_table.tweets.read()
 
 

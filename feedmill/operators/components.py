@@ -51,4 +51,4 @@ def _relabel(rows: DataFrame, column: str, pointers: Measured) -> DataFrame:
     """Replace the nodes in `column` by what they point at, where they point anywhere."""
     renamed = pointers.rows.select(F.col("node").alias(column), F.col("root").alias("_target"))
     found = lookup(rows, pointers._replace(rows=renamed), [column], "left")
-    return found.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return found.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)

@@ -35,16 +35,17 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions use them. Lost parts are recomputed."""
-    rows.persist()
+    # Packed into one struct, rows skip the cache's costly compression of each column.
+    packed = rows.select(F.struct("*").alias("row")).persist()
     try:
-        yield rows
+        yield packed.select("row.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()
 
 
-def measure(rows: DataFrame) -> Measured:
+def measure(rows: DataFrame, **totals: Column) -> Measured:
     """Measure a DataFrame that is cheap to compute again."""
-    return _measured(rows, rows.agg(*_size_totals(rows)).first().asDict())
+    return _measured(rows, rows.agg(*_all_totals(rows, totals)).first().asDict())
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None, **totals: Column) -> Measured:
@@ -55,8 +56,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **totals: Co
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/rows"
     observation = Observation()
-    extra = [total.alias(name) for name, total in totals.items()]
-    rows.observe(observation, *_size_totals(rows), *extra).write.parquet(path)
+    rows.observe(observation, *_all_totals(rows, totals)).write.parquet(path)
     return _measured(spark.read.schema(rows.schema).parquet(path), observation.get)
 
 
@@ -64,10 +64,11 @@ def _measured(rows: DataFrame, totals: dict[str, Any]) -> Measured:
     return Measured(rows, totals.pop("row_count"), totals.pop("byte_count") or 0, totals)
 
 
-def _size_totals(rows: DataFrame) -> list[Column]:
+def _all_totals(rows: DataFrame, further: dict[str, Column]) -> list[Column]:
     sizes = (_byte_size(rows[field.name], field.dataType) for field in rows.schema.fields)
     row_size = sum(sizes, F.lit(_ROW_OVERHEAD_BYTES))
-    return [F.count("*").alias("row_count"), F.sum(row_size).alias("byte_count")]
+    totals = {"row_count": F.count("*"), "byte_count": F.sum(row_size), **further}
+    return [total.alias(name) for name, total in totals.items()]
 
 
 def _byte_size(value: Column, kind: DataType) -> Column | int:

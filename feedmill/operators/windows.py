@@ -5,11 +5,11 @@ judged by `delivered_at`, a property of the row, and not by how far a stream hap
 Counts therefore come out the same for any batch boundaries and across restarts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import plus_seconds
-from feedmill.operators.messages import countable
+from feedmill.operators.messages import countable, decode_sources
 
 # The count job's default window size and its allowed lateness.
 WINDOW_SECONDS = 60
@@ -43,15 +43,20 @@ def with_timing(windowed: DataFrame, lateness_seconds: int) -> DataFrame:
     return windowed.withColumns({"closes_at": closes_at, "timing": timing})
 
 
-def counted_deliveries(
+def judge_deliveries(
     deliveries: DataFrame,
     window_seconds: int,
     lateness_seconds: int,
     slide_seconds: int | None = None,
 ) -> DataFrame:
-    """Each countable delivery with its source, once per window that it arrived in time for."""
-    windowed = with_windows(countable(deliveries), window_seconds, slide_seconds)
-    return with_timing(windowed, lateness_seconds).where(F.col("delivered_at") < F.col("closes_at"))
+    """Each delivery, once per window, with its `source` or a `reason`, and with its `timing`."""
+    windowed = with_windows(decode_sources(deliveries), window_seconds, slide_seconds)
+    return with_timing(windowed, lateness_seconds)
+
+
+def is_counted() -> Column:
+    """Whether a judged delivery is readable and came while its window was open."""
+    return F.col("reason").isNull() & (F.col("delivered_at") < F.col("closes_at"))
 
 
 def window_counts(deliveries: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:

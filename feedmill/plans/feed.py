@@ -60,8 +60,9 @@ def stream_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_folder(spark, "rule-changes")
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     responses, rules = FEED.path(data_dir), RULES.path(data_dir)
-    feed.publish_under_changing_rule(spark, responses, rules, f"{out}/topics", run).wait()
-    return feed.read_routed(spark, f"{out}/topics").select("response_id", "received_at", "rule_id", "id")
+    feed.publish_under_changing_rule(spark, responses, rules, f"{out}/topic", run).wait()
+    published = feed.read_tagged(spark, f"{out}/topic")
+    return published.select("response_id", "received_at", "rule_id", "id")
 
 
 def stream_rule_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,14 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any path below this folder matches a glob."""
+        return bool(self._matches(pattern))
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a glob, relative to it."""
-        matches = self._file_system.globStatus(_hadoop_path(self.spark, f"{self.path}/{pattern}"))
         depth = pattern.count("/") + 1
-        paths = (match.getPath().toString() for match in matches or [])
+        paths = (match.getPath().toString() for match in self._matches(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def make_folder(self) -> None:
@@ -38,6 +41,10 @@ class Location:
         finally:
             stream.close()
 
+    def _matches(self, pattern: str):
+        glob = _hadoop_path(self.spark, f"{self.path}/{pattern}")
+        return self._file_system.globStatus(glob) or []
+
 
 class OwnFolder(Location):
     """A folder that this run has made. The library deletes nothing but such folders."""

@@ -7,7 +7,7 @@ as it was. Like streaming checkpoints, this needs storage with atomic renames.
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a Parquet file or folder, or of any table of this module."""
     location = Location(spark, path)
     reader = spark.read.schema(schema)
-    if location.find("load=*"):
+    if location.holds("load=*"):
         rows = reader.option("recursiveFileLookup", True).parquet(path)
     elif not (versions := location.find("version=*")):
         rows = reader.parquet(path)
@@ -95,16 +95,18 @@ class AppendTable(_Table):
 
     def stored_schema(self) -> StructType | None:
         """The schema that the table's files really have; None if there are none."""
-        if not self.location.find("[^_.]*"):
+        if not self.location.holds("[^_.]*"):
             return None
         return self.spark.read.option("recursiveFileLookup", True).parquet(self.path).schema
 
     def create_if_absent(self) -> "AppendTable":
-        """Create the table, or refuse an existing one that has other columns."""
+        """Create the table with its columns and no rows, or refuse one that has other columns."""
         if (stored := self.stored_schema()) is not None:
             self._require_schema(stored, "it holds")
-        else:
-            self.location.make_folder()
+            return self
+        with draft_folder(self.location) as draft:
+            write_parquet(self._empty(), f"{draft.path}/rows")
+            draft.publish("rows", self.location / f"load=schema-{uuid.uuid4()}")
         return self
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
@@ -112,9 +114,13 @@ class AppendTable(_Table):
         target = self.location / f"load={load or uuid.uuid4()}"
         if target.exists():
             return
+        written = Observation()
+        counted = self._conform(rows).observe(written, F.count("*").alias("rows"))
         with draft_folder(self.location) as draft:
-            write_parquet(self._conform(rows), f"{draft.path}/rows")
-            draft.publish("rows", target)
+            write_parquet(counted, f"{draft.path}/rows")
+            # Most micro-batches have no dead letters, and would each leave an empty file behind.
+            if written.get["rows"]:
+                draft.publish("rows", target)
 
 
 class DailyTable(_Table):
@@ -180,7 +186,7 @@ class KeyedTable(_Table):
 
     def seed(self, rows: DataFrame) -> None:
         """Fill a new table."""
-        if self.location.find("version=*"):
+        if self.location.holds("version=*"):
             raise FileExistsError(f"{self.path} already holds a table")
         self._write(self._winners(rows, F.lit("kept")), _next_version(self.location))
 
@@ -189,7 +195,8 @@ class KeyedTable(_Table):
         target = _next_version(self.location)
         rows = self._conform(updates.withColumn("outcome", F.lit(None).cast(STRING)))
         if shards := _current_shards(self.location):
-            touched = [f"shard={shard}" for (shard,) in rows.select(self._shard).distinct().collect()]
+            offered = rows.select(self._shard).distinct().collect()
+            touched = [f"shard={shard}" for (shard,) in offered]
             if not touched:
                 return
             if folders := [shards[name] for name in touched if name in shards]:

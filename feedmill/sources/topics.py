@@ -1,32 +1,39 @@
 """Message topics: a folder of Parquet files, or Kafka where Spark has its connector.
 
-Publishers hand over `message_id`, `publish_time` and `payload`. Consumers get deliveries and keep
-their own position in their checkpoint, so any number of them can read one topic at their own pace.
+Publishers hand over `message_id`, `publish_time`, `payload` and optionally the tag `rule_id`.
+Consumers get deliveries and keep their own position in their checkpoint, so any number of them can
+read one topic at their own pace.
 """
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedmill.schemas import BIGINT, DELIVERY, columns
 from feedmill.sources.storage import Location, draft_folder
 from feedmill.sources.tables import AppendTable, read_table, stream_table, write_parquet
 
+TAGGED_DELIVERY = columns(DELIVERY, rule_id=BIGINT)
+
+# The columns of a message that travel as Kafka headers.
+_HEADERS = ("message_id", "rule_id")
+
 
 class FolderTopic:
     """A topic kept in a folder. A named load is published exactly once."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = AppendTable(spark, path, DELIVERY)
+        self._table = AppendTable(spark, path, TAGGED_DELIVERY)
 
     def create_if_absent(self) -> "FolderTopic":
-        self._table.create_if_absent()
+        self._table.location.make_folder()
         return self
 
     def publish(self, messages: DataFrame, load: str | None = None) -> None:
-        self._table.append(as_deliveries(messages), load)
+        self._table.append(as_deliveries(_with_rule_tag(messages)), load)
 
     def subscribe(self, batch_limit: int | None = None) -> DataFrame:
         """The deliveries as a stream, at most `batch_limit` files at a time."""
@@ -34,7 +41,11 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All retained deliveries as one batch."""
-        return read_table(self._spark, self._table.path, DELIVERY)
+        return self.read_tagged().drop("rule_id")
+
+    def read_tagged(self) -> DataFrame:
+        """All retained deliveries with the `rule_id` that they were published under, if any."""
+        return read_table(self._spark, self._table.path, TAGGED_DELIVERY)
 
 
 class KafkaTopic:
@@ -56,15 +67,19 @@ class KafkaTopic:
     def subscribe(self, batch_limit: int | None = None) -> DataFrame:
         """The deliveries as a stream, at most `batch_limit` records at a time."""
         limit = {} if batch_limit is None else {"maxOffsetsPerTrigger": batch_limit}
-        return self._load(self._spark.readStream.options(**limit))
+        return self._load(self._spark.readStream.options(**limit)).drop("rule_id")
 
     def read(self) -> DataFrame:
         """All retained deliveries as one batch."""
+        return self.read_tagged().drop("rule_id")
+
+    def read_tagged(self) -> DataFrame:
+        """All retained deliveries with the `rule_id` that they were published under, if any."""
         return self._load(self._spark.read)
 
-    def _load(self, reader) -> DataFrame:
-        reader = reader.options(subscribe=self._name, startingOffsets="earliest", **self._connection)
-        return from_kafka_records(reader.format("kafka").load())
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        reader = reader.format("kafka").options(subscribe=self._name, startingOffsets="earliest")
+        return from_kafka_records(reader.options(**self._connection).load())
 
 
 def open_topic(spark: SparkSession, address: str) -> FolderTopic | KafkaTopic:
@@ -90,8 +105,7 @@ def publish_by_rule(messages: DataFrame, root: str, load: str) -> None:
 
 def read_by_rule(spark: SparkSession, root: str) -> DataFrame:
     """The deliveries of all topics that `publish_by_rule` has filled, with their `rule_id`."""
-    schema = columns(DELIVERY, rule_id=BIGINT)
-    return spark.read.schema(schema).parquet(root).select(*schema.names)
+    return spark.read.schema(TAGGED_DELIVERY).parquet(root).select(*TAGGED_DELIVERY.names)
 
 
 def as_deliveries(messages: DataFrame) -> DataFrame:
@@ -103,20 +117,34 @@ def as_deliveries(messages: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns of Spark's Kafka sink. Kafka stamps the publish time itself."""
-    message_id = F.col("message_id").cast("string").cast("binary")
-    header = F.struct(F.lit("message_id").alias("key"), message_id.alias("value"))
-    return messages.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
+
+    def header(name: str) -> Column:
+        digits = F.col(name).cast("string").cast("binary")
+        return F.struct(F.lit(name).alias("key"), digits.alias("value"))
+
+    headers = F.array(*map(header, _HEADERS)).alias("headers")
+    return _with_rule_tag(messages).select(F.col("payload").alias("value"), headers)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as deliveries, numbered by partition and offset."""
+    """Rows of Spark's Kafka source as tagged deliveries, numbered by partition and offset."""
+
+    def header(name: str) -> Column:
+        found = F.get(F.filter("headers", lambda header: header["key"] == name), 0)
+        return found["value"].cast("string").try_cast("bigint")
+
     delivery_id = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
-    header = F.get(F.filter("headers", lambda header: header["key"] == "message_id"), 0)
-    message_id = header["value"].cast("string").try_cast("bigint")
     return records.select(
         delivery_id.alias("delivery_id"),
-        F.coalesce(message_id, delivery_id).alias("message_id"),
+        F.coalesce(header("message_id"), delivery_id).alias("message_id"),
         F.col("timestamp").alias("publish_time"),
         F.col("timestamp").alias("delivered_at"),
         F.coalesce("value", F.lit(b"")).alias("payload"),
+        header("rule_id").alias("rule_id"),
     )
+
+
+def _with_rule_tag(messages: DataFrame) -> DataFrame:
+    if "rule_id" in messages.columns:
+        return messages
+    return messages.withColumn("rule_id", F.lit(None).cast(BIGINT))

@@ -4,7 +4,7 @@ All of them aggregate before the shuffle, so a source with a third of the traffi
 one row per window. Sources compare as exact text, and null is a source of its own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import period_end, plus_seconds, processing_time
@@ -13,9 +13,8 @@ from feedmill.operators.ordering import top_per_group
 from feedmill.operators.windows import (
     LATENESS_SECONDS,
     WINDOW_SECONDS,
-    counted_deliveries,
-    with_timing,
-    with_windows,
+    is_counted,
+    judge_deliveries,
 )
 from feedmill.schemas import BIGINT, DEAD_LETTER, INT, STRING, TIMESTAMP, WINDOW_COUNT, columns
 from feedmill.sources.tables import AppendTable, KeyedTable
@@ -23,7 +22,9 @@ from feedmill.sources.topics import open_topic
 from feedmill.streaming.running import StreamJob, StreamRun, on_arrival_clock
 
 PANE_COUNT = columns(WINDOW_COUNT, pane=STRING)
-SESSION = columns(source=STRING, session_start=TIMESTAMP, session_last=TIMESTAMP, tweet_count=BIGINT)
+SESSION = columns(
+    source=STRING, session_start=TIMESTAMP, session_last=TIMESTAMP, tweet_count=BIGINT
+)
 LEADERBOARD = columns(window_start=TIMESTAMP, place=INT, source=STRING, message_count=BIGINT)
 SOURCE_TOTAL = columns(
     source=STRING, tweet_count=BIGINT, first_published=TIMESTAMP, last_published=TIMESTAMP
@@ -48,22 +49,22 @@ def count_sources(
     """
     counts = AppendTable(spark, table, WINDOW_COUNT).create_if_absent()
     quarantine = AppendTable(spark, dead_letters, DEAD_LETTER).create_if_absent()
-    decoded = decode_sources(_deliveries(spark, subscription, run))
-    timed = with_timing(with_windows(decoded, window_seconds), lateness_seconds)
+    deliveries = _deliveries(spark, subscription, run)
 
     # A rejected delivery passes through the aggregation as a group of its own that closes within
     # a second. One read and one parse of the subscription then serve both tables.
     is_rejected = F.col("reason").isNotNull()
     closes_at = F.when(is_rejected, period_end("delivered_at", 1)).otherwise(F.col("closes_at"))
-    rows = timed.where(is_rejected | (F.col("timing") != "dropped")).withColumns(
+    rows = judge_deliveries(deliveries, window_seconds, lateness_seconds).withColumns(
         {"rejected": F.when(is_rejected, F.struct(*DEAD_LETTER.names)), "closes_at": closes_at}
     )
+    closed = _closed_counts(rows, is_rejected | is_counted(), run, "rejected")
 
     def write(batch: DataFrame, load: str) -> None:
         counts.append(_stamped(batch.where(F.col("rejected").isNull())), load)
         quarantine.append(batch.where(F.col("rejected").isNotNull()).select("rejected.*"), load)
 
-    return StreamJob(_closed_counts(rows, run, "rejected"), write, run, emit="closed")
+    return StreamJob(closed, write, run, emit="closed")
 
 
 def count_panes(
@@ -79,14 +80,14 @@ def count_panes(
     deliveries = _deliveries(spark, subscription, run)
     is_on_time = F.col("timing") == "on_time"
     closes_at = F.when(is_on_time, F.col("window_end")).otherwise(F.col("closes_at"))
-    rows = counted_deliveries(deliveries, window_seconds, lateness_seconds).withColumns(
+    rows = judge_deliveries(deliveries, window_seconds, lateness_seconds).withColumns(
         {"pane": F.col("timing"), "closes_at": closes_at}
     )
 
     def write(batch: DataFrame, load: str) -> None:
         panes.append(_stamped(batch), load)
 
-    return StreamJob(_closed_counts(rows, run, "pane"), write, run, emit="closed")
+    return StreamJob(_closed_counts(rows, is_counted(), run, "pane"), write, run, emit="closed")
 
 
 def count_sliding(
@@ -101,12 +102,12 @@ def count_sliding(
     """Append counts over overlapping windows. A late delivery counts in those still open."""
     counts = AppendTable(spark, table, WINDOW_COUNT).create_if_absent()
     deliveries = _deliveries(spark, subscription, run)
-    rows = counted_deliveries(deliveries, window_seconds, lateness_seconds, slide_seconds)
+    rows = judge_deliveries(deliveries, window_seconds, lateness_seconds, slide_seconds)
 
     def write(batch: DataFrame, load: str) -> None:
         counts.append(_stamped(batch), load)
 
-    return StreamJob(_closed_counts(rows, run), write, run, emit="closed")
+    return StreamJob(_closed_counts(rows, is_counted(), run), write, run, emit="closed")
 
 
 def rank_sources(
@@ -120,7 +121,8 @@ def rank_sources(
 ) -> StreamJob:
     """Append each closed window's leaderboard of the sources with the most distinct messages."""
     leaderboards = AppendTable(spark, table, LEADERBOARD).create_if_absent()
-    rows = counted_deliveries(_deliveries(spark, subscription, run), window_seconds, lateness_seconds)
+    rows = judge_deliveries(_deliveries(spark, subscription, run), window_seconds, lateness_seconds)
+    closed = _closed_counts(rows, is_counted(), run, "message_id")
 
     # All groups of a window close together, so a batch holds each of its windows whole.
     def write(messages: DataFrame, load: str) -> None:
@@ -128,7 +130,7 @@ def rank_sources(
         order = [F.desc("message_count"), F.asc_nulls_last("source")]
         leaderboards.append(top_per_group(totals, ["window_start"], order, places), load)
 
-    return StreamJob(_closed_counts(rows, run, "message_id"), write, run, emit="closed")
+    return StreamJob(closed, write, run, emit="closed")
 
 
 def find_sessions(
@@ -145,9 +147,10 @@ def find_sessions(
     """
     sessions = AppendTable(spark, table, SESSION).create_if_absent()
     in_time = F.col("delivered_at") < plus_seconds("publish_time", delay_limit_seconds)
-    rows = countable(_deliveries(spark, subscription, run).where(in_time))
+    is_usable = in_time & F.col("reason").isNull()
+    rows = decode_sources(_deliveries(spark, subscription, run))
     closed = (
-        on_arrival_clock(rows, run, "delivered_at", "publish_time", delay_limit_seconds)
+        on_arrival_clock(rows, run, "delivered_at", "publish_time", delay_limit_seconds, is_usable)
         .groupBy(F.session_window("publish_time", f"{gap_seconds} seconds"), "source")
         .agg(
             F.min("publish_time").alias("session_start"),
@@ -186,10 +189,10 @@ def _deliveries(spark: SparkSession, subscription: str, run: StreamRun) -> DataF
     return open_topic(spark, subscription).subscribe(run.batch_limit)
 
 
-def _closed_counts(rows: DataFrame, run: StreamRun, *further_keys: str) -> DataFrame:
+def _closed_counts(rows: DataFrame, keep: Column, run: StreamRun, *further_keys: str) -> DataFrame:
     """Counts per window and source, each emitted once, when deliveries reach its `closes_at`."""
     return (
-        on_arrival_clock(rows, run, "delivered_at", "closes_at")
+        on_arrival_clock(rows, run, "delivered_at", "closes_at", keep=keep)
         .groupBy("closes_at", *_COUNT_KEY, *further_keys)
         .agg(F.count("*").alias("tweet_count"))
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.jobs.raw_table import RawTable
+from feedmill.jobs.raw_table import RawTable, decoded_for_storage
 from feedmill.operators.evaluation import measure
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import fits_broadcast, lookup
 from feedmill.schemas import BIGINT, DELIVERY, columns
 from feedmill.sources.tables import AppendTable
 from feedmill.sources.topics import open_topic
@@ -28,7 +28,7 @@ def export_tweets(
     """
     raw_table = RawTable(spark, table, dead_letters, strict)
     deliveries = open_topic(spark, subscription).subscribe(run.batch_limit)
-    return StreamJob(deliveries, raw_table.append_deliveries, run)
+    return StreamJob(decoded_for_storage(deliveries), raw_table.append, run)
 
 
 def deduplicate_messages(
@@ -37,21 +37,15 @@ def deduplicate_messages(
     """Keep each message's first delivery, by `delivered_at` and then `delivery_id`, in `table`.
 
     A redelivery may come at any time, so nothing could ever be evicted from stream state. The
-    table itself is the memory instead: only its key columns are read, and only in the batch's
-    range of message ids. Should an earlier delivery be read after a later one, it is appended with
-    the later one's id in `replaces`. `read_deduplicated` takes that into account.
+    table itself is the memory instead. Should an earlier delivery be read after a later one, it is
+    appended with the later one's id in `replaces`. `read_deduplicated` takes that into account.
     """
     kept = AppendTable(spark, table, KEPT_MESSAGE).create_if_absent()
     arrival = F.struct("delivered_at", "delivery_id")
     delivery = F.struct("delivery_id", "publish_time", "delivered_at", "payload")
 
     def write(batch: DataFrame, load: str) -> None:
-        lowest, highest = batch.agg(F.min("message_id"), F.max("message_id")).first()
-        known = (
-            kept.read()
-            .where(F.col("message_id").between(F.lit(lowest), F.lit(highest)))
-            .select("message_id", arrival.alias("known"))
-        )
+        known = _near_batch(kept.read(), batch).select("message_id", arrival.alias("known"))
         offered = batch.select("message_id", arrival.alias("arrival"), delivery.alias("delivery"))
         news = (
             known.unionByName(offered, allowMissingColumns=True)
@@ -76,3 +70,15 @@ def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
         F.col("replaces").alias("delivery_id")
     )
     return lookup(rows, measure(replaced), ["delivery_id"], "left_anti").drop("replaces")
+
+
+def _near_batch(kept: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least those kept messages that `batch` delivers again.
+
+    The range of the batch's ids skips most files, and their broadcast keeps the rest of the table
+    out of the shuffle. A batch that is too large for that is shuffled with its whole range.
+    """
+    message_id = F.col("message_id")
+    ids = measure(batch.select(message_id), lowest=F.min(message_id), highest=F.max(message_id))
+    in_range = kept.where(message_id.between(ids.totals["lowest"], ids.totals["highest"]))
+    return lookup(in_range, ids, ["message_id"], "left_semi") if fits_broadcast(ids) else in_range

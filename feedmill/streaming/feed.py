@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.json_writing import tweet_json
 from feedmill.functions.rules import rule_predicate, searchable
 from feedmill.functions.text import distinct_tokens
-from feedmill.operators.evaluation import with_column_once
+from feedmill.operators.evaluation import materialize, with_column_once
 from feedmill.operators.matching import (
     keyword_matches,
     keyword_terms,
@@ -66,7 +66,9 @@ def publish_feed(
     return StreamJob(messages, open_topic(spark, topic).create_if_absent().publish, run)
 
 
-def route_feed(spark: SparkSession, feed: str, rules: str, topics: str, run: StreamRun) -> StreamJob:
+def route_feed(
+    spark: SparkSession, feed: str, rules: str, topics: str, run: StreamRun
+) -> StreamJob:
     """Publish each tweet to `<topics>/rule_id=<id>` for every keyword rule that it matches.
 
     The rule table is read again for each micro-batch, so new rules need no restart.
@@ -80,20 +82,22 @@ def route_feed(spark: SparkSession, feed: str, rules: str, topics: str, run: Str
 
 
 def publish_under_changing_rule(
-    spark: SparkSession, feed: str, rules: str, topics: str, run: StreamRun
+    spark: SparkSession, feed: str, rules: str, topic: str, run: StreamRun
 ) -> StreamJob:
-    """Publish each tweet that matches the one rule active on its arrival, under that rule's id.
+    """Publish each tweet that matches the one rule active on its arrival, tagged with that rule.
 
     The rule table is read again for each micro-batch, so new rules need no restart.
     """
+    matching_tweets = open_topic(spark, topic).create_if_absent()
     received_at = F.col("received_at")
     is_active = (F.col("added_at") <= received_at) & (
         F.col("replaced_at").isNull() | (received_at < F.col("replaced_at"))
     )
 
     def write(batch: DataFrame, load: str) -> None:
-        matches = _match_keywords(batch, rule_periods(read_table(spark, rules, STREAM_RULE)))
-        publish_by_rule(feed_messages(matches.where(is_active), "rule_id"), topics, load)
+        periods = materialize(rule_periods(read_table(spark, rules, STREAM_RULE))).rows
+        matches = _match_keywords(batch, periods).where(is_active)
+        matching_tweets.publish(feed_messages(matches, "rule_id"), load)
 
     return StreamJob(_tweets(stream_feed(spark, feed, run)), write, run)
 
@@ -112,9 +116,12 @@ def route_feed_by_expression(
         F.when(rule_predicate(rule, F.col("tweet")), F.lit(rule_id).cast("bigint"))
         for rule_id, rule in rules.items()
     ]
+    # Unlike array_compact, array_except lets the verdicts be compiled.
+    matching_rules = F.array_except(F.array(*verdicts), F.array(F.lit(None).cast("bigint")))
     tweets = stream_feed(spark, feed, run).where(F.col("data").isNotNull())
-    matches = with_column_once(tweets, "tweet", searchable(F.col("data"))).withColumn(
-        "rule_id", F.explode(F.array_compact(F.array(*verdicts)))
+    tweets = with_column_once(tweets, "tweet", searchable(F.col("data")))
+    matches = with_column_once(tweets, "rule_ids", matching_rules).withColumn(
+        "rule_id", F.explode("rule_ids")
     )
 
     def write(batch: DataFrame, load: str) -> None:
@@ -133,12 +140,12 @@ def expression_rules(rule_table: DataFrame) -> dict[int, str]:
 
 def read_routed(spark: SparkSession, topics: str) -> DataFrame:
     """The tweets in a folder of rule topics, with their rule and the response they came from."""
-    return with_published_tweet(read_by_rule(spark, topics)).select(
-        "rule_id",
-        F.col("message_id").alias("response_id"),
-        F.col("publish_time").alias("received_at"),
-        "tweet.*",
-    )
+    return _tagged_tweets(read_by_rule(spark, topics))
+
+
+def read_tagged(spark: SparkSession, topic: str) -> DataFrame:
+    """The tweets on one topic, with their rule and the response they came from."""
+    return _tagged_tweets(open_topic(spark, topic).read_tagged())
 
 
 def stream_feed(spark: SparkSession, feed: str, run: StreamRun) -> DataFrame:
@@ -152,6 +159,15 @@ def _tweets(responses: DataFrame) -> DataFrame:
     )
 
 
+def _tagged_tweets(deliveries: DataFrame) -> DataFrame:
+    return with_published_tweet(deliveries).select(
+        "rule_id",
+        F.col("message_id").alias("response_id"),
+        F.col("publish_time").alias("received_at"),
+        "tweet.*",
+    )
+
+
 def _match_keywords(tweets: DataFrame, rules: DataFrame) -> DataFrame:
     index = rule_index(rules.withColumn("terms", keyword_terms("keyword")).drop("keyword"))
     return match_rules(tweets.withColumn("tokens", distinct_tokens("data.text")), index)

@@ -1,6 +1,6 @@
 """Jobs that watch the live flow: what is trending, and how fast tweets get published."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import hashtags
@@ -26,24 +26,25 @@ def find_trends(
     min_tweets: int = 3,
     min_growth: float = 2.0,
 ) -> StreamJob:
-    """Append, per closed window, the hashtags used by far more distinct tweets than in the last."""
+    """Append, per closed window, the hashtags that far more tweets use than in the one before."""
     trends = AppendTable(spark, table, TREND).create_if_absent()
 
     # A use is held for its own window and again for the next, where it counts as a previous use.
-    def role(windows_later: int):
+    def role(windows_later: int) -> Column:
         closes_at = plus_seconds(
             period_end("received_at", window_seconds), windows_later * window_seconds
         )
         return F.struct(closes_at.alias("closes_at"), F.lit(windows_later == 0).alias("is_current"))
 
+    is_tagged = F.col("data.id").isNotNull() & F.col("data.text").contains("#")
+    hashtag = F.explode_outer(F.when(is_tagged, hashtags("data.text")))
     uses = (
         stream_feed(spark, feed, run)
-        .where(F.col("data.id").isNotNull() & F.col("data.text").contains("#"))
-        .select("received_at", "data.id", F.explode(hashtags("data.text")).alias("hashtag"))
+        .select("received_at", "data.id", hashtag.alias("hashtag"))
         .select("*", F.inline(F.array(role(0), role(1))))
     )
     distinct_uses = (
-        on_arrival_clock(uses, run, "received_at", "closes_at")
+        on_arrival_clock(uses, run, "received_at", "closes_at", keep=F.col("hashtag").isNotNull())
         .groupBy("closes_at", "hashtag", "id", "is_current")
         .count()
     )
@@ -84,15 +85,16 @@ def measure_publish_delay(
 
     responses = (
         stream_feed(spark, feed, run)
-        .where(F.col("data.id").isNotNull())
-        .select("data.id", "response_id", "received_at", F.unix_micros("received_at").alias("point"))
+        .select("data.id", "response_id", "received_at")
+        .withColumn("point", F.unix_micros("received_at"))
         .withColumn("period", floor_div(F.col("point"), period))
         .withColumn("closes_at", closes_at)
     )
 
     # A delivery serves the responses that were received from `low` to `high`.
     published, delivered = F.unix_micros("publish_time"), F.unix_micros("delivered_at")
-    served_periods = F.sequence(floor_div(F.col("low"), period), floor_div(F.col("high"), period))
+    low, high = F.col("low"), F.col("high")
+    served_periods = F.sequence(floor_div(low, period), floor_div(high, period))
     deliveries = (
         with_tweet_id(open_topic(spark, subscription).subscribe(run.batch_limit))
         .select(
@@ -102,13 +104,16 @@ def measure_publish_delay(
             F.least(published, delivered).alias("high"),
             F.struct(published.alias("published"), "message_id").alias("value"),
         )
-        .where(F.col("low") <= F.col("high"))
-        .withColumn("period", F.explode(served_periods))
+        .withColumn("period", F.explode_outer(F.when(low <= high, served_periods)))
         .withColumn("closes_at", closes_at)
     )
 
-    waiting = on_arrival_clock(responses, run, "received_at", "closes_at").unionByName(
-        on_arrival_clock(deliveries, run, "delivered_at", "closes_at"), allowMissingColumns=True
+    def clocked(rows: DataFrame, arrival: str) -> DataFrame:
+        can_match = F.col("id").isNotNull() & F.col("period").isNotNull()
+        return on_arrival_clock(rows, run, arrival, "closes_at", keep=can_match)
+
+    waiting = clocked(responses, "received_at").unionByName(
+        clocked(deliveries, "delivered_at"), allowMissingColumns=True
     )
     key, point, interval = ["closes_at", "id"], ["response_id", "point"], ["low", "high", "value"]
 

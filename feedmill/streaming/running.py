@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,13 +82,19 @@ class ClosedWindowError(RuntimeError):
 
 
 def on_arrival_clock(
-    rows: DataFrame, run: StreamRun, arrival: str, event_time: str, lag_seconds: int = 0
+    rows: DataFrame,
+    run: StreamRun,
+    arrival: str,
+    event_time: str,
+    lag_seconds: int = 0,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Let state keyed by `event_time` close once `arrival` is `lag_seconds` past it.
 
     A watermark that follows publish times would be pushed ahead by a single publisher with a wrong
     clock. This one follows the time of arrival, and jumps past everything at the end of input.
-    Apply it after all filters, directly before the aggregation.
+    Rows that fail the test `keep` move the clock and are then left out, so windows also close
+    while nothing usable arrives. Apply this directly before the aggregation.
     """
     spark = rows.sparkSession
     marker_folder = _end_marker_folder(rows, run)
@@ -98,19 +104,18 @@ def on_arrival_clock(
 
     clock = F.timestamp_micros(F.lit(0)) if run.disorder_seconds is None else F.col(arrival)
     clocked = (
-        rows.withColumn("_clock", clock)
+        rows.withColumns({"_clock": clock, "_keep": F.lit(True) if keep is None else keep})
         .unionByName(end_marker, allowMissingColumns=True)
         .withWatermark("_clock", f"{lag_seconds + (run.disorder_seconds or 0)} seconds")
     )
-    # Spark finds the event-time column by its metadata, which is also how window() passes it on.
-    # Deriving the column from the clock keeps filters on it from removing the marker too early.
-    is_input = F.col("_clock") < end_of_time
-    return (
-        clocked.where(is_input)
-        .withColumn(event_time, F.when(is_input, F.col(event_time)))
-        .withMetadata(event_time, clocked.schema["_clock"].metadata)
-        .drop("_clock")
+    # Catalyst moves no test that mentions the clock below the watermark. Deriving the columns from
+    # it also makes them nullable with or without a marker, so the state's schema never changes.
+    is_kept = F.when(F.col("_keep"), F.col("_clock")) < end_of_time
+    kept = clocked.where(is_kept).select(
+        *(F.when(is_kept, F.col(name)).alias(name) for name in rows.columns)
     )
+    # Spark finds the event-time column by its metadata, which is also how window() passes it on.
+    return kept.withMetadata(event_time, clocked.schema["_clock"].metadata)
 
 
 class StreamJob:

@@ -66,7 +66,7 @@ OUT, ASIDE = "{root}/out", "{root}/aside"
 CASES = [
     Case("publish_filtered_tweets", feed.publish_feed, (FEED, "cloud", OUT), read_topic),
     Case("stream_rule_routing", feed.route_feed, (FEED, RULES, OUT), feed.read_routed),
-    Case("stream_rule_changes", feed.publish_under_changing_rule, (FEED, RULES, OUT), feed.read_routed),
+    Case("stream_rule_changes", feed.publish_under_changing_rule, (FEED, RULES, OUT), feed.read_tagged),
     Case("export_raw_tweets", export.export_tweets, (DELIVERIES, OUT, ASIDE), table_of(RAW_TWEET)),
     Case("stream_dedup_deliveries", export.deduplicate_messages, (DELIVERIES, OUT), read_kept_messages),
     Case("stream_source_counts", counts.count_sources, (DELIVERIES, OUT, ASIDE), table_of(WINDOW_COUNT)),
