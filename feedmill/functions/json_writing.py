@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from feedmill.functions.times import DAY, MICROS, utc_day
 from feedmill.schemas import FEED_TWEET
@@ -25,41 +24,51 @@ def tweet_json(tweet: Column) -> Column:
     return F.to_json(members, {"ignoreNullFields": "false"})
 
 
-def ascii_tweet_json(tweet: Column) -> Column:
-    """The spelling of past messages, byte for byte: ASCII, a space after each comma and colon."""
-    pieces = []
-    for field in FEED_TWEET.fields:
-        encode = json_string_list if isinstance(field.dataType, ArrayType) else json_string
-        opening = ", " if pieces else "{"
-        pieces += [F.lit(f'{opening}"{field.name}": '), encode(tweet[field.name])]
-    return F.concat(*pieces, F.lit("}"))
+def raw_tweet_json(tweet: Column) -> Column:
+    """JSON for a struct in the raw table's types, spaced as in past messages and with quoted ids.
 
-
-def json_string(value: Column) -> Column:
-    """`value` as an ASCII JSON string, or the word null."""
-    escaped = value
-    for character, escape in _SHORT_ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    runs = F.regexp_extract_all(escaped, F.lit("[ -~]+|[^ -~]+"), 0)
-    ascii_only = F.array_join(F.transform(runs, _escape_run), "")
-    body = F.when(value.rlike(r'[^ -~]|["\\]'), ascii_only).otherwise(value)
-    return F.coalesce(F.concat(F.lit('"'), body, F.lit('"')), F.lit("null"))
+    Only the two-character escapes are applied. `escape_unprintable` completes the spelling.
+    """
+    history = F.transform(tweet["edit_history_tweet_ids"], lambda id_: _quoted(id_.cast("string")))
+    members = {
+        "created_at": _quoted(feed_time(tweet["created_at"])),
+        "edit_history_tweet_ids": _enclosed("[", F.array_join(history, ", "), "]"),
+        "id": _quoted(tweet["id"].cast("string")),
+        **{name: _quoted(_with_short_escapes(tweet[name])) for name in ("lang", "source", "text")},
+    }
+    written = (F.concat(F.lit(f'"{name}": '), value) for name, value in members.items())
+    return _enclosed("{", F.concat_ws(", ", *written), "}")
 
 
-def json_string_list(values: Column) -> Column:
-    """`values` as a JSON array of ASCII strings, or the word null."""
-    items = F.array_join(F.transform(values, json_string), ", ")
-    return F.coalesce(F.concat(F.lit("["), items, F.lit("]")), F.lit("null"))
+def escape_unprintable(json_text: Column) -> Column:
+    """Spell all but printable ASCII as \\u and four lower-case hex digits per UTF-16 unit."""
+    runs = F.regexp_extract_all(json_text, F.lit("[ -~]+|[^ -~]+"), 0)
+    return F.array_join(F.transform(runs, _escape_run), "")
 
 
 def feed_time(time: Column | str) -> Column:
     """A timestamp as the feed writes it: UTC, cut to milliseconds."""
     # The time of day is formatted on a day on which no session time zone changes its clocks.
     micros_of_day = F.pmod(F.unix_micros(time), F.lit(DAY * MICROS))
-    clock = F.lit("1970-01-15").cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * micros_of_day
+    midnight = F.lit("1970-01-15").cast("timestamp_ntz")
+    clock = midnight + F.expr("INTERVAL 1 MICROSECOND") * micros_of_day
     return F.concat(utc_day(time).cast("string"), F.date_format(clock, "'T'HH:mm:ss.SSS'Z'"))
 
 
+def _quoted(text: Column) -> Column:
+    return _enclosed('"', text, '"')
+
+
+def _enclosed(opening: str, text: Column, closing: str) -> Column:
+    return F.coalesce(F.concat(F.lit(opening), text, F.lit(closing)), F.lit("null"))
+
+
+def _with_short_escapes(text: Column) -> Column:
+    for character, escape in _SHORT_ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
 def _escape_run(run: Column) -> Column:
     utf16_units = F.lower(F.hex(F.encode(run, "UTF-16BE")))
     escaped = F.regexp_replace(utf16_units, "....", r"\\u$0")

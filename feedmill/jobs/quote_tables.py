@@ -1,9 +1,15 @@
 """Long price tables for all symbols: screened, kept current and versioned."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from feedmill.functions.times import DAY, MICROS
+from feedmill.operators.evaluation import materialize
+from feedmill.operators.joins import crowded_keys, lookup, rows_per_task
+from feedmill.operators.ordering import accumulate_before
 from feedmill.operators.prices import DOWNLOAD_ORDER, PRICE_COLUMNS, is_finite
 from feedmill.schemas import DATE, DOUBLE, INT, QUOTE, STRING, TIMESTAMP, columns
 from feedmill.sources.tables import KeyedTable, SnapshotTable
@@ -18,6 +24,8 @@ PRICE_VERSION = columns(
     valid_to=TIMESTAMP,
 )
 
+_BAR = ("symbol", "trade_date")
+
 
 def screen_quotes(quotes: DataFrame, clean: str, quarantine: str) -> DataFrame:
     """Divide `quotes` between two tables and return the quarantined ones with their `problems`."""
@@ -34,11 +42,11 @@ def screen_quotes(quotes: DataFrame, clean: str, quarantine: str) -> DataFrame:
 def current_quote_table(spark: SparkSession, path: str) -> KeyedTable:
     """The latest quote of each symbol and day, stored by month."""
     month = F.year("trade_date") * 100 + F.month("trade_date")
-    return KeyedTable(spark, path, QUOTE, ["symbol", "trade_date"], F.struct(*DOWNLOAD_ORDER), month)
+    return KeyedTable(spark, path, QUOTE, _BAR, F.struct(*DOWNLOAD_ORDER), month)
 
 
 def upsert_quotes(quotes: DataFrame, table: str) -> DataFrame:
-    """Merge downloads into `table`, creating it if absent, and return it. Older quotes never win."""
+    """Merge downloads into `table`, created if absent, and return it. Older quotes never win."""
     current = current_quote_table(quotes.sparkSession, table)
     current.merge(quotes)
     return current.read()
@@ -52,33 +60,50 @@ def write_price_versions(quotes: DataFrame, table: str) -> DataFrame:
 
 
 def price_versions(quotes: DataFrame) -> DataFrame:
-    """One row per run of downloads that agree on a symbol's `adj_close` for a day."""
-    history = Window.partitionBy("symbol", "trade_date").orderBy("fetched_at")
-    price = F.struct("adj_close")
-    return (
-        quotes.groupBy("symbol", "trade_date", "fetched_at")
-        .agg(F.max_by("adj_close", "quote_id").alias("adj_close"))
-        .withColumn("is_new", ~price.eqNullSafe(F.lag(price).over(history)))
-        .where("is_new")
-        .select(
-            "symbol",
-            "trade_date",
-            F.row_number().over(history).alias("version_no"),
-            "adj_close",
-            F.col("fetched_at").alias("valid_from"),
-            F.lead("fetched_at").over(history).alias("valid_to"),
-        )
+    """One row per run of downloads that agree on a symbol's `adj_close` for a day.
+
+    The downloads of one bar are ordered in one task, unless there are too many for that. Those of
+    such bars are ordered within seconds, the seconds within days, and then the days.
+    """
+    quotes = quotes.select(*_BAR, *DOWNLOAD_ORDER, "adj_close")
+    crowded = crowded_keys(quotes, _BAR, rows_per_task(quotes))
+    if not crowded.row_count:
+        return _versions(quotes.repartition(*_BAR))
+    ordinary = lookup(quotes, crowded, _BAR, "left_anti").repartition(*_BAR)
+    of_crowded_bars = lookup(quotes, crowded, _BAR, "left_semi")
+    return _versions(ordinary).union(_versions(of_crowded_bars, block_sizes=[MICROS, DAY]))
+
+
+def _versions(quotes: DataFrame, block_sizes: Sequence[int] = ()) -> DataFrame:
+    def accumulate(rows: DataFrame, name: str, combine, value: Column, order: Column) -> DataFrame:
+        rows = materialize(rows).rows if block_sizes else rows
+        return accumulate_before(rows, name, combine, value, order, block_sizes, _BAR)
+
+    time = F.unix_micros("fetched_at")
+    downloads = quotes.groupBy(*_BAR, "fetched_at").agg(
+        F.max_by("adj_close", "quote_id").alias("adj_close")
+    )
+    compared = accumulate(downloads, "previous", F.max, F.struct("fetched_at", "adj_close"), time)
+    is_repeat = F.col("previous").isNotNull() & F.equal_null("adj_close", "previous.adj_close")
+    numbered = accumulate(compared.where(~is_repeat), "earlier", F.sum, F.lit(1), time)
+    return accumulate(numbered, "valid_to", F.min, F.col("fetched_at"), -time).select(
+        *_BAR,
+        (F.zeroifnull("earlier") + 1).cast("int").alias("version_no"),
+        "adj_close",
+        F.col("fetched_at").alias("valid_from"),
+        "valid_to",
     )
 
 
 def _quote_checks() -> dict[str, Column]:
     """Each problem's name and the test, never null, that finds it."""
     low, high = F.col("low_price"), F.col("high_price")
-    bar_is_finite = F.least(*map(is_finite, ("open_price", "high_price", "low_price", "close_price")))
+    bar_is_finite = F.least(*(is_finite(name) for name in PRICE_COLUMNS if name != "adj_close"))
     within_range = F.col("open_price").between(low, high) & F.col("close_price").between(low, high)
+    not_positive = (is_finite(name) & (F.col(name) <= 0) for name in PRICE_COLUMNS)
     return {
         "missing_price": ~F.least(*map(is_finite, PRICE_COLUMNS)),
-        "not_positive": F.greatest(*(is_finite(name) & (F.col(name) <= 0) for name in PRICE_COLUMNS)),
+        "not_positive": F.greatest(*not_positive),
         "bad_range": bar_is_finite & ~within_range,
         "bad_volume": F.col("volume").isNull() | (F.col("volume") < 0),
         "bad_symbol": F.col("symbol").isNull() | F.col("symbol").rlike(r"\A\z|[a-z ]"),

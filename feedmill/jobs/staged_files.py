@@ -3,12 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.price_files import (
-    accepted_records,
-    bad_records,
-    check_price_files,
-    long_prices,
-)
+from feedmill.operators.evaluation import cached, materialize
+from feedmill.operators.price_files import accepted_records, check_price_files, long_prices
 from feedmill.schemas import (
     BIGINT,
     DATE,
@@ -34,14 +30,15 @@ def validate_files(
     objects: DataFrame, rejects: str, tickers: tuple[str, ...] = TRACKED_TICKERS
 ) -> DataFrame:
     """Replace `rejects` with every bad record, and return a verdict on each price file."""
-    checked = check_price_files(objects, tickers)
-    SnapshotTable(objects.sparkSession, rejects, REJECTED_RECORD).replace(bad_records(checked))
-    return checked.select(
+    verdicts = materialize(check_price_files(objects, tickers).drop("body", "records")).rows
+    faults = verdicts.select("*", F.inline("faults"))
+    SnapshotTable(objects.sparkSession, rejects, REJECTED_RECORD).replace(faults)
+    return verdicts.select(
         "object_id",
         "status",
-        F.size("records").cast("bigint").alias("record_count"),
-        F.size("bad_numbers").cast("bigint").alias("bad_records"),
-        F.get("bad_numbers", 0).cast("bigint").alias("first_bad_record"),
+        "record_count",
+        F.size("faults").cast("bigint").alias("bad_records"),
+        F.get("faults", 0)["record_no"].alias("first_bad_record"),
     )
 
 
@@ -53,10 +50,10 @@ def load_files(
     The other price files give no rows and are listed in `refused` with the reason.
     """
     spark = objects.sparkSession
-    checked = check_price_files(objects, tickers)
     prices = SnapshotTable(spark, table, columns(columns(bucket_name=STRING), wide_prices(tickers)))
-    SnapshotTable(spark, refused, REFUSED_FILE).replace(refused_files(checked))
-    prices.replace(accepted_records(checked, ["bucket_name"], tickers))
+    with cached(check_price_files(objects, tickers)) as checked:
+        SnapshotTable(spark, refused, REFUSED_FILE).replace(refused_files(checked))
+        prices.replace(accepted_records(checked, ["bucket_name"], tickers))
     return prices.read()
 
 

@@ -1,12 +1,9 @@
 """PageRank on an undirected, weighted graph."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.evaluation import materialize
+from feedmill.operators.evaluation import Measured, materialize
 from feedmill.operators.joins import fits_broadcast, lookup, rows_per_task
 
 STEPS_PER_CHECKPOINT = 10
@@ -33,63 +30,62 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if not nodes.row_count:
         return nodes.rows.select("node", "neighbours", F.lit(0.0).alias("score"))
 
-    # A hub's edges are cut into slices that each get a copy of its score. Every node also has an
-    # edge to itself without weight, which hands its own state on to the next step.
-    slices = F.ceil(F.col("neighbours") / rows_per_task(links))
+    routes = _routes(edges, nodes, damping)
+    base = (1 - damping) / nodes.row_count
+    every_slice = F.explode(F.sequence(F.lit(0), _slice_count(links) - 1)).alias("slice")
+    next_state = _next_state(base, damping)
+    unsettled = F.count_if(F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score"))
+
+    start = base + damping * F.col("strength") / nodes.totals["strength"]
+    state = nodes.rows.withColumns({"score": start, "previous": start, "boost": F.lit(1.0)})
+    for _ in range(MAX_CHECKPOINTS):
+        for _ in range(STEPS_PER_CHECKPOINT):
+            sent = state.select("*", every_slice).join(routes, ["node", "slice"])
+            state = sent.groupBy(F.col("target").alias("node")).agg(*next_state)
+        checkpoint = materialize(state, unsettled=unsettled)
+        state = checkpoint.rows
+        if not checkpoint.totals["unsettled"]:
+            return state.select("node", "neighbours", "score")
+    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
+
+
+def _routes(edges: DataFrame, nodes: Measured, damping: float) -> DataFrame:
+    """The `share` of its score that each `node` passes to each `target`.
+
+    A hub's edges are cut into slices that each get a copy of its score. Every node also has a route
+    to itself without a share, which hands its own state on to the next step.
+    """
     flows = lookup(edges, nodes, ["node"]).select(
         "node",
-        F.pmod(F.xxhash64("target"), slices).alias("slice"),
+        F.pmod(F.xxhash64("target"), _slice_count(edges)).alias("slice"),
         "target",
         (damping * F.col("weight") / F.col("strength")).alias("share"),
     )
     loops = nodes.rows.select("node", F.lit(0), F.col("node"), F.lit(0.0))
     routes = materialize(flows.union(loops))
-    route_rows = F.broadcast(routes.rows) if fits_broadcast(routes) else routes.rows.hint("merge")
+    return F.broadcast(routes.rows) if fits_broadcast(routes) else routes.rows.hint("merge")
 
-    base = (1 - damping) / nodes.row_count
-    is_loop = F.col("node") == F.col("target")
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    gathered = [
-        (base + F.sum(F.col("share") * F.col("score"))).alias("inflow"),
-        *(
-            F.max(F.when(is_loop, F.col(name))).alias(name)
-            for name in ("neighbours", "score", "previous")
-        ),
-    ]
-
-    def advance(state: DataFrame, boost: float) -> DataFrame:
-        score = boost * F.col("inflow") + (1 - boost) * F.col("previous")
-        return (
-            state.withColumn("slice", every_slice)
-            .join(route_rows, ["node", "slice"])
-            .groupBy("target")
-            .agg(*gathered)
-            .select("target", "neighbours", score, "score")
-            .toDF("node", "neighbours", "score", "previous")
-        )
 
-    start = base + damping * F.col("strength") / nodes.totals["strength"]
-    state = nodes.rows.select("node", "neighbours", start.alias("score"), start.alias("previous"))
-    unsettled = F.count_if(F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score"))
-    boosts = _chebyshev_boosts(damping)
-    for _ in range(MAX_CHECKPOINTS):
-        for boost in islice(boosts, STEPS_PER_CHECKPOINT):
-            state = advance(state, boost)
-        checkpoint = materialize(state, unsettled=unsettled)
-        state = checkpoint.rows
-        if not checkpoint.totals["unsettled"]:
-            return state.drop("previous")
-    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
+def _slice_count(rows: DataFrame) -> Column:
+    return F.ceil(F.col("neighbours") / rows_per_task(rows))
 
 
-def _chebyshev_boosts(damping: float) -> Iterator[float]:
-    """The weights of Chebyshev semi-iteration (Golub and Varga, 1961).
+def _next_state(base: float, damping: float) -> list[Column]:
+    """One step of Chebyshev semi-iteration (Golub and Varga, 1961) over what reaches a target.
 
-    An undirected graph has real eigenvalues, so with them the error shrinks by about 0.56 per step
-    at a damping of 0.85, and a given accuracy takes under a third of the plain method's shuffles.
+    An undirected graph has real eigenvalues, so the error shrinks by about 0.56 per step at a
+    damping of 0.85, and a given accuracy takes under a third of the plain method's shuffles.
     """
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - damping**2 * boost / 4)
-        yield boost
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("node") == F.col("target"), F.col(name)))
+
+    boost = own("boost")
+    inflow = base + F.sum(F.col("share") * F.col("score"))
+    next_boost = 1 / (1 - damping**2 * F.when(boost == 1, 2.0).otherwise(boost) / 4)
+    return [
+        own("neighbours").alias("neighbours"),
+        (boost * inflow + (1 - boost) * own("previous")).alias("score"),
+        own("score").alias("previous"),
+        next_boost.alias("boost"),
+    ]

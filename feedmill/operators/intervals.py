@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.evaluation import materialize
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import crowded_keys, lookup
 
 # A key with more points and intervals than this is matched through aligned blocks.
 DIRECT_MATCH_LIMIT = 64
@@ -22,14 +22,8 @@ def least_covering(
     """
     key = list(key)
     intervals = intervals.where(F.col("low") <= F.col("high"))
-    crowded = materialize(
-        points.select(*key)
-        .unionByName(intervals.select(*key))
-        .groupBy(*key)
-        .count()
-        .where(F.col("count") > DIRECT_MATCH_LIMIT)
-        .select(*key)
-    )
+    both_sides = points.select(*key).unionByName(intervals.select(*key))
+    crowded = crowded_keys(both_sides, key, DIRECT_MATCH_LIMIT)
     if crowded.row_count:
         sparse = (lookup(side, crowded, key, "left_anti") for side in (points, intervals))
         dense = (lookup(side, crowded, key, "left_semi") for side in (points, intervals))

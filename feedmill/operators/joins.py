@@ -29,6 +29,11 @@ def rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, None) or DEFAULT_ROWS_PER_TASK)
 
 
+def crowded_keys(rows: DataFrame, key: Sequence[str], limit: int) -> Measured:
+    """The keys that have more than `limit` of the `rows`, for `lookup` to set those rows apart."""
+    return materialize(rows.groupBy(*key).count().where(F.col("count") > limit).select(*key))
+
+
 def lookup(
     facts: DataFrame,
     reference: Measured,

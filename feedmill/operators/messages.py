@@ -21,9 +21,9 @@ from feedmill.functions.json_reading import (
     object_members,
     parse,
 )
-from feedmill.functions.json_writing import ascii_tweet_json, feed_time, tweet_json
+from feedmill.functions.json_writing import escape_unprintable, raw_tweet_json, tweet_json
 from feedmill.operators.evaluation import with_column_once
-from feedmill.schemas import FEED_TWEET
+from feedmill.schemas import FEED_TWEET, RAW_TWEET
 
 _HISTORY = "edit_history_tweet_ids"
 
@@ -46,19 +46,9 @@ def with_published_tweet(messages: DataFrame) -> DataFrame:
 
 def encode_raw_tweets(tweets: DataFrame) -> DataFrame:
     """Add to rows of the raw table the `payload` that their publisher once sent."""
-    as_sent = F.struct(
-        feed_time("created_at").alias("created_at"),
-        F.col(_HISTORY).cast("array<string>").alias(_HISTORY),
-        F.col("id").cast("string").alias("id"),
-        "lang",
-        "source",
-        "text",
-    )
-    return (
-        with_column_once(tweets, "_as_sent", as_sent)
-        .withColumn("payload", ascii_tweet_json(F.col("_as_sent")).cast("binary"))
-        .drop("_as_sent")
-    )
+    as_sent = escape_unprintable(F.col("payload")).cast("binary")
+    spaced = raw_tweet_json(F.struct(*RAW_TWEET.names))
+    return with_column_once(tweets, "payload", spaced).withColumn("payload", as_sent)
 
 
 def decode_tweets(deliveries: DataFrame, require_source: bool = False) -> DataFrame:

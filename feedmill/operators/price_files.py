@@ -18,24 +18,31 @@ def staging_objects(objects: DataFrame) -> DataFrame:
 
 
 def check_price_files(objects: DataFrame, tickers: tuple[str, ...] = TRACKED_TICKERS) -> DataFrame:
-    """The price files with their `records` after the header, `bad_numbers` and a `status`.
+    """The price files with a `status`, their `record_count` and their `faults`.
 
-    Records are numbered from 1. The status is the first of 'empty', 'header_mismatch' and
-    'bad_records' that applies, else 'ok'.
+    The status is the first of 'empty', 'header_mismatch' and 'bad_records' that applies, else 'ok'.
+    Faults are the bad records after the header with their numbers, counted from 1. A file's text
+    is kept once: as `records` if it is 'ok', and otherwise as its `body`.
     """
 
-    def number_if_bad(record: Column, index: Column) -> Column:
-        return F.when(~csv_text.is_price_record(record, len(tickers)), index + 1)
+    def fault(record: Column, index: Column) -> Column:
+        numbered = F.struct((index + 1).cast("bigint").alias("record_no"), record.alias("record"))
+        return F.when(~csv_text.is_price_record(record, len(tickers)), numbered)
 
     status = (
         F.when(F.col("header").isNull(), "empty")
         .when(F.col("header") != F.lit(wide_prices(tickers).names), "header_mismatch")
-        .when(F.size("bad_numbers") > 0, "bad_records")
+        .when(F.size("faults") > 0, "bad_records")
         .otherwise("ok")
     )
-    bad_numbers = F.array_compact(F.transform("records", number_if_bad))
-    return with_column_once(_split_files(objects), "bad_numbers", bad_numbers).withColumn(
-        "status", status
+    faults = F.array_compact(F.transform("records", fault))
+    return with_column_once(_split_files(objects), "faults", faults).withColumns(
+        {
+            "status": status,
+            "record_count": F.size("records").cast("bigint"),
+            "records": F.when(status == "ok", F.col("records")),
+            "body": F.when(status != "ok", F.col("body")),
+        }
     )
 
 
@@ -53,17 +60,6 @@ def accepted_records(
     return records.withColumn("cells", cells).select(*keep, "record_no", *typed)
 
 
-def bad_records(checked: DataFrame) -> DataFrame:
-    """Every bad record as written, with its file and its number."""
-    return checked.withColumn("record_no", F.explode("bad_numbers")).select(
-        "object_id",
-        "bucket_name",
-        "object_name",
-        F.col("record_no").cast("bigint"),
-        F.get("records", F.col("record_no") - 1).alias("record"),
-    )
-
-
 def long_prices(objects: DataFrame) -> DataFrame:
     """One row per numeric cell of any price file, under the symbol that heads its column."""
     files = _split_files(objects).where(F.get("header", 0) == "Date")
@@ -74,9 +70,10 @@ def long_prices(objects: DataFrame) -> DataFrame:
         .withColumn("trade_date", csv_text.as_date(F.get("fields", 0)))
         .where(F.col("trade_date").isNotNull())
     )
-    cells = dated.select("*", F.posexplode("fields").alias("position", "cell")).where("position > 0")
+    cells = dated.select("*", F.posexplode("fields").alias("position", "cell"))
+    price_cells = cells.where(F.col("position") > 0)
     return (
-        with_column_once(cells, "adj_close", csv_text.as_decimal(F.col("cell")))
+        with_column_once(price_cells, "adj_close", csv_text.as_decimal(F.col("cell")))
         .where(F.col("adj_close").isNotNull())
         .select(
             "object_id",

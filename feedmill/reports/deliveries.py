@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.json_reading import STRING_MARK, json_type, mark_strings
@@ -27,6 +27,9 @@ LATENESS_CHOICES = (0, 5, 30, 120, 600, 3600)
 # Quantiles are off by at most one part in this many of the window's deliveries.
 QUANTILE_ACCURACY = 2_000
 
+_WINDOWS_PER_BLOCK = 100_000
+_MINUTES_PER_DAY = DAY // MINUTE
+
 
 def lateness_losses(
     deliveries: DataFrame,
@@ -47,7 +50,7 @@ def lateness_losses(
     windows = seconds.select(floor_div(F.col("second"), window_seconds).alias("window")).distinct()
     every_choice = F.explode(F.lit(list(choices))).alias("lateness_sec")
 
-    # A second of publishing closes every window before the one that it, less the lateness, lies in.
+    # A second of publishing, less the lateness, closes every window before the one it lies in.
     reached = seconds.select("*", every_choice).select(
         "lateness_sec",
         floor_div(F.col("second") - F.col("lateness_sec"), window_seconds).alias("window"),
@@ -64,7 +67,7 @@ def lateness_losses(
         F.min,
         F.col("first_arrival"),
         position=-F.col("window"),
-        block_sizes=[DAY],
+        block_sizes=[_WINDOWS_PER_BLOCK],
         group=["lateness_sec"],
     ).drop("first_arrival")
 
@@ -134,31 +137,45 @@ def member_census(deliveries: DataFrame) -> DataFrame:
 def backlog_by_minute(deliveries: DataFrame) -> DataFrame:
     """At each whole minute, how many messages were waiting and how old the oldest was.
 
-    Messages that wait through the same minutes are counted together before those are listed, so
-    a long stall costs rows per minute and not per message.
+    Each message only marks where its wait starts and ends. A running sum over each day's minutes
+    does the rest, so a long stall costs rows per minute and not per message and minute.
     """
     minute = MINUTE * MICROS
-    messages = deliveries.groupBy("message_id").agg(
-        F.min("publish_time").alias("published"), F.min("delivered_at").alias("received")
+    first = floor_div(F.unix_micros("published") - 1, minute) + 1
+    last = floor_div(F.unix_micros("received") - 1, minute)
+    days = F.sequence(floor_div(first, _MINUTES_PER_DAY), floor_div(last, _MINUTES_PER_DAY))
+    waits = (
+        deliveries.groupBy("message_id")
+        .agg(F.min("publish_time").alias("published"), F.min("delivered_at").alias("received"))
+        .where(first <= last)
+        .withColumn("day", F.explode(days))
     )
-    spans = (
-        messages.select(
-            (floor_div(F.unix_micros("published") - 1, minute) + 1).alias("first"),
-            floor_div(F.unix_micros("received") - 1, minute).alias("last"),
-            "published",
+
+    def step(mark: Column, change: int) -> Column:
+        return F.struct(mark.alias("mark"), F.lit(change).alias("change"))
+
+    # Minutes are walked backwards, because then the oldest message met so far is still waiting.
+    day_start = F.col("day") * _MINUTES_PER_DAY
+    joins = step(F.least(last, day_start + _MINUTES_PER_DAY - 1), 1)
+    leaves = step(F.greatest(first, day_start) - 1, -1)
+    backwards = Window.partitionBy("day").orderBy(F.desc("mark"))
+    levels = (
+        waits.select("day", "published", F.inline(F.array(joins, leaves)))
+        .groupBy("day", "mark")
+        .agg(F.sum("change").alias("change"), F.min("published").alias("published"))
+        .select(
+            (F.lead("mark").over(backwards) + 1).alias("since"),
+            "mark",
+            F.sum("change").over(backwards).alias("waiting"),
+            F.min("published").over(backwards).alias("oldest"),
         )
-        .where(F.col("first") <= F.col("last"))
-        .groupBy("first", "last")
-        .agg(F.count("*").alias("waiting"), F.min("published").alias("published"))
+        .where(F.col("waiting") > 0)
     )
-    return (
-        spans.withColumn("mark", F.explode(F.sequence("first", "last")))
-        .withColumn("minute_mark", F.timestamp_micros(F.col("mark") * minute))
-        .groupBy("minute_mark")
-        .agg(
-            F.sum("waiting").alias("waiting"),
-            millis_between(F.min("published"), "minute_mark").alias("oldest_age_ms"),
-        )
+    minute_mark = F.timestamp_micros(F.col("mark") * minute)
+    return levels.withColumn("mark", F.explode(F.sequence("since", "mark"))).select(
+        minute_mark.alias("minute_mark"),
+        "waiting",
+        millis_between("oldest", minute_mark).alias("oldest_age_ms"),
     )
 
 

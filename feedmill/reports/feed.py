@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import MINUTE, millis_between, period_number
+from feedmill.functions.times import MINUTE, floor_div, millis_between, period_number
 
 _COUNTERS = ("tweets", "error_responses", "keep_alives")
 
@@ -11,32 +11,26 @@ _COUNTERS = ("tweets", "error_responses", "keep_alives")
 def connection_health(responses: DataFrame) -> DataFrame:
     """Per connection: its lifetime, its kinds of responses and its longest wait between tweets.
 
-    Responses are summarised per instant, instants per minute and minutes per connection, so the
-    rows of a busy connection are never ordered in one task.
+    Responses are summarised per millisecond, milliseconds per minute and minutes per connection,
+    so the rows of a busy connection are never ordered in one task.
     """
     has_tweet = F.col("data").isNotNull()
     has_error = F.col("errors").isNotNull() & (F.size("errors") > 0)
-    instant = F.col("received_at")
-    tweet_time = F.when(F.col("tweets") > 0, instant)
-    instants = (
-        responses.groupBy("connection_id", "received_at")
-        .agg(
-            F.count_if(has_tweet).alias("tweets"),
-            F.count_if(has_error).alias("error_responses"),
-            F.count_if(~has_tweet & ~has_error).alias("keep_alives"),
-        )
-        .withColumns(
-            {
-                "first_seen": instant,
-                "last_seen": instant,
-                "first_tweet": tweet_time,
-                "last_tweet": tweet_time,
-                "longest_silence_ms": F.when(F.col("tweets") > 1, 0),
-            }
-        )
+    tweet_time = F.when(has_tweet, F.col("received_at"))
+    millisecond = floor_div(F.unix_micros("received_at"), 1_000)
+    milliseconds = responses.groupBy("connection_id", millisecond).agg(
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+        F.count_if(has_tweet).alias("tweets"),
+        F.count_if(has_error).alias("error_responses"),
+        F.count_if(~has_tweet & ~has_error).alias("keep_alives"),
+        F.when(F.count_if(has_tweet) > 1, 0).alias("longest_silence_ms"),
+        F.min(tweet_time).alias("first_tweet"),
+        F.max(tweet_time).alias("last_tweet"),
     )
     minutes = _join_stretches(
-        instants.withColumn("minute", period_number(instant, MINUTE)), ["connection_id", "minute"]
+        milliseconds.withColumn("minute", period_number("first_seen", MINUTE)),
+        ["connection_id", "minute"],
     )
     return _join_stretches(minutes, ["connection_id"]).drop("first_tweet", "last_tweet")
 

@@ -7,7 +7,7 @@ from feedmill.functions.text import hashtags
 from feedmill.functions.times import utc_day
 from feedmill.operators.centrality import page_rank
 from feedmill.operators.evaluation import materialize, with_column_once
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import crowded_keys, lookup
 from feedmill.operators.ordering import top_per_group
 
 
@@ -46,8 +46,9 @@ def hashtag_links(tweets: DataFrame) -> DataFrame:
     ).rows
 
     # An id whose rows have different sets must still count once for a link that they share.
-    varied_ids = materialize(tag_sets.groupBy("id").count().where(F.col("count") > 1).select("id"))
-    of_varied_ids = _links_within(lookup(tag_sets, varied_ids, ["id"], "left_semi"), "id").distinct()
+    varied_ids = crowded_keys(tag_sets, ["id"], limit=1)
+    varied_sets = lookup(tag_sets, varied_ids, ["id"], "left_semi")
+    of_varied_ids = _links_within(varied_sets, "id").distinct()
     set_counts = lookup(tag_sets, varied_ids, ["id"], "left_anti").groupBy("tags").count()
     return (
         _links_within(set_counts, "count")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import distinct_tokens, tokens
 from feedmill.functions.times import MINUTE, period_number, utc_day
-from feedmill.operators.evaluation import materialize, measure
+from feedmill.operators.evaluation import Measured, materialize, measure
 from feedmill.operators.joins import lookup
 from feedmill.operators.matching import keyword_terms, match_rules, rule_index
 from feedmill.operators.ordering import top_per_group
@@ -19,11 +19,8 @@ _SKETCH_GROUPS = 256
 
 
 def backtest_rules(tweets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per rule: the distinct tweets it would have matched, on how many days, and its peak minute.
-
-    Rules with the same terms are tried once.
-    """
-    rules = rules.withColumn("terms", keyword_terms("keyword"))
+    """Per rule: the distinct tweets it would have matched, on how many days, and its peak."""
+    rules = _with_search(rules)
     texts = tweets.dropna(subset=["id", "created_at", "text"]).select(
         "id",
         period_number("created_at", MINUTE).alias("minute"),
@@ -31,24 +28,23 @@ def backtest_rules(tweets: DataFrame, rules: DataFrame) -> DataFrame:
     )
     # Each match counts in its minute and, under a null minute, in the rule's total.
     per_minute = (
-        match_rules(texts, rule_index(rules.select("terms").distinct()))
-        .select("terms", "id", F.explode(F.array("minute", F.lit(None))).alias("minute"))
-        .groupBy("terms", "minute")
+        match_rules(texts, _search_index(rules))
+        .select("search", "id", F.explode(F.array("minute", F.lit(None))).alias("minute"))
+        .groupBy("search", "minute")
         .agg(F.count_distinct("id").alias("tweets"))
     )
     minute_start = F.timestamp_seconds(F.col("minute") * MINUTE)
     in_a_minute = F.col("minute").isNotNull()
-    volumes = per_minute.groupBy("terms").agg(
+    busiest_then_earliest = F.when(in_a_minute, F.struct("tweets", -F.col("minute")))
+    volumes = per_minute.groupBy("search").agg(
         F.max("tweets").alias("tweet_count"),
         F.count_distinct(utc_day(minute_start)).alias("active_days"),
         F.max(F.when(in_a_minute, F.col("tweets"))).alias("peak_count"),
-        F.max_by(minute_start, F.when(in_a_minute, F.struct("tweets", -F.col("minute")))).alias(
-            "peak_minute"
-        ),
+        F.max_by(minute_start, busiest_then_earliest).alias("peak_minute"),
     )
     counters = ["tweet_count", "active_days", "peak_count"]
     return (
-        rules.join(volumes, "terms", "left")
+        rules.join(volumes, "search", "left")
         .fillna(0, counters)
         .select("rule_id", "keyword", *counters, "peak_minute")
     )
@@ -58,7 +54,7 @@ def suggest_keywords(
     tweets: DataFrame, rules: DataFrame, places: int = 10, min_together: int = 3
 ) -> DataFrame:
     """Per rule, the other tokens whose tweets overlap most (Jaccard) with those it matches."""
-    rules = rules.select("rule_id", keyword_terms("keyword").alias("terms"))
+    rules = _with_search(rules).select("rule_id", "terms", "search")
     any_tweet = F.array(F.lit(_ANY))
     texts = (
         tweets.select("id", "text")
@@ -66,28 +62,27 @@ def suggest_keywords(
         .distinct()
         .select(F.concat(distinct_tokens("text"), any_tweet).alias("tokens"))
     )
-    # With a rule and a token that every tweet has, one pass over the texts also counts each
-    # token's tweets and each rule's tweets.
-    index = rule_index(rules.select(F.explode(F.array("terms", any_tweet)).alias("terms")).distinct())
+    # With a search and a token that every tweet has, one pass over the texts also counts each
+    # token's tweets and each search's tweets.
+    catch_all = rules.withColumns({"terms": any_tweet, "search": F.lit(_ANY)})
     pairs = materialize(
-        match_rules(texts, index)
-        .select(F.array_join("terms", " ").alias("rule"), F.explode("tokens").alias("token"))
-        .groupBy("rule", "token")
+        match_rules(texts, _search_index(rules.union(catch_all)))
+        .select("search", F.explode("tokens").alias("token"))
+        .groupBy("search", "token")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") >= min_together)
     ).rows
-    token_totals = pairs.where(F.col("rule") == _ANY).select(
+    token_totals = pairs.where(F.col("search") == _ANY).select(
         "token", F.col("together").alias("token_tweets")
     )
-    rule_totals = rules.withColumn("rule", F.array_join("terms", " ")).join(
-        pairs.where(F.col("token") == _ANY).select("rule", F.col("together").alias("rule_tweets")),
-        "rule",
+    search_totals = pairs.where(F.col("token") == _ANY).select(
+        "search", F.col("together").alias("rule_tweets")
     )
-    candidates = pairs.where((F.col("rule") != _ANY) & (F.col("token") != _ANY))
+    candidates = pairs.where((F.col("search") != _ANY) & (F.col("token") != _ANY))
     candidates = lookup(candidates, measure(token_totals), ["token"])
     either = F.col("rule_tweets") + F.col("token_tweets") - F.col("together")
     scored = (
-        lookup(candidates, measure(rule_totals), ["rule"])
+        lookup(candidates, materialize(rules.join(search_totals, "search")), ["search"])
         .where(~F.array_contains("terms", F.col("token")))
         .select("rule_id", "token", "together", (F.col("together") / either).alias("overlap"))
     )
@@ -118,3 +113,13 @@ def frequent_terms(tweets: DataFrame, min_share: float = 0.0015) -> DataFrame:
         .select("lang", F.inline(top).alias("token", "occurrences"), "total_tokens")
         .where(F.col("occurrences") >= min_share * F.col("total_tokens"))
     )
+
+
+def _with_search(rules: DataFrame) -> DataFrame:
+    """Add `terms` and `search`, their spelling. Rules with the same search are tried only once."""
+    terms = keyword_terms("keyword")
+    return rules.withColumns({"terms": terms, "search": F.array_join(terms, " ")})
+
+
+def _search_index(rules: DataFrame) -> Measured:
+    return rule_index(rules.select("terms", "search").distinct())
