@@ -120,14 +120,14 @@ def route_feed_by_expression(
     matching_rules = F.array_except(F.array(*verdicts), F.array(F.lit(None).cast("bigint")))
     tweets = stream_feed(spark, feed, run).where(F.col("data").isNotNull())
     tweets = with_column_once(tweets, "tweet", searchable(F.col("data")))
-    matches = with_column_once(tweets, "rule_ids", matching_rules).withColumn(
-        "rule_id", F.explode("rule_ids")
-    )
+    matched = with_column_once(tweets, "rule_ids", matching_rules).where(F.size("rule_ids") > 0)
+    # A tweet is encoded once, however many rules it matches.
+    messages = feed_messages(matched, "rule_ids").withColumn("rule_id", F.explode("rule_ids"))
 
     def write(batch: DataFrame, load: str) -> None:
         publish_by_rule(batch, topics, load)
 
-    return StreamJob(feed_messages(matches, "rule_id"), write, run)
+    return StreamJob(messages.drop("rule_ids"), write, run)
 
 
 def expression_rules(rule_table: DataFrame) -> dict[int, str]:
