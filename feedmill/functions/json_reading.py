@@ -1,105 +1,88 @@
 """Strict reading of JSON objects.
 
-Plain `from_json` into a struct cannot tell an absent member from a null one and ignores whatever
-follows the first value. The jobs need both distinctions, so an object is read into its `members`:
-a struct of two parallel arrays, `names` and `values`, with every value as text.
+Plain `from_json` accepts single quotes and ignores whatever follows the first value; here a text
+must be exactly one object. Of repeated members the last one counts. A member that is read as a
+string gets any JSON value as text. One that is read as a variant keeps its JSON type, and is SQL
+null only if it is absent.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-_FRAME = "feedmill_frame"
-_FRAME_SCHEMA = f"{_FRAME} array<map<string,string>>, malformed string"
-_FRAME_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
+from feedmill.schemas import STRING, VARIANT, columns
 
 STRING_MARK = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
-_INTEGER = r"-?[0-9]++"
-_LIST_ITEM = rf'\s*+(?:{_INTEGER}|"{_INTEGER}")\s*+'
-_INTEGER_LIST = rf"\A\[(?:{_LIST_ITEM}(?:,{_LIST_ITEM})*+|\s*+)\]\z"
+_END = "feedmill_end"
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
 
 _TO_THE_MINUTE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
 _SECONDS = r":[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
-def parse(text: Column) -> Column:
-    """Parse `text` for `object_members`. This is the expensive step; keep it in a column."""
-    # Inside a frame, anything after the object breaks the syntax or shows up as a third item.
-    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":null}}]}}'))
-    return F.from_json(framed, _FRAME_SCHEMA, _FRAME_OPTIONS)
+def parse(text: Column, members: StructType | MapType) -> Column:
+    """Parse `text` for `only_object`. This is the expensive step; keep it in a column."""
+    # Inside this frame, anything after the object breaks the syntax or shows up as a third item.
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    item = columns(members, **{_END: STRING}) if isinstance(members, StructType) else members
+    return F.from_json(framed, columns(items=ArrayType(item), malformed=STRING), _STRICT)
 
 
-def object_members(parsed: Column) -> Column:
-    """The top-level members, last first; null unless the text was exactly one JSON object."""
-    items = parsed[_FRAME]
-    found, closing = F.get(items, 0), F.get(items, 1)
-    is_one_object = (
-        parsed["malformed"].isNull()
-        & (F.size(items) == 2)
-        & found.isNotNull()
-        & F.map_contains_key(closing, _FRAME)
-    )
-    names, values = F.reverse(F.map_keys(found)), F.reverse(F.map_values(found))
-    return F.when(is_one_object, F.struct(names.alias("names"), values.alias("values")))
-
-
-def has_member(members: Column, name: str) -> Column:
-    """Whether the object has a member `name`, even a null one."""
-    return F.array_contains(members["names"], name)
+def only_object(parsed: Column) -> Column:
+    """The object's members; null unless the parsed text was exactly one JSON object."""
+    items = parsed["items"]
+    is_whole = parsed["malformed"].isNull() & F.get(items, 1)[_END].isNotNull()
+    return F.when(is_whole & (F.size(items) == 2), F.get(items, 0))
 
 
-def member(members: Column, name: str) -> Column:
-    """The text of the last member called `name`; null if it is null or absent."""
-    position = F.array_position(members["names"], name).cast("int")
-    return F.get(members["values"], position - 1)
+def is_string_member(text: Column, name: str) -> Column:
+    """Whether the member `name` of a valid object is a JSON string. Parses `text` anew."""
+    value = F.from_json(text, columns(**{name: VARIANT}))[name]
+    return F.schema_of_variant(value) == "STRING"
 
 
 def mark_strings(text: Column) -> Column:
-    """Start every string, member names too, with `STRING_MARK`, so that `json_type` can tell."""
+    """Start every string, member names too, with `STRING_MARK`, so that `json_type` can tell.
+
+    Reading unknown members as variants would fail wherever a nested object repeats a name.
+    """
     return F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1')
 
 
 def json_type(marked_value: Column) -> Column:
-    """The JSON type of a member of a text whose strings were marked."""
-    first = F.substring(marked_value, 1, 1)
+    """The JSON type of a member, read as a string, of a text whose strings were marked."""
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == STRING_MARK, "string")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-        .when(first.isin("t", "f"), "boolean")
+        F.when(marked_value.startswith(STRING_MARK), "string")
+        .when(marked_value.startswith("["), "array")
+        .when(marked_value.isNull(), "null")
+        .when(marked_value.startswith("{"), "object")
+        .when(marked_value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
-def is_string_member(text: Column, name: str) -> Column:
-    """Whether the last member called `name` is a JSON string. Parses `text` anew."""
-
-    def is_string(parsed: Column) -> Column:
-        return member(object_members(parsed), STRING_MARK + name).startswith(STRING_MARK)
-
-    return F.exists(F.array(parse(mark_strings(text))), is_string)
+def as_int64(text: Column) -> Column:
+    """A quoted or bare integer as a bigint; null for anything else or beyond 64 bits."""
+    return F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast("bigint"))
 
 
-def as_int64(value: Column) -> Column:
-    """A quoted or bare integer as a bigint; null for anything else or beyond 64 bits."""
-    return F.when(value.rlike(rf"\A{_INTEGER}\z"), value.try_cast("bigint"))
+def as_int64_items(value: Column) -> Column:
+    """`as_int64` of each item of a variant; null if the variant is not an array."""
 
+    def convert(item: Column) -> Column:
+        is_quoted_or_whole = F.schema_of_variant(item).isin("STRING", "BIGINT")
+        return F.when(is_quoted_or_whole, as_int64(item.cast("string")))
 
-def as_int64_list(value: Column) -> Column:
-    """A JSON array of quoted or bare 64-bit integers; null if any item is something else."""
-    items = F.regexp_extract_all(value, F.lit(_INTEGER), 0).try_cast("array<bigint>")
-    # An item beyond 64 bits casts to null, and nulls sort first.
-    all_fit = (F.size(items) == 0) | F.get(F.sort_array(items), 0).isNotNull()
-    return F.when(value.rlike(_INTEGER_LIST) & all_fit, items)
+    return F.transform(value.try_cast("array<variant>"), convert)
 
 
-def as_instant(value: Column) -> Column:
+def as_instant(text: Column) -> Column:
     """A real ISO-8601 time with Z or an offset as a timestamp; null for anything else."""
-    with_seconds = F.when(value.rlike(rf"\A{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"), value).when(
-        value.rlike(rf"\A{_TO_THE_MINUTE}{_ZONE}\z"),
-        F.regexp_replace(value, rf"\A{_TO_THE_MINUTE}", "$0:00"),
+    with_seconds = F.when(text.rlike(rf"\A{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"), text).when(
+        text.rlike(rf"\A{_TO_THE_MINUTE}{_ZONE}\z"),
+        F.regexp_replace(text, rf"\A{_TO_THE_MINUTE}", "$0:00"),
     )
     return with_seconds.try_cast("timestamp")

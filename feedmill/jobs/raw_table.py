@@ -33,9 +33,9 @@ class RawTable:
             complaint = F.format_string("invalid delivery %d: %s", "delivery_id", "reason")
             self.tweets.append(decoded.where(F.assert_true(is_valid, complaint).isNull()), load)
             return
-        with cached(decoded):
-            self.tweets.append(decoded.where(is_valid), load)
-            self.dead_letters.append(decoded.where(~is_valid), load)
+        with cached(decoded) as rows:
+            self.tweets.append(rows.where(is_valid), load)
+            self.dead_letters.append(rows.where(~is_valid), load)
 
 
 def decoded_for_storage(deliveries: DataFrame, require_id: bool = False) -> DataFrame:

@@ -2,69 +2,89 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.evaluation import materialize
 from feedmill.operators.joins import crowded_keys, lookup
 
-# A key with more points and intervals than this is matched through aligned blocks.
+# A key with more points and intervals than this is swept slice by slice instead of being joined.
 DIRECT_MATCH_LIMIT = 64
 
+# Slices hold 1, 128, 16,384 or about two million positions, which bounds what one task orders.
+_SLICE_BITS = (0, 7, 14, 21)
 
-def least_covering(
-    points: DataFrame, intervals: DataFrame, key: Sequence[str], longest: int
-) -> DataFrame:
+
+def least_covering(points: DataFrame, intervals: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add to `points` the least `value` of the key's intervals with `low <= point <= high`.
 
-    `points` are distinct rows with an integer `point`; `intervals` have `low`, `high` and `value`,
-    and `high - low` is at most `longest`. Uncovered points get null. Both are read several times.
+    `points` are distinct rows with an integer `point`; `intervals` have `low`, `high` and `value`.
+    Uncovered points get null. Both are read several times.
     """
     key = list(key)
     intervals = intervals.where(F.col("low") <= F.col("high"))
     both_sides = points.select(*key).unionByName(intervals.select(*key))
     crowded = crowded_keys(both_sides, key, DIRECT_MATCH_LIMIT)
-    if crowded.row_count:
-        sparse = (lookup(side, crowded, key, "left_anti") for side in (points, intervals))
-        dense = (lookup(side, crowded, key, "left_semi") for side in (points, intervals))
-        candidates = _direct_candidates(*sparse, key).unionByName(
-            _block_candidates(*dense, key, levels=(longest + 1).bit_length())
-        )
-    else:
-        candidates = _direct_candidates(points, intervals, key)
-    return candidates.groupBy(*points.columns).agg(F.min("value").alias("value"))
-
-
-def _direct_candidates(points: DataFrame, intervals: DataFrame, key: list[str]) -> DataFrame:
+    if not crowded.row_count:
+        return _join(points, intervals, key)
+    sparse = (lookup(side, crowded, key, "left_anti") for side in (points, intervals))
+    dense = (lookup(side, crowded, key, "left_semi") for side in (points, intervals))
+    return _join(*sparse, key).unionByName(_sweep(*dense, key)).select(*points.columns, "value")
+
+
+def _join(points: DataFrame, intervals: DataFrame, key: list[str]) -> DataFrame:
     covering = F.when(F.col("point").between(F.col("low"), F.col("high")), F.col("value"))
-    return points.join(intervals, key, "left").select(*points.columns, covering.alias("value"))
+    pairs = points.join(intervals, key, "left")
+    return pairs.groupBy(*points.columns).agg(F.min(covering).alias("value"))
+
+
+def _sweep(points: DataFrame, intervals: DataFrame, key: list[str]) -> DataFrame:
+    """Find each point's least value with one running minimum in each direction of its slices."""
+    questions = points.select(
+        *key, "point", F.explode(F.lit(list(_SLICE_BITS))).alias("bits"), F.lit(True).alias("asked")
+    )
+    in_slice = Window.partitionBy(*key, "bits", "slice")
+    least = F.least(
+        F.min("onward").over(in_slice.orderBy("point")),
+        F.min("backward").over(in_slice.orderBy(F.desc("point"))),
+    )
+    answers = (
+        _slice_marks(intervals, key)
+        .unionByName(questions, allowMissingColumns=True)
+        .groupBy(*key, "bits", "point")
+        .agg(*(F.min(name).alias(name) for name in ("onward", "backward", "asked")))
+        .withColumn("slice", _slice_number("point"))
+        .withColumn("value", least)
+        .where(F.col("asked") & F.col("value").isNotNull())
+        .groupBy(*key, "point")
+        .agg(F.min("value").alias("value"))
+    )
+    return lookup(points, materialize(answers), [*key, "point"], "left")
 
 
-def _block_candidates(
-    points: DataFrame, intervals: DataFrame, key: list[str], levels: int
-) -> DataFrame:
-    """Match through blocks of 1, 2, 4, ... positions that start at a multiple of their size.
+def _slice_marks(intervals: DataFrame, key: list[str]) -> DataFrame:
+    """Intervals as values that hold `onward` or `backward` from a `point` to its slice's border.
 
-    An interval is the union of the first and last whole block of each size inside it, and a point
-    lies in one block of each size. Each block keeps only its least value, so the work is linear.
+    Each interval is cut at the borders of the widest slices that it doesn't fit into, so every
+    piece of it touches a border.
     """
-    block = [*key, "level", "number"]
-    every_level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))
-    first = -_block_number(-F.col("low"))
-    last = _block_number(F.col("high") + 1) - 1
-    least_per_block = (
-        intervals.withColumn("level", every_level)
-        .where(first <= last)
-        .withColumn("number", F.explode(F.array(first, last)))
-        .groupBy(*block)
-        .agg(F.min("value").alias("value"))
+    crossed = (
+        F.when(F.shiftright("low", bits) != F.shiftright("high", bits), bits)
+        for bits in _SLICE_BITS
     )
-    point_blocks = points.withColumn("level", every_level).withColumn(
-        "number", _block_number(F.col("point"))
+    cut = intervals.withColumn("bits", F.greatest(F.lit(0), *crossed))
+    starts = cut.select(*key, "bits", F.col("low").alias("point"), F.col("value").alias("onward"))
+    ends = cut.select(*key, "bits", F.col("high").alias("point"), F.col("value").alias("backward"))
+    whole_slices = (
+        cut.withColumns({"first": _slice_number("low") + 1, "last": _slice_number("high") - 1})
+        .where(F.col("first") <= F.col("last"))
+        .groupBy(*key, "bits", "first", "last")
+        .agg(F.min("value").alias("onward"))
+        .withColumn("slice", F.explode(F.sequence("first", "last")))
+        .select(*key, "bits", F.expr("shiftleft(slice, bits)").alias("point"), "onward")
     )
-    found = lookup(point_blocks, materialize(least_per_block), block, "left")
-    return found.select(*points.columns, "value")
+    return starts.union(whole_slices).unionByName(ends, allowMissingColumns=True)
 
 
-def _block_number(position: Column) -> Column:
-    return F.call_function("shiftright", position, F.col("level"))
+def _slice_number(position: str) -> Column:
+    return F.expr(f"shiftright({position}, bits)")

@@ -10,23 +10,32 @@ Decoding never fails on a payload. It adds a `reason` that is null for a usable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 from feedmill.functions.json_reading import (
     as_instant,
     as_int64,
-    as_int64_list,
-    has_member,
+    as_int64_items,
     is_string_member,
-    member,
-    object_members,
+    only_object,
     parse,
 )
 from feedmill.functions.json_writing import escape_unprintable, raw_tweet_json, tweet_json
 from feedmill.operators.evaluation import with_column_once
-from feedmill.schemas import FEED_TWEET, RAW_TWEET
+from feedmill.schemas import FEED_TWEET, RAW_TWEET, STRING, VARIANT, columns
 
 _HISTORY = "edit_history_tweet_ids"
 
+# How each member of a payload is read. Variants are for those whose type or presence matters.
+_PAYLOAD = columns(
+    created_at=STRING,
+    edit_history_tweet_ids=VARIANT,
+    id=STRING,
+    lang=STRING,
+    source=VARIANT,
+    text=STRING,
+)
+
 
 def feed_messages(responses: DataFrame, *tags: str) -> DataFrame:
     """One message per feed response, published when it was received, plus the `tags` columns."""
@@ -53,33 +62,36 @@ def encode_raw_tweets(tweets: DataFrame) -> DataFrame:
 
 def decode_tweets(deliveries: DataFrame, require_source: bool = False) -> DataFrame:
     """Add the six typed columns of the raw table and a `reason`."""
-    members = F.col("_members")
-    coercions = {"created_at": as_instant, _HISTORY: _as_history, "id": as_int64}
-    typed = F.struct(*(cast(member(members, name)).alias(name) for name, cast in coercions.items()))
-
-    reason = _unreadable_reason()
-    if require_source:
-        reason = reason.when(~has_member(members, "source"), "missing_source")
-    for name in coercions:
-        was_lost = F.col("_typed")[name].isNull() & member(members, name).isNotNull()
-        reason = reason.when(was_lost, "cast")
-
-    return with_column_once(_with_members(deliveries), "_typed", typed).select(
+    sent, typed = F.col("_members"), F.col("_typed")
+    coerced = F.struct(
+        as_instant(sent["created_at"]).alias("created_at"),
+        as_int64_items(sent[_HISTORY]).alias(_HISTORY),
+        as_int64(sent["id"]).alias("id"),
+    )
+    has_history = sent[_HISTORY].isNotNull() & ~F.is_variant_null(sent[_HISTORY])
+    does_not_fit = (
+        (sent["created_at"].isNotNull() & typed["created_at"].isNull())
+        | (sent["id"].isNotNull() & typed["id"].isNull())
+        | (has_history & typed[_HISTORY].isNull())
+        | F.exists(typed[_HISTORY], F.isnull)
+    )
+    reason = _uncountable_reason() if require_source else _unreadable_reason()
+    return with_column_once(_with_members(deliveries, *_PAYLOAD.names), "_typed", coerced).select(
         *deliveries.columns,
         "_typed.created_at",
-        F.coalesce(f"_typed.{_HISTORY}", F.array().cast("array<bigint>")).alias(_HISTORY),
+        F.coalesce(typed[_HISTORY], F.array().cast("array<bigint>")).alias(_HISTORY),
         "_typed.id",
-        *(member(members, name).alias(name) for name in ("lang", "source", "text")),
-        reason.alias("reason"),
+        "_members.lang",
+        _source(),
+        "_members.text",
+        reason.when(does_not_fit, "cast").alias("reason"),
     )
 
 
 def decode_sources(deliveries: DataFrame) -> DataFrame:
     """Add `source` and a `reason`. Counting needs no other member, so none is checked."""
-    members = F.col("_members")
-    reason = _unreadable_reason().when(~has_member(members, "source"), "missing_source")
-    return _with_members(deliveries).select(
-        *deliveries.columns, member(members, "source").alias("source"), reason.alias("reason")
+    return _with_members(deliveries, "source").select(
+        *deliveries.columns, _source(), _uncountable_reason().alias("reason")
     )
 
 
@@ -90,19 +102,20 @@ def countable(deliveries: DataFrame) -> DataFrame:
 
 def with_created_at(deliveries: DataFrame) -> DataFrame:
     """The deliveries that have a real `created_at`, with that time."""
-    created_at = as_instant(member(F.col("_members"), "created_at"))
-    timed = with_column_once(_with_members(deliveries), "created_at", created_at)
+    created_at = as_instant(F.col("_members.created_at"))
+    timed = with_column_once(_with_members(deliveries, "created_at"), "created_at", created_at)
     return timed.where(F.col("created_at").isNotNull()).drop("_members")
 
 
 def with_tweet_id(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose `id` member is a string or a number, with that member as text."""
+    # Read as text, a number keeps all its digits. Only texts like `true` need a second parse.
     text = F.col("id")
     could_be_other_type = text.isin("true", "false") | F.substring(text, 1, 1).isin("[", "{", '"')
     is_string = is_string_member(payload_text(), "id")
     return (
-        _with_members(deliveries)
-        .select(*deliveries.columns, member(F.col("_members"), "id").alias("id"))
+        _with_members(deliveries, "id")
+        .select(*deliveries.columns, "_members.id")
         .where(F.when(could_be_other_type, is_string).otherwise(text.isNotNull()))
     )
 
@@ -112,13 +125,19 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the column `name`: the members of the JSON object in `text`, or null."""
-    return with_column_once(rows.withColumn(name, parse(text)), name, object_members(F.col(name)))
+def with_object(rows: DataFrame, name: str, text: Column, kind: StructType | MapType) -> DataFrame:
+    """Add the column `name`: the JSON object in `text`, or null. Each text is parsed once."""
+    parsed = rows.withColumn(name, parse(text, kind))
+    return with_column_once(parsed, name, only_object(F.col(name)))
 
 
-def _with_members(deliveries: DataFrame) -> DataFrame:
-    return with_members(deliveries, "_members", payload_text())
+def _with_members(deliveries: DataFrame, *names: str) -> DataFrame:
+    wanted = StructType([_PAYLOAD[name] for name in names])
+    return with_object(deliveries, "_members", payload_text(), wanted)
+
+
+def _source() -> Column:
+    return F.col("_members.source").cast("string").alias("source")
 
 
 def _unreadable_reason() -> Column:
@@ -126,10 +145,5 @@ def _unreadable_reason() -> Column:
     return F.when(F.col("_members").isNull(), cause)
 
 
-def _as_history(value: Column) -> Column:
-    # The string "[1]" reads like the array [1]. Telling them apart takes a second parse, which is
-    # spent only on payloads where some string may start with a bracket.
-    text = F.col("payload").cast("string")
-    could_be_string = text.contains('"[') | text.contains('"\\u005')
-    is_string = F.when(could_be_string, is_string_member(text, _HISTORY)).otherwise(False)
-    return F.when(~is_string, as_int64_list(value))
+def _uncountable_reason() -> Column:
+    return _unreadable_reason().when(F.col("_members.source").isNull(), "missing_source")

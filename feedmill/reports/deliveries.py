@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from feedmill.functions.json_reading import STRING_MARK, json_type, mark_strings
 from feedmill.functions.times import (
@@ -17,10 +18,10 @@ from feedmill.functions.times import (
 )
 from feedmill.operators.evaluation import materialize
 from feedmill.operators.joins import lookup
-from feedmill.operators.messages import payload_text, with_created_at, with_members
+from feedmill.operators.messages import payload_text, with_created_at, with_object
 from feedmill.operators.ordering import accumulate_before
 from feedmill.operators.windows import WINDOW_SECONDS
-from feedmill.schemas import RAW_TWEET
+from feedmill.schemas import RAW_TWEET, STRING
 
 LATENESS_CHOICES = (0, 5, 30, 120, 600, 3600)
 
@@ -115,21 +116,35 @@ def compare_clocks(deliveries: DataFrame, window_seconds: int = WINDOW_SECONDS)
 
 
 def member_census(deliveries: DataFrame) -> DataFrame:
-    """Which top-level members the payloads carry, in which JSON types, how often and when."""
-    is_last_of_its_name = F.array_position("members.names", F.col("name")) == F.col("index") + 1
-    return (
-        with_members(deliveries, "members", mark_strings(payload_text()))
-        .select("*", F.posexplode("members.names").alias("index", "name"))
-        .where(is_last_of_its_name)
+    """Which top-level members the payloads carry, in which JSON types, how often and when.
+
+    Payloads come in few shapes, so they are counted by shape before shapes are taken apart.
+    """
+    shapes = (
+        with_object(deliveries, "members", mark_strings(payload_text()), MapType(STRING, STRING))
         .groupBy(
-            F.substr("name", F.lit(len(STRING_MARK) + 1)).alias("member"),
-            json_type(F.get("members.values", "index")).alias("json_type"),
+            F.map_keys("members").alias("names"),
+            F.transform(F.map_values("members"), json_type).alias("types"),
         )
         .agg(
             F.count("*").alias("deliveries"),
             F.min("publish_time").alias("first_seen"),
             F.max("publish_time").alias("last_seen"),
         )
+    )
+    later_names = F.slice("names", F.col("index") + 2, F.size("names"))
+    return (
+        shapes.select("*", F.posexplode("names").alias("index", "name"))
+        .where(~F.array_contains(later_names, F.col("name")))
+        .groupBy(
+            F.substr("name", F.lit(len(STRING_MARK) + 1)).alias("member"),
+            F.get("types", "index").alias("json_type"),
+        )
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .withColumn("in_schema", F.col("member").isin(*RAW_TWEET.names))
     )
 

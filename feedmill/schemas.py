@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 BIGINT = LongType()
@@ -22,6 +23,7 @@ DOUBLE = DoubleType()
 INT = IntegerType()
 STRING = StringType()
 TIMESTAMP = TimestampType()
+VARIANT = VariantType()
 
 
 def columns(*bases: StructType, **fields: DataType) -> StructType:

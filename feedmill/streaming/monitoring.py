@@ -121,7 +121,7 @@ def measure_publish_delay(
         points = batch.where(F.col("point").isNotNull()).select(*key, *point)
         intervals = batch.where(F.col("point").isNull()).select(*key, *interval)
         delay_ms = floor_div(F.col("value.published") - F.col("point"), 1_000)
-        settled = least_covering(points, intervals, key, longest=patience)
+        settled = least_covering(points, intervals, key)
         delays.append(settled.select("*", "value.message_id", delay_ms.alias("delay_ms")), load)
 
     return StreamJob(waiting.groupBy(*key, *point, *interval).count(), write, run, emit="closed")

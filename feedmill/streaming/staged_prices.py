@@ -27,8 +27,8 @@ def merge_staged_files(
     prices = merged_price_table(spark, table, tickers)
     quarantine = AppendTable(spark, refused, REFUSED_FILE).create_if_absent()
 
-    def write(files: DataFrame, load: str) -> None:
-        with cached(files):
+    def write(batch: DataFrame, load: str) -> None:
+        with cached(batch) as files:
             quarantine.append(refused_files(files), load)
             prices.merge(
                 accepted_records(files, ["updated_at", "object_id"], tickers).dropna(subset="Date")

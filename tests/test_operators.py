@@ -86,14 +86,15 @@ def test_accumulate_before_equals_a_sequential_pass(spark, block_sizes, combine,
     assert bag(result) == Counter((*row, expected(*row[:2])) for row in rows)
 
 
-@pytest.mark.parametrize("longest", [15, 16, 37])
-def test_least_covering_equals_checking_every_interval(spark, longest):
+@pytest.mark.parametrize(("longest", "unit"), [(15, 1), (16, 1), (37, 1), (37, 999), (37, 2**18)])
+def test_least_covering_equals_checking_every_interval(spark, longest, unit):
     chance = random.Random(longest)
-    points = [("crowded", point) for point in range(-150, 150)] + [("sparse", 3), ("alone", 3)]
+    positions = {step * unit + offset for step in range(-150, 150) for offset in (-1, 0, 1)}
+    points = [("crowded", point) for point in positions] + [("sparse", 3), ("alone", 3)]
     intervals = [("sparse", 3, 3, 9), ("sparse", 4, 9, 1), ("sparse", 5, 1, 0)]
     for value in range(40):
-        low = chance.randrange(-140, 100)
-        intervals.append(("crowded", low, low + chance.choice([0, longest, value % longest]), value))
+        low, length = chance.randrange(-140, 100), chance.choice([0, longest, value % longest])
+        intervals.append(("crowded", low * unit, (low + length) * unit, value))
 
     def expected(key, point):
         covering = [v for k, low, high, v in intervals if k == key and low <= point <= high]
@@ -103,7 +104,6 @@ def test_least_covering_equals_checking_every_interval(spark, longest):
         frame(spark, points, "key string, point bigint"),
         frame(spark, intervals, "key string, low bigint, high bigint, value int"),
         ["key"],
-        longest,
     )
     assert bag(result) == Counter((*point, expected(*point)) for point in points)
 
