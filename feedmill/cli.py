@@ -65,10 +65,12 @@ COMMANDS: tuple[Callable, ...] = (
     distinct_sketches.write_daily_sketches,
     distinct_sketches.estimate_distinct,
     topic_repair.quarantine_deliveries,
+    topic_repair.replay_dead_letters,
     topic_repair.audit_lateness,
     topic_repair.replay_tweets,
     topic_repair.republish_lost,
     count_tables.recount_windows,
+    count_tables.correct_counts,
     count_tables.fill_outages,
     count_tables.roll_up_counts,
     quote_tables.screen_quotes,
@@ -80,6 +82,8 @@ COMMANDS: tuple[Callable, ...] = (
     deliveries.member_census,
     deliveries.backlog_by_minute,
     deliveries.latency_quantiles,
+    deliveries.redeliveries,
+    deliveries.loss_funnel,
     count_reports.reconcile_counts,
     count_reports.outage_report,
     count_reports.volume_spikes,
@@ -94,6 +98,8 @@ COMMANDS: tuple[Callable, ...] = (
     cashtags.prices_before_mentions,
     cashtags.buzz_and_returns,
     prices.fill_calendar,
+    prices.missing_ranges,
+    prices.prices_known_at,
     prices.rolling_stats,
     prices.monthly_bars,
     prices.worst_drawdowns,
@@ -111,9 +117,11 @@ COMMANDS: tuple[Callable, ...] = (
 TABLE_PARAMETERS = {
     "responses": schemas.FEED_RESPONSE,
     "rules": schemas.STREAM_RULE,
+    "dead_letters": schemas.DEAD_LETTER,
     "tweets": schemas.RAW_TWEET,
     "counts": schemas.SOURCE_COUNT,
     "quotes": schemas.QUOTE,
+    "versions": quote_tables.PRICE_VERSION,
     "objects": schemas.STAGED_OBJECT,
     "sketches": distinct_sketches.DAILY_SKETCH,
 }

@@ -16,19 +16,19 @@ STRING_MARK = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
 _END = "feedmill_end"
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
 
 _TO_THE_MINUTE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
 _SECONDS = r":[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
-def parse(text: Column, members: StructType | MapType) -> Column:
+def parse(text: Column, members: StructType | MapType, single_quotes: bool = False) -> Column:
     """Parse `text` for `only_object`. This is the expensive step; keep it in a column."""
     # Inside this frame, anything after the object breaks the syntax or shows up as a third item.
     framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
     item = columns(members, **{_END: STRING}) if isinstance(members, StructType) else members
-    return F.from_json(framed, columns(items=ArrayType(item), malformed=STRING), _STRICT)
+    options = {"allowSingleQuotes": single_quotes, "columnNameOfCorruptRecord": "malformed"}
+    return F.from_json(framed, columns(items=ArrayType(item), malformed=STRING), options)
 
 
 def only_object(parsed: Column) -> Column:

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import DAY, HOUR, period_end, period_start, plus_seconds, utc_day
+from feedmill.functions.times import (
+    DAY,
+    HOUR,
+    period_end,
+    period_start,
+    plus_seconds,
+    processing_time,
+    utc_day,
+)
 from feedmill.operators.evaluation import materialize, measure
 from feedmill.operators.joins import lookup
-from feedmill.operators.windows import WINDOW_SECONDS, window_counts
+from feedmill.operators.messages import countable
+from feedmill.operators.windows import WINDOW_SECONDS, window_counts, with_windows
 from feedmill.reports.counts import OUTAGE_SECONDS, near_outages, outages
 from feedmill.schemas import BIGINT, DOUBLE, SOURCE_COUNT, STRING, TIMESTAMP, WINDOW_COUNT, columns
 from feedmill.sources.tables import AppendTable, DailyTable
@@ -26,6 +35,32 @@ def recount_windows(
     return counts.read()
 
 
+def correct_counts(
+    deliveries: DataFrame, table: str, window_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
+    """Append to the streaming count's `table` the `deliveries` that it lacks, such as late ones.
+
+    Returns the added rows. Windows after the last written one are left to the stream, which may
+    still hold them open. Counts are never lowered, and a second run adds nothing.
+    """
+    counts = AppendTable(deliveries.sparkSession, table, WINDOW_COUNT).create_if_absent()
+    has_this_size = F.col("window_end") == plus_seconds("window_start", window_seconds)
+    written = counts.read().where(has_this_size)
+    settled = deliveries.where(F.col("publish_time") < written.agg(F.max("window_end")).scalar())
+
+    key = ["window_start", "window_end", "source"]
+    due = with_windows(countable(settled), window_seconds).select(*key, F.lit(1).alias("tweets"))
+    added = materialize(
+        due.union(written.select(*key, -F.col("tweet_count")))
+        .groupBy(*key)
+        .agg(F.sum("tweets").alias("tweet_count"))
+        .where(F.col("tweet_count") > 0)
+        .withColumn("processing_time", processing_time())
+    ).rows
+    counts.append(added)
+    return added
+
+
 def fill_outages(
     tweets: DataFrame,
     table: str,

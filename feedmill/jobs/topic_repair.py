@@ -5,8 +5,10 @@ import secrets
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.json_writing import tweet_json
 from feedmill.functions.times import millis_between
 from feedmill.operators.evaluation import materialize
+from feedmill.operators.mending import with_mended_tweet
 from feedmill.operators.messages import (
     decode_sources,
     decode_tweets,
@@ -14,6 +16,7 @@ from feedmill.operators.messages import (
     feed_messages,
     with_tweet_id,
 )
+from feedmill.operators.ordering import latest_per_key
 from feedmill.operators.windows import LATENESS_SECONDS, WINDOW_SECONDS, with_timing, with_windows
 from feedmill.schemas import DEAD_LETTER, DELIVERY, STRING, TIMESTAMP, columns
 from feedmill.sources.tables import SnapshotTable
@@ -30,6 +33,22 @@ def quarantine_deliveries(deliveries: DataFrame, table: str) -> DataFrame:
     return dead_letters.read()
 
 
+def replay_dead_letters(dead_letters: DataFrame, topic: str, load: str | None = None) -> DataFrame:
+    """Publish to `topic`, once per message, the dead letters whose tweet can be mended.
+
+    Returns every dead letter with the `id` of its tweet, which is null if none was recovered. Name
+    the `load` to make a rerun harmless.
+    """
+    mended = materialize(with_mended_tweet(dead_letters).drop("payload")).rows
+    tweets = latest_per_key(
+        mended.dropna(subset="data"), ["message_id"], ["delivered_at", "delivery_id"], ["data"]
+    )
+    payload = tweet_json(F.col("data")).cast("binary")
+    _publish_now(tweets.withColumn("payload", payload), topic, load)
+    tweet_id = F.col("data.id").cast("bigint")
+    return mended.select("delivery_id", "message_id", "reason", tweet_id.alias("id"))
+
+
 def audit_lateness(
     deliveries: DataFrame,
     table: str,
@@ -62,14 +81,14 @@ def audit_lateness(
     )
 
 
-def replay_tweets(tweets: DataFrame, topic: str) -> None:
-    """Publish every row of the raw table to `topic`, in the publisher's exact format."""
+def replay_tweets(tweets: DataFrame, topic: str, load: str | None = None) -> None:
+    """Publish every row of the raw table to `topic`, in the publisher's exact format.
+
+    Name the `load` to make a rerun harmless.
+    """
     # Equal rows are separate messages, so ids are row numbers, masked apart from other replays.
     message_id = F.monotonically_increasing_id().bitwiseXOR(F.lit(secrets.randbits(63)))
-    messages = encode_raw_tweets(tweets).select(
-        message_id.alias("message_id"), F.current_timestamp().alias("publish_time"), "payload"
-    )
-    open_topic(tweets.sparkSession, topic).create_if_absent().publish(messages)
+    _publish_now(encode_raw_tweets(tweets).withColumn("message_id", message_id), topic, load)
 
 
 def republish_lost(responses: DataFrame, deliveries: DataFrame, topic: str) -> DataFrame:
@@ -90,6 +109,10 @@ def republish_lost(responses: DataFrame, deliveries: DataFrame, topic: str) -> D
     lost = materialize(
         received.join(published, "id", "left_anti").select("id", "responses", "first.*")
     ).rows
-    messages = feed_messages(lost).withColumn("publish_time", F.current_timestamp())
-    open_topic(responses.sparkSession, topic).create_if_absent().publish(messages)
+    _publish_now(feed_messages(lost), topic)
     return lost.select("id", "responses", "response_id", "received_at", "data.source")
+
+
+def _publish_now(messages: DataFrame, topic: str, load: str | None = None) -> None:
+    stamped = messages.select("message_id", F.current_timestamp().alias("publish_time"), "payload")
+    open_topic(messages.sparkSession, topic).create_if_absent().publish(stamped, load)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from feedmill.operators.evaluation import Measured, materialize
 from feedmill.operators.joins import fits_broadcast, lookup, rows_per_task
 
-STEPS_PER_CHECKPOINT = 10
-MAX_CHECKPOINTS = 50
+STEPS_PER_CHECKPOINT = 5
+MAX_CHECKPOINTS = 100
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

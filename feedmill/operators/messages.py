@@ -27,7 +27,7 @@ from feedmill.schemas import FEED_TWEET, RAW_TWEET, STRING, VARIANT, columns
 _HISTORY = "edit_history_tweet_ids"
 
 # How each member of a payload is read. Variants are for those whose type or presence matters.
-_PAYLOAD = columns(
+PAYLOAD_MEMBERS = columns(
     created_at=STRING,
     edit_history_tweet_ids=VARIANT,
     id=STRING,
@@ -76,7 +76,8 @@ def decode_tweets(deliveries: DataFrame, require_source: bool = False) -> DataFr
         | F.exists(typed[_HISTORY], F.isnull)
     )
     reason = _uncountable_reason() if require_source else _unreadable_reason()
-    return with_column_once(_with_members(deliveries, *_PAYLOAD.names), "_typed", coerced).select(
+    parsed = _with_members(deliveries, *PAYLOAD_MEMBERS.names)
+    return with_column_once(parsed, "_typed", coerced).select(
         *deliveries.columns,
         "_typed.created_at",
         F.coalesce(typed[_HISTORY], F.array().cast("array<bigint>")).alias(_HISTORY),
@@ -125,14 +126,20 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def with_object(rows: DataFrame, name: str, text: Column, kind: StructType | MapType) -> DataFrame:
+def with_object(
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    members: StructType | MapType,
+    single_quotes: bool = False,
+) -> DataFrame:
     """Add the column `name`: the JSON object in `text`, or null. Each text is parsed once."""
-    parsed = rows.withColumn(name, parse(text, kind))
+    parsed = rows.withColumn(name, parse(text, members, single_quotes))
     return with_column_once(parsed, name, only_object(F.col(name)))
 
 
 def _with_members(deliveries: DataFrame, *names: str) -> DataFrame:
-    wanted = StructType([_PAYLOAD[name] for name in names])
+    wanted = StructType([PAYLOAD_MEMBERS[name] for name in names])
     return with_object(deliveries, "_members", payload_text(), wanted)
 
 

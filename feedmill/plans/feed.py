@@ -24,7 +24,7 @@ def stream_filtered_tweets(
     """Follow the feed under one keyword, showing a preview; return every matching tweet."""
     out = scratch_folder(spark, "watch")
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
-    feed.watch_feed(spark, FEED.path(data_dir), keyword, run, f"{out}/table", console_rows=3).wait()
+    feed.watch_feed(spark, FEED.path(data_dir), keyword, run, f"{out}/table").wait()
     return read_table(spark, f"{out}/table", feed.MATCHED_TWEET)
 
 

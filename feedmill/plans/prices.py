@@ -13,6 +13,7 @@ from feedmill.sources.scratch import scratch_folder
 
 RUN_DATE = datetime.date(2023, 4, 28)
 SECOND_LOAD_FROM = datetime.datetime(2023, 4, 1, tzinfo=datetime.UTC)
+QUARTER_END = datetime.datetime(2023, 4, 1, tzinfo=datetime.UTC)
 
 
 def staged_price_load(
@@ -54,6 +55,18 @@ def price_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_tables.write_price_versions(QUOTES.read(spark, data_dir), table)
 
 
+def prices_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime.datetime = QUARTER_END
+) -> DataFrame:
+    """Look up every adjusted close as it was known at a past moment, beside its current value."""
+    return prices.prices_known_at(price_version_history(spark, data_dir), moment)
+
+
+def missing_quote_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranges of trading days for which a symbol should be downloaded again."""
+    return prices.missing_ranges(QUOTES.read(spark, data_dir))
+
+
 def price_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align all symbols on the trading calendar, carrying prices over missing days."""
     return prices.fill_calendar(QUOTES.read(spark, data_dir))

@@ -121,6 +121,16 @@ def backfill_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tables.recount_windows(DELIVERIES.read(spark, data_dir), table)
 
 
+def late_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming count, then append what it dropped as late; return those corrections."""
+    out = scratch_folder(spark, "corrections")
+    run = StreamRun.over_stored_input(f"{out}/checkpoint")
+    subscription = DELIVERIES.path(data_dir)
+    counts.count_sources(spark, subscription, f"{out}/table", f"{out}/dead_letters", run).wait()
+    added = count_tables.correct_counts(DELIVERIES.read(spark, data_dir), f"{out}/table")
+    return added.select("window_start", "source", "tweet_count")
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the deliveries that would break the export or the count, and say why."""
     table = f"{scratch_folder(spark, 'quarantine')}/table"
@@ -133,6 +143,14 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine bad deliveries, publish again those that can be mended and say which they are."""
+    out = scratch_folder(spark, "mend")
+    backlog = DELIVERIES.read(spark, data_dir)
+    dead_letters = topic_repair.quarantine_deliveries(backlog, f"{out}/dead_letters")
+    return topic_repair.replay_dead_letters(dead_letters, f"{out}/topic")
+
+
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivery per minute, and keep those that the count drops as late."""
     table = f"{scratch_folder(spark, 'late')}/table"
@@ -169,3 +187,13 @@ def subscription_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail delivery delays per ten minutes."""
     return deliveries.latency_quantiles(DELIVERIES.read(spark, data_dir))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per ten minutes how many messages were delivered again, and how much later."""
+    return deliveries.redeliveries(DELIVERIES.read(spark, data_dir))
+
+
+def tweet_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed's tweets to the consumers and count, per ten minutes, how far they got."""
+    return deliveries.loss_funnel(FEED.read(spark, data_dir), DELIVERIES.read(spark, data_dir))

@@ -1,4 +1,4 @@
-"""How messages reach consumers: lateness, backlog, latency and what the payloads carry."""
+"""How messages reach consumers: lateness, backlog, repeats, losses and what payloads carry."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from feedmill.functions.json_reading import STRING_MARK, json_type, mark_strings
+from feedmill.functions.json_reading import STRING_MARK, as_int64, json_type, mark_strings
 from feedmill.functions.times import (
     DAY,
     MICROS,
@@ -18,9 +18,9 @@ from feedmill.functions.times import (
 )
 from feedmill.operators.evaluation import materialize
 from feedmill.operators.joins import lookup
-from feedmill.operators.messages import payload_text, with_created_at, with_object
+from feedmill.operators.messages import decode_tweets, payload_text, with_created_at, with_object
 from feedmill.operators.ordering import accumulate_before
-from feedmill.operators.windows import WINDOW_SECONDS
+from feedmill.operators.windows import LATENESS_SECONDS, WINDOW_SECONDS, with_timing, with_windows
 from feedmill.schemas import RAW_TWEET, STRING
 
 LATENESS_CHOICES = (0, 5, 30, 120, 600, 3600)
@@ -205,3 +205,61 @@ def latency_quantiles(deliveries: DataFrame, window_seconds: int = 600) -> DataF
         *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
         F.max(delay).alias("max_ms"),
     )
+
+
+def redeliveries(deliveries: DataFrame, window_seconds: int = 600) -> DataFrame:
+    """Per window of first publishing: how many messages came again, how often and how much later.
+
+    `longest_span_ms`, from a message's first delivery to its last, tells how long a consumer must
+    remember message ids. `altered` messages came with differing payloads, judged by a 64-bit hash.
+    """
+    digest = F.xxhash64("payload")
+    messages = deliveries.groupBy("message_id").agg(
+        period_start(F.min("publish_time"), window_seconds).alias("window_start"),
+        (F.count("*") - 1).alias("repeats"),
+        (F.min(digest) != F.max(digest)).alias("is_altered"),
+        millis_between(F.min("delivered_at"), F.max("delivered_at")).alias("span_ms"),
+    )
+    came_again = F.col("repeats") > 0
+    return messages.groupBy("window_start").agg(
+        F.count("*").alias("messages"),
+        F.count_if(came_again).alias("redelivered"),
+        F.sum("repeats").alias("extra_deliveries"),
+        F.count_if("is_altered").alias("altered"),
+        F.max(F.when(came_again, F.col("span_ms"))).alias("longest_span_ms"),
+    )
+
+
+def loss_funnel(
+    responses: DataFrame,
+    deliveries: DataFrame,
+    period_seconds: int = 600,
+    window_seconds: int = WINDOW_SECONDS,
+    lateness_seconds: int = LATENESS_SECONDS,
+) -> DataFrame:
+    """Per period of first receipt, how far the feed's distinct tweets got, to see where they drop.
+
+    Of the 64-bit ids `received`, `published` ones are named by some delivery, `usable` ones by a
+    delivery that both the export and the count accept, and `in_time` ones by such a delivery that
+    came before its window closed.
+    """
+    judged = with_timing(
+        with_windows(decode_tweets(deliveries, require_source=True), window_seconds),
+        lateness_seconds,
+    )
+    stages = ("received", "published", "usable", "in_time")
+    stage = (
+        F.when(F.col("reason").isNotNull(), stages.index("published"))
+        .when(F.col("timing") == "dropped", stages.index("usable"))
+        .otherwise(stages.index("in_time"))
+    )
+    received = responses.select(as_int64(F.col("data.id")).alias("id"), "received_at")
+    return (
+        received.withColumn("stage", F.lit(stages.index("received")))
+        .unionByName(judged.select("id", stage.alias("stage")), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.min("received_at").alias("received_at"), F.max("stage").alias("stage"))
+        .dropna()
+        .groupBy(period_start("received_at", period_seconds).alias("period_start"))
+        .agg(*(F.count_if(F.col("stage") >= rank).alias(name) for rank, name in enumerate(stages)))
+    )

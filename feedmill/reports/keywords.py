@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import distinct_tokens, tokens
 from feedmill.functions.times import MINUTE, period_number, utc_day
-from feedmill.operators.evaluation import Measured, materialize, measure
+from feedmill.operators.evaluation import Measured, materialize, measure, with_column_once
 from feedmill.operators.joins import lookup
 from feedmill.operators.matching import keyword_terms, match_rules, rule_index
 from feedmill.operators.ordering import top_per_group
@@ -56,12 +56,8 @@ def suggest_keywords(
     """Per rule, the other tokens whose tweets overlap most (Jaccard) with those it matches."""
     rules = _with_search(rules).select("rule_id", "terms", "search")
     any_tweet = F.array(F.lit(_ANY))
-    texts = (
-        tweets.select("id", "text")
-        .where(F.col("id").isNotNull() & F.col("text").isNotNull())
-        .distinct()
-        .select(F.concat(distinct_tokens("text"), any_tweet).alias("tokens"))
-    )
+    texts = tweets.select("id", "text").dropna().distinct()
+    texts = with_column_once(texts, "tokens", F.concat(distinct_tokens("text"), any_tweet))
     # With a search and a token that every tweet has, one pass over the texts also counts each
     # token's tweets and each search's tweets.
     catch_all = rules.withColumns({"terms": any_tweet, "search": F.lit(_ANY)})

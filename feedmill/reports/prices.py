@@ -1,5 +1,6 @@
-"""Analyses of daily prices. All take raw quotes and use the latest one per symbol and day."""
+"""Analyses of daily prices. Of several quotes for a symbol and day, the latest one counts."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,19 +22,48 @@ from feedmill.schemas import TRACKED_TICKERS
 
 def fill_calendar(quotes: DataFrame) -> DataFrame:
     """Each symbol on every trading day from its first price to its last, gaps carried forward."""
-    # One row per trading day, so its size is bounded by the calendar and not by the data.
-    calendar = F.broadcast(quotes.select("trade_date").distinct())
+    calendar = materialize(quotes.select("trade_date").distinct())
     day_before_next = F.date_sub(F.lead("trade_date").over(symbol_history()), 1)
-    return (
+    every_day = (
         daily_prices(quotes)
         .withColumn("last_day", F.coalesce(day_before_next, "trade_date"))
         .withColumnRenamed("trade_date", "price_date")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "price_date"))))
         .withColumn("trade_date", F.date_add("price_date", "offset"))
-        .join(calendar, "trade_date", "left_semi")
-        .select(
-            "symbol", "trade_date", "adj_close", "price_date", (F.col("offset") > 0).alias("is_filled")
+    )
+    return lookup(every_day, calendar, ["trade_date"], "left_semi").select(
+        "symbol", "trade_date", "adj_close", "price_date", (F.col("offset") > 0).alias("is_filled")
+    )
+
+
+def missing_ranges(quotes: DataFrame) -> DataFrame:
+    """Each run of trading days that a symbol lacks between two prices: what to download again."""
+    return (
+        fill_calendar(quotes)
+        .where("is_filled")
+        .groupBy("symbol", "price_date")
+        .agg(
+            F.min("trade_date").alias("first_day"),
+            F.max("trade_date").alias("last_day"),
+            F.count("*").alias("trading_days"),
+        )
+        .drop("price_date")
+    )
+
+
+def prices_known_at(versions: DataFrame, moment: datetime.datetime) -> DataFrame:
+    """From the version table: each adjusted close as it was known at `moment`, and as it is now."""
+    number_if_known = F.when(F.col("valid_from") <= F.lit(moment), F.col("version_no"))
+    return (
+        versions.groupBy("symbol", "trade_date")
+        .agg(
+            F.max_by("adj_close", number_if_known).alias("adj_close"),
+            F.max_by("adj_close", "version_no").alias("current_adj_close"),
+            F.count(number_if_known).alias("known_versions"),
         )
+        .where(F.col("known_versions") > 0)
+        .drop("known_versions")
+        .withColumn("is_restated", ~F.equal_null("adj_close", "current_adj_close"))
     )
 
 
@@ -71,7 +101,7 @@ def monthly_bars(quotes: DataFrame) -> DataFrame:
 
 
 def worst_drawdowns(quotes: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, with the days of peak, trough and recovery."""
+    """Each symbol's deepest fall from a peak, with the days of peak, trough and recovery."""
     so_far = symbol_history().rowsBetween(Window.unboundedPreceding, 0)
     all_days = symbol_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earliest_first = -F.unix_date("trade_date")

@@ -17,6 +17,9 @@ from feedmill.sources.storage import Location, OwnFolder, draft_folder
 # A long-running upsert keeps this many of its own versions for readers that are still at work.
 KEPT_VERSIONS = 20
 
+# A merge into at most this many shards lets every task write to each, which saves a shuffle.
+FEW_SHARDS = 32
+
 
 class SchemaMismatchError(ValueError):
     """A table, or the rows offered to it, don't have the declared columns."""
@@ -188,15 +191,16 @@ class KeyedTable(_Table):
         """Fill a new table."""
         if self.location.holds("version=*"):
             raise FileExistsError(f"{self.path} already holds a table")
-        self._write(self._winners(rows, F.lit("kept")), _next_version(self.location))
+        winners = self._winners(rows, F.lit("kept"))
+        self._write(_spread_for_writing(winners, "shard"), _next_version(self.location))
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert `updates`, which may hold any number of rows per key."""
         target = _next_version(self.location)
         rows = self._conform(updates.withColumn("outcome", F.lit(None).cast(STRING)))
+        touched = None
         if shards := _current_shards(self.location):
-            offered = rows.select(self._shard).distinct().collect()
-            touched = [f"shard={shard}" for (shard,) in offered]
+            touched = [f"shard={row[0]}" for row in rows.select(self._shard).distinct().collect()]
             if not touched:
                 return
             if folders := [shards[name] for name in touched if name in shards]:
@@ -207,21 +211,23 @@ class KeyedTable(_Table):
             .when(F.count("*") > 1, "updated")
             .otherwise(F.max("outcome"))
         )
-        self._write(self._winners(rows, outcome), target)
+        winners = self._winners(rows, outcome)
+        is_narrow = touched is not None and len(touched) <= FEW_SHARDS
+        self._write(winners if is_narrow else _spread_for_writing(winners, "shard"), target)
         self._remove_own_superseded_versions()
 
     def _winners(self, rows: DataFrame, outcome: Column) -> DataFrame:
         winner = F.max_by(F.struct(*self._values), self._precedence)
-        return (
+        winners = (
             rows.groupBy(*self._key)
             .agg(winner.alias("winner"), outcome.alias("outcome"))
             .select(*self._key, "winner.*", "outcome")
         )
+        return self._conform(winners).withColumn("shard", self._shard)
 
-    def _write(self, rows: DataFrame, target: Location) -> None:
+    def _write(self, sharded: DataFrame, target: Location) -> None:
         with draft_folder(self.location) as draft:
-            sharded = self._conform(rows).withColumn("shard", self._shard)
-            write_parquet(sharded, f"{draft.path}/rows", partition_by="shard")
+            sharded.write.partitionBy("shard").parquet(f"{draft.path}/rows")
             self._own_versions.append(draft.publish("rows", target))
 
     def _remove_own_superseded_versions(self) -> None:

@@ -78,6 +78,8 @@ def _near_batch(kept: DataFrame, batch: DataFrame) -> DataFrame:
     The range of the batch's ids skips most files, and their broadcast keeps the rest of the table
     out of the shuffle. A batch that is too large for that is shuffled with its whole range.
     """
+    if kept.isEmpty():
+        return kept
     message_id = F.col("message_id")
     ids = measure(batch.select(message_id), lowest=F.min(message_id), highest=F.max(message_id))
     in_range = kept.where(message_id.between(ids.totals["lowest"], ids.totals["highest"]))

@@ -34,12 +34,12 @@ def watch_feed(
     keyword: str,
     run: StreamRun,
     table: str | None = None,
-    console_rows: int | None = None,
+    console_rows: int = 20,
 ) -> StreamJob:
     """Print the tweets that hold `keyword`, one JSON line each.
 
-    All matches are also appended to `table` if one is given. `console_rows` shortens the printout
-    to that many tweets per micro-batch.
+    Like Spark's console sink this shows up to `console_rows` of each micro-batch, but without
+    first gathering the batch in one process. All matches are appended to `table` if one is given.
     """
     matches = keyword_matches(stream_feed(spark, feed, run), keyword).select(
         "response_id", *(f"data.{name}" for name in FEED_TWEET.names)
@@ -50,10 +50,8 @@ def watch_feed(
     def write(batch: DataFrame, load: str) -> None:
         if kept:
             kept.append(batch, load)
-        # Spark's console sink gathers a whole batch in one process; this fetches it piece by piece.
-        lines = batch.select(line)
-        for row in lines.toLocalIterator() if console_rows is None else lines.take(console_rows):
-            print(row[0])
+        for (tweet,) in batch.select(line).take(console_rows):
+            print(tweet)
 
     return StreamJob(matches, write, run)
 
