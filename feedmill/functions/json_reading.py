@@ -73,8 +73,9 @@ def as_int64_items(value: Column) -> Column:
     """`as_int64` of each item of a variant; null if the variant is not an array."""
 
     def convert(item: Column) -> Column:
-        is_quoted_or_whole = F.schema_of_variant(item).isin("STRING", "BIGINT")
-        return F.when(is_quoted_or_whole, as_int64(item.cast("string")))
+        # As text, the decimal 1.0 could not be told from the integer 1.
+        is_decimal = F.schema_of_variant(item).startswith("DECIMAL")
+        return F.when(~is_decimal, as_int64(item.cast("string")))
 
     return F.transform(value.try_cast("array<variant>"), convert)
 

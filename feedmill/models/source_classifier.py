@@ -59,11 +59,13 @@ def train_source_model(tweets: DataFrame, model: str) -> None:
         & (seen > by_chance + MIN_DEVIATIONS * F.sqrt(by_chance))
     )
     is_fallback = is_always & (F.col("source") == F.lit(uses.totals["commonest"]))
-    lift = (seen + SMOOTHING_USES * prior) / (total + SMOOTHING_USES) / prior
+    # A ratio of odds also counts what the feature takes away from all the other sources.
+    posterior = (seen + SMOOTHING_USES * prior) / (total + SMOOTHING_USES)
+    odds_ratio = posterior / (1 - posterior) * (1 - prior) / prior
+    evidence = F.when(is_fallback, 0.0).otherwise(F.log(odds_ratio))
+    kept = candidates.where(is_telling | is_fallback)
     SnapshotTable(tweets.sparkSession, model, SOURCE_MODEL).replace(
-        candidates.where(is_telling | is_fallback).withColumns(
-            {"evidence": F.when(is_fallback, 0.0).otherwise(F.log(lift)), "log_prior": F.log(prior)}
-        )
+        kept.withColumns({"evidence": evidence, "log_prior": F.log(prior)})
     )
 
 

@@ -24,9 +24,9 @@ def cluster_symbols(
     vectors = profiles.rows.withColumn("features", array_to_vector(F.col("profile")))
     if not profiles.row_count:
         return vectors.select("symbol", "return_days", F.lit(0).alias("cluster"))
-    models = (
-        KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(vectors) for seed in range(attempts)
-    )
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, solver="row", predictionCol="cluster")
+    models = (k_means.setSeed(seed).fit(vectors) for seed in range(attempts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(vectors).select("symbol", "return_days", "cluster")
 

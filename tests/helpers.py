@@ -43,6 +43,17 @@ def response(number: int, received: float, text: str | None, **members):
     }
 
 
+def quote(number: int, symbol: str, day: datetime.date, price: float | None, fetched: float = 0):
+    """A downloaded quote that has only an adjusted close."""
+    return {
+        "quote_id": number,
+        "symbol": symbol,
+        "trade_date": day,
+        "adj_close": price,
+        "fetched_at": at(fetched),
+    }
+
+
 def frame(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
     """A DataFrame of dicts, in which missing columns are null, or of tuples."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
