@@ -44,6 +44,12 @@ def searchable(data: Column) -> Column:
     return data.withField("tokens", tokens(data["text"]))
 
 
+def is_plain_keyword(rule: str) -> bool:
+    """Whether a rule consists only of words that must all occur."""
+    words = rule.split()
+    return bool(words) and all(re.fullmatch(r"\w+", word) and word != "OR" for word in words)
+
+
 def rule_predicate(rule: str, tweet: Column) -> Column:
     """Whether `tweet`, a column made by `searchable`, matches `rule`. Never null."""
     pieces = deque(_PIECE.findall(rule))

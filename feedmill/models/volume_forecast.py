@@ -50,13 +50,15 @@ def forecast_volume(
     return (
         forecasts.unionByName(volumes.where(~is_past), allowMissingColumns=True)
         .groupBy("source", F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"))
-        .agg(F.zeroifnull(F.sum("tweets")).alias("actual_count"), F.max("forecast").alias("forecast"))
+        .agg(
+            F.zeroifnull(F.sum("tweets")).alias("actual_count"), F.max("forecast").alias("forecast")
+        )
         .where(F.col("forecast").isNotNull())
     )
 
 
 def _hourly_rate(totals: DataFrame, end_hour: int) -> Column:
-    """The tweets to expect in `hour` per past tweet, fitted to the hourly `totals` before the end."""
+    """The tweets to expect in `hour` per past tweet, fitted to the past hourly `totals`."""
     start_hour, all_tweets, burst_level = totals.agg(
         F.min("hour"), F.sum("tweets"), F.percentile_approx("tweets", BURST_QUANTILE)
     ).first()
@@ -75,9 +77,9 @@ def _hourly_rate(totals: DataFrame, end_hour: int) -> Column:
 
     def factor(week_hours: range) -> float:
         first_times = (start_hour + (hour - start_hour) % WEEK_HOURS for hour in week_hours)
-        expected = regular_rate * sum(len(range(first, end_hour, WEEK_HOURS)) for first in first_times)
+        hours_seen = sum(len(range(first, end_hour, WEEK_HOURS)) for first in first_times)
         seen = sum(regular.get(hour, 0) for hour in week_hours)
-        return (seen + SMOOTHING_TWEETS) / (expected + SMOOTHING_TWEETS)
+        return (seen + SMOOTHING_TWEETS) / (regular_rate * hours_seen + SMOOTHING_TWEETS)
 
     daily = F.lit([factor(range(hour, WEEK_HOURS, 24)) for hour in range(24)])
     weekly = F.lit([factor(range(day * 24, (day + 1) * 24)) for day in range(7)])

@@ -36,7 +36,8 @@ def _ordered_links(edges: DataFrame) -> Measured:
 
 def _tree_roots(links: Measured) -> Measured:
     """Point each node at its least smaller neighbour, then multiply the reach until it ends."""
-    pointers = materialize(links.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
+    by_node = links.rows.groupBy(F.col("a").alias("node"))
+    pointers = materialize(by_node.agg(F.min("b").alias("root")))
     while True:
         followed = pointers.rows
         for _ in range(_BROADCAST_HOPS if fits_broadcast(pointers) else 1):

@@ -3,16 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.rules import is_plain_keyword, rule_predicate, searchable
 from feedmill.functions.text import distinct_tokens, holds_all, matches_keyword
 from feedmill.functions.times import DAY, MICROS
-from feedmill.operators.evaluation import Measured, measure
+from feedmill.operators.evaluation import Measured, measure, with_column_once
 from feedmill.operators.joins import lookup
 from feedmill.operators.ordering import accumulate_before, latest_per_key
 
 
-def keyword_matches(responses: DataFrame, keyword: str) -> DataFrame:
-    """The feed responses whose tweet holds the keyword. Keep-alives and errors have no tweet."""
-    return responses.where(matches_keyword("data.text", keyword))
+def rule_matches(responses: DataFrame, rule: str) -> DataFrame:
+    """The feed responses whose tweet matches `rule`: a keyword, or any rule expression.
+
+    Keep-alives and errors have no tweet. A plain keyword rules out most texts without tokenising.
+    """
+    if is_plain_keyword(rule):
+        return responses.where(matches_keyword("data.text", rule))
+    is_match = rule_predicate(rule, F.col("tweet"))
+    return with_searchable_tweet(responses).where(is_match).drop("tweet")
+
+
+def with_searchable_tweet(responses: DataFrame) -> DataFrame:
+    """The responses that carry a tweet, with the column `tweet` for `rule_predicate` to test."""
+    tweets = responses.where(F.col("data").isNotNull())
+    return with_column_once(tweets, "tweet", searchable(F.col("data")))
 
 
 def keyword_terms(keyword: Column | str) -> Column:

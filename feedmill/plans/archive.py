@@ -63,8 +63,9 @@ def replay_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_csv_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw table through staged CSV files, unharmed, and return the copy."""
     out = scratch_folder(spark, "tweet-csv")
-    archive = ARCHIVE.read(spark, data_dir)
-    return staged_loads.load_tweets(archive, f"{out}/table", f"{out}/staging", retry_delay_seconds=0)
+    return staged_loads.load_tweets(
+        ARCHIVE.read(spark, data_dir), f"{out}/table", f"{out}/staging", retry_delay_seconds=0
+    )
 
 
 def edit_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,8 @@ def hashtag_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cashtag_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each mention of a ticker its last adjusted close before the tweet's day."""
-    return cashtags.prices_before_mentions(ARCHIVE.read(spark, data_dir), QUOTES.read(spark, data_dir))
+    archive, quotes = ARCHIVE.read(spark, data_dir), QUOTES.read(spark, data_dir)
+    return cashtags.prices_before_mentions(archive, quotes)
 
 
 def cashtag_buzz_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,11 @@ WITH falls AS (
         1 - adj_close / peak AS drawdown
     FROM usable_prices
 ), troughs AS (
-    SELECT symbol, drawdown AS max_drawdown, peak, CASE WHEN drawdown > 0 THEN trade_date END AS trough
+    SELECT
+        symbol,
+        drawdown AS max_drawdown,
+        peak,
+        CASE WHEN drawdown > 0 THEN trade_date END AS trough
     FROM falls
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY drawdown DESC, trade_date) = 1
 )

@@ -1,7 +1,8 @@
 WITH checked AS (
     SELECT
         *,
-        [price FOR price IN [open_price, high_price, low_price, close_price] IF isfinite(price)] AS bar,
+        [price FOR price IN [open_price, high_price, low_price, close_price] IF isfinite(price)]
+            AS bar,
         bar || [price FOR price IN [adj_close] IF isfinite(price)] AS finite_prices
     FROM daily_quotes
 ), findings AS (
@@ -12,7 +13,8 @@ WITH checked AS (
             CASE WHEN list_min(finite_prices) <= 0 THEN 'not_positive' END,
             CASE
                 WHEN len(bar) = 4 AND least(open_price, close_price) < low_price THEN 'bad_range'
-                WHEN len(bar) = 4 AND greatest(open_price, close_price) > high_price THEN 'bad_range'
+                WHEN len(bar) = 4 AND greatest(open_price, close_price) > high_price
+                    THEN 'bad_range'
             END,
             CASE WHEN volume IS NULL OR volume < 0 THEN 'bad_volume' END,
             CASE WHEN symbol = '' OR regexp_matches(symbol, '[a-z ]') THEN 'bad_symbol' END

@@ -1,5 +1,8 @@
 WITH windowed AS (
-    SELECT source, delivered_us, (published_us // 60000000 - unnest(range(5))) * 60000000 AS start_us
+    SELECT
+        source,
+        delivered_us,
+        (published_us // 60000000 - unnest(range(5))) * 60000000 AS start_us
     FROM payloads
     WHERE is_countable
 )

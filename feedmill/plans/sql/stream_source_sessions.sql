@@ -3,14 +3,16 @@ WITH instants AS (
         source,
         published_us,
         count(*) AS tweets,
-        published_us - lag(published_us) OVER (PARTITION BY source ORDER BY published_us) AS pause_us
+        published_us - lag(published_us) OVER (PARTITION BY source ORDER BY published_us)
+            AS pause_us
     FROM payloads
     WHERE is_countable AND delivered_us < published_us + 300000000
     GROUP BY source, published_us
 ), numbered AS (
     SELECT
         *,
-        count(*) FILTER (pause_us > 60000000) OVER (PARTITION BY source ORDER BY published_us) AS burst
+        count(*) FILTER (pause_us > 60000000) OVER (PARTITION BY source ORDER BY published_us)
+            AS burst
     FROM instants
 )
 SELECT

@@ -39,4 +39,5 @@ def stream_staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_folder(spark, "merge-files")
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     merge_staged_files(spark, STAGED.path(data_dir), f"{out}/table", f"{out}/refused", run).wait()
-    return merged_price_table(spark, f"{out}/table").read().select(*wide_prices().names, "object_id")
+    merged = merged_price_table(spark, f"{out}/table").read()
+    return merged.select(*wide_prices().names, "object_id")

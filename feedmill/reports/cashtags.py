@@ -37,7 +37,9 @@ def buzz_and_returns(tweets: DataFrame, quotes: DataFrame) -> DataFrame:
         lookup_by_day(mentions, returns, "symbol", "day", "trade_date", "on_or_after")
         .where(F.col("trade_date").isNotNull())
         .groupBy("symbol", "trade_date")
-        .agg(F.count_distinct("id").alias("tweet_count"), F.max("daily_return").alias("daily_return"))
+        .agg(
+            F.count_distinct("id").alias("tweet_count"), F.max("daily_return").alias("daily_return")
+        )
     )
 
 

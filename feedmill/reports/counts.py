@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import DAY, HOUR, MICROS, floor_div, period_number, plus_seconds, utc_day
+from feedmill.functions.times import (
+    DAY,
+    HOUR,
+    MICROS,
+    floor_div,
+    period_number,
+    plus_seconds,
+    utc_day,
+)
 from feedmill.operators.evaluation import materialize, measure
 from feedmill.operators.joins import lookup
 from feedmill.operators.ordering import accumulate_before

@@ -17,7 +17,7 @@ def totals_by_source_and_language(tweets: DataFrame) -> DataFrame:
     """Rows and exact distinct ids by source and language, by either, and overall."""
 
     def breakdown(name: str, *kept: str) -> Column:
-        keys = ((F.col(key) if key in kept else F.lit(None)).alias(key) for key in ("source", "lang"))
+        keys = (key if key in kept else F.lit(None).alias(key) for key in ("source", "lang"))
         return F.struct(F.lit(name).alias("breakdown"), *keys)
 
     breakdowns = F.array(

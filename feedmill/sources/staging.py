@@ -30,7 +30,7 @@ def new_staging_folder(spark: SparkSession, staging_root: str) -> OwnFolder:
 
 
 def write_csv(rows: DataFrame, folder: OwnFolder, name: str, **options: str) -> None:
-    """Write `rows` as CSV files with headers, replacing what an earlier attempt of this run left."""
+    """Write `rows` as CSV files with headers, replacing those of this run's earlier attempt."""
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE, **options)
     writer.mode("overwrite").csv(f"{folder.path}/{name}")
 

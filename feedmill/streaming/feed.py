@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.json_writing import tweet_json
-from feedmill.functions.rules import rule_predicate, searchable
+from feedmill.functions.rules import rule_predicate
 from feedmill.functions.text import distinct_tokens
 from feedmill.operators.evaluation import materialize, with_column_once
 from feedmill.operators.matching import (
-    keyword_matches,
     keyword_terms,
     match_rules,
     rule_index,
+    rule_matches,
     rule_periods,
+    with_searchable_tweet,
 )
 from feedmill.operators.messages import feed_messages, with_published_tweet
 from feedmill.schemas import BIGINT, FEED_RESPONSE, FEED_TWEET, STREAM_RULE, columns
@@ -36,12 +37,12 @@ def watch_feed(
     table: str | None = None,
     console_rows: int = 20,
 ) -> StreamJob:
-    """Print the tweets that hold `keyword`, one JSON line each.
+    """Print the tweets that match `keyword`, which may be any rule expression, as JSON lines.
 
     Like Spark's console sink this shows up to `console_rows` of each micro-batch, but without
     first gathering the batch in one process. All matches are appended to `table` if one is given.
     """
-    matches = keyword_matches(stream_feed(spark, feed, run), keyword).select(
+    matches = rule_matches(stream_feed(spark, feed, run), keyword).select(
         "response_id", *(f"data.{name}" for name in FEED_TWEET.names)
     )
     kept = AppendTable(spark, table, MATCHED_TWEET).create_if_absent() if table else None
@@ -59,8 +60,8 @@ def watch_feed(
 def publish_feed(
     spark: SparkSession, feed: str, keyword: str, topic: str, run: StreamRun
 ) -> StreamJob:
-    """Publish each tweet that holds `keyword` to `topic` as one JSON message."""
-    messages = feed_messages(keyword_matches(stream_feed(spark, feed, run), keyword))
+    """Publish to `topic` as JSON each tweet that matches `keyword`, a word or rule expression."""
+    messages = feed_messages(rule_matches(stream_feed(spark, feed, run), keyword))
     return StreamJob(messages, open_topic(spark, topic).create_if_absent().publish, run)
 
 
@@ -116,8 +117,7 @@ def route_feed_by_expression(
     ]
     # Unlike array_compact, array_except lets the verdicts be compiled.
     matching_rules = F.array_except(F.array(*verdicts), F.array(F.lit(None).cast("bigint")))
-    tweets = stream_feed(spark, feed, run).where(F.col("data").isNotNull())
-    tweets = with_column_once(tweets, "tweet", searchable(F.col("data")))
+    tweets = with_searchable_tweet(stream_feed(spark, feed, run))
     matched = with_column_once(tweets, "rule_ids", matching_rules).where(F.size("rule_ids") > 0)
     # A tweet is encoded once, however many rules it matches.
     messages = feed_messages(matched, "rule_ids").withColumn("rule_id", F.explode("rule_ids"))

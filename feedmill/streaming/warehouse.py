@@ -56,20 +56,9 @@ def run_tweet_flow(
         if run.until != Until.STOPPED:
             # A bounded consumer reads only what is on the topic when it starts.
             publisher.wait()
-        supervise(
-            export_tweets(
-                spark, topic, tables.raw_tweets, tables.dead_letters("export"), run.for_part("export")
-            )
-        )
-        supervise(
-            count_sources(
-                spark,
-                topic,
-                tables.source_counts,
-                tables.dead_letters("count"),
-                run.for_part("count"),
-                window_seconds,
-            )
-        )
+        aside, part = tables.dead_letters("export"), run.for_part("export")
+        supervise(export_tweets(spark, topic, tables.raw_tweets, aside, part))
+        aside, part = tables.dead_letters("count"), run.for_part("count")
+        supervise(count_sources(spark, topic, tables.source_counts, aside, part, window_seconds))
         while running:
             running = [job for job in running if not job.wait(timeout_seconds=1)]

@@ -50,7 +50,9 @@ BODIES = [
     HEADER + "2023-01-03,9,9,9\n2023-01-04,1.25,2,3\n",
     '"Date","AMZN","GOOGL","MSFT"\r\n"2023-01-04","7","","NaN"\r\n\r\n',
     HEADER + '2023-01-05,"halted,\n\nsee ""note""",2,3\n2023-01-06,1,2,3\n',
-    HEADER + '2023-02-30,1,2,3\n2023-1-3,1,2,3\n2023-01-03, 1,2,3\n2023-01-03,1,2\n""\n2023-01-03,1,2,3,',
+    HEADER
+    + "2023-02-30,1,2,3\n2023-1-3,1,2,3\n2023-01-03, 1,2,3\n"
+    + '2023-01-03,1,2\n""\n2023-01-03,1,2,3,',
     HEADER + '2023-01-03,nan,Infinity,1d\n2023-01-03,1,2,"3',
     'Date,MSFT,"A,B",MSFT,\n2023-01-03,1,2,3,4\n2023-01-04,1,2,3\n',
     "2023-01-03,1,2,3\n2023-01-04,1,2,3\n",
@@ -67,7 +69,9 @@ def awkward_rows(table: inputs.InputTable) -> list[dict]:
 
 
 def _text(chance: random.Random) -> str | None:
-    return None if chance.random() < 0.05 else " ".join(chance.choices(WORDS, k=chance.randrange(9)))
+    if chance.random() < 0.05:
+        return None
+    return " ".join(chance.choices(WORDS, k=chance.randrange(9)))
 
 
 def _moment(chance: random.Random) -> float:
@@ -78,9 +82,10 @@ def _moment(chance: random.Random) -> float:
 def _feed_tweet(chance: random.Random) -> dict:
     tweet_id = chance.choice(["7", "7", str(chance.randrange(150)), str(chance.randrange(150))])
     times = ["2023-04-27T23:51:00.000Z", "2023-04-28T02:00:30+02:00", "2023-03-12T06:00:00Z"]
+    histories = [[tweet_id]] * 9 + [[], None, ["2", "1"], ["gone"]]
     return {
         "created_at": chance.choice(times * 4 + [None, "soon"]),
-        "edit_history_tweet_ids": chance.choice([[tweet_id]] * 9 + [[], None, ["2", "1"], ["gone"]]),
+        "edit_history_tweet_ids": chance.choice(histories),
         "id": chance.choice([tweet_id] * 12 + [None, "pending", "true"]),
         "lang": chance.choice(LANGUAGES),
         "source": chance.choice(SOURCES),
@@ -110,12 +115,13 @@ def _deliveries(chance: random.Random) -> list[dict]:
         if isinstance(payload, dict):
             payload = json.dumps(payload, ensure_ascii=number % 2 == 0, indent=number % 3 or None)
         message = chance.choice([1, chance.randrange(400), chance.randrange(400)])
-        rows.append(delivery(number, published, published + chance.choice(delays), payload, message))
+        delivered = published + chance.choice(delays)
+        rows.append(delivery(number, published, delivered, payload, message))
     return rows
 
 
 def _rules(chance: random.Random) -> list[dict]:
-    keywords = ["cloud", " CLOUD ", "#cloud", "rain cloud", "!!!", "für", "market market", "nothing"]
+    keywords = "cloud| CLOUD |#cloud|rain cloud|!!!|für|market market|nothing".split("|")
     added = [60, 300, 300, 600, 900, 1200, 1500, 1500 - MICROSECOND]
     ids = chance.sample(range(100), len(keywords))
     return [
@@ -128,19 +134,23 @@ def _archive(chance: random.Random) -> list[dict]:
     rows = []
     for _ in range(500):
         tweet_id = chance.choice([7, chance.randrange(-5, 300), chance.randrange(300), 2**63 - 1])
-        earlier = [[], [tweet_id], [tweet_id - 1, tweet_id], [None, 7], [chance.randrange(900)], [None]]
+        stranger = chance.randrange(900)
+        earlier = [[], [tweet_id], [tweet_id - 1, tweet_id], [None, 7], [stranger], [None]]
         days_ago = chance.choice([0, 0, 0, 1, 2, chance.randrange(70)])
         rows.append(
             {
                 "id": chance.choice([tweet_id] * 15 + [None]),
-                "created_at": chance.choice([at(_moment(chance) * 2 - days_ago * 86_400)] * 15 + [None]),
+                "created_at": chance.choice(
+                    [at(_moment(chance) * 2 - days_ago * 86_400)] * 15 + [None]
+                ),
                 "edit_history_tweet_ids": chance.choice(earlier),
                 "lang": chance.choice(LANGUAGES),
                 "source": chance.choice(SOURCES),
                 "text": _text(chance),
             }
         )
-    twins = [{**rows[0], "id": 555, "edit_history_tweet_ids": ids} for ids in ([None], [3, None], [3, 4])]
+    histories = [None], [3, None], [3, 4]
+    twins = [{**rows[0], "id": 555, "edit_history_tweet_ids": ids} for ids in histories]
     return rows + twins + rows[:20] + [rows[1]] * 100
 
 
@@ -149,10 +159,10 @@ def _counts(chance: random.Random) -> list[dict]:
     while seconds < 3_600:
         for _ in range(chance.randint(1, 2)):
             tweets = chance.choice([0, 1, 1, 2, 3, 40])
-            rows.append(
-                {"processing_time": at(seconds), "source": chance.choice(SOURCES), "tweet_count": tweets}
-            )
-        seconds += chance.choice([0, 60, 600, 601, 1_200 - seconds % 60, 1_200 - seconds % 60, 4_000])
+            source = chance.choice(SOURCES)
+            rows.append({"processing_time": at(seconds), "source": source, "tweet_count": tweets})
+        to_whole_minute = 1_200 - seconds % 60
+        seconds += chance.choice([0, 60, 600, 601, to_whole_minute, to_whole_minute, 4_000])
     return rows
 
 

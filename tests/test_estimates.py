@@ -76,5 +76,5 @@ def test_frequent_terms_are_complete_and_close(spark, data_dir):
 def test_frequent_terms_survive_a_vocabulary_beyond_the_sketch(spark):
     number = F.col("id")
     text = F.format_string("once%d rank%d often", number, F.floor(60_000 / (number + 1)))
-    tweets = spark.range(60_000, numPartitions=3).select(F.lit("en").alias("lang"), text.alias("text"))
+    tweets = spark.range(60_000, numPartitions=3).withColumns({"lang": F.lit("en"), "text": text})
     assert_frequent_terms(dicts(frequent_terms(tweets)), dicts(tweets))

@@ -199,7 +199,7 @@ def test_dead_letters_are_mended_without_making_anything_up(spark, tmp_path):
         (repr(TWEET), {}),
         ([TWEET], {}),
         (TWEET | {"id": "pending"}, {}),
-        (text.encode().replace("é".encode(), b"\xe9"), {"text": "caf� \U0001f680"}),
+        (text.encode().replace("é".encode(), b"\xe9"), {"text": "caf\ufffd \U0001f680"}),
         (TWEET | {"created_at": "soon"}, {"created_at": None}),
         (TWEET | {"edit_history_tweet_ids": ["gone", 5]}, {"edit_history_tweet_ids": ["5"]}),
         (text.replace('"source"', '"app"'), {"source": None}),

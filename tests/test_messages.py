@@ -26,7 +26,8 @@ SEED_PAYLOAD = (
     b'{"created_at": "2023-04-27T10:00:00.120Z", "edit_history_tweet_ids": ["12", 34], '
     b'"id": "56", "source": "a\\"b", "text": "\xc3\xa9\\n[1]", "x": {"id": [null, true, NaN]}}'
 )
-HARD_TEXTS = ["", None, "".join(map(chr, range(256))), "\\u00e9 \\ / \U0001f680\u2028\uffff", '"[1]']
+LATIN_1 = "".join(map(chr, range(256)))
+HARD_TEXTS = ["", None, LATIN_1, "\\u00e9 \\ / \U0001f680\u2028\uffff", '"[1]']
 JSON_TYPES = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
 
 
@@ -73,7 +74,8 @@ def coerce(members: dict) -> tuple | None:
     casts = {"created_at": instant, "edit_history_tweet_ids": history, "id": int64}
     try:
         created, ids, tweet_id = (
-            None if members.get(name) is None else cast(members[name]) for name, cast in casts.items()
+            None if members.get(name) is None else cast(members[name])
+            for name, cast in casts.items()
         )
     except (ValueError, TypeError):
         return None

@@ -29,7 +29,8 @@ def test_lookup_equals_a_plain_join(spark, how):
     facts = frame(spark, [(key, n) for n, key in enumerate(keys)], "key string, n int")
     entries = [("hot", 1), ("a", 2), ("twice", 3), ("twice", 4), (None, 5), ("unused", 6)]
     reference = frame(spark, entries, "key string, value int")
-    assert bag(lookup(facts, measure(reference), ["key"], how)) == bag(facts.join(reference, "key", how))
+    joined = lookup(facts, measure(reference), ["key"], how)
+    assert bag(joined) == bag(facts.join(reference, "key", how))
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -42,11 +43,13 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark):
 
 
 def test_measured_size_reflects_the_values(spark):
-    rows = frame(spark, [("x" * 1_000, ["y" * 500], 1), (None, None, 2)], "a string, b array<string>, n int")
+    values = [("x" * 1_000, ["y" * 500], 1), (None, None, 2)]
+    rows = frame(spark, values, "a string, b array<string>, n int")
     written = materialize(rows, largest=F.max("n"))
     assert (written.row_count, written.totals) == (2, {"largest": 2})
     assert 1_500 < written.byte_count == measure(rows).byte_count < 1_700
-    assert written.rows.inputFiles()[0].startswith(f"file://{spark.conf.get('spark.checkpoint.dir')}")
+    shared_folder = spark.conf.get("spark.checkpoint.dir")
+    assert written.rows.inputFiles()[0].startswith(f"file://{shared_folder}")
 
 
 @pytest.mark.parametrize("direction", ["before", "on_or_after"])
@@ -111,11 +114,12 @@ def test_least_covering_equals_checking_every_interval(spark, longest, unit):
 @pytest.mark.usefixtures("either_size")
 def test_components_of_chains_stars_and_cycles(spark):
     shuffled = random.Random(3).sample(range(100, 112), 12)
+    cycle = [(1001, 1002), (1002, 1003), (1003, 1001)]
     groups = {
         "chain": [(node, node + 1) for node in range(-20, 40)],
         "shuffled chain": list(zip(shuffled, shuffled[1:])),
         "star around its greatest node": [(299, leaf) for leaf in range(200, 240)],
-        "cycle with repeats": [(1001, 1002), (1002, 1003), (1003, 1001), (1002, 1001), (1001, 1001)],
+        "cycle with repeats": [*cycle, (1002, 1001), (1001, 1001)],
     }
     expected = Counter()
     for edges in groups.values():
@@ -143,7 +147,8 @@ def solve_page_rank(weights: dict[tuple, int]) -> dict:
 @pytest.mark.usefixtures("as_if_huge")
 def test_page_rank_with_a_hub_and_a_slowly_mixing_path(spark):
     weights = {(0, leaf): leaf for leaf in range(1, 40)} | {(n, n + 1): 1 for n in range(100, 120)}
-    links = frame(spark, [(*link, weight) for link, weight in weights.items()], "a int, b int, weight int")
+    rows = [(*link, weight) for link, weight in weights.items()]
+    links = frame(spark, rows, "a int, b int, weight int")
     found = {row["node"]: (row["neighbours"], row["score"]) for row in dicts(page_rank(links))}
     assert found == solve_page_rank(weights)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from feedmill.operators import messages
-from feedmill.operators.matching import keyword_matches
+from feedmill.operators.matching import rule_matches
 from feedmill.operators.prices import pivot_prices, select_quotes
 from feedmill.operators.windows import window_counts
 from feedmill.plans.inputs import ARCHIVE, DELIVERIES, FEED, QUOTES, STAGED
@@ -40,7 +40,7 @@ def test_the_price_load_filters_and_prunes_in_the_scan(spark, sample_dir, plan_o
 
 
 def test_publishing_reads_only_the_requested_fields_and_never_shuffles(spark, sample_dir, plan_of):
-    plan = plan_of(messages.feed_messages(keyword_matches(FEED.read(spark, sample_dir), "cloud")))
+    plan = plan_of(messages.feed_messages(rule_matches(FEED.read(spark, sample_dir), "cloud")))
     assert not re.search("author_id|errors", scan_detail(plan, "ReadSchema"))
     assert "Exchange" not in plan
 

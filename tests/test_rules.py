@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.rules import RuleError, rule_predicate, searchable
 from feedmill.schemas import FEED_RESPONSE
-from feedmill.streaming.feed import read_routed, route_feed_by_expression
+from feedmill.sources.topics import FolderTopic
+from feedmill.streaming.feed import publish_feed, read_routed, route_feed_by_expression
 from feedmill.streaming.running import StreamRun, Until
 from tests.helpers import bag, frame, response, write_rows
 
@@ -72,3 +73,12 @@ def test_all_rules_are_served_from_one_feed_across_a_restart(spark, tmp_path):
     assert bag(read_routed(spark, topics), "rule_id", "response_id") == {
         (rule_id, number): 1 for rule_id, rule in rules.items() for number in MATCHES[rule]
     }
+
+
+@pytest.mark.parametrize("rule", ["outage or", "wind OR market", "#outage", "from:7 -cloud"])
+def test_the_publisher_takes_a_keyword_or_any_rule(spark, tmp_path, rule):
+    write_rows(tmp_path / "feed" / "rows.parquet", FEED, FEED_RESPONSE)
+    run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
+    publish_feed(spark, f"{tmp_path}/feed", rule, f"{tmp_path}/topic", run).wait()
+    messages = FolderTopic(spark, f"{tmp_path}/topic").read()
+    assert bag(messages, "message_id") == {(number,): 1 for number in MATCHES[rule]}

@@ -109,7 +109,7 @@ def test_a_failed_step_is_tried_once_more(load, monkeypatch, failures):
 
 
 def test_tweets_come_through_csv_unharmed(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', "\\N", "\\", '\\"', "a\r\nb\r", "\n", "#x", "﻿é,\0"]
+    texts = [None, "", " ", '"', '""', "\\N", "\\", '\\"', "a\r\nb\r", "\n", "#x", "\ufeffé,\0"]
     rows = [(at(0.000001), [None, 2**63 - 1], -(2**63), text, text, text) for text in texts]
     tweets = frame(spark, [*rows, rows[0], (None, [], None, None, None, None)], RAW_TWEET)
     copy = load_tweets(tweets, f"{tmp_path}/table", f"{tmp_path}/staging", retry_delay_seconds=0)

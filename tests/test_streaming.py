@@ -11,9 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from feedmill.operators.messages import with_published_tweet
 from feedmill.plans.catalog import plan_sql
 from feedmill.plans.inputs import DELIVERIES, FEED, RULES, STAGED, InputTable
-from feedmill.operators.messages import with_published_tweet
 from feedmill.reports.counts import flow_summary
 from feedmill.schemas import DEAD_LETTER, DELIVERY, FEED_RESPONSE, RAW_TWEET, WINDOW_COUNT
 from feedmill.sources.tables import read_table
@@ -66,18 +66,58 @@ OUT, ASIDE = "{root}/out", "{root}/aside"
 CASES = [
     Case("publish_filtered_tweets", feed.publish_feed, (FEED, "cloud", OUT), read_topic),
     Case("stream_rule_routing", feed.route_feed, (FEED, RULES, OUT), feed.read_routed),
-    Case("stream_rule_changes", feed.publish_under_changing_rule, (FEED, RULES, OUT), feed.read_tagged),
+    Case(
+        "stream_rule_changes",
+        feed.publish_under_changing_rule,
+        (FEED, RULES, OUT),
+        feed.read_tagged,
+    ),
     Case("export_raw_tweets", export.export_tweets, (DELIVERIES, OUT, ASIDE), table_of(RAW_TWEET)),
-    Case("stream_dedup_deliveries", export.deduplicate_messages, (DELIVERIES, OUT), read_kept_messages),
-    Case("stream_source_counts", counts.count_sources, (DELIVERIES, OUT, ASIDE), table_of(WINDOW_COUNT)),
+    Case(
+        "stream_dedup_deliveries",
+        export.deduplicate_messages,
+        (DELIVERIES, OUT),
+        read_kept_messages,
+    ),
+    Case(
+        "stream_source_counts",
+        counts.count_sources,
+        (DELIVERIES, OUT, ASIDE),
+        table_of(WINDOW_COUNT),
+    ),
     Case("window_count_panes", counts.count_panes, (DELIVERIES, OUT), table_of(counts.PANE_COUNT)),
     Case("stream_sliding_counts", counts.count_sliding, (DELIVERIES, OUT), table_of(WINDOW_COUNT)),
-    Case("stream_top_sources", counts.rank_sources, (DELIVERIES, OUT), table_of(counts.LEADERBOARD)),
-    Case("stream_source_sessions", counts.find_sessions, (DELIVERIES, OUT), table_of(counts.SESSION)),
+    Case(
+        "stream_top_sources",
+        counts.rank_sources,
+        (DELIVERIES, OUT),
+        table_of(counts.LEADERBOARD),
+    ),
+    Case(
+        "stream_source_sessions",
+        counts.find_sessions,
+        (DELIVERIES, OUT),
+        table_of(counts.SESSION),
+    ),
     Case("stream_running_totals", counts.total_sources, (DELIVERIES, OUT), read_totals),
-    Case("stream_trending_hashtags", monitoring.find_trends, (FEED, OUT), table_of(monitoring.TREND)),
-    Case("stream_publish_delay", monitoring.measure_publish_delay, (FEED, DELIVERIES, OUT), table_of(monitoring.PUBLISH_DELAY)),
-    Case("stream_staged_upsert", staged_prices.merge_staged_files, (STAGED, OUT, ASIDE), read_merged_prices),
+    Case(
+        "stream_trending_hashtags",
+        monitoring.find_trends,
+        (FEED, OUT),
+        table_of(monitoring.TREND),
+    ),
+    Case(
+        "stream_publish_delay",
+        monitoring.measure_publish_delay,
+        (FEED, DELIVERIES, OUT),
+        table_of(monitoring.PUBLISH_DELAY),
+    ),
+    Case(
+        "stream_staged_upsert",
+        staged_prices.merge_staged_files,
+        (STAGED, OUT, ASIDE),
+        read_merged_prices,
+    ),
 ]
 each_case = pytest.mark.parametrize("case", CASES, ids=lambda case: case.plan)
 
@@ -251,7 +291,8 @@ def test_each_rule_folder_is_a_topic_and_new_rules_need_no_restart(spark, tmp_pa
         job.query.processAllAvailable()
     finally:
         job.stop()
-    received = [bag(FolderTopic(spark, f"{topics}/rule_id={n}").read(), "message_id") for n in (1, 2)]
+    rule_topics = [FolderTopic(spark, f"{topics}/rule_id={rule_id}") for rule_id in (1, 2)]
+    received = [bag(topic.read(), "message_id") for topic in rule_topics]
     assert received == [{(1,): 1, (2,): 1}, {(2,): 1}]
 
 

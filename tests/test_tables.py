@@ -36,7 +36,7 @@ def notes(spark, *rows):
 
 def notes_that_fail_midway(spark):
     note = F.when(F.col("id") < 7, "new").otherwise(F.raise_error("lost the disk"))
-    return spark.range(8).select(F.col("id").alias("key"), (F.col("id") + 9).alias("revision"), note.alias("note"))
+    return spark.range(8).select("id", F.col("id") + 9, note).toDF(*NOTE.names)
 
 
 def keyed_table(spark, path) -> KeyedTable:
