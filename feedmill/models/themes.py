@@ -1,14 +1,13 @@
-"""Discovering themes in tweets with latent Dirichlet allocation."""
+"""Discovering the themes of tweets."""
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import distinct_tokens
 from feedmill.functions.times import utc_day
-from feedmill.operators.evaluation import Measured, materialize, measure, with_column_once
+from feedmill.models.term_mixture import fit_mixture, likeliest_theme
+from feedmill.operators.evaluation import Measured, materialize, measure
 from feedmill.operators.joins import lookup
 
 # A term must be in this many tweets to be part of the vocabulary.
@@ -18,11 +17,6 @@ MIN_TWEETS = 5
 # in, such terms make the model rediscover the languages instead of what is being talked about.
 LANGUAGE_MARKER_RATIO = 4
 
-# The model learns in this many steps of at least this many tweets. Steps grow with the corpus, so
-# that together they amount to at least one pass over it.
-TRAINING_STEPS = 12
-TWEETS_PER_STEP = 10_000
-
 _LINKS_HANDLES_AND_RETWEET_MARKS = r"https?://\S+|@\w+|\ART\b"
 
 
@@ -36,7 +30,7 @@ def daily_themes(
 ) -> DataFrame:
     """Per UTC day and theme: its distinct tweets and their share of the day.
 
-    Each tweet counts for its strongest `topic`, which is labelled with its heaviest `top_terms`.
+    Each tweet counts for its likeliest `topic`, which is labelled with its heaviest `top_terms`.
     Terms in more than `stop_word_share` of a language's tweets are ignored. Tweets without any term
     of the vocabulary count under a null topic, so a day's shares sum to 1.
     """
@@ -101,23 +95,9 @@ def _assign_topics(
 ) -> tuple[DataFrame, list[str]]:
     """Fit the model; return the documents with their `topic`, and each topic's label."""
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = vectorizer.transform(documents.rows)
-    step_share = max(TWEETS_PER_STEP / documents.row_count, 1 / TRAINING_STEPS)
-    model = LDA(
-        k=themes,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=min(step_share, 1.0),
-        learningOffset=0.1,
-        # A tweet is short and mostly about one thing.
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(vectors)
-    labels = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in sorted(model.describeTopics(label_terms).collect())
-    ]
-    weights = vector_to_array(F.col("topicDistribution"))
-    strongest = F.array_position("weights", F.array_max("weights")).cast("int") - 1
-    weighted = with_column_once(model.transform(vectors), "weights", weights)
-    return weighted.withColumn("topic", F.when(F.array_max("weights") > 0, strongest)), labels
+    indices = F.unwrap_udt(F.col("features"))["indices"].alias("terms")
+    indexed = materialize(vectorizer.transform(documents.rows).select("created_day", indices)).rows
+    model = fit_mixture(indexed, len(vocabulary), themes, seed)
+    heaviest = (-model).argsort(axis=1)[:, :label_terms]
+    labels = [" ".join(vocabulary[index] for index in theme) for theme in heaviest]
+    return indexed.withColumn("topic", likeliest_theme("terms", model)), labels

@@ -16,11 +16,8 @@ DEFAULTS = {
 
 SINGLE_MACHINE_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
-    # On a local disk the default manager forks several processes for each checkpoint file.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
+    # Every sort and aggregation of every task starts by clearing one page, by default of 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 

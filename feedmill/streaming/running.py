@@ -33,6 +33,14 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_SINGLE_MACHINE_DEFAULTS = {
+    # On a local disk the default manager forks several processes for each checkpoint file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Until(enum.StrEnum):
     """When a job ends."""
@@ -170,6 +178,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         defaults = dict(_STATE_DEFAULTS)
         if is_single_machine(spark):
+            defaults |= _SINGLE_MACHINE_DEFAULTS
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with default_settings(spark, defaults):
             return writer.start()
