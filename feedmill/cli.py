@@ -28,7 +28,7 @@ from feedmill.reports import counts as count_reports
 from feedmill.reports.feed import connection_health
 from feedmill.session import build_session
 from feedmill.sources.staging import read_staged_files
-from feedmill.sources.tables import read_table
+from feedmill.sources.tables import read_table, superseded_folders
 from feedmill.sources.topics import open_topic
 from feedmill.streaming import counts, export, feed, monitoring, staged_prices, template, warehouse
 from feedmill.streaming.running import StreamJob, StreamRun, Until
@@ -110,6 +110,7 @@ COMMANDS: tuple[Callable, ...] = (
     volume_forecast.forecast_volume,
     symbol_peers.cluster_symbols,
     themes.daily_themes,
+    superseded_folders,
     run_plan,
 )
 
@@ -129,7 +130,8 @@ TABLE_PARAMETERS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command on a new session."""
-    logging.basicConfig(level=logging.WARNING)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("feedmill").setLevel(logging.INFO)
     options = build_parser().parse_args(argv)
     execute(build_session(options.local_cores, dict(options.conf)), options)
 
@@ -144,6 +146,9 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
         result.write.parquet(options.save_as)
     elif isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, list):
+        for line in result:
+            print(line)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Control over how often Spark computes things."""
+"""Control over where and how often Spark computes things."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +13,9 @@ from feedmill.sources.scratch import scratch_folder
 _ROW_OVERHEAD_BYTES = 32
 _SLOT_BYTES = 8
 
+# With this many splits for each core, uneven splits even out by themselves.
+_SPLITS_PER_CORE = 4
+
 
 class Measured(NamedTuple):
     """A DataFrame with its row count, its uncompressed size and any further totals asked for."""
@@ -32,9 +35,20 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def spread_over_cores(scanned: DataFrame, key: str) -> DataFrame:
+    """Share out by a unique `key` a scan that has too few splits to keep all cores busy.
+
+    This pays for rows that cost far more to process than to move. Large inputs are left alone.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.rdd.getNumPartitions() >= _SPLITS_PER_CORE * cores:
+        return scanned
+    return scanned.repartition(cores, key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several actions use them. Lost parts are recomputed."""
+    """Yield a copy of `rows` that the executors keep for several actions and recompute if lost."""
     # Packed into one struct, rows skip the cache's costly compression of each column.
     packed = rows.select(F.struct("*").alias("row")).persist()
     try:

@@ -1,4 +1,4 @@
-"""Joins of many facts to reference rows that hold up when one key owns much of the facts."""
+"""Joins of many facts to dimension rows that hold up when one key owns much of the facts."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -18,10 +18,10 @@ DEFAULT_ROWS_PER_TASK = 500_000
 MAX_SALTED_KEYS = 10_000
 
 
-def fits_broadcast(reference: Measured) -> bool:
-    """Whether the measured size allows sending `reference` to every executor."""
-    limit = reference.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-    return reference.byte_count <= int(limit or DEFAULT_BROADCAST_LIMIT)
+def fits_broadcast(dimension: Measured) -> bool:
+    """Whether the measured size allows sending `dimension` to every executor."""
+    limit = dimension.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+    return dimension.byte_count <= int(limit or DEFAULT_BROADCAST_LIMIT)
 
 
 def rows_per_task(rows: DataFrame) -> int:
@@ -36,19 +36,19 @@ def crowded_keys(rows: DataFrame, key: Sequence[str], limit: int) -> Measured:
 
 def lookup(
     facts: DataFrame,
-    reference: Measured,
+    dimension: Measured,
     on: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
 ) -> DataFrame:
-    """Equi-join `facts` to a reference that has few rows per key.
+    """Equi-join `facts` to a dimension that has few rows per key.
 
-    A small reference is broadcast and the facts stay where they are. Otherwise both sides are
+    A small dimension is broadcast and the facts stay where they are. Otherwise both sides are
     shuffled, with the facts of each hot key spread over several tasks. The spread is by row
     content, which is the same on every retry, so facts should not be exact copies of each other.
     """
     on = list(on)
-    if fits_broadcast(reference):
-        return facts.join(F.broadcast(reference.rows), on, how)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension.rows), on, how)
 
     hot_keys = materialize(
         facts.groupBy(*on)
@@ -58,7 +58,7 @@ def lookup(
         .limit(MAX_SALTED_KEYS)
     )
     if not hot_keys.row_count:
-        return facts.join(reference.rows.hint("merge"), on, how)
+        return facts.join(dimension.rows.hint("merge"), on, how)
 
     def with_slices(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(hot_keys.rows), on, "left").fillna({"_slices": 1})
@@ -66,7 +66,7 @@ def lookup(
     salt = F.pmod(F.xxhash64(*facts.columns), F.col("_slices"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     salted = with_slices(facts).withColumn("_salt", salt).drop("_slices")
-    copies = with_slices(reference.rows).withColumn("_salt", every_salt).drop("_slices")
+    copies = with_slices(dimension.rows).withColumn("_salt", every_salt).drop("_slices")
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

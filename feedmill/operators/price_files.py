@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import csv_text
-from feedmill.operators.evaluation import with_column_once
+from feedmill.operators.evaluation import spread_over_cores, with_column_once
 from feedmill.schemas import TRACKED_TICKERS, wide_prices
 from feedmill.sources.staging import PRICE_FILE, STAGING_PREFIX
 
@@ -87,6 +87,7 @@ def long_prices(objects: DataFrame) -> DataFrame:
 
 def _split_files(objects: DataFrame) -> DataFrame:
     files = staging_objects(objects).where(F.col("object_name") == PRICE_FILE)
+    files = spread_over_cores(files, "object_id")
     files = with_column_once(files, "lines", csv_text.records("body"))
     files = with_column_once(files, "header", csv_text.fields(F.get("lines", 0)))
     return files.withColumn("records", F.slice("lines", 2, F.size("lines"))).drop("lines")

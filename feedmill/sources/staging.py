@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.sources.storage import OwnFolder
+from feedmill.sources.tables import file_stream
 
 # The name prefix of staging folders and the name of the price file inside them.
 STAGING_PREFIX = "the_demo_"
@@ -13,6 +14,8 @@ PRICE_FILE = "stock_data.csv"
 # A file with quoted line breaks cannot be split, so files are kept small enough for one task.
 RECORDS_PER_FILE = 500_000
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -53,18 +56,26 @@ def read_staged_files(spark: SparkSession, pattern: str) -> DataFrame:
     A file's folder is its bucket. The part files of a folder called like the price file, which is
     how Spark stages prices, each count as a price file of the bucket above that folder.
     """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return _as_objects(reader.load(pattern))
+
+
+def stream_staged_files(
+    spark: SparkSession, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """`read_staged_files` as a stream. Files that their own load removes meanwhile are skipped."""
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_WHOLE_FILE)
+    return _as_objects(reader.option("ignoreMissingFiles", True).load(pattern))
+
+
+def _as_objects(files: DataFrame) -> DataFrame:
     parts = F.split("path", "/")
     name, folder, outer_folder = (F.try_element_at(parts, F.lit(-depth)) for depth in (1, 2, 3))
     is_part_file = folder == PRICE_FILE
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(pattern)
-        .select(
-            F.xxhash64("path").alias("object_id"),
-            F.when(is_part_file, outer_folder).otherwise(folder).alias("bucket_name"),
-            F.when(is_part_file, folder).otherwise(name).alias("object_name"),
-            F.col("modificationTime").alias("updated_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+    return files.select(
+        F.xxhash64("path").alias("object_id"),
+        F.when(is_part_file, outer_folder).otherwise(folder).alias("bucket_name"),
+        F.when(is_part_file, folder).otherwise(name).alias("object_name"),
+        F.col("modificationTime").alias("updated_at"),
+        F.col("content").cast("string").alias("body"),
     )

@@ -1,19 +1,24 @@
 """Parquet tables, one class per way of writing: append, replace, replace days and upsert.
 
-New rows are written out of sight and then renamed into place, so a write that fails leaves a table
+Spark's own overwrite deletes a table before it writes, and its append cannot tell a repeat. Here
+new rows are written out of sight and then renamed into place, so a write that fails leaves a table
 as it was. Like streaming checkpoints, this needs storage with atomic renames.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from feedmill.schemas import STRING, columns
 from feedmill.sources.storage import Location, OwnFolder, draft_folder
 
+logger = logging.getLogger(__name__)
+
 # A long-running upsert keeps this many of its own versions for readers that are still at work.
 KEPT_VERSIONS = 20
 
@@ -44,12 +49,17 @@ def stream_table(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at or below `path`, present and future, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that follows every file that appears below a path."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     # Spark would otherwise skip a new file that is dated a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -122,8 +132,9 @@ class AppendTable(_Table):
         with draft_folder(self.location) as draft:
             write_parquet(counted, f"{draft.path}/rows")
             # Most micro-batches have no dead letters, and would each leave an empty file behind.
-            if written.get["rows"]:
+            if row_count := written.get["rows"]:
                 draft.publish("rows", target)
+                logger.info("appended %d rows as %s", row_count, target.path)
 
 
 class DailyTable(_Table):
@@ -134,6 +145,7 @@ class DailyTable(_Table):
         by_day = _spread_for_writing(self._conform(rows).withColumn("day", day), "day")
         writer = by_day.write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
+        logger.info("replaced days of %s", self.path)
 
 
 class SnapshotTable(_Table):
@@ -157,6 +169,7 @@ class SnapshotTable(_Table):
             if check is not None:
                 check(read_table(self.spark, written, self.schema))
             draft.publish("rows", target)
+        logger.info("replaced all rows by %s", target.path)
 
 
 class KeyedTable(_Table):
@@ -229,6 +242,7 @@ class KeyedTable(_Table):
         with draft_folder(self.location) as draft:
             sharded.write.partitionBy("shard").parquet(f"{draft.path}/rows")
             self._own_versions.append(draft.publish("rows", target))
+        logger.info("wrote the changed shards as %s", target.path)
 
     def _remove_own_superseded_versions(self) -> None:
         """Remove what this run wrote and none of the last `KEPT_VERSIONS` table states uses."""

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from feedmill.functions.times import floor_div
 from feedmill.jobs.staged_files import REFUSED_FILE, refused_files
 from feedmill.operators.evaluation import cached
-from feedmill.operators.price_files import accepted_records, check_price_files
+from feedmill.operators.price_files import accepted_records, check_price_files, staging_objects
 from feedmill.schemas import BIGINT, STAGED_OBJECT, TIMESTAMP, TRACKED_TICKERS, columns, wide_prices
+from feedmill.sources.staging import stream_staged_files
 from feedmill.sources.tables import AppendTable, KeyedTable, stream_table
 from feedmill.streaming.running import StreamJob, StreamRun
 
@@ -23,19 +24,25 @@ def merge_staged_files(
     run: StreamRun,
     tickers: tuple[str, ...] = TRACKED_TICKERS,
 ) -> StreamJob:
-    """Upsert each faultless price file among `objects` into `table` by date, in any order."""
+    """Upsert each faultless price file among `objects` into `table` by date, in any order.
+
+    `objects` is a table with one row per file, or a path pattern with a `*` over real folders.
+    """
     prices = merged_price_table(spark, table, tickers)
     quarantine = AppendTable(spark, refused, REFUSED_FILE).create_if_absent()
 
     def write(batch: DataFrame, load: str) -> None:
-        with cached(batch) as files:
+        with cached(check_price_files(batch, tickers)) as files:
             quarantine.append(refused_files(files), load)
             prices.merge(
                 accepted_records(files, ["updated_at", "object_id"], tickers).dropna(subset="Date")
             )
 
-    arriving = stream_table(spark, objects, STAGED_OBJECT, run.batch_limit)
-    return StreamJob(check_price_files(arriving, tickers), write, run)
+    if "*" in objects:
+        arriving = stream_staged_files(spark, objects, run.batch_limit)
+    else:
+        arriving = stream_table(spark, objects, STAGED_OBJECT, run.batch_limit)
+    return StreamJob(staging_objects(arriving), write, run)
 
 
 def merged_price_table(

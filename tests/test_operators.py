@@ -28,9 +28,9 @@ def test_lookup_equals_a_plain_join(spark, how):
     keys = ["hot"] * 40 + ["unknown"] * 20 + [None] * 20 + ["a", "b", "twice"]
     facts = frame(spark, [(key, n) for n, key in enumerate(keys)], "key string, n int")
     entries = [("hot", 1), ("a", 2), ("twice", 3), ("twice", 4), (None, 5), ("unused", 6)]
-    reference = frame(spark, entries, "key string, value int")
-    joined = lookup(facts, measure(reference), ["key"], how)
-    assert bag(joined) == bag(facts.join(reference, "key", how))
+    dimension = frame(spark, entries, "key string, value int")
+    joined = lookup(facts, measure(dimension), ["key"], how)
+    assert bag(joined) == bag(facts.join(dimension, "key", how))
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -1,6 +1,7 @@
 """Streaming jobs across batch boundaries, restarts and crashes. All input is made up."""
 
 import json
+import os
 import time
 from collections import Counter
 from collections.abc import Callable
@@ -22,7 +23,7 @@ from feedmill.streaming import counts, export, feed, monitoring, staged_prices
 from feedmill.streaming.running import ClosedWindowError, StreamJob, StreamRun, Until
 from feedmill.streaming.template import CountTemplate, ParameterError
 from feedmill.streaming.warehouse import Warehouse, run_tweet_flow
-from tests.awkward_tables import awkward_rows
+from tests.awkward_tables import HEADER, awkward_rows
 from tests.comparison import assert_matches_sql, connect
 from tests.helpers import at, bag, delivery, dicts, response, write_rows
 
@@ -296,6 +297,21 @@ def test_each_rule_folder_is_a_topic_and_new_rules_need_no_restart(spark, tmp_pa
     assert received == [{(1,): 1, (2,): 1}, {(2,): 1}]
 
 
+def test_price_files_are_merged_from_real_folders_by_their_age(spark, tmp_path):
+    def prices_after(bucket: str, modified: int, *records: str) -> Counter:
+        file = tmp_path / f"the_demo_{bucket}" / "stock_data.csv"
+        file.parent.mkdir()
+        file.write_text(HEADER + "\n".join(records))
+        os.utime(file, (modified, modified))
+        run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
+        pattern, table, aside = (f"{tmp_path}/{name}" for name in ("the_demo_*", "table", "aside"))
+        staged_prices.merge_staged_files(spark, pattern, table, aside, run).wait()
+        return bag(read_merged_prices(spark, table), "AMZN")
+
+    assert prices_after("new", 2_000_000, "2023-01-03,1,,") == {(1.0,): 1}
+    assert prices_after("old", 1_000, "2023-01-03,2,,", "2023-01-04,3,,") == {(1.0,): 1, (3.0,): 1}
+
+
 @pytest.mark.parametrize(
     ("subscription", "table", "seconds"),
     [
