@@ -1,6 +1,8 @@
 """How streaming jobs are started, clocked and ended."""
 
 import enum
+import math
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -21,6 +23,12 @@ BatchWriter = Callable[[DataFrame, str], None]
 _END_OF_TIME_MICROS = 10**18
 _POLL_SECONDS = 5
 
+# A batch's output gets one task, and so one file, per this many bytes, not one per state partition.
+_BYTES_PER_TASK = 8 * 2**20
+
+# A stream copies the session's settings as it starts, so only one may adjust them at a time.
+_starting = threading.Lock()
+
 _STATE_DEFAULTS = {
     # State lives off the heap and may exceed memory; each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -180,7 +188,7 @@ class StreamJob:
         if is_single_machine(spark):
             defaults |= _SINGLE_MACHINE_DEFAULTS
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with default_settings(spark, defaults):
+        with _starting, default_settings(spark, defaults):
             return writer.start()
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
@@ -193,7 +201,8 @@ class StreamJob:
             # to the caller's session, where adaptive execution is not switched off.
             emitted = materialize(batch, self._rows.sparkSession)
             if emitted.row_count:
-                self._write(emitted.rows, load)
+                tasks = math.ceil(emitted.byte_count / _BYTES_PER_TASK)
+                self._write(emitted.rows.coalesce(tasks), load)
 
     def _mark_end_of_input(self) -> bool:
         """Place the end marker if this run calls for one, and say whether it is new."""
@@ -214,7 +223,8 @@ class StreamJob:
                 raise ClosedWindowError(
                     f"batch {progress.batchId} of {self._run.checkpoint} held rows of windows that "
                     "were already written. Input came after its declared end, or further out of "
-                    "order than disorder_seconds allows. Rebuild with a new checkpoint and table."
+                    "order than disorder_seconds allows. Those rows are missing from the output: "
+                    "add them to a count table with correct-counts, or rebuild any other table."
                 )
 
 

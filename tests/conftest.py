@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from feedmill.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
 from feedmill.plans.inputs import INPUT_TABLES
 from feedmill.session import build_session, default_settings
 from tests.awkward_tables import awkward_rows
-from tests.helpers import write_rows
+from tests.helpers import AS_IF_HUGE, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         local_cores=4,
         settings={
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # An awkward zone with clock changes, because no result may depend on it.
@@ -64,7 +65,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
     """Make small inputs take the paths meant for huge ones: no broadcasts, and salted hot keys."""
-    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", ROWS_PER_TASK_SETTING: "7"}):
+    with default_settings(spark, AS_IF_HUGE):
         yield
 
 

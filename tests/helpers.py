@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedmill.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
+
+# Settings under which small inputs take the paths meant for huge ones.
+AS_IF_HUGE = {BROADCAST_LIMIT_SETTING: "-1", ROWS_PER_TASK_SETTING: "7"}
+
 # Ten minutes before a UTC midnight, so that short inputs span two days.
 ORIGIN = datetime.datetime(2023, 4, 27, 23, 50, tzinfo=datetime.UTC)
 

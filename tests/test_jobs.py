@@ -8,6 +8,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from feedmill.jobs import count_tables, current_tweets, quote_tables, raw_table, topic_repair
@@ -82,6 +83,19 @@ def test_a_backlog_is_read_once_for_both_tables(spark, tmp_path):
     assert reads.value == 2
 
 
+def test_tasks_that_die_midway_leave_no_row_missing_or_twice(spark, tmp_path):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("machine lost")
+
+    rows = [delivery(number, 0, 0, {"id": number} if number % 9 else "{") for number in range(90)]
+    backlog = frame(spark, rows, DELIVERY).mapInArrow(die_on_the_first_attempt, DELIVERY)
+    grown = raw_table.append_backlog(backlog, f"{tmp_path}/raw", f"{tmp_path}/aside")
+    aside = read_table(spark, f"{tmp_path}/aside", DEAD_LETTER)
+    assert bag(grown, "id") + bag(aside, "delivery_id") == {(number,): 1 for number in range(90)}
+
+
 def test_a_backlog_is_not_appended_to_another_kind_of_table(spark, tmp_path):
     write_rows(tmp_path / "counts" / "rows.parquet", [(at(0), "Web", 1)], SOURCE_COUNT)
     before = files_below(tmp_path)

@@ -1,30 +1,48 @@
 """Every plan against its SQL, on ordinary, awkward and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from feedmill.plans.catalog import all_plans, plan_sql, plans_with_sql, run_plan
 from tests.comparison import assert_matches_sql
+from tests.helpers import AS_IF_HUGE
 
 
-@pytest.mark.parametrize("name", plans_with_sql())
-def test_plan_matches_sql_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(run_plan(spark, name, sample_dir), plan_sql(name), sample_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected plans by name and data folder. Planning is serial, so they run side by side."""
+
+    def run(name: str, data_dir: str, settings: dict[str, str]) -> DataFrame:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return run_plan(session, name, data_dir).checkpoint()
 
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for test in request.session.items:
+        if request.fixturename in test.fixturenames:
+            name, folder = test.callspec.params["name"], test.callspec.params["folder"]
+            settings = AS_IF_HUGE if folder == "awkward_dir" else {}
+            data_dir = request.getfixturevalue(folder)
+            started[name, folder] = pool.submit(run, name, data_dir, settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.usefixtures("as_if_huge")
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", plans_with_sql())
-def test_plan_matches_sql_on_awkward_tables(spark, awkward_dir, name):
-    result = run_plan(spark, name, awkward_dir)
-    assert_matches_sql(result, plan_sql(name), awkward_dir, may_be_empty=False)
-
-
-@pytest.mark.parametrize("name", all_plans())
-def test_plan_accepts_empty_tables(spark, empty_dir, name):
-    result = run_plan(spark, name, empty_dir)
-    if name in plans_with_sql():
-        assert_matches_sql(result, plan_sql(name), empty_dir)
-    else:
-        assert result.collect() == []
+def test_plan_matches_its_sql(request, runs, name, folder):
+    result, data_dir = runs[name, folder].result(), request.getfixturevalue(folder)
+    assert_matches_sql(result, plan_sql(name), data_dir, may_be_empty=folder != "awkward_dir")
+
+
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", sorted(set(all_plans()) - set(plans_with_sql())))
+def test_plan_without_sql_makes_nothing_of_nothing(runs, name, folder):
+    assert runs[name, folder].result().collect() == []
 
 
 def test_unknown_plan_is_refused(spark):
