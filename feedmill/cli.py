@@ -4,6 +4,8 @@ import argparse
 import datetime
 import inspect
 import logging
+import signal
+import sys
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill import schemas
+from feedmill.functions.rules import RuleError
 from feedmill.jobs import (
     count_tables,
     current_tweets,
@@ -28,7 +31,7 @@ from feedmill.reports import counts as count_reports
 from feedmill.reports.feed import connection_health
 from feedmill.session import build_session
 from feedmill.sources.staging import read_staged_files
-from feedmill.sources.tables import read_table, superseded_folders
+from feedmill.sources.tables import SchemaMismatchError, read_table, superseded_folders
 from feedmill.sources.topics import open_topic
 from feedmill.streaming import counts, export, feed, monitoring, staged_prices, template, warehouse
 from feedmill.streaming.running import StreamJob, StreamRun, Until
@@ -129,11 +132,24 @@ TABLE_PARAMETERS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command on a new session."""
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("feedmill").setLevel(logging.INFO)
+    """Run one command on a new session. Ctrl-C or SIGTERM stops it; streams can then be resumed."""
     options = build_parser().parse_args(argv)
-    execute(build_session(options.local_cores, dict(options.conf)), options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", level=logging.CRITICAL)
+    logging.getLogger("feedmill").setLevel(logging.INFO)
+    spark = build_session(options.local_cores, dict(options.conf))
+    # PySpark's own handler calls into the JVM, which fails while a job is being waited for.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, signal.default_int_handler)
+    try:
+        execute(spark, options)
+    except KeyboardInterrupt:
+        sys.exit("feedmill: stopped")
+    except (template.ParameterError, RuleError, SchemaMismatchError) as refusal:
+        sys.exit(f"feedmill: {refusal}")
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        spark.stop()
 
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> None:

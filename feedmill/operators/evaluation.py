@@ -15,6 +15,7 @@ _SLOT_BYTES = 8
 
 # With this many splits for each core, uneven splits even out by themselves.
 _SPLITS_PER_CORE = 4
+_MOST_TASKS_PER_SPLIT = 8
 
 
 class Measured(NamedTuple):
@@ -41,9 +42,10 @@ def spread_over_cores(scanned: DataFrame, key: str) -> DataFrame:
     This pays for rows that cost far more to process than to move. Large inputs are left alone.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if scanned.rdd.getNumPartitions() >= _SPLITS_PER_CORE * cores:
+    splits = scanned.rdd.getNumPartitions()
+    if not 0 < splits < _SPLITS_PER_CORE * cores:
         return scanned
-    return scanned.repartition(cores, key)
+    return scanned.repartition(max(splits, min(cores, _MOST_TASKS_PER_SPLIT * splits)), key)
 
 
 @contextmanager

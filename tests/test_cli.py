@@ -2,16 +2,21 @@
 
 import datetime
 import shlex
+import subprocess
+import sys
+import threading
 from pathlib import Path
 
 import pytest
 
 from feedmill import cli
-from feedmill.schemas import DELIVERY, QUOTE, WINDOW_COUNT, wide_prices
+from feedmill.schemas import DELIVERY, QUOTE, RAW_TWEET, WINDOW_COUNT, wide_prices
 from feedmill.sources.tables import read_table
 from tests.awkward_tables import HEADER
 from tests.helpers import at, bag, delivery, quote, read_rows, write_rows
 
+PROJECT = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def run(spark):
@@ -24,7 +29,7 @@ def test_every_command_explains_itself_and_is_in_the_readme(capsys, command):
     with pytest.raises(SystemExit, match="0"):
         cli.build_parser().parse_args([name, "--help"])
     assert f"usage: feedmill {name}" in capsys.readouterr().out
-    assert f"`{name}`" in (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert f"`{name}`" in (PROJECT / "README.md").read_text(encoding="utf-8")
 
 
 def test_a_stream_runs_with_the_given_window_and_ending(spark, run, tmp_path):
@@ -39,6 +44,27 @@ def test_a_stream_runs_with_the_given_window_and_ending(spark, run, tmp_path):
     assert bag(counts, "window_end", "tweet_count") == {(at(30), 2): 1, (at(60), 1): 1}
 
 
+def test_a_terminated_stream_ends_cleanly_and_resumes(spark, run, tmp_path):
+    write_rows(tmp_path / "topic" / "1.parquet", [delivery(1, 0, 0, {"id": 1})], DELIVERY)
+    line = (
+        f"export-tweets --subscription {tmp_path}/topic --table {tmp_path}/raw"
+        f" --dead-letters {tmp_path}/aside --checkpoint {tmp_path}/checkpoint"
+    )
+    command = [sys.executable, "-m", "feedmill", "--local-cores", "1", *shlex.split(line)]
+    with subprocess.Popen(command, cwd=PROJECT, stderr=subprocess.PIPE, text=True) as job:
+        deadline = threading.Timer(300, job.kill)
+        deadline.start()
+        has_written = any("appended 1 rows" in message for message in job.stderr)
+        job.terminate()
+        last_words = job.stderr.read()
+        deadline.cancel()
+    assert has_written and "feedmill: stopped" in last_words
+
+    write_rows(tmp_path / "topic" / "2.parquet", [delivery(2, 0, 0, {"id": 2})], DELIVERY)
+    run(f"{line} --until caught-up")
+    assert bag(read_table(spark, f"{tmp_path}/raw", RAW_TWEET), "id") == {(1,): 1, (2,): 1}
+
+
 def test_a_load_takes_tickers_and_dates(spark, run, tmp_path):
     rows = [quote(day, "B", datetime.date(2023, 3, day), 1.5) for day in (1, 2, 3)]
     write_rows(tmp_path / "quotes.parquet", rows, QUOTE)
