@@ -31,7 +31,7 @@ from feedmill.reports import counts as count_reports
 from feedmill.reports.feed import connection_health
 from feedmill.session import build_session
 from feedmill.sources.staging import read_staged_files
-from feedmill.sources.tables import SchemaMismatchError, read_table, superseded_folders
+from feedmill.sources.tables import SchemaMismatchError, create_view, read_table, superseded_folders
 from feedmill.sources.topics import open_topic
 from feedmill.streaming import counts, export, feed, monitoring, staged_prices, template, warehouse
 from feedmill.streaming.running import StreamJob, StreamRun, Until
@@ -113,6 +113,7 @@ COMMANDS: tuple[Callable, ...] = (
     volume_forecast.forecast_volume,
     symbol_peers.cluster_symbols,
     themes.daily_themes,
+    create_view,
     superseded_folders,
     run_plan,
 )

@@ -3,7 +3,8 @@
 Plain `from_json` accepts single quotes and ignores whatever follows the first value; here a text
 must be exactly one object. Of repeated members the last one counts. A member that is read as a
 string gets any JSON value as text. One that is read as a variant keeps its JSON type, and is SQL
-null only if it is absent.
+null only if it is absent. A variant cannot hold an object that repeats a name; such a text is taken
+as malformed.
 """
 
 from pyspark.sql import Column

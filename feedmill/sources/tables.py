@@ -19,6 +19,9 @@ from feedmill.sources.storage import Location, OwnFolder, draft_folder
 
 logger = logging.getLogger(__name__)
 
+# An input that is named like this is a table of Spark's catalog, in any format.
+CATALOG_PREFIX = "catalog://"
+
 # A long-running upsert keeps this many of its own versions for readers that are still at work.
 KEPT_VERSIONS = 20
 
@@ -31,18 +34,30 @@ class SchemaMismatchError(ValueError):
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet file or folder, or of any table of this module."""
+    """The declared columns of a table of this module, of plain Parquet or of `catalog://NAME`."""
+    if path.startswith(CATALOG_PREFIX):
+        return _declared(spark.table(path.removeprefix(CATALOG_PREFIX)), schema)
+    folders = _current_folders(Location(spark, path))
+    # Only in plain Parquet may the names of subfolders hold the values of declared columns.
+    reader = spark.read.schema(schema).option("recursiveFileLookup", bool(folders))
+    return _declared(reader.parquet(*(folders or [path])), schema)
+
+
+def create_view(spark: SparkSession, path: str, name: str) -> None:
+    """Make the table at `path` available to SQL as the catalog view `name`.
+
+    The view follows a table that grows or is refreshed by day. For one that is replaced or merged
+    it shows the present rows, until it is created again.
+    """
     location = Location(spark, path)
-    reader = spark.read.schema(schema)
-    if location.holds("load=*"):
-        rows = reader.option("recursiveFileLookup", True).parquet(path)
-    elif not (versions := location.find("version=*")):
-        rows = reader.parquet(path)
-    elif shards := _current_shards(location):
-        rows = reader.option("recursiveFileLookup", True).parquet(*shards.values())
-    else:
-        rows = reader.parquet(f"{path}/{versions[-1]}")
-    return _declared(rows, schema)
+    folders = _current_folders(location)
+    pattern = location.uri()
+    if folders and folders != [location.path]:
+        versions = (folder.removeprefix(f"{location.path}/") for folder in folders)
+        pattern += "/{" + ",".join(versions) + "}"
+    files = f"parquet.{_quoted(pattern)} WITH (recursiveFileLookup = {bool(folders)})"
+    view = ".".join(map(_quoted, name.split(".")))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
 
 
 def stream_table(
@@ -272,6 +287,15 @@ def _next_version(table: Location) -> Location:
     return table / f"version={number:010d}"
 
 
+def _current_folders(table: Location) -> list[str]:
+    """The folders below which an append, snapshot or keyed table's rows lie; none for others."""
+    if table.holds("load=*"):
+        return [table.path]
+    if versions := table.find("version=*"):
+        return list(_current_shards(table).values()) or [f"{table.path}/{versions[-1]}"]
+    return []
+
+
 def _current_shards(table: Location, up_to: str | None = None) -> dict[str, str]:
     """The folder of each shard's highest version, optionally as of the version `up_to`."""
     found = (name.split("/") for name in table.find("version=*/shard=*"))

@@ -1,12 +1,13 @@
 """Jobs that filter the live feed and show or publish what passes."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.json_writing import tweet_json
-from feedmill.functions.rules import rule_predicate
+from feedmill.functions.rules import RuleError, is_plain_keyword, rule_predicate
 from feedmill.functions.text import distinct_tokens
 from feedmill.operators.evaluation import materialize, with_column_once
 from feedmill.operators.matching import (
@@ -23,6 +24,8 @@ from feedmill.sources.tables import AppendTable, read_table, stream_table
 from feedmill.sources.topics import open_topic, publish_by_rule, read_by_rule
 from feedmill.streaming.running import StreamJob, StreamRun
 
+logger = logging.getLogger(__name__)
+
 MATCHED_TWEET = columns(columns(response_id=BIGINT), FEED_TWEET)
 
 # The most rules that the feed service keeps active on one feed.
@@ -129,11 +132,14 @@ def route_feed_by_expression(
 
 
 def expression_rules(rule_table: DataFrame) -> dict[int, str]:
-    """The keywords of a rule table as expressions by id. Refuses more than the feed accepts."""
+    """The keywords of a rule table as expressions by id. Refuses more than the feed accepts.
+
+    A keyword that is no valid expression is reported and left out, so that it cannot stop the rest.
+    """
     rules = dict(rule_table.select("rule_id", "keyword").take(MAX_EXPRESSIONS + 1))
     if len(rules) > MAX_EXPRESSIONS:
         raise ValueError(f"a feed takes at most {MAX_EXPRESSIONS} rule expressions")
-    return rules
+    return {rule_id: rule for rule_id, rule in rules.items() if _is_valid(rule)}
 
 
 def read_routed(spark: SparkSession, topics: str) -> DataFrame:
@@ -151,6 +157,17 @@ def stream_feed(spark: SparkSession, feed: str, run: StreamRun) -> DataFrame:
     return stream_table(spark, feed, FEED_RESPONSE, run.batch_limit)
 
 
+def _is_valid(rule: str) -> bool:
+    if is_plain_keyword(rule):
+        return True
+    try:
+        rule_predicate(rule, F.col("tweet"))
+    except RuleError as error:
+        logger.warning("skipping %s", error)
+        return False
+    return True
+
+
 def _tweets(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("data.text").isNotNull()).select(
         "response_id", "received_at", "data"

@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # An awkward zone with clock changes, because no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

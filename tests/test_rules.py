@@ -4,9 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.functions.rules import RuleError, rule_predicate, searchable
-from feedmill.schemas import FEED_RESPONSE
+from feedmill.schemas import FEED_RESPONSE, STREAM_RULE
 from feedmill.sources.topics import FolderTopic
-from feedmill.streaming.feed import publish_feed, read_routed, route_feed_by_expression
+from feedmill.streaming.feed import (
+    MAX_EXPRESSIONS,
+    expression_rules,
+    publish_feed,
+    read_routed,
+    route_feed_by_expression,
+)
 from feedmill.streaming.running import StreamRun, Until
 from tests.helpers import bag, frame, response, write_rows
 
@@ -64,6 +70,18 @@ def test_a_malformed_or_boundless_rule_is_refused(spark, tmp_path, rule):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_rule_table_gives_its_valid_expressions_and_reports_the_rest(spark, caplog):
+    table = frame(spark, list(enumerate(["cloud", "", "(a", "a OR #b"])), STREAM_RULE)
+    assert expression_rules(table) == {0: "cloud", 3: "a OR #b"}
+    assert "skipping bad rule '(a'" in caplog.text
+
+
+def test_a_rule_table_beyond_the_limit_is_refused_not_cut(spark):
+    table = frame(spark, [(number, "a") for number in range(MAX_EXPRESSIONS + 1)], STREAM_RULE)
+    with pytest.raises(ValueError, match="at most"):
+        expression_rules(table)
+
+
 def test_all_rules_are_served_from_one_feed_across_a_restart(spark, tmp_path):
     rules, topics = dict(enumerate(MATCHES)), f"{tmp_path}/topics"
     for part in range(2):

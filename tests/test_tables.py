@@ -15,6 +15,7 @@ from feedmill.sources.tables import (
     KeyedTable,
     SchemaMismatchError,
     SnapshotTable,
+    create_view,
     read_table,
     superseded_folders,
 )
@@ -43,6 +44,18 @@ def keyed_table(spark, path) -> KeyedTable:
     return KeyedTable(spark, str(path), NOTE, ["key"], F.col("revision"), F.col("key") % 10)
 
 
+@pytest.fixture(params=["append", "snapshot", "daily", "keyed"])
+def write(request, spark, tmp_path):
+    """Each way of writing notes to the table in `tmp_path`."""
+    path = str(tmp_path)
+    return {
+        "append": AppendTable(spark, path, NOTE).append,
+        "snapshot": SnapshotTable(spark, path, NOTE).replace,
+        "daily": lambda rows: DailyTable(spark, path, NOTE).replace_days(rows, F.lit(at(0).date())),
+        "keyed": keyed_table(spark, path).merge,
+    }[request.param]
+
+
 def test_a_named_load_is_appended_once_and_an_unnamed_one_every_time(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), NOTE).create_if_absent()
     assert table.read().count() == 0
@@ -66,15 +79,8 @@ def test_tables_and_rows_with_other_columns_are_refused(spark, tmp_path):
         AppendTable(spark, str(tmp_path / "new"), NOTE).append(mistyped)
 
 
-@pytest.mark.parametrize("kind", ["append", "snapshot", "daily", "keyed"])
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, kind):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, write):
     path = str(tmp_path)
-    write = {
-        "append": AppendTable(spark, path, NOTE).append,
-        "snapshot": SnapshotTable(spark, path, NOTE).replace,
-        "daily": lambda rows: DailyTable(spark, path, NOTE).replace_days(rows, F.lit(at(0).date())),
-        "keyed": keyed_table(spark, path).merge,
-    }[kind]
     write(notes(spark, (1, 1, "old")))
     before = files_below(path)
     with pytest.raises(Exception, match="lost the disk"):
@@ -83,6 +89,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, kind):
     assert all(file.read_bytes() == content for file, content in before.items())
 
 
+def test_a_view_shows_the_current_rows_and_can_serve_as_input(spark, tmp_path, write):
+    write(notes(spark, (1, 1, "old"), (2, 1, "old")))
+    write(notes(spark, (1, 2, "new")))
+    create_view(spark, str(tmp_path), "default.notes")
+    current = bag(read_table(spark, str(tmp_path), NOTE))
+    assert bag(spark.sql("SELECT key, revision, note FROM notes")) == current
+    assert bag(read_table(spark, "catalog://default.notes", NOTE)) == current
+
+
+def test_a_view_follows_a_growing_table(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), NOTE).create_if_absent()
+    create_view(spark, table.path, "growing")
+    assert spark.table("growing").isEmpty()
+    table.append(notes(spark, (1, 1, "later")))
+    assert bag(spark.table("growing")) == {(1, 1, "later"): 1}
+
+
+def test_plain_parquet_may_be_partitioned_by_a_declared_column(spark, tmp_path):
+    notes(spark, (1, 2, "a")).write.partitionBy("key").parquet(f"{tmp_path}/table")
+    assert bag(read_table(spark, f"{tmp_path}/table", NOTE)) == {(1, 2, "a"): 1}
+
+
 def test_replacing_leaves_earlier_readers_undisturbed(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), NOTE)
     table.replace(notes(spark, (1, 1, "old")))
