@@ -109,9 +109,12 @@ def roll_up_counts(counts: DataFrame, table: str) -> DataFrame:
         )
     )
     period = ["grain", "period_start"]
-    rows = counts.select(F.inline(periods), "source", "tweet_count")
-    totals = measure(rows.groupBy(*period).agg(F.sum("tweet_count").alias("total")))
-    by_source = rows.groupBy(*period, "source").agg(F.sum("tweet_count").alias("tweet_count"))
+    by_source = materialize(
+        counts.select(F.inline(periods), "source", "tweet_count")
+        .groupBy(*period, "source")
+        .agg(F.sum("tweet_count").alias("tweet_count"))
+    ).rows
+    totals = measure(by_source.groupBy(*period).agg(F.sum("tweet_count").alias("total")))
     shares = lookup(by_source, totals, period).withColumn(
         "share", F.try_divide("tweet_count", "total")
     )

@@ -43,8 +43,9 @@ def lookup(
     """Equi-join `facts` to a dimension that has few rows per key.
 
     A small dimension is broadcast and the facts stay where they are. Otherwise both sides are
-    shuffled, with the facts of each hot key spread over several tasks. The spread is by row
-    content, which is the same on every retry, so facts should not be exact copies of each other.
+    shuffled, with the facts of each hot key spread over several tasks, and `facts` is read twice.
+    A fact's task follows from its content and from the partition it comes from, which also parts
+    exact copies. Unlike a random number or a row's position, both are the same on every retry.
     """
     on = list(on)
     if fits_broadcast(dimension):
@@ -63,7 +64,7 @@ def lookup(
     def with_slices(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(hot_keys.rows), on, "left").fillna({"_slices": 1})
 
-    salt = F.pmod(F.xxhash64(*facts.columns), F.col("_slices"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_slices"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     salted = with_slices(facts).withColumn("_salt", salt).drop("_slices")
     copies = with_slices(dimension.rows).withColumn("_salt", every_salt).drop("_slices")

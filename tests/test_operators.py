@@ -34,8 +34,10 @@ def test_lookup_equals_a_plain_join(spark, how):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_lookup_spreads_a_hot_key_over_all_tasks(spark):
-    facts = spark.range(2_000).withColumn("key", F.least("id", F.lit(1)))
+@pytest.mark.parametrize("kept", [["id", "key"], ["key"]], ids=["distinct rows", "exact copies"])
+def test_lookup_spreads_a_hot_key_over_all_tasks(spark, kept):
+    numbers = spark.range(2_000, numPartitions=40)
+    facts = numbers.withColumn("key", F.least("id", F.lit(1))).select(*kept)
     with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(facts, measure(spark.range(5).toDF("key")), ["key"])
         loads = bag(joined.select(F.spark_partition_id()))
