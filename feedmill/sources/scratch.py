@@ -19,11 +19,15 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, empty folder that every executor can reach."""
-    folder = OwnFolder.create(spark, _shared_root(spark), f"feedmill-{label}-")
-    if (scope := _scope.get()) is not None:
-        scope.enter_context(folder)
-    else:
-        folder.remove_at_exit()
+    if (scope := _scope.get()) is None:
+        return lasting_folder(spark, label)
+    return scope.enter_context(_new_folder(spark, label)).path
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A scratch folder that stays until the application ends, whatever scope it is made in."""
+    folder = _new_folder(spark, label)
+    folder.remove_at_exit()
     return folder.path
 
 
@@ -38,6 +42,10 @@ def scratch_scope() -> Iterator[None]:
             _scope.reset(token)
 
 
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder.create(spark, _shared_root(spark), f"feedmill-{label}-")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
