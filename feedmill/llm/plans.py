@@ -1,9 +1,12 @@
 """Ready-made runs of the corpus operators over the tables of one data folder.
 
 Each is a function `(spark, data_dir) -> DataFrame` over whole tables. Vocabulary files come from
-the folder that TOKENIZER_DIR names.
+the folder that TOKENIZER_DIR names. Where SQL can state a result, `sql/<plan>.sql` does so
+independently, in DuckDB's dialect.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def plan_sql(name: str) -> str:
+    """The SQL that returns the rows of the plan `name`."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has, to budget a training run."""
     return count_tokens(corpus_table(spark, data_dir), tokenizer_file(PIECE_MODEL))
