@@ -47,8 +47,8 @@ class ArcRecord(NamedTuple):
 class ArcReader:
     """Iterates over the records of one file, or of several files joined end to end.
 
-    Lines that are no header where one is due are passed over and counted in `skipped_bytes`. Reading
-    ends where the compression is broken, and `damage` then says why.
+    Lines that are no header where one is due are passed over and counted in `skipped_bytes`.
+    Reading ends where the compression is broken, and `damage` then says why.
     """
 
     def __init__(self, stream: BinaryIO):

@@ -49,15 +49,15 @@ def convert_arc(
 ) -> DataFrame:
     """Convert the ARC files below `source` into the new folder `target`, and REPORT on each.
 
-    A file description becomes a `warcinfo` record, an HTTP message a `response`, and anything else a
-    `resource`. Of responses with equal payloads of at least `min_revisit_bytes`, the one with the
-    greatest `precedence` stays and the others become its `revisit`s. That is an expression of `file`,
-    `offset`, `url` and `date`, and by default prefers the earliest capture. Ties go to the last
-    file and offset. Empty payloads are equal like any others.
+    A file description becomes a `warcinfo` record, an HTTP message a `response`, and anything else
+    a `resource`. Of responses with equal payloads of at least `min_revisit_bytes`, the one with the
+    greatest `precedence` stays and the others become its `revisit`s. That is an expression of
+    `file`, `offset`, `url` and `date`, and by default prefers the earliest capture. Ties go to the
+    last file and offset. Empty payloads are equal like any others.
 
     A record that the file's end cuts short is marked as truncated and is never revisited. One with
-    an impossible date takes that of the record before it. See `ArcReader` for other damage. `target`
-    appears whole or not at all, and is empty if there are no ARC files.
+    an impossible date takes that of the record before it. See `ArcReader` for other damage.
+    `target` appears whole or not at all, and is empty if there are no ARC files.
     """
     archives, converted = Location(spark, source), Location(spark, target)
     if converted.exists():
@@ -142,7 +142,8 @@ def _index_responses(files: DataFrame, source: str) -> DataFrame:
     def index(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             with open_archive(f"{source}/{row['file']}") as stream:
-                for offset, (fields, _, payload) in equivalent_records(row["file"], ArcReader(stream)):
+                records = equivalent_records(row["file"], ArcReader(stream))
+                for offset, (fields, _, payload) in records:
                     if fields["WARC-Type"] == "response" and "WARC-Truncated" not in fields:
                         indexed = {column: fields[name] for column, name in _INDEXED_FIELDS.items()}
                         yield {**row, **indexed, "offset": offset, "payload_bytes": len(payload)}
@@ -154,7 +155,9 @@ def _index_responses(files: DataFrame, source: str) -> DataFrame:
 def _revisits(responses: DataFrame, precedence: Column) -> DataFrame:
     """The `file` and `offset` of each response that repeats an `original`."""
     payload = ["payload_digest", "payload_bytes"]
-    original = F.max_by(F.struct("record_id", "url", "date"), F.struct(precedence, "file", "offset"))
+    original = F.max_by(
+        F.struct("record_id", "url", "date"), F.struct(precedence, "file", "offset")
+    )
     repeated = (
         responses.groupBy(*payload)
         .agg(original.alias("original"), F.count("*").alias("captures"))

@@ -133,8 +133,9 @@ def format_conversations(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     block = F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(_LAST_BLOCK)).alias("block")
+    conv_id = F.col("conv_id").cast("bigint")
     ordered = (
-        turns.select(F.col("conv_id").cast("bigint"), block, "turn", valid_text("role"), valid_text())
+        turns.select(conv_id, block, "turn", valid_text("role"), valid_text())
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
     )
@@ -145,9 +146,9 @@ def format_conversations(
 
     def assemble(rows: Iterator[dict]) -> Iterator[dict]:
         codec = _worker_codec(definition, template)
-        for (conv_id, number), own in itertools.groupby(rows, operator.itemgetter("conv_id", "block")):
+        for (key, number), own in itertools.groupby(rows, operator.itemgetter("conv_id", "block")):
             for part, some in enumerate(runs_up_to(own, characters, part_chars)):
-                yield {"conv_id": conv_id, "block": number, "part": part, **codec.assemble(some)}
+                yield {"conv_id": key, "block": number, "part": part, **codec.assemble(some)}
 
     return map_records(ordered, assemble, FORMATTED, lambda row: 8 * len(row["text"]))
 

@@ -87,7 +87,8 @@ class _Tokens:
         self.documents = owners_of(self.offsets)
         self.in_target = chunk["is_target"].to_numpy()[self.documents]
         self.words = ChunkKeys(np.append(words.hashes(), _BOUNDARY_HASH), buckets)
-        self.slots = self.words.slots[np.insert(words.codes, words.offsets[1:], len(words.distinct))]
+        codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
+        self.slots = self.words.slots[codes]
 
     def counts(self, slots: np.ndarray, size: int) -> np.ndarray:
         """How often each model sees each of `size` keys, given every token's key."""
@@ -138,7 +139,8 @@ class _Models:
         tokens = _Tokens(chunk, self.parts)
         ids = read_answers(words, 1 + len(_MODELS))[tokens.slots, 0]
         bigrams = tokens.bigrams(ids, words["vocabulary"][0]["id_limit"].as_py())
-        return bigrams.questions(tokens.chunk_number, tokens.counts(bigrams.slots, len(bigrams.keys)))
+        counts = tokens.counts(bigrams.slots, len(bigrams.keys))
+        return bigrams.questions(tokens.chunk_number, counts)
 
     def answer_for_bigrams(self, questions: pa.Table) -> pa.Table:
         bucket = BucketTotals(questions, len(_MODELS))

@@ -51,7 +51,7 @@ class GraphSearch:
 
 
 def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
-    """For rows of `vec_id` and `embedding`: `vec_id`, `n_links`, `component_id`, `kept` and `recall`.
+    """For each `vec_id` and `embedding`: its `n_links`, `component_id`, `kept` and `recall`.
 
     `n_links` counts the other vectors linked directly. `component_id` is the least id that a chain
     of links leads to, and that vector is the one `kept`. `recall` is the audit's result. No link

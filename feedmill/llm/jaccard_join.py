@@ -3,8 +3,8 @@
 An LSH forest proposes which documents to compare, and the texts themselves decide. Candidates are
 never listed as pairs. They are dealt into blocks of bounded size, so that similar documents tend
 to share a block, and two blocks that meet in a node of the forest form a tile. One task compares a
-tile's two sides by a matrix product. Each pair belongs to one tile, and a text travels once for each
-block that it meets, not once per tree or partner.
+tile's two sides by a matrix product. Each pair belongs to one tile, and a text travels once for
+each block that it meets, not once per tree or partner.
 """
 
 from dataclasses import dataclass
@@ -155,7 +155,7 @@ def _blocks(originals: DataFrame, join: JaccardJoin, depth: int) -> Measured:
 
 
 def _tiles(texts: DataFrame, originals: DataFrame, join: JaccardJoin, depth: int) -> DataFrame:
-    """Each candidate with its text, once for every tile of blocks `low` and `high` that needs it."""
+    """Each candidate and its text, once per tile of blocks `low` and `high` that needs it."""
     candidates = _blocks(originals, join, depth).rows
     leaves = candidates.select("id", "block", F.explode("nodes").alias("node"))
     blocks_at_node = materialize(leaves.select("node", F.col("block").alias("met")).distinct())
@@ -173,7 +173,7 @@ def _tiles(texts: DataFrame, originals: DataFrame, join: JaccardJoin, depth: int
 
 
 def _compare(join: JaccardJoin, depth: int, tile: pa.Table) -> pa.Table:
-    """A tile's link summary. Its first row also counts the links, and those that no tree matched."""
+    """A tile's link summary. Its first row also counts the links, and those that no tree found."""
     tile = tile.sort_by([("is_high", "ascending"), ("id", "ascending")])
     lows = len(tile) - pc.sum(tile["is_high"]).as_py()
     within_block = tile["low"][0] == tile["high"][0]
@@ -184,7 +184,8 @@ def _compare(join: JaccardJoin, depth: int, tile: pa.Table) -> pa.Table:
     second = second + columns.start
 
     summary = summarise_links(tile, first, second)
-    unmatched = join.forest.count_unmatched(tile["signature"].combine_chunks(), first, second, depth)
+    signatures = tile["signature"].combine_chunks()
+    unmatched = join.forest.count_unmatched(signatures, first, second, depth)
     is_first = np.arange(len(summary)) == 0
     summary = summary.append_column("pairs", [is_first * len(first)])
     return summary.append_column("unmatched", [is_first * unmatched])

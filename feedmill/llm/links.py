@@ -21,7 +21,7 @@ LINK_SUMMARY = "id bigint, n_links bigint, peer bigint"
 
 
 class Copies(NamedTuple):
-    """All `members`, and as `originals` the least of each fingerprint with its count of `copies`."""
+    """All `members`, and as `originals` the least of each fingerprint with its `copies`."""
 
     members: Measured
     originals: Measured
@@ -82,5 +82,7 @@ def link_classes(copies: Copies, summaries: DataFrame) -> DataFrame:
     )
     members = copies.members.rows.select("id", "fingerprint")
     return lookup(members, materialize(groups), ["fingerprint"], "left").select(
-        "id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("class_id", "id").alias("class_id")
+        "id",
+        F.zeroifnull("n_links").alias("n_links"),
+        F.coalesce("class_id", "id").alias("class_id"),
     )

@@ -59,7 +59,8 @@ class Forest:
         )
         paths = np.zeros((len(offsets) - 1, self.trees, 1 + self.height), np.uint8)
         paths[:, :, 0] = np.arange(self.trees)
-        paths[filled, :, 1:] = scramble(minima).T.reshape(len(filled), self.trees, self.height) >> 56
+        labels = scramble(minima) >> 56
+        paths[filled, :, 1:] = labels.T.reshape(len(filled), self.trees, self.height)
         return to_binaries(paths.ravel(), np.arange(len(offsets)) * paths[0].size)
 
     def shared_nodes(self, documents: DataFrame, depth: int) -> DataFrame:

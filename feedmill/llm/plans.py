@@ -48,7 +48,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        entries = F.transform(
+            spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])
+        )
         return F.array_join(entries, ",")
 
     return scan_secrets(corpus_table(spark, data_dir)).select(
@@ -95,7 +97,9 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     approved = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0))
     targets = materialize(approved.select("doc_id", F.lit(True).alias("approved")).distinct())
     documents = corpus_table(spark, data_dir).select("doc_id", "text")
-    return cross_entropy_difference(lookup(documents, targets, ["doc_id"], "left"), F.col("approved"))
+    return cross_entropy_difference(
+        lookup(documents, targets, ["doc_id"], "left"), F.col("approved")
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,9 @@ def judge_documents(
     cascade = order_rules(rules, observe_rules(documents, rules, report, sample_rows))
     measured, doc = _with_measures(documents.select("doc_id", "text"), report)
     reported = [doc[name].alias(name) for name in report]
-    judged = measured.select("doc_id", *reported, _first_objection(cascade, doc).alias("rejected_by"))
+    judged = measured.select(
+        "doc_id", *reported, _first_objection(cascade, doc).alias("rejected_by")
+    )
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 

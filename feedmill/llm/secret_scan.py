@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.key_formats import decode_base64, is_signed_token, private_key_kind
-from feedmill.llm.tasks import ship_package, valid_text
+from feedmill.llm.tasks import valid_text
+from feedmill.sources.shipping import ship_package
 
 # By kind: a pattern whose first group is the secret, and the least length of that group.
 PATTERN_KINDS = {
@@ -60,7 +61,7 @@ class Span(NamedTuple):
 
 
 def scan_secrets(documents: DataFrame) -> DataFrame:
-    """Per row: `doc_id` and `spans`, an array of (kind, start, end) in the order of `find_secrets`."""
+    """Per row: `doc_id` and `spans`, an array of (kind, start, end) as from `find_secrets`."""
     ship_package(documents.sparkSession)
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")

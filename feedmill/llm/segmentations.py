@@ -22,15 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.ragged import offsets_of, owners_of, to_lists
-from feedmill.llm.tasks import (
-    MEGABYTE,
-    Batches,
-    ids_and_texts,
-    map_batches,
-    ship_package,
-    text_batches,
-)
+from feedmill.llm.tasks import MEGABYTE, Batches, ids_and_texts, map_batches, text_batches
 from feedmill.llm.unigram import ROOT, PrefixLattice, worker_model
+from feedmill.sources.shipping import ship_package
 
 SEGMENTATIONS = (
     "doc_id bigint, rank int, ids array<int>, log_prob double, log_inclusion double, "
@@ -51,9 +45,9 @@ def sample_segmentations(
     """`samples` distinct segmentations of each whole text, one row each, by `rank` from 1.
 
     They are drawn in proportion to their probability raised to `sharpness`; see `UnigramModel`.
-    `log_prob` is the log chance of drawing the segmentation first. `log_inclusion` is the log chance
-    that it is in the sample at all, given the best perturbed score left out, so that weights of
-    `exp(log_prob - log_inclusion)` give unbiased estimates. `round_trips` tells whether `ids`
+    `log_prob` is the log chance of drawing the segmentation first. `log_inclusion` is the log
+    chance that it is in the sample at all, given the best perturbed score left out, so that weights
+    of `exp(log_prob - log_inclusion)` give unbiased estimates. `round_trips` tells whether `ids`
     decode to exactly the text.
 
     The noise follows from `seed` and `doc_id` alone: retries, other partitionings and repeated rows

@@ -51,7 +51,9 @@ def jaccard_matrix(texts: pa.Array, width: int, rows: slice, columns: slice) ->
         holds = np.zeros((len(texts), min(strip, total - start)), np.float32)
         holds[owners[inside], shingles[inside] - start] = 1
         common += holds[rows] @ holds[columns].T
-    return common / (sizes[rows, None] + sizes[columns] - common)
+    places = np.arange(len(texts))
+    is_itself = places[rows, None] == places[columns]
+    return np.where(is_itself, 1.0, common / (sizes[rows, None] + sizes[columns] - common))
 
 
 def _shingle_offsets(words: Words, width: int) -> np.ndarray:

@@ -1,46 +1,22 @@
 """Running this package's Python code in Spark tasks, on batches of bounded size."""
 
-import io
 import os
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedmill.sources.scratch import lasting_folder
-from feedmill.sources.storage import Location
+from feedmill.sources.shipping import ship_package
 
 MEGABYTE = 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make feedmill importable on all executors, including those that join later."""
-    # A package that is no folder came in an archive, which spark-submit has shipped already.
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-    shared = Location(spark, lasting_folder(spark, "code")) / "feedmill-tasks.zip"
-    shared.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(shared.uri())
-    _supplied.add(spark.sparkContext)
-
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""

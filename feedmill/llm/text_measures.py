@@ -45,7 +45,6 @@ def duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
 
-    # Sorted, because `array_distinct` takes quadratic time on strings with colliding hashes.
     def repeats(ordered: Column) -> Column:
         return F.size(F.filter(ordered, lambda line, at: line == F.get(ordered, at - 1)))
 

@@ -16,7 +16,9 @@ TOKEN_COUNTS = (
 )
 
 
-def count_tokens(documents: DataFrame, model_path: str, trie_bytes: int = 4 * MEGABYTE) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, model_path: str, trie_bytes: int = 4 * MEGABYTE
+) -> DataFrame:
     """Per row: how many tokens its whole text has under the SentencePiece file at `model_path`.
 
     `n_tokens` is the length of the likeliest segmentation; of equally likely ones, the shortest.

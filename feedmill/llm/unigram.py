@@ -36,7 +36,12 @@ class UnigramModel:
     def __init__(self, model_file: bytes):
         processor = SentencePieceProcessor(model_proto=model_file)
         size = processor.get_piece_size()
-        reserved = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
+        reserved = (
+            processor.is_control,
+            processor.is_unknown,
+            processor.is_unused,
+            processor.is_byte,
+        )
         self.pieces = {
             piece_id: processor.id_to_piece(piece_id).replace("▁", " ")
             for piece_id in range(size)
@@ -66,13 +71,16 @@ class UnigramModel:
         values, offsets = from_lists(ids)
         data, piece_offsets = from_binaries(self._spellings.take(values))
         spelt = to_binaries(data, piece_offsets[offsets])
-        return pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
+        return pc.if_else(
+            pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt
+        )
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """All pre-tokens of the texts, and the offsets at which each text's begin."""
         data, offsets = from_binaries(texts)
         filled = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
+        data = np.insert(data, offsets[:-1][filled], ord(" "))
+        offsets = offsets + offsets_of(filled)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._can_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
@@ -98,7 +106,9 @@ class UnigramModel:
     def _cuts_between_bytes(self) -> np.ndarray:
         can_cut = np.ones((256, 256), bool)
         can_cut[:, 0x80:0xC0] = False
-        pairs = {pair for piece in self.pieces.values() for pair in itertools.pairwise(piece.encode())}
+        pairs = {
+            pair for piece in self.pieces.values() for pair in itertools.pairwise(piece.encode())
+        }
         for pair in pairs:
             can_cut[pair] = False
         return can_cut.ravel()
@@ -128,9 +138,9 @@ class PrefixLattice:
     """All segmentations of a batch of texts, laid over the trie of their distinct pre-tokens.
 
     Text `i` is the pre-tokens that end at the nodes `terminals[offsets[i]:offsets[i + 1]]`. Edge
-    `e` is the piece `piece[e]` of `length[e]` symbols, from the ancestor `source[e]` to `target[e]`.
-    A node's edges begin at `first_edge[node]`, longest first. `forward[node]` is the log of the
-    summed probability, raised to `sharpness`, of all segmentations of the node's prefix.
+    `e` is the piece `piece[e]` of `length[e]` symbols, from the ancestor `source[e]` to
+    `target[e]`. A node's edges begin at `first_edge[node]`, longest first. `forward[node]` is the
+    log of the summed probability, raised to `sharpness`, of all segmentations of the node's prefix.
     """
 
     def __init__(self, model: UnigramModel, texts: pa.Array, sharpness: float = 1.0):
@@ -159,7 +169,9 @@ class PrefixLattice:
         steps, size = [np.zeros(1, np.int64)], 1
         for depth in range(lengths.max(initial=0)):
             going = going[lengths[going] > depth]
-            taken, distinct = pd.factorize(reached[going] * _SYMBOLS + symbols[offsets[going] + depth])
+            taken, distinct = pd.factorize(
+                reached[going] * _SYMBOLS + symbols[offsets[going] + depth]
+            )
             reached[going] = size + taken
             steps.append(distinct)
             size += len(distinct)
@@ -174,7 +186,9 @@ class PrefixLattice:
             states, pieces = model.extend_suffixes(states, symbols[ancestors])
             ancestors = parents[ancestors]
             whole = np.flatnonzero(pieces >= 0)
-            found.append((targets[whole], ancestors[whole], pieces[whole], np.full(len(whole), length)))
+            found.append(
+                (targets[whole], ancestors[whole], pieces[whole], np.full(len(whole), length))
+            )
             going = np.flatnonzero((states != ROOT) & (ancestors != ROOT))
             if not len(going):
                 break

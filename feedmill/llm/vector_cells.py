@@ -25,7 +25,7 @@ _VECTORS_PER_ROUTING_TASK = 8192
 
 
 def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """A column of equally long, finite, non-zero vectors as rows of length 1, in double precision."""
+    """Equally long, finite, non-zero vectors as rows of length 1, in double precision."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
@@ -67,7 +67,8 @@ def _split(placed: DataFrame, fanout: int, overlap: int) -> DataFrame:
         f"{carried}, nearest array<struct<distance: double, child: bigint>>",
     )
     options = F.transform(
-        "nearest", lambda it: F.struct(it["distance"], F.xxhash64("cell", it["child"]).alias("cell"))
+        "nearest",
+        lambda it: F.struct(it["distance"], F.xxhash64("cell", it["child"]).alias("cell")),
     )
     best = F.slice(F.sort_array(F.flatten(F.collect_list(options))), 1, overlap)
     return routed.groupBy("id").agg(

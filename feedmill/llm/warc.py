@@ -88,7 +88,7 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = False) ->
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the `payload_bytes` of the record that it refers to, and its `original_url`.
+    """Give each revisit the `payload_bytes` and the `original_url` of the record it refers to.
 
     Both are null if that record is not among the `records`.
     """
@@ -104,7 +104,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .join(revisits.select("refers_to_id").distinct(), "refers_to_id")
         .dropDuplicates(["refers_to_id"])
     )
-    resolved = lookup(revisits.drop("payload_bytes"), materialize(originals), ["refers_to_id"], "left")
+    unresolved = revisits.drop("payload_bytes")
+    resolved = lookup(unresolved, materialize(originals), ["refers_to_id"], "left")
     return others.unionByName(resolved, allowMissingColumns=True)
 
 

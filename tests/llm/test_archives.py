@@ -22,7 +22,8 @@ DECOY = b"\nhttp://decoy.example/ 192.0.2.9 19990101000000 text/html 3\n\r\n\r\n
 
 def record(version: int, url: str, content: bytes, date: str = "19961104142103") -> bytes:
     further = " 200 - - 0 some.arc" if version == 2 else ""
-    return f"{url} 192.0.2.1 {date} text/html; q=1{further} {len(content)}\n".encode() + content + b"\n"
+    header = f"{url} 192.0.2.1 {date} text/html; q=1{further} {len(content)}\n"
+    return header.encode() + content + b"\n"
 
 
 def description(version: int) -> bytes:
@@ -32,14 +33,18 @@ def description(version: int) -> bytes:
 @pytest.mark.parametrize("version", [1, 2])
 def test_records_end_where_their_declared_length_says(version):
     parts = [description(version), record(version, "http://a.example/x y", DECOY), b"noise\n"]
-    parts += [description(3 - version), record(3 - version, "dns:b.example", b"whole", "1" * 12)[:-3]]
+    parts += [
+        description(3 - version),
+        record(3 - version, "dns:b.example", b"whole", "1" * 12)[:-3],
+    ]
     reader = ArcReader(io.BytesIO(b"".join(parts)))
     captures = [found for found in reader if not found.describes_file]
     assert [(it.url, it.media_type, it.content, it.is_truncated) for it in captures] == [
         ("http://a.example/x y", "text/html; q=1", DECOY, False),
         ("dns:b.example", "text/html; q=1", b"who", True),
     ]
-    assert captures[0].offset == len(parts[0]) and captures[0].date == datetime(1996, 11, 4, 14, 21, 3)
+    assert captures[0].offset == len(parts[0])
+    assert captures[0].date == datetime(1996, 11, 4, 14, 21, 3)
     assert (reader.skipped_bytes, reader.damage) == (6, None)
 
 
@@ -71,7 +76,8 @@ def test_archives_are_converted_with_each_payload_stored_once(spark, tmp_path):
     originals = {"late": "http://early.example/", "void": "http://empty.example/"}
     for name, payload in payloads.items():
         row = by_url[f"http://{name}.example/"]
-        assert row["payload_digest"] == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert row["payload_digest"] == f"sha1:{digest}"
         assert (row["payload_bytes"], row["original_url"]) == (len(payload), originals.get(name))
         stored = ("revisit", b"") if name in originals else ("response", payload)
         assert (row["record_type"], row["payload"]) == stored
@@ -86,7 +92,8 @@ def test_archives_are_converted_with_each_payload_stored_once(spark, tmp_path):
         written = rest[length + 4 :]
 
     convert_arc(spark, str(source), f"{tmp_path}/again")
-    assert set(files_below(tmp_path / "again").values()) == set(files_below(tmp_path / "new").values())
+    once, again = (set(files_below(tmp_path / name).values()) for name in ("new", "again"))
+    assert once == again
     with pytest.raises(FileExistsError):
         convert_arc(spark, str(source), f"{tmp_path}/new")
 
@@ -97,7 +104,9 @@ def test_precedence_picks_the_original_and_small_payloads_stay(spark, tmp_path):
     (tmp_path / "old").mkdir()
     (tmp_path / "old" / "all.arc").write_bytes(b"".join([description(1), *captures * 2]))
     convert_arc(spark, f"{tmp_path}/old", f"{tmp_path}/new", F.col("url"), min_revisit_bytes=2)
-    found = bag(resolve_revisits(read_warc(spark, f"{tmp_path}/new")), "record_type", "original_url")
+    found = bag(
+        resolve_revisits(read_warc(spark, f"{tmp_path}/new")), "record_type", "original_url"
+    )
     assert found == Counter(
         {("warcinfo", None): 1, ("response", None): 41, ("revisit", "http://39.example/"): 39}
     )

@@ -27,14 +27,18 @@ def test_packed_integers_come_back(rows):
 @given(st.lists(st.text("ab é\t\n\x0b\x0c\r\x1c "), min_size=1))
 def test_words_end_at_ascii_white_space_only(texts):
     words = split_words(pa.array(texts))
-    found = [words.distinct.take(own).to_pylist() for own in np.split(words.codes, words.offsets[1:-1])]
+    found = [
+        words.distinct.take(own).to_pylist() for own in np.split(words.codes, words.offsets[1:-1])
+    ]
     assert found == [re.findall(r"[^ \t-\r]+", text) for text in texts]
 
 
 @quickly
 @given(st.lists(st.lists(st.integers(0, 900))), st.integers(1, 1_000))
 def test_batches_are_cut_and_joined_without_losing_a_row(sizes, limit):
-    batches = [pa.record_batch({"text": pa.array(["x" * n for n in own], pa.string())}) for own in sizes]
+    batches = [
+        pa.record_batch({"text": pa.array(["x" * n for n in own], pa.string())}) for own in sizes
+    ]
     found = [list(map(len, batch["text"].to_pylist())) for batch in text_batches(batches, limit)]
     assert sum(found, []) == sum(sizes, [])
     assert all(own and sum(own[:-1]) < limit for own in found)

@@ -27,20 +27,26 @@ def path() -> str:
 
 
 def turns(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    return with_clashing_columns(
+        frame(spark, rows, "conv_id long, turn long, role string, text string")
+    )
 
 
 @pytest.mark.parametrize("learn_end", [False, True])
 def test_markers_are_spliced_and_the_mask_covers_the_answer(path, learn_end):
     codec = ChatCodec(Path(path).read_text(encoding="utf-8"), ChatTemplate(learn_end=learn_end))
-    row = codec.assemble([{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "Hello world"}])
+    row = codec.assemble(
+        [{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "Hello world"}]
+    )
     assert row["text"] == "<turn>user<text>Hi</turn><turn>assistant<text>Hello world</turn>"
-    assert row["input_ids"].tolist() == [TURN, 7220, TEXT, 17250, END, TURN, 562, 10167, TEXT, 15496, 995, END]
+    question, answer = [TURN, 7220, TEXT, 17250, END], [TURN, 562, 10167, TEXT, 15496, 995, END]
+    assert row["input_ids"].tolist() == question + answer
     assert row["loss_mask"].tolist() == [False] * 9 + [True, True, learn_end]
 
 
 def test_no_content_can_pose_as_a_marker(path):
-    codec, chance = ChatCodec(Path(path).read_text(encoding="utf-8"), ChatTemplate()), random.Random(1)
+    codec = ChatCodec(Path(path).read_text(encoding="utf-8"), ChatTemplate())
+    chance = random.Random(1)
     for _ in range(300):
         texts = ["".join(chance.choices(HOSTILE, k=chance.randrange(6))) for _ in range(4)]
         roles = ["assistant", texts.pop(), "assistant"]
@@ -55,7 +61,13 @@ def test_no_content_can_pose_as_a_marker(path):
 def test_conversations_come_back_whole_however_they_are_cut(spark, path):
     ordered = {
         1: [(number, "assistant", text) for number, text in enumerate(ODD_TEXTS, -3)],
-        2: [(0, None, "z"), (0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (None, "a", "last")],
+        2: [
+            (0, None, "z"),
+            (0, "user", "a"),
+            (0, "user", "a"),
+            (0, "user", "b"),
+            (None, "a", "last"),
+        ],
         3: [(number, ["user", "assistant"][number % 2], f"{number}") for number in range(3_000)],
         4: [(2**63 - 1, "assistant", prose(1, 50_000))],
         None: [(None, None, None)],

@@ -29,11 +29,15 @@ def plain_losses(texts: list[str | None], in_target: list[bool], prior: float) -
 
     def loss(scored: int, members: list[bool]) -> float:
         others = [row for row, member in enumerate(members) if member and row != scored]
-        pairs, singles = (sum((own[row] for row in others), Counter()) for own in (bigrams, unigrams))
+        pairs, singles = (
+            sum((own[row] for row in others), Counter()) for own in (bigrams, unigrams)
+        )
         bits = 0.0
         for (before, word), count in bigrams[scored].items():
             alone = (singles[word] + 1) / (singles.total() + len(vocabulary))
-            bits -= count * math.log2((pairs[before, word] + prior * alone) / (singles[before] + prior))
+            bits -= count * math.log2(
+                (pairs[before, word] + prior * alone) / (singles[before] + prior)
+            )
         return bits / len(tokens[scored])
 
     everyone = [True] * len(texts)
@@ -45,9 +49,13 @@ def test_losses_equal_those_of_plain_models(spark, chunk_bytes):
     texts = [prose(seed, 5 + 3 * seed, vocabulary=10 + 9 * seed) for seed in range(30)]
     rows = with_odd_rows([*texts, prose(0, 100_000, vocabulary=20)])
     in_target = [key is not None and key % 3 == 0 for key, _ in rows]
-    expected = dict(zip((key for key, _ in rows), plain_losses([text for _, text in rows], in_target, 7)))
+    expected = dict(
+        zip((key for key, _ in rows), plain_losses([text for _, text in rows], in_target, 7))
+    )
     corpus, is_target = documents(spark, rows), F.col("doc_id") % 3 == 0
-    found = dicts(cross_entropy_difference(corpus, is_target, prior_weight=7, chunk_bytes=chunk_bytes))
+    found = dicts(
+        cross_entropy_difference(corpus, is_target, prior_weight=7, chunk_bytes=chunk_bytes)
+    )
     assert len(found) == len(rows)
     for row in found:
         losses = row["n_tokens"], row["target_loss"], row["background_loss"]

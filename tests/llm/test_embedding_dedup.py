@@ -18,7 +18,9 @@ def planted_vectors(singles: int, crowd: int) -> np.ndarray:
     random = np.random.default_rng(1)
     alone = random.normal(size=(singles, 32))
     twins = alone[: singles // 2] + 0.45 * random.normal(size=(singles // 2, 32))
-    vectors = np.vstack([alone, twins, alone[-1] + 0.1 * random.normal(size=(crowd, 32)), twins[:20]])
+    vectors = np.vstack(
+        [alone, twins, alone[-1] + 0.1 * random.normal(size=(crowd, 32)), twins[:20]]
+    )
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -37,10 +39,14 @@ def test_the_graph_is_sparse_and_its_search_finds_whole_crowds():
 
 def test_a_low_recall_is_noticed_and_mended(spark, monkeypatch):
     audits, audit = [], embedding_dedup._audit
-    monkeypatch.setattr(embedding_dedup, "_audit", lambda *it: audits.append(audit(*it)) or audits[-1])
+    monkeypatch.setattr(
+        embedding_dedup, "_audit", lambda *it: audits.append(audit(*it)) or audits[-1]
+    )
     vectors = planted_vectors(600, 450)
     search = GraphSearch(shard_size=150, overlap=1, fanout=5, recall=0.9)
-    found = dicts(embedding_duplicates(embeddings(spark, list(enumerate(vectors.tolist()))), search))
+    found = dicts(
+        embedding_duplicates(embeddings(spark, list(enumerate(vectors.tolist()))), search)
+    )
     assert audits[0] < 0.9 <= audits[-1] == found[0]["recall"]
 
     pairs = np.argwhere(np.triu(vectors @ vectors.T >= 0.9, 1)).tolist()
@@ -58,7 +64,9 @@ def test_a_low_recall_is_noticed_and_mended(spark, monkeypatch):
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     angle = math.acos(0.9)
-    chain = [[math.cos(turn), math.sin(turn)] for turn in (0, angle - 1e-9, 2 * angle, 3 * angle - 1e-9)]
+    chain = [
+        [math.cos(turn), math.sin(turn)] for turn in (0, angle - 1e-9, 2 * angle, 3 * angle - 1e-9)
+    ]
     usable = [*chain, [1e300, 0.0], [1e-300, 0.0], [1.0, 0.0, 0.0], [1.0, 0.0, 0.0]]
     rows = [*enumerate(usable), *enumerate(unusable, 100), (0, chain[0]), (None, chain[0])]
     pairs = [(0, 1), (2, 3), (0, 4), (0, 5), (4, 5), (1, 4), (1, 5), (6, 7)]

@@ -77,6 +77,18 @@ def test_classes_and_links_equal_those_of_all_pairs(spark):
     )
 
 
+def test_prefixes_are_shortened_further_when_the_measured_recall_is_low(spark, monkeypatch):
+    tried, shared_nodes = [], Forest.shared_nodes
+    monkeypatch.setattr(Forest, "recall", lambda *_: 1.0)
+    monkeypatch.setattr(
+        Forest, "shared_nodes", lambda *it: tried.append(it[2]) or shared_nodes(*it)
+    )
+    rows = [(seed, edited(prose(1, 100), 1, seed)) for seed in range(60)]
+    join = JaccardJoin(recall=0.995, forest=Forest(trees=4, height=3))
+    assert bag(near_duplicate_classes(documents(spark, rows), join), "class_id") == {(0,): 60}
+    assert tried[:2] == [3, 2]
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     base = prose(1, 100)
     kept = [(1, edited(base, 1, 0)), (4, prose(2, 100)), (5, None), (6, ""), (7, "")]

@@ -76,8 +76,13 @@ def test_every_id_lies_in_exactly_one_piece(spark):
         for place, token in enumerate(np.frombuffer(piece["ids"], "<u4").tolist(), piece["start"])
     )
     tokenizer = Tokenizer.from_file(path)
-    whole = [(key, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for key, text in rows]
-    assert found == Counter((key, len(ids), *token) for key, ids in whole for token in enumerate(ids))
+    whole = [
+        (key, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2])
+        for key, text in rows
+    ]
+    assert found == Counter(
+        (key, len(ids), *token) for key, ids in whole for token in enumerate(ids)
+    )
     assert max(fills(pieces)) == 128
     assert pack_documents(documents(spark, []), path, 2).collect() == []
 
@@ -85,11 +90,15 @@ def test_every_id_lies_in_exactly_one_piece(spark):
 def test_the_plan_has_right_checksums_and_little_padding(spark, sample_dir):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     ids = {
-        row["doc_id"]: np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 2], "<u4")
+        row["doc_id"]: np.array(
+            [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 2], "<u4"
+        )
         for row in read_rows(f"{sample_dir}/documents.parquet")
     }
     pieces = dicts(plans.packed_pieces(spark, sample_dir))
     for piece in pieces:
-        assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        assert piece["ids_crc32"] == zlib.crc32(
+            ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
+        )
     lengths = fills(pieces)
     assert sum(lengths) == sum(map(len, ids.values())) > 0.99 * 4096 * len(lengths)

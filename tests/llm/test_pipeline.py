@@ -15,7 +15,14 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     base, leaky = prose(1, 200), f"{prose(2, 40)} password = made-up-value-123 end"
-    texts = {0: base + " #" * 25, 1: base, 2: base, 3: f"{base} more", 4: leaky, 5: prose(3, 60_000)}
+    texts = {
+        0: base + " #" * 25,
+        1: base,
+        2: base,
+        3: f"{base} more",
+        4: leaky,
+        5: prose(3, 60_000),
+    }
     rows = [*texts.items(), (1, base), (None, prose(4, 50)), *enumerate(ODD_TEXTS[:6], 10)]
     docs = with_clashing_columns(frame(spark, [(*row, None, None, 7) for row in rows], DOCUMENTS))
     columns, outputs = docs.dtypes, []
@@ -31,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert bag(masked, "text", "n_chars") == Counter([(base, 7), (safe, len(safe)), (texts[5], 7)])
     ids = b"".join(row["ids"] for row in dicts(packed.where("doc_id = 4").orderBy("start")))
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(safe, add_special_tokens=False).ids, 2]
+    expected = [*tokenizer.encode(safe, add_special_tokens=False).ids, 2]
+    assert np.frombuffer(ids, "<u4").tolist() == expected
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

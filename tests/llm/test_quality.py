@@ -40,7 +40,9 @@ def measures(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\x0b\x0c\r")]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     uses = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    covered = {
+        at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -67,10 +69,18 @@ def test_rules_are_ordered_by_what_they_still_reject_per_cost():
     prices = {"dear": 1_000, "shadowed": 2, "rare": 3, "cheap": 1}
 
     def group(count: int, *rejected_by: str) -> Observed:
-        return Observed(frozenset(rejected_by), count, {name: count * prices[name] for name in prices})
-
-    sample = [group(50, "cheap", "shadowed", "dear"), group(5, "rare"), group(45, "dear"), group(99)]
-    assert [rule.name for rule in order_rules(rules, sample)] == ["cheap", "rare", "shadowed", "dear"]
+        return Observed(
+            frozenset(rejected_by), count, {name: count * prices[name] for name in prices}
+        )
+
+    sample = [
+        group(50, "cheap", "shadowed", "dear"),
+        group(5, "rare"),
+        group(45, "dear"),
+        group(99),
+    ]
+    order = [rule.name for rule in order_rules(rules, sample)]
+    assert order == ["cheap", "rare", "shadowed", "dear"]
 
 
 def test_the_sample_tells_a_dear_rule_from_a_cheap_one(spark):

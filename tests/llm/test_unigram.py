@@ -16,7 +16,7 @@ from feedmill.llm.unigram import PrefixLattice, UnigramModel
 from tests.helpers import bag, dicts, frame
 from tests.llm.corpus import documents, prose, with_odd_rows
 
-SHORT_TEXTS = ["a", "the", "then, the", "in  to\n", "   ", "é▁\U0001f680𐍈x", "漢字 12", "...!", "tests"]
+SHORT_TEXTS = "a|the|then, the|in  to\n|   |é▁\U0001f680\U00010348x|漢字 12|...!|tests".split("|")
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,9 @@ def all_segmentations(model: UnigramModel, text: str | None) -> dict[tuple[int,
     return {way: model.log_probs[list(way)].sum() for way in spell(f" {text}" if text else "")}
 
 
-def chances(model: UnigramModel, text: str | None, sharpness: float) -> dict[tuple[int, ...], float]:
+def chances(
+    model: UnigramModel, text: str | None, sharpness: float
+) -> dict[tuple[int, ...], float]:
     scores = {way: sharpness * score for way, score in all_segmentations(model, text).items()}
     total = np.logaddexp.reduce(list(scores.values()))
     return {way: math.exp(score - total) for way, score in scores.items()}
