@@ -5,7 +5,6 @@ but the last return the columns of `documents`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmill.llm.jaccard_join import drop_near_duplicates
 from feedmill.llm.plans import corpus_table, training_pieces
