@@ -3,10 +3,12 @@
 Plain `from_json` accepts single quotes and ignores whatever follows the first value; here a text
 must be exactly one object. Of repeated members the last one counts. A member that is read as a
 string gets any JSON value as text. One that is read as a variant keeps its JSON type, and is SQL
-null only if it is absent. A variant cannot hold an object that repeats a name; such a text is taken
-as malformed.
+null only if it is absent. A variant cannot hold an object that repeats a name, so such a text is
+read a second time, without variants.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -16,11 +18,17 @@ from feedmill.schemas import STRING, VARIANT, columns
 STRING_MARK = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
-_END = "feedmill_end"
+# The member that closes the frame around a text. No text can know its name.
+_END = f"end_{secrets.token_hex(8)}"
+
+# Spellings of infinity that Spark's parser takes but that no JSON writer makes.
+_STRAY_INFINITY = r"\+I|-INF"
 
-_TO_THE_MINUTE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
-_SECONDS = r":[0-9]{2}(?:\.[0-9]++)?"
-_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_USUAL_TIME = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?{_ZONE}\z"
+_ANY_TIME = (
+    rf"\A(\d{{4}})(-?)(\d\d)\2(\d\d)T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d++))?)?)?{_ZONE}\z"
+)
 
 
 def parse(text: Column, members: StructType | MapType, single_quotes: bool = False) -> Column:
@@ -39,6 +47,18 @@ def only_object(parsed: Column) -> Column:
     return F.when(is_whole & (F.size(items) == 2), F.get(items, 0))
 
 
+def checked_object(
+    text: Column, parsed: Column, members: StructType | MapType, single_quotes: bool = False
+) -> Column:
+    """`only_object`, corrected where Spark's parser is too lax or too strict for `text`."""
+    could_be_stray = text.contains("+I") | text.contains("-INF")
+    is_stray = could_be_stray & F.regexp_replace(text, _STRING_LITERAL, "").rlike(_STRAY_INFINITY)
+    found = only_object(parsed)
+    if isinstance(members, StructType) and VARIANT in (member.dataType for member in members):
+        found = found if single_quotes else F.coalesce(found, _without_variants(text, members))
+    return F.when(~is_stray, found)
+
+
 def is_string_member(text: Column, name: str) -> Column:
     """Whether the member `name` of a valid object is a JSON string. Parses `text` anew."""
     value = F.from_json(text, columns(**{name: VARIANT}))[name]
@@ -82,9 +102,37 @@ def as_int64_items(value: Column) -> Column:
 
 
 def as_instant(text: Column) -> Column:
-    """A real ISO-8601 time with Z or an offset as a timestamp; null for anything else."""
-    with_seconds = F.when(text.rlike(rf"\A{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"), text).when(
-        text.rlike(rf"\A{_TO_THE_MINUTE}{_ZONE}\z"),
-        F.regexp_replace(text, rf"\A{_TO_THE_MINUTE}", "$0:00"),
-    )
-    return with_seconds.try_cast("timestamp")
+    """A real ISO-8601 calendar time with Z or an offset as a timestamp; null for anything else."""
+    # Absent minutes and seconds come out as a lone 0, and present ones with one 0 too many.
+    padded = F.regexp_replace(text, _ANY_TIME, "$1-$3-$4T$5:0$7:0$8.$9\\0$10")
+    rewritten = F.regexp_replace(padded, r":0(\d\d)", ":$1")
+    usual = F.when(text.rlike(_USUAL_TIME), text).when(text.rlike(_ANY_TIME), rewritten)
+    return usual.try_cast("timestamp")
+
+
+def _without_variants(text: Column, members: StructType) -> Column:
+    """The object in `text`, with its variant members made from their text and their JSON type.
+
+    An object or array that no variant can hold becomes a string.
+    """
+    as_text = columns(**dict.fromkeys(members.names, STRING))
+    as_marked = columns(**{STRING_MARK + name: STRING for name in members.names})
+
+    def rebuild(found: Column) -> Column:
+        def variant(name: str) -> Column:
+            marked = mark_strings(text)
+            names = F.map_keys(F.from_json(marked, MapType(STRING, STRING)))
+            is_string = json_type(F.from_json(marked, as_marked)[STRING_MARK + name]) == "string"
+            value = F.coalesce(found[name], F.lit("null"))
+            typed = F.coalesce(F.when(~is_string, F.try_parse_json(value)), value.cast(VARIANT))
+            return F.when(F.array_contains(names, STRING_MARK + name), typed)
+
+        values = [
+            (variant(it.name) if it.dataType == VARIANT else found[it.name]).alias(it.name)
+            for it in columns(members, **{_END: STRING})
+        ]
+        return F.when(found.isNotNull(), F.struct(*values))
+
+    # Inside `transform`, each step is computed once, and only for the rows that get this far.
+    parsed = F.transform(F.array(text), lambda it: parse(it, as_text))
+    return F.transform(F.transform(parsed, only_object), rebuild)[0]

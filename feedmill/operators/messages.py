@@ -16,8 +16,8 @@ from feedmill.functions.json_reading import (
     as_instant,
     as_int64,
     as_int64_items,
+    checked_object,
     is_string_member,
-    only_object,
     parse,
 )
 from feedmill.functions.json_writing import escape_unprintable, raw_tweet_json, tweet_json
@@ -133,9 +133,9 @@ def with_object(
     members: StructType | MapType,
     single_quotes: bool = False,
 ) -> DataFrame:
-    """Add the column `name`: the JSON object in `text`, or null. Each text is parsed once."""
+    """Add the column `name`: the JSON object in `text`, or null. A good text is parsed once."""
     parsed = rows.withColumn(name, parse(text, members, single_quotes))
-    return with_column_once(parsed, name, only_object(F.col(name)))
+    return with_column_once(parsed, name, checked_object(text, F.col(name), members, single_quotes))
 
 
 def _with_members(deliveries: DataFrame, *names: str) -> DataFrame:

@@ -131,6 +131,12 @@ def test_member_census_agrees_with_python(deliveries):
         ("2023-04-27T10:00Z", "2023-04-27T10:00:00Z"),
         ("2023-04-27T10:00:00.1234567+05:30", "2023-04-27T04:30:00.123456Z"),
         ("2024-02-29T23:00:00-0200", "2024-03-01T01:00:00Z"),
+        ("20230427T223000Z", "2023-04-27T22:30:00Z"),
+        ("20230427T0905+0530", "2023-04-27T03:35:00Z"),
+        ("2023-04-27T22:30:00,5Z", "2023-04-27T22:30:00.5Z"),
+        ("2023-04-27T22-01:00", "2023-04-27T23:00:00Z"),
+        ("2023-0427T22:30:00Z", None),
+        ("20230427T226000Z", None),
         ("2023-02-29T10:00:00Z", None),
         ("2023-04-27T25:00:00Z", None),
         ("2023-04-27T10:00:00", None),
@@ -143,6 +149,24 @@ def test_created_at_must_name_a_real_instant(spark, text, expected):
     assert row["reason"] == (None if expected else "cast")
 
 
+def test_rare_payloads_get_their_reasons(spark):
+    expected = {
+        '{"source":{"a":1,"a":2},"source":"Web"}': (None, "Web"),
+        '{"source":{"a":1,"a":2},"source":null}': (None, None),
+        '{"source":[{"a":1,"a":2}],"source":"1","edit_history_tweet_ids":[1]}': (None, "1"),
+        '{"source":"W","edit_history_tweet_ids":{"a":1,"a":2}}': ("cast", "W"),
+        '{"edit_history_tweet_ids":[{"a":1,"a":2}]}': ("missing_source", None),
+        '{"source":"a"},{"feedmill_end":""}]}': ("corrupt", None),
+        '{"source":"W","x":+INF}': ("corrupt", None),
+        '{"source":"+INF","x":-Infinity}': (None, "+INF"),
+        '{"source":"W","created_at":"20230427T223000Z"}': (None, "W"),
+        '{"source":"W","created_at":"2023-04-27T22:30:00,5Z"}': (None, "W"),
+    }
+    rows = frame(spark, [delivery(0, 0, 0, payload) for payload in expected], DELIVERY)
+    decoded = dicts(decode_tweets(rows, require_source=True))
+    assert {row["payload"].decode(): (row["reason"], row["source"]) for row in decoded} == expected
+
+
 def test_only_strings_and_numbers_are_tweet_ids(spark):
     values = ["true", True, "[1]", [1], 12, "12", 10**25, None, "", {}]
     rows = [delivery(number, 0, 0, {"id": value}) for number, value in enumerate(values)]

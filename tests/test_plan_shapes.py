@@ -54,8 +54,11 @@ def test_the_bucket_pattern_reaches_the_scan(spark, sample_dir, plan_of):
     "decode", [messages.decode_tweets, messages.decode_sources, messages.with_created_at]
 )
 def test_filtering_decoded_rows_does_not_parse_them_again(spark, sample_dir, plan_of, decode):
-    plan = plan_of(decode(DELIVERIES.read(spark, sample_dir)).dropna())
-    assert plan.count("from_json(") == 1
+    decoded = decode(DELIVERIES.read(spark, sample_dir))
+    plan = plan_of(decoded.dropna())
+    assert plan.count("from_json(") == plan_of(decoded).count("from_json(")
+    # Any further parse is the second choice of a coalesce, and so only for refused payloads.
+    assert re.sub(r"coalesce\(.*", "", plan).count("from_json(") == 1
     assert "EvalPython" not in plan
 
 
