@@ -3,17 +3,24 @@
 Each document is taken to have one theme. That suits short texts and, unlike latent Dirichlet
 allocation, needs no iteration per document, so every step can afford to read all of them.
 
-Documents are rows with `terms`, an array of vocabulary indices. A model is a matrix of themes by
-terms that holds how often each theme is expected to use each term.
+Documents are given as `uses`: one row per `document` and `term`. The model is a table with a row
+per term, so the vocabulary may be of any size. Only figures per theme reach the driver.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.evaluation import Measured, materialize
+from feedmill.operators.joins import lookup
+from feedmill.operators.ordering import top_per_group
+
 # From a random start, some themes come out fused and others split. So the search runs with this
 # many times the themes asked for, and the closest ones are then merged.
 SURPLUS = 3
@@ -23,69 +30,117 @@ SEARCH_STEPS = 7
 SMOOTHING = 0.1
 
 
-def fit_mixture(documents: DataFrame, vocabulary_size: int, themes: int, seed: int) -> np.ndarray:
-    """A model of the `documents` with its largest theme first."""
-    model = np.random.default_rng(seed).exponential(size=(SURPLUS * themes, vocabulary_size))
-    for _ in range(SEARCH_STEPS):
-        model = _expected_uses(documents, model)
-    model = _expected_uses(documents, _merge_closest(model, themes))
-    return model[np.argsort(-model.sum(axis=1))]
-
+class Mixture(NamedTuple):
+    """Per `term`, how often each theme is expected to use it: one column for each of `themes`."""
 
-def likeliest_theme(terms: Column | str, model: np.ndarray) -> Column:
-    """The number of a document's likeliest theme; null for a document without terms."""
-    chances = _chances_under(model)
+    table: Measured
+    themes: list[str]
 
-    @F.arrow_udf("int")
-    def choose(documents: pa.Array) -> pa.Array:
-        return pa.array(chances(documents).argmax(axis=0), pa.int32())
+    def sizes(self) -> np.ndarray:
+        """Each theme's smoothed uses of all terms."""
+        uses = np.array([self.table.totals[theme] for theme in self.themes])
+        return uses + SMOOTHING * self.table.row_count
 
-    return F.when(F.size(terms) > 0, choose(terms))
 
+def fit_mixture(uses: DataFrame, themes: int, seed: int) -> Mixture:
+    """A model of the documents, of which there must be some, with its largest theme first."""
 
-def _expected_uses(documents: DataFrame, model: np.ndarray) -> np.ndarray:
-    """One step: share out each document's terms among the themes. A task sends one row per term."""
-    chances = _chances_under(model)
-    themes, size = model.shape
-    names = [f"theme_{number}" for number in range(themes)]
+    def random_weight(theme: int) -> Column:
+        drawn = F.pmod(F.xxhash64("term", F.lit(theme), F.lit(seed)), F.lit(2**30))
+        return -F.log((drawn + 0.5) / 2**30)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros((themes, size))
-        for batch in batches:
-            terms = batch["terms"].flatten().to_numpy()
-            owners = batch["terms"].value_parent_indices().to_numpy()
-            uses += [np.bincount(terms, chance[owners], size) for chance in chances(batch["terms"])]
-        yield pa.record_batch([np.arange(size), *uses], ["term", *names])
-
-    schema = ", ".join(["term bigint", *(f"{name} double" for name in names)])
-    totals = documents.select("terms").mapInArrow(add_up, schema).groupBy("term").sum(*names)
-    return np.array(totals.toArrow().sort_by("term").columns[1:])
-
-
-def _chances_under(model: np.ndarray) -> Callable[[pa.ListArray], np.ndarray]:
-    """A function for tasks that gives each theme's probability for each document of a batch."""
-    smoothed = model + SMOOTHING
-    log_sizes = np.log(smoothed.sum(axis=1, keepdims=True))
-    log_rates = np.log(smoothed) - log_sizes
-
-    def chances(documents: pa.ListArray) -> np.ndarray:
-        terms, owners = documents.flatten().to_numpy(), documents.value_parent_indices().to_numpy()
-        fits = [np.bincount(owners, rates[terms], len(documents)) for rates in log_rates]
-        scores = log_sizes + fits
-        odds = np.exp(scores - scores.max(axis=0))
-        return odds / odds.sum(axis=0)
-
-    return chances
-
-
-def _merge_closest(model: np.ndarray, wanted: int) -> np.ndarray:
-    """Merge themes by Ward's rule on the square roots of their rates, until `wanted` are left."""
-    while len(model) > wanted:
-        smoothed = model + SMOOTHING
-        sizes = smoothed.sum(axis=1, keepdims=True)
-        roots = np.sqrt(smoothed / sizes)
-        cost = (1 - roots @ roots.T) / (1 / sizes + 1 / sizes.T)
+    weights = [random_weight(theme) for theme in range(SURPLUS * themes)]
+    model = _stored(uses.select("term").distinct().select("term", *weights))
+    for _ in range(SEARCH_STEPS):
+        model = _expected_uses(uses, model)
+    model = _expected_uses(uses, _merged(model, _closest_groups(model, themes)))
+    return model._replace(themes=[model.themes[index] for index in np.argsort(-model.sizes())])
+
+
+def likeliest_themes(uses: DataFrame, model: Mixture) -> DataFrame:
+    """Each document, with all columns of `uses` but `term`, and the number of its `theme`."""
+    scores = F.array(*model.themes)
+    theme = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+    return _scores(uses, model).withColumn("theme", theme).drop("terms", *model.themes)
+
+
+def theme_labels(model: Mixture, terms: int) -> DataFrame:
+    """Each `theme` with a `label` of its heaviest terms."""
+    weights = model.table.rows.select(
+        "term", F.posexplode(F.array(*model.themes)).alias("theme", "weight")
+    )
+    heaviest = top_per_group(weights, ["theme"], [F.desc("weight"), F.asc("term")], terms)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return heaviest.groupBy("theme").agg(F.array_join(in_order, " ").alias("label"))
+
+
+def _stored(weights: DataFrame) -> Mixture:
+    themes = [f"theme_{number}" for number in range(len(weights.columns) - 1)]
+    totals = {theme: F.sum(theme) for theme in themes}
+    return Mixture(materialize(weights.toDF("term", *themes), **totals), themes)
+
+
+def _scores(uses: DataFrame, model: Mixture) -> DataFrame:
+    """Each document with its `terms` and, per theme, its log probability plus a constant."""
+    logs = model.table.rows.withColumns(
+        {theme: F.log(F.col(theme) + SMOOTHING) for theme in model.themes}
+    )
+    # As one array, the sizes stay out of the generated code, which all steps can then share.
+    log_sizes = F.lit(np.log(model.sizes()).tolist())
+    offsets = F.transform(log_sizes, lambda size: size * (1 - F.size("terms")))
+    return (
+        lookup(uses, model.table._replace(rows=logs), ["term"])
+        .groupBy(*(name for name in uses.columns if name != "term"))
+        .agg(F.collect_list("term").alias("terms"), *(F.sum(it).alias(it) for it in model.themes))
+        .withColumn("offsets", offsets)
+        .withColumns({it: F.col(it) + F.col("offsets")[at] for at, it in enumerate(model.themes)})
+        .drop("offsets")
+    )
+
+
+def _expected_uses(uses: DataFrame, model: Mixture) -> Mixture:
+    """One step: share out each document's terms among the themes."""
+    odds = (
+        _scores(uses.select("document", "term"), model)
+        .withColumn("best", F.array_max(F.array(*model.themes)))
+        .withColumns({theme: F.exp(F.col(theme) - F.col("best")) for theme in model.themes})
+        .withColumn("total", reduce(add, map(F.col, model.themes)))
+        .withColumn("term", F.explode("terms"))
+    )
+    shares = [F.sum(F.col(theme) / F.col("total")) for theme in model.themes]
+    return _stored(odds.groupBy("term").agg(*shares))
+
+
+def _merged(model: Mixture, groups: list[list[str]]) -> Mixture:
+    sums = [reduce(add, map(F.col, group)) for group in groups]
+    return _stored(model.table.rows.select("term", *sums))
+
+
+def _closest_groups(model: Mixture, wanted: int) -> list[list[str]]:
+    """Group themes by Ward's rule on the square roots of their rates, until `wanted` are left."""
+    sizes = model.sizes()
+    products = _root_products(model) / np.sqrt(np.outer(sizes, sizes))
+    groups = np.diag(sizes)
+    while len(groups) > wanted:
+        totals = groups.sum(axis=1, keepdims=True)
+        inner = (groups / totals) @ products @ (groups / totals).T
+        distances = inner.diagonal() + inner.diagonal()[:, None] - 2 * inner
+        cost = distances / (1 / totals + 1 / totals.T)
         np.fill_diagonal(cost, np.inf)
         pair = list(np.unravel_index(cost.argmin(), cost.shape))
-        model = np.vstack([np.delete(model, pair, axis=0), model[pair].sum(axis=0)])
-    return model
+        groups = np.vstack([np.delete(groups, pair, axis=0), groups[pair].sum(axis=0)])
+    return [[model.themes[index] for index in np.flatnonzero(group)] for group in groups]
+
+
+def _root_products(model: Mixture) -> np.ndarray:
+    """For each two themes, the sum over all terms of the root of their smoothed uses' product."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            roots = np.sqrt(np.array(batch.columns) + SMOOTHING)
+            products = (roots @ roots.T).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
+
+    parts = model.table.rows.select(*model.themes).mapInArrow(multiply, "cell long, product double")
+    cells = parts.groupBy("cell").sum("product").toArrow().sort_by("cell")
+    return cells.column(1).to_numpy().reshape(len(model.themes), -1)

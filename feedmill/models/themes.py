@@ -1,12 +1,11 @@
 """Discovering the themes of tweets."""
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import distinct_tokens
 from feedmill.functions.times import utc_day
-from feedmill.models.term_mixture import fit_mixture, likeliest_theme
+from feedmill.models.term_mixture import fit_mixture, likeliest_themes, theme_labels
 from feedmill.operators.evaluation import Measured, materialize, measure
 from feedmill.operators.joins import lookup
 
@@ -23,7 +22,6 @@ _LINKS_HANDLES_AND_RETWEET_MARKS = r"https?://\S+|@\w+|\ART\b"
 def daily_themes(
     tweets: DataFrame,
     themes: int = 12,
-    vocabulary_size: int = 5_000,
     stop_word_share: float = 0.1,
     label_terms: int = 6,
     seed: int = 0,
@@ -43,29 +41,32 @@ def daily_themes(
             F.coalesce(F.min("lang"), F.lit("")).alias("lang"),
         )
         .select("created_day", "lang", distinct_tokens(words).alias("terms"))
+        .withColumn("document", F.monotonically_increasing_id())
     )
-    if vocabulary := _vocabulary(documents, vocabulary_size, stop_word_share):
-        assigned, labels = _assign_topics(documents, vocabulary, themes, label_terms, seed)
-    else:
-        assigned, labels = documents.rows.withColumn("topic", F.lit(None).cast("int")), []
+    vocabulary = _vocabulary(documents, stop_word_share)
+    # Every tweet starts under the null topic, and those that get a theme are taken off it.
+    counts = documents.rows.groupBy("created_day").agg(
+        F.lit(None).cast("int").alias("topic"),
+        F.lit(None).cast("string").alias("top_terms"),
+        F.count("*").alias("tweets"),
+    )
+    if vocabulary.row_count:
+        themed = _theme_counts(documents.rows, vocabulary, themes, label_terms, seed)
+        taken_off = themed.select("created_day", F.lit(None), F.lit(None), -F.col("count"))
+        counts = counts.union(themed).union(taken_off)
 
     # A day has one row per topic here, so this window is small.
     day_total = F.sum("tweet_count").over(Window.partitionBy("created_day"))
     return (
-        assigned.groupBy("created_day", "topic")
-        .agg(F.count("*").alias("tweet_count"))
-        .select(
-            "created_day",
-            "topic",
-            F.get(F.lit(labels).cast("array<string>"), "topic").alias("top_terms"),
-            "tweet_count",
-            (F.col("tweet_count") / day_total).alias("share"),
-        )
+        counts.groupBy("created_day", "topic", "top_terms")
+        .agg(F.sum("tweets").alias("tweet_count"))
+        .where(F.col("tweet_count") > 0)
+        .withColumn("share", F.col("tweet_count") / day_total)
     )
 
 
-def _vocabulary(documents: Measured, size: int, stop_word_share: float) -> list[str]:
-    """The `size` most used terms that are neither rare, stop words nor the mark of a language."""
+def _vocabulary(documents: Measured, stop_word_share: float) -> Measured:
+    """All terms that are neither rare, stop words nor the mark of a language."""
     languages = measure(documents.rows.groupBy("lang").agg(F.count("*").alias("lang_tweets")))
     uses = (
         documents.rows.select("lang", F.explode("terms").alias("term"))
@@ -85,19 +86,17 @@ def _vocabulary(documents: Measured, size: int, stop_word_share: float) -> list[
             F.max(F.struct("uses", "lang_tweets")).alias("main"),
         )
         .where((F.col("tweets") >= MIN_TWEETS) & ~F.col("is_stop_word") & ~marks_language)
-        .orderBy(F.desc("tweets"), "term")
     )
-    return [row.term for row in terms.take(size)]
+    return materialize(terms.select("term"))
 
 
-def _assign_topics(
-    documents: Measured, vocabulary: list[str], themes: int, label_terms: int, seed: int
-) -> tuple[DataFrame, list[str]]:
-    """Fit the model; return the documents with their `topic`, and each topic's label."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    indices = F.unwrap_udt(F.col("features"))["indices"].alias("terms")
-    indexed = materialize(vectorizer.transform(documents.rows).select("created_day", indices)).rows
-    model = fit_mixture(indexed, len(vocabulary), themes, seed)
-    heaviest = (-model).argsort(axis=1)[:, :label_terms]
-    labels = [" ".join(vocabulary[index] for index in theme) for theme in heaviest]
-    return indexed.withColumn("topic", likeliest_theme("terms", model)), labels
+def _theme_counts(
+    documents: DataFrame, vocabulary: Measured, themes: int, label_terms: int, seed: int
+) -> DataFrame:
+    """Fit the model, and count by day and theme the documents that have a term of it."""
+    all_uses = documents.select("document", "created_day", F.explode("terms").alias("term"))
+    uses = materialize(lookup(all_uses, vocabulary, ["term"], "left_semi")).rows
+    model = fit_mixture(uses, themes, seed)
+    counts = likeliest_themes(uses, model).groupBy("created_day", "theme").count()
+    labelled = counts.join(theme_labels(model, label_terms), "theme")
+    return materialize(labelled.select("created_day", "theme", "label", "count")).rows

@@ -151,6 +151,23 @@ def test_planted_themes_are_found_on_the_days_that_carry_them(spark):
         assert all(term.startswith(theme) for term in leading["top_terms"].split())
 
 
+def test_a_small_theme_is_found_beside_thousands_of_commoner_terms(spark):
+    chance = random.Random(5)
+    sizes = [("common", 5_500, 30, 0)] * 5_000 + [("rare", 300, 8, 86_400)] * 500
+    rows = [
+        {
+            "id": number,
+            "created_at": at(seconds),
+            "text": " ".join(f"{theme}{chance.randrange(terms)}" for _ in range(length)),
+        }
+        for number, (theme, terms, length, seconds) in enumerate(sizes)
+    ]
+    report = dicts(daily_themes(frame(spark, rows, RAW_TWEET), themes=2))
+    [small] = [row for row in report if row["created_day"] == at(86_400).date()]
+    assert small["topic"] is not None and small["tweet_count"] == 500
+    assert all(term.startswith("rare") for term in small["top_terms"].split())
+
+
 def test_theme_shares_account_for_every_tweet(spark, sample_dir):
     tweets = {(row["id"], row["text"]) for row in read_rows(ARCHIVE.path(sample_dir))}
     report = dicts(archive.tweet_topics(spark, sample_dir))
