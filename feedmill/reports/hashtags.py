@@ -10,6 +10,9 @@ from feedmill.operators.evaluation import materialize, with_column_once
 from feedmill.operators.joins import crowded_keys, lookup
 from feedmill.operators.ordering import top_per_group
 
+# The links of a text with more hashtags than this are listed by many tasks.
+_TAGS_PER_TASK = 64
+
 
 def top_hashtags(tweets: DataFrame, places: int = 10) -> DataFrame:
     """Per UTC day and language, the hashtags used by the most distinct tweets."""
@@ -60,6 +63,7 @@ def hashtag_links(tweets: DataFrame) -> DataFrame:
 
 def _links_within(tag_sets: DataFrame, keep: str) -> DataFrame:
     later_tags = F.slice("tags", F.col("index") + 2, F.size("tags"))
-    return tag_sets.select("*", F.posexplode("tags").alias("index", "a")).select(
-        "a", F.explode(later_tags).alias("b"), keep
-    )
+    firsts = tag_sets.select("*", F.posexplode("tags").alias("index", "a"))
+    is_large = F.size("tags") > _TAGS_PER_TASK
+    spread = firsts.where(~is_large).union(firsts.where(is_large).repartition("index", "a", keep))
+    return spread.select("a", F.explode(later_tags).alias("b"), keep)
