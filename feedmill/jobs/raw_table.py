@@ -15,14 +15,14 @@ class RowCountError(RuntimeError):
 
 
 class RawTable:
-    """The append-only raw tweet table together with its dead-letter table.
+    """The append-only raw tweet table, divided by day of creation, and its dead-letter table.
 
     Both are created if absent, and an existing table with other columns is refused. With `strict`,
     an invalid delivery fails the append instead of becoming a dead letter.
     """
 
     def __init__(self, spark: SparkSession, path: str, dead_letters: str, strict: bool = False):
-        self.tweets = AppendTable(spark, path, RAW_TWEET).create_if_absent()
+        self.tweets = AppendTable(spark, path, RAW_TWEET, day_of="created_at").create_if_absent()
         self.dead_letters = AppendTable(spark, dead_letters, DEAD_LETTER).create_if_absent()
         self._strict = strict
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 
 BIGINT = LongType()
 BINARY = BinaryType()
+BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
@@ -46,12 +47,16 @@ FEED_RESPONSE = columns(
     response_id=BIGINT,
     connection_id=BIGINT,
     received_at=TIMESTAMP,
-    data=columns(FEED_TWEET, author_id=STRING, possibly_sensitive=BooleanType()),
+    data=columns(FEED_TWEET, author_id=STRING, possibly_sensitive=BOOLEAN),
     errors=ArrayType(columns(title=STRING, detail=STRING)),
 )
 
 STREAM_RULE = columns(rule_id=BIGINT, keyword=STRING, added_at=TIMESTAMP)
 
+RULE_EXPRESSION = columns(rule_id=BIGINT, expression=STRING)
+
+DELETION_NOTICE = columns(notice_id=BIGINT, tweet_id=BIGINT, noticed_at=TIMESTAMP)
+
 DELIVERY = columns(
     delivery_id=BIGINT,
     message_id=BIGINT,

@@ -5,13 +5,16 @@ or earlier at the end of a `scratch_scope`.
 """
 
 import tempfile
+import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from feedmill.session import is_single_machine
+from feedmill.sources.catalog import literal, quoted
 from feedmill.sources.storage import OwnFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -31,6 +34,22 @@ def lasting_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def scratch_dataset(spark: SparkSession, name: str) -> str:
+    """Create a catalog dataset whose tables lie in scratch space, and return its address.
+
+    It gets the plain `name` only if that is free in a catalog that ends with the application.
+    Otherwise it belongs to a project of its own, so that it cannot be taken for a real dataset.
+    """
+    location = literal(scratch_folder(spark, "dataset"))
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        with suppress(AnalysisException):
+            spark.sql(f"CREATE NAMESPACE spark_catalog.{quoted(name)} LOCATION {location}")
+            return f"spark_catalog:{name}"
+    project = f"trial_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {quoted(f'{project}__{name}')} LOCATION {location}")
+    return f"{project}:{name}"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends."""

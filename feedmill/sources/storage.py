@@ -4,9 +4,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has written and published.
+_published: set[str] = set()
+
 
 class Location:
-    """A file or folder. It can be inspected and created, but not deleted."""
+    """A file or folder. It can be inspected, created and renamed, but not deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -38,6 +41,26 @@ class Location:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self.path}")
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this to `target`, which thereby appears whole or not at all."""
+        if target.exists():
+            raise FileExistsError(f"{target.path} was written by another job")
+        if not self._file_system.exists(parent := target._hadoop_path.getParent()):
+            self._file_system.mkdirs(parent)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def if_written_by_this_run(self) -> "OwnFolder | None":
+        """This folder as one that may be removed, provided that this process published it."""
+        return OwnFolder(self.spark, self.path) if self.uri() in _published else None
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
@@ -63,7 +86,11 @@ class OwnFolder(Location):
         folder.make_folder()
         return folder
 
+    def part(self, name: str) -> "OwnFolder":
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
     def remove(self) -> None:
+        _published.discard(self.uri())
         self._file_system.delete(self._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
@@ -71,10 +98,8 @@ class OwnFolder(Location):
 
     def publish(self, name: str, target: Location) -> "OwnFolder":
         """Rename the entry `name` to `target`, which thereby appears whole or not at all."""
-        if target.exists():
-            raise FileExistsError(f"{target.path} was written by another job")
-        if not self._file_system.rename((self / name)._hadoop_path, target._hadoop_path):
-            raise OSError(f"cannot rename {self.path}/{name} to {target.path}")
+        (self / name).move_to(target)
+        _published.add(target.uri())
         return OwnFolder(self.spark, target.path)
 
     def __enter__(self) -> "OwnFolder":

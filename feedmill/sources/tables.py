@@ -3,8 +3,11 @@
 Spark's own overwrite deletes a table before it writes, and its append cannot tell a repeat. Here
 new rows are written out of sight and then renamed into place, so a write that fails leaves a table
 as it was. Like streaming checkpoints, this needs storage with atomic renames.
+
+A table is addressed by its folder or by a name in Spark's catalog; see `TableName.parse`.
 """
 
+import datetime
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -14,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from feedmill.schemas import STRING, columns
+from feedmill.functions.times import utc_day
+from feedmill.schemas import DATE, STRING, columns
+from feedmill.sources.catalog import TableName, quoted
 from feedmill.sources.storage import Location, OwnFolder, draft_folder
 
 logger = logging.getLogger(__name__)
 
-# An input that is named like this is a table of Spark's catalog, in any format.
-CATALOG_PREFIX = "catalog://"
+# Files that mark tables whose `version=` folders supersede each other, or that have `day=` folders.
+_VERSIONED = "_feedmill-versioned"
+_BY_DAY = "_feedmill-by-day"
 
 # A long-running upsert keeps this many of its own versions for readers that are still at work.
 KEPT_VERSIONS = 20
@@ -34,15 +40,33 @@ class SchemaMismatchError(ValueError):
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a table of this module, of plain Parquet or of `catalog://NAME`."""
-    if path.startswith(CATALOG_PREFIX):
-        return _declared(spark.table(path.removeprefix(CATALOG_PREFIX)), schema)
+    """The declared columns of a table of this module, of plain Parquet or of any catalog table."""
+    if name := TableName.parse(spark, path):
+        return _declared(spark.table(name.sql), schema)
     folders = _current_folders(Location(spark, path))
     # Only in plain Parquet may the names of subfolders hold the values of declared columns.
     reader = spark.read.schema(schema).option("recursiveFileLookup", bool(folders))
     return _declared(reader.parquet(*(folders or [path])), schema)
 
 
+def read_days(
+    spark: SparkSession, path: str, schema: StructType, first: datetime.date, last: datetime.date
+) -> DataFrame:
+    """The rows of the UTC days from `first` to `last`, without opening the files of other days."""
+    table = _Table(spark, path, schema).location
+    if not table.holds(_BY_DAY):
+        raise ValueError(f"{path} is not stored by day")
+    [folder] = _current_folders(table) or [table.path]
+    rows = spark.read.schema(columns(schema, day=DATE)).parquet(folder)
+    return _declared(rows.where(F.col("day").between(first, last)), schema)
+
+
+def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame with these columns and no rows."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def create_view(spark: SparkSession, path: str, name: str) -> None:
     """Make the table at `path` available to SQL as the catalog view `name`.
 
@@ -55,8 +79,8 @@ def create_view(spark: SparkSession, path: str, name: str) -> None:
     if folders and folders != [location.path]:
         versions = (folder.removeprefix(f"{location.path}/") for folder in folders)
         pattern += "/{" + ",".join(versions) + "}"
-    files = f"parquet.{_quoted(pattern)} WITH (recursiveFileLookup = {bool(folders)})"
-    view = ".".join(map(_quoted, name.split(".")))
+    files = f"parquet.{quoted(pattern)} WITH (recursiveFileLookup = {bool(folders)})"
+    view = ".".join(map(quoted, name.split(".")))
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
 
 
@@ -85,17 +109,36 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
         _spread_for_writing(rows, partition_by).write.partitionBy(partition_by).parquet(path)
 
 
+def append_to_partitions(
+    rows: DataFrame, root: Location, partition_by: str, load: str
+) -> list[str]:
+    """Add `rows` to `<root>/<column>=<value>/load=<load>`, and name the partitions that got some.
+
+    Repeating a `load` adds only what an interrupted attempt has left out.
+    """
+    with draft_folder(root) as draft:
+        write_parquet(rows, f"{draft.path}/rows", partition_by)
+        partitions = (draft / "rows").find(f"{partition_by}=*")
+        for name in partitions:
+            if not (target := root / f"{name}/load={load}").exists():
+                draft.publish(f"rows/{name}", target)
+    return partitions
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.location = Location(spark, path)
+        self._name = TableName.parse(spark, path)
+        self.location = Location(spark, self._name.folder() if self._name else path)
         self.path = self.location.path
         self.schema = schema
+        if self._name and spark.catalog.tableExists(self._name.sql):
+            self._require_schema(spark.table(self._name.sql).schema, "the catalog has")
 
     def read(self) -> DataFrame:
         """The table's current rows; none if it has never been written."""
         if not self.location.exists():
-            return self._empty()
+            return empty_rows(self.spark, self.schema)
         return read_table(self.spark, self.path, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -113,13 +156,26 @@ class _Table:
                 f"but {subject} {found.simpleString()}"
             )
 
-    def _empty(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+    def _mark(self, marker: str) -> None:
+        if not self.location.holds(marker):
+            (self.location / marker).write_text("")
+
+    def _show_in_catalog(self, files: Location) -> None:
+        if self._name:
+            self._name.show(files, self.location, self.schema)
 
 
 class AppendTable(_Table):
-    """A table that only grows. Each append is one `load=<name>` subfolder."""
+    """A table that only grows. Each append is one `load=<name>` subfolder.
+
+    A table that is created with `day_of`, the name of a time column, divides its loads by UTC day.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, day_of: str | None = None
+    ):
+        super().__init__(spark, path, schema)
+        self._day_of = day_of
 
     def stored_schema(self) -> StructType | None:
         """The schema that the table's files really have; None if there are none."""
@@ -131,10 +187,14 @@ class AppendTable(_Table):
         """Create the table with its columns and no rows, or refuse one that has other columns."""
         if (stored := self.stored_schema()) is not None:
             self._require_schema(stored, "it holds")
-            return self
-        with draft_folder(self.location) as draft:
-            write_parquet(self._empty(), f"{draft.path}/rows")
-            draft.publish("rows", self.location / f"load=schema-{uuid.uuid4()}")
+        else:
+            target = self.location / f"load=schema-{uuid.uuid4()}"
+            if self._day_of and not self.location.holds(_BY_DAY):
+                (self.location / _BY_DAY).write_text(self._day_of)
+            with draft_folder(self.location) as draft:
+                write_parquet(empty_rows(self.spark, self.schema), f"{draft.path}/rows")
+                draft.publish("rows", target / "day=1970-01-01" if self._day_of else target)
+        self._show_in_catalog(self.location)
         return self
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
@@ -142,13 +202,18 @@ class AppendTable(_Table):
         target = self.location / f"load={load or uuid.uuid4()}"
         if target.exists():
             return
+        rows, partitions = self._conform(rows), []
+        if self.location.holds(_BY_DAY):
+            day = utc_day((self.location / _BY_DAY).read_text())
+            rows, partitions = _spread_for_writing(rows.withColumn("day", day), "day"), ["day"]
         written = Observation()
-        counted = self._conform(rows).observe(written, F.count("*").alias("rows"))
+        counted = rows.observe(written, F.count("*").alias("rows"))
         with draft_folder(self.location) as draft:
-            write_parquet(counted, f"{draft.path}/rows")
+            counted.write.parquet(f"{draft.path}/rows", partitionBy=partitions)
             # Most micro-batches have no dead letters, and would each leave an empty file behind.
             if row_count := written.get["rows"]:
                 draft.publish("rows", target)
+                self._show_in_catalog(self.location)
                 logger.info("appended %d rows as %s", row_count, target.path)
 
 
@@ -160,6 +225,8 @@ class DailyTable(_Table):
         by_day = _spread_for_writing(self._conform(rows).withColumn("day", day), "day")
         writer = by_day.write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
+        self._mark(_BY_DAY)
+        self._show_in_catalog(self.location)
         logger.info("replaced days of %s", self.path)
 
 
@@ -183,7 +250,11 @@ class SnapshotTable(_Table):
                 write_parquet(rows.withColumn("day", day), written, partition_by="day")
             if check is not None:
                 check(read_table(self.spark, written, self.schema))
+            self._mark(_VERSIONED)
             draft.publish("rows", target)
+        if day is not None:
+            self._mark(_BY_DAY)
+        self._show_in_catalog(target)
         logger.info("replaced all rows by %s", target.path)
 
 
@@ -208,9 +279,11 @@ class KeyedTable(_Table):
         precedence: Column,
         shard: Column,
     ):
+        if TableName.parse(spark, path):
+            raise ValueError(f"a keyed table needs a folder, not the name {path}")
         super().__init__(spark, path, columns(schema, outcome=STRING))
         self._key = list(key)
-        self._values = [_quoted(name) for name in schema.names if name not in key]
+        self._values = [quoted(name) for name in schema.names if name not in key]
         self._precedence = precedence
         self._shard = shard
         self._own_versions: list[OwnFolder] = []
@@ -256,6 +329,7 @@ class KeyedTable(_Table):
     def _write(self, sharded: DataFrame, target: Location) -> None:
         with draft_folder(self.location) as draft:
             sharded.write.partitionBy("shard").parquet(f"{draft.path}/rows")
+            self._mark(_VERSIONED)
             self._own_versions.append(draft.publish("rows", target))
         logger.info("wrote the changed shards as %s", target.path)
 
@@ -274,7 +348,10 @@ class KeyedTable(_Table):
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that a snapshot or keyed table no longer uses, for a retention policy."""
-    location = Location(spark, path)
+    name = TableName.parse(spark, path)
+    location = Location(spark, name.folder() if name else path)
+    if not location.holds(_VERSIONED):
+        return []
     if in_use := set(_current_shards(location).values()):
         folders = (f"{location.path}/{name}" for name in location.find("version=*/shard=*"))
         return [folder for folder in folders if folder not in in_use]
@@ -291,7 +368,7 @@ def _current_folders(table: Location) -> list[str]:
     """The folders below which an append, snapshot or keyed table's rows lie; none for others."""
     if table.holds("load=*"):
         return [table.path]
-    if versions := table.find("version=*"):
+    if table.holds(_VERSIONED) and (versions := table.find("version=*")):
         return list(_current_shards(table).values()) or [f"{table.path}/{versions[-1]}"]
     return []
 
@@ -312,8 +389,4 @@ def _spread_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
 
 
 def _declared(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*map(_quoted, schema.names))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return rows.select(*map(quoted, schema.names))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from feedmill.schemas import BIGINT, DELIVERY, columns
-from feedmill.sources.storage import Location, draft_folder
-from feedmill.sources.tables import AppendTable, read_table, stream_table, write_parquet
+from feedmill.sources.storage import Location
+from feedmill.sources.tables import AppendTable, append_to_partitions, read_table, stream_table
 
 TAGGED_DELIVERY = columns(DELIVERY, rule_id=BIGINT)
 
@@ -93,14 +93,7 @@ def open_topic(spark: SparkSession, address: str) -> FolderTopic | KafkaTopic:
 def publish_by_rule(messages: DataFrame, root: str, load: str) -> None:
     """Publish each message to the folder topic `<root>/rule_id=<its rule>`, in one pass."""
     topics = Location(messages.sparkSession, root)
-    with draft_folder(topics) as draft:
-        write_parquet(as_deliveries(messages), f"{draft.path}/rows", partition_by="rule_id")
-        for name in (draft / "rows").find("rule_id=*"):
-            topic = topics / name
-            topic.make_folder()
-            target = topic / f"load={load}"
-            if not target.exists():
-                draft.publish(f"rows/{name}", target)
+    append_to_partitions(as_deliveries(messages), topics, "rule_id", load)
 
 
 def read_by_rule(spark: SparkSession, root: str) -> DataFrame:

@@ -76,7 +76,7 @@ def write_rows(path, rows: list, schema: StructType) -> None:
 
 def read_rows(path) -> list[dict]:
     """The rows of a Parquet file or folder, read without Spark."""
-    return pq.read_table(path).to_pylist()
+    return pq.read_table(path, partitioning=None).to_pylist()
 
 
 def dicts(rows: DataFrame) -> list[dict]:

@@ -111,6 +111,13 @@ def test_plain_parquet_may_be_partitioned_by_a_declared_column(spark, tmp_path):
     assert bag(read_table(spark, f"{tmp_path}/table", NOTE)) == {(1, 2, "a"): 1}
 
 
+def test_plain_parquet_with_a_column_called_version_is_read_whole(spark, tmp_path):
+    rows = frame(spark, [("a", 1), ("b", 2)], "note string, version bigint")
+    rows.write.partitionBy("version").parquet(f"{tmp_path}/table")
+    assert bag(read_table(spark, f"{tmp_path}/table", rows.schema)) == bag(rows)
+    assert superseded_folders(spark, f"{tmp_path}/table") == []
+
+
 def test_replacing_leaves_earlier_readers_undisturbed(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), NOTE)
     table.replace(notes(spark, (1, 1, "old")))
