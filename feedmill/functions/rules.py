@@ -1,4 +1,4 @@
-"""Feed rules as Spark predicates.
+"""Feed rules as data: what a tweet must hold to be worth testing, and the tests themselves.
 
 A rule is made of terms. Terms side by side must all hold, `OR` offers alternatives and binds more
 loosely, a leading `-` negates, and parentheses group:
@@ -15,8 +15,6 @@ The terms of the last line only narrow a rule: like negations, they cannot match
 import re
 import unicodedata
 from collections import deque
-from functools import reduce
-from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -24,24 +22,51 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import TOKEN, cashtags, hashtags, mentions, tokens
 
+STEPS = "array<struct<view: int, needle: string, if_found: int, otherwise: int>>"
+
+# The views of a tweet in which a step can look for its needle.
+_WORDS, _LINK_WORDS, _FACTS, _TEXT = range(4)
+_MATCH, _MISS = -1, -2
+
 _PIECE = re.compile(r'[()]|-(?=\S)|(?:\w+:)?"(?:[^"\\]|\\.)*"|[^\s()"]+|"')
 _OPERATOR = re.compile(r"([a-z_]+):(?!//)(.+)", re.DOTALL)
-_NARROWING_OPERATORS = {"lang", "source", "is", "has"}
+_FLAGS = {
+    "is": ("retweet", "reply", "edit", "sensitive"),
+    "has": ("hashtags", "cashtags", "mentions", "links"),
+}
 _LINK = r"https?://\S+"
+_FACT_BORDER = "\0"
 
 
 class RuleError(ValueError):
     """A rule is malformed, uses an unknown operator or would match nearly every tweet."""
 
 
+class Step(NamedTuple):
+    """Look for `needle` in a view of the tweet, then go to another step or to a verdict."""
+
+    view: int
+    needle: str
+    if_found: int
+    otherwise: int
+
+
+class CompiledRule(NamedTuple):
+    """Every match has one of the `anchors`. The `steps`, from the last one down, decide."""
+
+    anchors: list[str]
+    steps: list[Step]
+
+
 class _Clause(NamedTuple):
-    holds: Column
-    stands_alone: bool
+    """A term with its view and needle, or `and`, `or` or `not` with their clauses.
 
+    `anchors` is None if the clause can hold for a tweet that has nothing in particular.
+    """
 
-def searchable(data: Column) -> Column:
-    """The `data` struct of a feed response with its `tokens`, which all rules then share."""
-    return data.withField("tokens", tokens(data["text"]))
+    kind: str
+    parts: tuple
+    anchors: frozenset[str] | None
 
 
 def is_plain_keyword(rule: str) -> bool:
@@ -50,113 +75,184 @@ def is_plain_keyword(rule: str) -> bool:
     return bool(words) and all(re.fullmatch(r"\w+", word) and word != "OR" for word in words)
 
 
-def rule_predicate(rule: str, tweet: Column) -> Column:
-    """Whether `tweet`, a column made by `searchable`, matches `rule`. Never null."""
-    pieces = deque(_PIECE.findall(rule))
+def compile_rule(rule: str | None) -> CompiledRule:
+    """One step per term, however the terms are grouped."""
+    pieces, steps = deque(_PIECE.findall(rule or "")), []
     try:
-        clause = _alternatives(pieces, tweet)
+        clause = _alternatives(pieces)
         if pieces:
             raise RuleError("unmatched ')'")
-        if not clause.stands_alone:
+        if clause.anchors is None:
             raise RuleError("every alternative needs a word, phrase, tag or author to look for")
+        _add_steps(clause, _MATCH, _MISS, steps)
     except RuleError as error:
         raise RuleError(f"bad rule {rule!r}: {error}") from None
-    return clause.holds
-
-
-def _alternatives(pieces: deque[str], tweet: Column) -> _Clause:
-    clauses = [_sequence(pieces, tweet)]
+    except RecursionError:
+        raise RuleError(f"bad rule {rule!r}: nested too deeply") from None
+    return CompiledRule(sorted(clause.anchors), steps)
+
+
+def tweet_features(data: Column) -> Column:
+    """What rules can ask about the `data` of a feed response. Keep this in a column."""
+    text = F.coalesce(data["text"], F.lit(""))
+    links = F.regexp_extract_all(text, F.lit(_LINK), 0)
+    return F.struct(
+        text.alias("text"),
+        tokens(text).alias("words"),
+        tokens(F.array_join(links, " ")).alias("link_words"),
+        _facts(data, text).alias("facts"),
+    )
+
+
+def tweet_anchors(features: Column) -> Column:
+    """A tweet's distinct words, pairs of adjacent words, facts and symbols."""
+    words = features["words"]
+    pairs = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1)))
+    symbols = F.regexp_extract_all(features["text"], F.lit(r"[^\p{L}\p{N}\p{ASCII}]"), 0)
+    return F.array_distinct(
+        F.concat(words, pairs, features["link_words"], features["facts"], symbols)
+    )
+
+
+def tweet_views(features: Column) -> Column:
+    """The texts in which steps look, in the order of their numbers."""
+
+    def bordered(name: str, border: str) -> Column:
+        return F.concat(F.lit(border), F.array_join(features[name], border), F.lit(border))
+
+    facts = bordered("facts", _FACT_BORDER)
+    return F.array(bordered("words", " "), bordered("link_words", " "), facts, features["text"])
+
+
+def passes(steps: Column, views: Column) -> Column:
+    """Whether a rule's `steps` end in a match for a tweet's `views`."""
+
+    def advance(at: Column, _: Column) -> Column:
+        step = F.get(steps, at)
+        found = F.contains(F.get(views, step["view"]), step["needle"])
+        return F.when(at < 0, at).when(found, step["if_found"]).otherwise(step["otherwise"])
+
+    return F.aggregate(steps, F.size(steps) - 1, advance) == _MATCH
+
+
+def steps_literal(rule: str) -> Column:
+    """The steps of one rule as a constant for `passes`."""
+    return F.array(*(F.struct(*map(F.lit, step)) for step in compile_rule(rule).steps)).cast(STEPS)
+
+
+def _facts(data: Column, text: Column) -> Column:
+    def tagged(sign: str, tags: Column) -> Column:
+        signed = F.transform(tags, lambda tag: F.concat(F.lit(sign), tag))
+        return F.when(text.contains(sign), signed).otherwise(F.array())
+
+    values = {
+        "from": data["author_id"],
+        "retweets_of": F.nullif(F.regexp_extract(text, rf"\ART @({TOKEN})", 1), F.lit("")),
+        "lang": data["lang"],
+        "source": data["source"],
+    }
+    flags = {
+        "is:retweet": text.startswith("RT @"),
+        "is:reply": text.startswith("@"),
+        "is:edit": F.size(data["edit_history_tweet_ids"]) > 1,
+        "is:sensitive": data["possibly_sensitive"],
+        "has:hashtags": text.rlike(f"#{TOKEN}"),
+        "has:cashtags": text.rlike(r"\$[A-Za-z]"),
+        "has:mentions": text.rlike(f"@{TOKEN}"),
+        "has:links": text.rlike(_LINK),
+    }
+    named = F.array(
+        *(F.concat(F.lit(f"{name}:"), F.lower(value)) for name, value in values.items()),
+        *(F.when(holds, F.lit(name)) for name, holds in flags.items()),
+    )
+    tags = tagged("#", hashtags(text)), tagged("@", mentions(text)), tagged("$", cashtags(text))
+    return F.concat(F.array_compact(named), *tags)
+
+
+def _add_steps(clause: _Clause, if_true: int, if_false: int, steps: list[Step]) -> int:
+    """Append the steps that decide `clause`, and give the number of the one to begin with."""
+    if clause.kind == "term":
+        steps.append(Step(*clause.parts, if_true, if_false))
+    elif clause.kind == "not":
+        _add_steps(clause.parts[0], if_false, if_true, steps)
+    elif clause.kind == "and":
+        for part in reversed(clause.parts):
+            if_true = _add_steps(part, if_true, if_false, steps)
+    else:
+        for part in reversed(clause.parts):
+            if_false = _add_steps(part, if_true, if_false, steps)
+    return len(steps) - 1
+
+
+def _alternatives(pieces: deque[str]) -> _Clause:
+    clauses = [_sequence(pieces)]
     while pieces and pieces[0] == "OR":
         pieces.popleft()
-        clauses.append(_sequence(pieces, tweet))
-    holds = reduce(or_, (clause.holds for clause in clauses))
-    return _Clause(holds, all(clause.stands_alone for clause in clauses))
+        clauses.append(_sequence(pieces))
+    anchors = [clause.anchors for clause in clauses]
+    return _Clause("or", tuple(clauses), None if None in anchors else frozenset().union(*anchors))
 
 
-def _sequence(pieces: deque[str], tweet: Column) -> _Clause:
-    clauses = [_single(pieces, tweet)]
+def _sequence(pieces: deque[str]) -> _Clause:
+    clauses = [_single(pieces)]
     while pieces and pieces[0] not in ("OR", ")"):
-        clauses.append(_single(pieces, tweet))
-    holds = reduce(and_, (clause.holds for clause in clauses))
-    return _Clause(holds, any(clause.stands_alone for clause in clauses))
+        clauses.append(_single(pieces))
+    choices = [clause.anchors for clause in clauses if clause.anchors is not None]
+    # Longer anchors tend to be rarer.
+    rarest = min(choices, key=lambda some: sum(0.5 ** len(anchor) for anchor in some), default=None)
+    return _Clause("and", tuple(clauses), rarest)
 
 
-def _single(pieces: deque[str], tweet: Column) -> _Clause:
+def _single(pieces: deque[str]) -> _Clause:
     piece = pieces.popleft() if pieces else None
     if piece in (None, "OR", ")"):
         raise RuleError("a term is missing")
     if piece == '"':
         raise RuleError("unclosed quote")
     if piece == "-":
-        return _Clause(~_single(pieces, tweet).holds, stands_alone=False)
+        return _Clause("not", (_single(pieces),), None)
     if piece == "(":
-        clause = _alternatives(pieces, tweet)
+        clause = _alternatives(pieces)
         if not pieces:
             raise RuleError("unclosed '('")
         pieces.popleft()
         return clause
     if operator := _OPERATOR.fullmatch(piece):
-        name, argument = operator.groups()
-        holds = _operator_test(name, _unquote(argument), tweet)
-        return _Clause(F.coalesce(holds, F.lit(False)), name not in _NARROWING_OPERATORS)
-    return _Clause(F.coalesce(_text_test(piece, tweet), F.lit(False)), stands_alone=True)
-
-
-def _text_test(term: str, tweet: Column) -> Column:
-    sign, name = term[0], term[1:]
-    text, words = tweet["text"], tweet["tokens"]
-    if sign == '"':
-        return _holds_phrase(words, _unquote(term))
-    if sign == "#":
-        return _holds_words(words, name) & F.array_contains(hashtags(text), name.lower())
-    if sign == "@":
-        return _holds_words(words, name) & F.array_contains(mentions(text), name.lower())
-    if sign == "$":
-        return text.contains("$") & F.array_contains(cashtags(text), name.upper())
+        return _operator_term(operator[1], _unquote(operator[2]))
+    return _text_term(piece)
+
+
+def _text_term(term: str) -> _Clause:
+    sign = term[0]
+    if sign in "#@$":
+        return _fact(term.upper() if sign == "$" else term.lower(), stands_alone=True)
     if unicodedata.category(sign) == "So":
-        return text.contains(term.removesuffix("\N{VARIATION SELECTOR-16}"))
-    return _holds_words(words, term)
-
-
-def _operator_test(name: str, argument: str, tweet: Column) -> Column:
-    text = tweet["text"]
-    match name, argument:
-        case "from", author_id:
-            return tweet["author_id"] == author_id
-        case "retweets_of", handle:
-            return F.lower(F.regexp_extract(text, rf"\ART @({TOKEN})", 1)) == handle.lower()
-        case "url", fragment:
-            links = F.array_join(F.regexp_extract_all(text, F.lit(_LINK), 0), " ")
-            return _holds_phrase(tokens(links), fragment)
-        case "lang" | "source", value:
-            return F.lower(tweet[name]) == value.lower()
-        case "is", "retweet":
-            return text.startswith("RT @")
-        case "is", "reply":
-            return text.startswith("@")
-        case "is", "edit":
-            return F.size(tweet["edit_history_tweet_ids"]) > 1
-        case "is", "sensitive":
-            return tweet["possibly_sensitive"]
-        case "has", "hashtags":
-            return F.size(hashtags(text)) > 0
-        case "has", "cashtags":
-            return F.size(cashtags(text)) > 0
-        case "has", "mentions":
-            return F.size(mentions(text)) > 0
-        case "has", "links":
-            return text.rlike(_LINK)
+        symbols = term.removesuffix("\N{VARIATION SELECTOR-16}")
+        return _Clause("term", (_TEXT, symbols), frozenset(sign))
+    words = _words(_unquote(term))
+    if sign == '"' or len(words) < 2:
+        return _phrase(_WORDS, words, anchor_words=2)
+    each_word = tuple(_phrase(_WORDS, [word], anchor_words=1) for word in words)
+    return _Clause("and", each_word, frozenset([max(words, key=len)]))
+
+
+def _operator_term(name: str, argument: str) -> _Clause:
+    if name == "url":
+        return _phrase(_LINK_WORDS, _words(argument), anchor_words=1)
+    if name in ("from", "retweets_of", "lang", "source") or argument in _FLAGS.get(name, ()):
+        return _fact(f"{name}:{argument.lower()}", stands_alone=name in ("from", "retweets_of"))
     raise RuleError(f"unknown operator {name}:{argument}")
 
 
-def _holds_words(words: Column, wanted: str) -> Column:
-    tests = [F.array_contains(words, word) for word in _words(wanted)]
-    return reduce(and_, tests) if tests else F.lit(False)
+def _phrase(view: int, words: list[str], anchor_words: int) -> _Clause:
+    """Words in a row. Without any, the needle is one that no view of words can hold."""
+    needle = f" {' '.join(words) or '?'} "
+    return _Clause("term", (view, needle), frozenset([" ".join(words[:anchor_words])]) - {""})
 
 
-def _holds_phrase(words: Column, phrase: str) -> Column:
-    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    return _holds_words(words, phrase) & spaced.contains(f" {' '.join(_words(phrase))} ")
+def _fact(fact: str, stands_alone: bool) -> _Clause:
+    needle = f"{_FACT_BORDER}{fact}{_FACT_BORDER}"
+    return _Clause("term", (_FACTS, needle), frozenset([fact]) if stands_alone else None)
 
 
 def _words(text: str) -> list[str]:

@@ -1,14 +1,30 @@
-"""Matching tweets against keyword rules."""
+"""Matching tweets against keyword rules and rule expressions."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from feedmill.functions.rules import is_plain_keyword, rule_predicate, searchable
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from feedmill.functions.rules import (
+    STEPS,
+    RuleError,
+    compile_rule,
+    is_plain_keyword,
+    passes,
+    steps_literal,
+    tweet_anchors,
+    tweet_features,
+    tweet_views,
+)
 from feedmill.functions.text import distinct_tokens, holds_all, matches_keyword
 from feedmill.functions.times import DAY, MICROS
 from feedmill.operators.evaluation import Measured, measure, with_column_once
 from feedmill.operators.joins import lookup
 from feedmill.operators.ordering import accumulate_before, latest_per_key
+from feedmill.sources.shipping import ship_package
 
 
 def rule_matches(responses: DataFrame, rule: str) -> DataFrame:
@@ -18,14 +34,50 @@ def rule_matches(responses: DataFrame, rule: str) -> DataFrame:
     """
     if is_plain_keyword(rule):
         return responses.where(matches_keyword("data.text", rule))
-    is_match = rule_predicate(rule, F.col("tweet"))
-    return with_searchable_tweet(responses).where(is_match).drop("tweet")
+    is_match = passes(steps_literal(rule), F.col("views"))
+    return _with_features(responses).where(is_match).select(*responses.columns)
 
 
-def with_searchable_tweet(responses: DataFrame) -> DataFrame:
-    """The responses that carry a tweet, with the column `tweet` for `rule_predicate` to test."""
-    tweets = responses.where(F.col("data").isNotNull())
-    return with_column_once(tweets, "tweet", searchable(F.col("data")))
+def compile_expressions(expressions: DataFrame) -> DataFrame:
+    """Each `rule_id` and `expression` with its `anchors` and `steps`, or a `reason` against it."""
+    schema = f"rule_id long, expression string, anchors array<string>, steps {STEPS}, reason string"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def compile_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rules = batch.to_pylist()
+            for rule in rules:
+                try:
+                    rule |= compile_rule(rule["expression"])._asdict()
+                except RuleError as error:
+                    rule["reason"] = str(error)
+            yield pa.RecordBatch.from_pylist(rules, arrow_schema)
+
+    ship_package(expressions.sparkSession)
+    return expressions.select("rule_id", "expression").mapInArrow(compile_all, schema)
+
+
+def expression_index(compiled: DataFrame) -> Measured:
+    """The valid rules, each filed under every one of its anchors."""
+    return measure(
+        compiled.select("rule_id", "anchors", "steps", F.explode("anchors").alias("anchor"))
+    )
+
+
+def match_expressions(responses: DataFrame, index: Measured) -> DataFrame:
+    """One row per feed response and `rule_id` that its tweet matches.
+
+    A tweet is taken apart once, and tested only against the rules anchored at something it has.
+    """
+    tweets = with_column_once(
+        _with_features(responses), "offered", tweet_anchors(F.col("features"))
+    )
+    candidates = lookup(tweets.withColumn("anchor", F.explode_outer("offered")), index, ["anchor"])
+    # A tweet may meet a rule under several anchors. Only the meeting under the first one counts.
+    is_first = F.col("anchor") == F.array_intersect("anchors", "offered")[0]
+    verdict = ((F.size("anchors") == 1) | is_first) & passes(F.col("steps"), F.col("views"))
+    matches = with_column_once(candidates, "is_match", verdict).where("is_match")
+    return matches.select(*responses.columns, "rule_id")
 
 
 def keyword_terms(keyword: Column | str) -> Column:
@@ -63,3 +115,10 @@ def rule_periods(rules: DataFrame) -> DataFrame:
         position=-F.unix_micros("added_at"),
         block_sizes=[DAY * MICROS],
     )
+
+
+def _with_features(responses: DataFrame) -> DataFrame:
+    """The responses that carry a tweet, with its `features` and the `views` that rules look at."""
+    tweets = responses.where(F.col("data").isNotNull())
+    tweets = with_column_once(tweets, "features", tweet_features(F.col("data")))
+    return with_column_once(tweets, "views", tweet_views(F.col("features")))

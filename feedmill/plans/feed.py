@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators.messages import with_published_tweet
-from feedmill.plans.inputs import DELIVERIES, FEED, RULES
+from feedmill.plans.inputs import DELIVERIES, EXPRESSIONS, FEED, RULES
 from feedmill.reports.counts import flow_summary
 from feedmill.reports.feed import connection_health
-from feedmill.schemas import RAW_TWEET, WINDOW_COUNT
+from feedmill.schemas import RAW_TWEET
 from feedmill.sources.scratch import scratch_folder
 from feedmill.sources.tables import read_table
 from feedmill.sources.topics import FolderTopic
-from feedmill.streaming import feed, monitoring
+from feedmill.streaming import counts, feed, monitoring
 from feedmill.streaming.running import StreamRun
 from feedmill.streaming.warehouse import Warehouse, run_tweet_flow
+from feedmill.streaming.windowed import read_revised
 
 DEFAULT_KEYWORD = "cloud"
 
@@ -21,7 +22,7 @@ DEFAULT_KEYWORD = "cloud"
 def stream_filtered_tweets(
     spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD
 ) -> DataFrame:
-    """Follow the feed under one keyword, showing a preview; return every matching tweet."""
+    """Follow the feed under one keyword, printing each matching tweet, and return them all."""
     out = scratch_folder(spark, "watch")
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     feed.watch_feed(spark, FEED.path(data_dir), keyword, run, f"{out}/table").wait()
@@ -51,7 +52,7 @@ def feed_to_warehouse(
     run_tweet_flow(spark, FEED.path(data_dir), keyword, f"{out}/topic", tables.root, run)
     return flow_summary(
         read_table(spark, tables.raw_tweets, RAW_TWEET),
-        read_table(spark, tables.source_counts, WINDOW_COUNT),
+        counts.read_counts(spark, tables.source_counts),
     )
 
 
@@ -73,12 +74,29 @@ def stream_rule_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read_routed(spark, f"{out}/topics").select("rule_id", "response_id", "id", "source")
 
 
+def rule_expression_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter the feed by all rule expressions, and by all logged keywords read as expressions."""
+    out = scratch_folder(spark, "expressions")
+    run = StreamRun.over_stored_input(f"{out}/checkpoint")
+
+    def matches(name: str, rules: DataFrame) -> DataFrame:
+        topic, rejected = f"{out}/{name}/topic", f"{out}/{name}/rejected"
+        responses = FEED.path(data_dir)
+        feed.route_feed_by_expression(responses, rules, topic, rejected, run.for_part(name)).wait()
+        tagged = feed.read_tagged(spark, topic).withColumn("rule_table", F.lit(name))
+        return tagged.select("rule_table", "rule_id", "response_id", "id", "lang", "source", "text")
+
+    keywords = RULES.read(spark, data_dir).withColumnRenamed("keyword", "expression")
+    by_expression = matches(EXPRESSIONS.name, EXPRESSIONS.read(spark, data_dir))
+    return by_expression.union(matches(RULES.name, keywords))
+
+
 def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hashtags whose use at least doubles from one ten-minute window to the next."""
     out = scratch_folder(spark, "trends")
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     monitoring.find_trends(spark, FEED.path(data_dir), f"{out}/table", run).wait()
-    return read_table(spark, f"{out}/table", monitoring.TREND)
+    return read_revised(spark, f"{out}/table", monitoring.TREND)
 
 
 def stream_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +105,7 @@ def stream_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     responses, subscription = FEED.path(data_dir), DELIVERIES.path(data_dir)
     monitoring.measure_publish_delay(spark, responses, subscription, f"{out}/table", run).wait()
-    return read_table(spark, f"{out}/table", monitoring.PUBLISH_DELAY)
+    return read_revised(spark, f"{out}/table", monitoring.PUBLISH_DELAY)
 
 
 def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,5 +30,7 @@ ARCHIVE = InputTable("tweet_archive", schemas.RAW_TWEET)
 COUNTS = InputTable("count_history", schemas.SOURCE_COUNT)
 QUOTES = InputTable("daily_quotes", schemas.QUOTE)
 STAGED = InputTable("staged_objects", schemas.STAGED_OBJECT)
+EXPRESSIONS = InputTable("rule_expressions", schemas.RULE_EXPRESSION)
+NOTICES = InputTable("deletion_notices", schemas.DELETION_NOTICE)
 
-INPUT_TABLES = (FEED, RULES, DELIVERIES, ARCHIVE, COUNTS, QUOTES, STAGED)
+INPUT_TABLES = (FEED, RULES, DELIVERIES, ARCHIVE, COUNTS, QUOTES, STAGED, EXPRESSIONS, NOTICES)

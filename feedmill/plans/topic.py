@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from feedmill.jobs import count_tables, topic_repair
 from feedmill.plans.inputs import DELIVERIES, FEED
 from feedmill.reports import deliveries
-from feedmill.schemas import RAW_TWEET, WINDOW_COUNT
-from feedmill.sources.scratch import scratch_folder
+from feedmill.schemas import RAW_TWEET
+from feedmill.sources.scratch import scratch_dataset, scratch_folder
 from feedmill.sources.tables import read_table
 from feedmill.streaming import counts, export
 from feedmill.streaming.running import StreamRun
 from feedmill.streaming.template import CountTemplate
+from feedmill.streaming.windowed import read_revised
 
 
 def export_raw_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def stream_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     subscription = DELIVERIES.path(data_dir)
     counts.count_sources(spark, subscription, f"{out}/table", f"{out}/dead_letters", run).wait()
-    written = read_table(spark, f"{out}/table", WINDOW_COUNT)
+    written = counts.read_counts(spark, f"{out}/table")
     return written.select("window_start", "window_end", "source", "tweet_count")
 
 
@@ -43,15 +44,16 @@ def templated_source_counts(
     subscription = "projects/feedmill/subscriptions/tweets"
     template = CountTemplate(
         {subscription: DELIVERIES.path(data_dir)},
-        f"{out}/warehouse",
+        f"{out}/dead_letters",
         StreamRun.over_stored_input(f"{out}/checkpoints"),
     )
-    tables = {size: f"tweets.counts_{size}s" for size in window_sizes}
+    dataset = scratch_dataset(spark, "template_dataset")
+    tables = {size: f"{dataset}.counts_{size}s" for size in window_sizes}
     jobs = [template.launch(spark, subscription, table, size) for size, table in tables.items()]
     for job in jobs:
         job.wait()
     written = (
-        read_table(spark, template.table_path(table), WINDOW_COUNT).select(
+        counts.read_counts(spark, table).select(
             F.lit(size).alias("window_interval_sec"), "window_start", "source", "tweet_count"
         )
         for size, table in tables.items()
@@ -64,7 +66,7 @@ def window_count_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_folder(spark, "panes")
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     counts.count_panes(spark, DELIVERIES.path(data_dir), f"{out}/table", run).wait()
-    written = read_table(spark, f"{out}/table", counts.PANE_COUNT)
+    written = counts.read_counts(spark, f"{out}/table", counts.PANE_COUNT)
     return written.select("window_start", "source", "pane", "tweet_count")
 
 
@@ -73,7 +75,7 @@ def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_folder(spark, "sliding")
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     counts.count_sliding(spark, DELIVERIES.path(data_dir), f"{out}/table", run).wait()
-    written = read_table(spark, f"{out}/table", WINDOW_COUNT)
+    written = counts.read_counts(spark, f"{out}/table")
     return written.select("window_start", "source", "tweet_count")
 
 
@@ -82,7 +84,7 @@ def stream_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_folder(spark, "sessions")
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     counts.find_sessions(spark, DELIVERIES.path(data_dir), f"{out}/table", run).wait()
-    return read_table(spark, f"{out}/table", counts.SESSION)
+    return counts.read_sessions(spark, f"{out}/table")
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def stream_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_folder(spark, "leaderboard")
     run = StreamRun.over_stored_input(f"{out}/checkpoint")
     counts.rank_sources(spark, DELIVERIES.path(data_dir), f"{out}/table", run).wait()
-    return read_table(spark, f"{out}/table", counts.LEADERBOARD)
+    return read_revised(spark, f"{out}/table", counts.LEADERBOARD)
 
 
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Jobs that count a subscription's tweets per source.
 
 All of them aggregate before the shuffle, so a source with a third of the traffic costs each task
-one row per window. Sources compare as exact text, and null is a source of its own.
+one row per window. Sources compare as exact text, and null is a source of its own. A window's
+count can be spread over several rows of a table, which `read_counts` adds up.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedmill.functions.times import period_end, plus_seconds, processing_time
+from feedmill.functions.times import MICROS, period_number, plus_seconds, processing_time
 from feedmill.operators.messages import countable, decode_sources
 from feedmill.operators.ordering import top_per_group
 from feedmill.operators.windows import (
@@ -17,9 +19,10 @@ from feedmill.operators.windows import (
     judge_deliveries,
 )
 from feedmill.schemas import BIGINT, DEAD_LETTER, INT, STRING, TIMESTAMP, WINDOW_COUNT, columns
-from feedmill.sources.tables import AppendTable, KeyedTable
+from feedmill.sources.tables import AppendTable, KeyedTable, read_table
 from feedmill.sources.topics import open_topic
-from feedmill.streaming.running import StreamJob, StreamRun, on_arrival_clock
+from feedmill.streaming.running import BatchWriter, StreamJob, StreamRun
+from feedmill.streaming.windowed import MergingJob, RevisingJob
 
 PANE_COUNT = columns(WINDOW_COUNT, pane=STRING)
 SESSION = columns(
@@ -49,22 +52,16 @@ def count_sources(
     """
     counts = AppendTable(spark, table, WINDOW_COUNT).create_if_absent()
     quarantine = AppendTable(spark, dead_letters, DEAD_LETTER).create_if_absent()
-    deliveries = _deliveries(spark, subscription, run)
-
-    # A rejected delivery passes through the aggregation as a group of its own that closes within
-    # a second. One read and one parse of the subscription then serve both tables.
-    is_rejected = F.col("reason").isNotNull()
-    closes_at = F.when(is_rejected, period_end("delivered_at", 1)).otherwise(F.col("closes_at"))
-    rows = judge_deliveries(deliveries, window_seconds, lateness_seconds).withColumns(
-        {"rejected": F.when(is_rejected, F.struct(*DEAD_LETTER.names)), "closes_at": closes_at}
+    judged = judge_deliveries(
+        _deliveries(spark, subscription, run), window_seconds, lateness_seconds
     )
-    closed = _closed_counts(rows, is_rejected | is_counted(), run, "rejected")
+    is_rejected = F.col("reason").isNotNull()
+    rows = judged.withColumn("payload", F.when(is_rejected, F.col("payload")))
 
-    def write(batch: DataFrame, load: str) -> None:
-        counts.append(_stamped(batch.where(F.col("rejected").isNull())), load)
-        quarantine.append(batch.where(F.col("rejected").isNotNull()).select("rejected.*"), load)
+    def set_aside(batch: DataFrame, load: str) -> None:
+        quarantine.append(batch.where(is_rejected), load)
 
-    return StreamJob(closed, write, run, emit="closed")
+    return _counting_job(rows, counts, run, set_aside=set_aside)
 
 
 def count_panes(
@@ -83,11 +80,7 @@ def count_panes(
     rows = judge_deliveries(deliveries, window_seconds, lateness_seconds).withColumns(
         {"pane": F.col("timing"), "closes_at": closes_at}
     )
-
-    def write(batch: DataFrame, load: str) -> None:
-        panes.append(_stamped(batch), load)
-
-    return StreamJob(_closed_counts(rows, is_counted(), run, "pane"), write, run, emit="closed")
+    return _counting_job(rows.drop("payload"), panes, run, "pane")
 
 
 def count_sliding(
@@ -103,11 +96,14 @@ def count_sliding(
     counts = AppendTable(spark, table, WINDOW_COUNT).create_if_absent()
     deliveries = _deliveries(spark, subscription, run)
     rows = judge_deliveries(deliveries, window_seconds, lateness_seconds, slide_seconds)
+    return _counting_job(rows.drop("payload"), counts, run)
 
-    def write(batch: DataFrame, load: str) -> None:
-        counts.append(_stamped(batch), load)
 
-    return StreamJob(_closed_counts(rows, is_counted(), run), write, run, emit="closed")
+def read_counts(spark: SparkSession, table: str, schema: StructType = WINDOW_COUNT) -> DataFrame:
+    """A table of counts or panes, with the increments of each window and source added up."""
+    key = [name for name in schema.names if name not in ("processing_time", "tweet_count")]
+    increments = read_table(spark, table, schema)
+    return increments.groupBy(*key).agg(F.sum("tweet_count").alias("tweet_count"))
 
 
 def rank_sources(
@@ -119,18 +115,24 @@ def rank_sources(
     places: int = 5,
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> StreamJob:
-    """Append each closed window's leaderboard of the sources with the most distinct messages."""
-    leaderboards = AppendTable(spark, table, LEADERBOARD).create_if_absent()
+    """Append each closed window's leaderboard of the sources with the most distinct messages.
+
+    Read `table` with `read_revised`.
+    """
     rows = judge_deliveries(_deliveries(spark, subscription, run), window_seconds, lateness_seconds)
-    closed = _closed_counts(rows, is_counted(), run, "message_id")
+    key = ["closes_at", "window_start", "source"]
+
+    def messages(batch: DataFrame) -> DataFrame:
+        return batch.where(is_counted()).select(*key, "message_id").distinct()
 
-    # All groups of a window close together, so a batch holds each of its windows whole.
-    def write(messages: DataFrame, load: str) -> None:
-        totals = messages.groupBy("window_start", "source").agg(F.count("*").alias("message_count"))
+    def rank(held: DataFrame) -> DataFrame:
+        totals = held.groupBy(*key).agg(F.count_distinct("message_id").alias("message_count"))
         order = [F.desc("message_count"), F.asc_nulls_last("source")]
-        leaderboards.append(top_per_group(totals, ["window_start"], order, places), load)
+        return top_per_group(totals, ["window_start"], order, places)
 
-    return StreamJob(closed, write, run, emit="closed")
+    return RevisingJob(
+        rows.drop("payload"), ["delivered_at"], messages, rank, table, LEADERBOARD, run
+    )
 
 
 def find_sessions(
@@ -144,21 +146,27 @@ def find_sessions(
     """Append each source's bursts of activity, which end after more than `gap_seconds` of quiet.
 
     Deliveries that took `delay_limit_seconds` or longer are left out; that lets sessions close.
+    Read `table` with `read_sessions`.
     """
     sessions = AppendTable(spark, table, SESSION).create_if_absent()
     in_time = F.col("delivered_at") < plus_seconds("publish_time", delay_limit_seconds)
-    is_usable = in_time & F.col("reason").isNull()
-    rows = decode_sources(_deliveries(spark, subscription, run))
-    closed = (
-        on_arrival_clock(rows, run, "delivered_at", "publish_time", delay_limit_seconds, is_usable)
-        .groupBy(F.session_window("publish_time", f"{gap_seconds} seconds"), "source")
-        .agg(
-            F.min("publish_time").alias("session_start"),
-            F.max("publish_time").alias("session_last"),
-            F.count("*").alias("tweet_count"),
-        )
-    )
-    return StreamJob(closed, sessions.append, run, emit="closed")
+    closes_at = plus_seconds("session_last", gap_seconds + delay_limit_seconds)
+
+    def merge(bursts: DataFrame) -> DataFrame:
+        return _merge_sessions(bursts, gap_seconds).withColumn("closes_at", closes_at)
+
+    def bursts(batch: DataFrame) -> DataFrame:
+        usable = batch.where(in_time & F.col("reason").isNull())
+        singles = usable.select("source", "publish_time", "publish_time", F.lit(1))
+        return merge(singles.toDF(*SESSION.names))
+
+    rows = decode_sources(_deliveries(spark, subscription, run)).drop("payload")
+    return MergingJob(rows, "delivered_at", bursts, merge, sessions.append, run)
+
+
+def read_sessions(spark: SparkSession, table: str, gap_seconds: int = 60) -> DataFrame:
+    """The table of `find_sessions`, with what was read after its session closed joined to it."""
+    return _merge_sessions(read_table(spark, table, SESSION), gap_seconds)
 
 
 def total_sources(spark: SparkSession, subscription: str, table: str, run: StreamRun) -> StreamJob:
@@ -176,7 +184,7 @@ def total_sources(spark: SparkSession, subscription: str, table: str, run: Strea
             F.max("publish_time").alias("last_published"),
         )
     )
-    return StreamJob(changed, lambda batch, _: totals.merge(batch), run, emit="changed")
+    return StreamJob(changed, lambda batch, _: totals.merge(batch), run, updates=True)
 
 
 def totals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -189,14 +197,39 @@ def _deliveries(spark: SparkSession, subscription: str, run: StreamRun) -> DataF
     return open_topic(spark, subscription).subscribe(run.batch_limit)
 
 
-def _closed_counts(rows: DataFrame, keep: Column, run: StreamRun, *further_keys: str) -> DataFrame:
-    """Counts per window and source, each emitted once, when deliveries reach its `closes_at`."""
-    return (
-        on_arrival_clock(rows, run, "delivered_at", "closes_at", keep=keep)
-        .groupBy("closes_at", *_COUNT_KEY, *further_keys)
-        .agg(F.count("*").alias("tweet_count"))
-    )
-
-
-def _stamped(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("processing_time", processing_time())
+def _counting_job(
+    judged: DataFrame,
+    table: AppendTable,
+    run: StreamRun,
+    *further_keys: str,
+    set_aside: BatchWriter | None = None,
+) -> StreamJob:
+    """Append counts per window and source when deliveries reach their `closes_at`."""
+    key = ["closes_at", *_COUNT_KEY, *further_keys]
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.where(is_counted()).groupBy(*key).agg(F.count("*").alias("tweet_count"))
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*key).agg(F.sum("tweet_count").alias("tweet_count"))
+
+    def write(closed: DataFrame, load: str) -> None:
+        table.append(closed.withColumn("processing_time", processing_time()), load)
+
+    return MergingJob(judged, "delivered_at", count, add_up, write, run, set_aside)
+
+
+def _merge_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join the sessions of a source that are at most `gap_seconds` apart."""
+    merged = [
+        F.min("session_start").alias("session_start"),
+        F.max("session_last").alias("session_last"),
+        F.sum("tweet_count").alias("tweet_count"),
+    ]
+    # Sessions that start within one gap's length belong together. Joining those first leaves even
+    # the busiest source with one row per such period.
+    coarse = sessions.groupBy("source", period_number("session_start", gap_seconds)).agg(*merged)
+    micros = F.unix_micros("session_last") - F.unix_micros("session_start")
+    reach = F.make_interval(secs=micros.cast("decimal(18)") / MICROS + gap_seconds)
+    windows = coarse.groupBy("source", F.session_window("session_start", reach))
+    return windows.agg(*merged).select(*SESSION.names)

@@ -1,17 +1,23 @@
 """Jobs that carry a subscription's deliveries into tables row by row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.jobs.raw_table import RawTable, decoded_for_storage
 from feedmill.operators.evaluation import measure
 from feedmill.operators.joins import fits_broadcast, lookup
-from feedmill.schemas import BIGINT, DELIVERY, columns
-from feedmill.sources.tables import AppendTable
+from feedmill.schemas import BIGINT, DELIVERY, TIMESTAMP, columns
+from feedmill.sources.storage import Location
+from feedmill.sources.tables import AppendTable, append_to_partitions, empty_rows, read_table
 from feedmill.sources.topics import open_topic
 from feedmill.streaming.running import StreamJob, StreamRun
 
 KEPT_MESSAGE = columns(DELIVERY, replaces=BIGINT)
+MESSAGE_KEY = columns(message_id=BIGINT, delivered_at=TIMESTAMP, delivery_id=BIGINT)
+
+# Keys are filed by ranges of 2^24 message ids, which take turns over a fixed number of shelves.
+_ID_RANGE_BITS = 24
+_SHELVES = 256
 
 
 def export_tweets(
@@ -37,15 +43,17 @@ def deduplicate_messages(
     """Keep each message's first delivery, by `delivered_at` and then `delivery_id`, in `table`.
 
     A redelivery may come at any time, so nothing could ever be evicted from stream state. The
-    table itself is the memory instead. Should an earlier delivery be read after a later one, it is
-    appended with the later one's id in `replaces`. `read_deduplicated` takes that into account.
+    memory is a narrow table of keys in the folder `_keys` of `table`, of which a batch reads only
+    the ranges of its own ids. Should an earlier delivery be read after a later one, it is appended
+    with the later one's id in `replaces`. `read_deduplicated` takes that into account.
     """
     kept = AppendTable(spark, table, KEPT_MESSAGE).create_if_absent()
+    keys = kept.location / "_keys"
     arrival = F.struct("delivered_at", "delivery_id")
     delivery = F.struct("delivery_id", "publish_time", "delivered_at", "payload")
 
     def write(batch: DataFrame, load: str) -> None:
-        known = _near_batch(kept.read(), batch).select("message_id", arrival.alias("known"))
+        known = known_keys(keys, batch).select("message_id", arrival.alias("known"))
         offered = batch.select("message_id", arrival.alias("arrival"), delivery.alias("delivery"))
         news = (
             known.unionByName(offered, allowMissingColumns=True)
@@ -59,6 +67,10 @@ def deduplicate_messages(
             .select("message_id", "delivery.*", F.col("known.delivery_id").alias("replaces"))
         )
         kept.append(news, load)
+        # Keys are copied from the stored load, so a replay completes them as they were begun.
+        if kept.location.holds(f"load={load}"):
+            stored = read_table(spark, f"{kept.path}/load={load}", MESSAGE_KEY)
+            append_to_partitions(stored.withColumn("shelf", _shelf()), keys, "shelf", load)
 
     return StreamJob(open_topic(spark, subscription).subscribe(run.batch_limit), write, run)
 
@@ -72,15 +84,21 @@ def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
     return lookup(rows, measure(replaced), ["delivery_id"], "left_anti").drop("replaces")
 
 
-def _near_batch(kept: DataFrame, batch: DataFrame) -> DataFrame:
-    """At least those kept messages that `batch` delivers again.
+def known_keys(keys: Location, batch: DataFrame) -> DataFrame:
+    """At least the keys of those kept messages that `batch` delivers again.
 
-    The range of the batch's ids skips most files, and their broadcast keeps the rest of the table
-    out of the shuffle. A batch that is too large for that is shuffled with its whole range.
+    Only the shelves of the batch's ids are listed. The broadcast of these ids keeps the other keys
+    out of the shuffle; a batch that is too large for that is shuffled with its whole shelves.
     """
-    if kept.isEmpty():
-        return kept
-    message_id = F.col("message_id")
-    ids = measure(batch.select(message_id), lowest=F.min(message_id), highest=F.max(message_id))
-    in_range = kept.where(message_id.between(ids.totals["lowest"], ids.totals["highest"]))
-    return lookup(in_range, ids, ["message_id"], "left_semi") if fits_broadcast(ids) else in_range
+    if not (filled := set(keys.find("shelf=*"))):
+        return empty_rows(keys.spark, MESSAGE_KEY)
+    ids = measure(batch.select("message_id"), shelves=F.collect_set(_shelf()))
+    if not (needed := filled & {f"shelf={number}" for number in ids.totals["shelves"]}):
+        return empty_rows(keys.spark, MESSAGE_KEY)
+    reader = keys.spark.read.schema(MESSAGE_KEY).option("recursiveFileLookup", True)
+    shelved = reader.parquet(*(f"{keys.path}/{shelf}" for shelf in needed))
+    return lookup(shelved, ids, ["message_id"], "left_semi") if fits_broadcast(ids) else shelved
+
+
+def _shelf() -> Column:
+    return F.pmod(F.shiftright("message_id", _ID_RANGE_BITS), F.lit(_SHELVES))

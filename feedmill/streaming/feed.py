@@ -1,61 +1,61 @@
 """Jobs that filter the live feed and show or publish what passes."""
 
-import logging
-from collections.abc import Mapping
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.json_writing import tweet_json
-from feedmill.functions.rules import RuleError, is_plain_keyword, rule_predicate
 from feedmill.functions.text import distinct_tokens
-from feedmill.operators.evaluation import materialize, with_column_once
+from feedmill.operators.evaluation import cached, materialize, measure
 from feedmill.operators.matching import (
+    compile_expressions,
+    expression_index,
     keyword_terms,
+    match_expressions,
     match_rules,
     rule_index,
     rule_matches,
     rule_periods,
-    with_searchable_tweet,
 )
 from feedmill.operators.messages import feed_messages, with_published_tweet
-from feedmill.schemas import BIGINT, FEED_RESPONSE, FEED_TWEET, STREAM_RULE, columns
-from feedmill.sources.tables import AppendTable, read_table, stream_table
+from feedmill.schemas import (
+    BIGINT,
+    FEED_RESPONSE,
+    FEED_TWEET,
+    RULE_EXPRESSION,
+    STREAM_RULE,
+    STRING,
+    columns,
+)
+from feedmill.sources.tables import AppendTable, SnapshotTable, read_table, stream_table
 from feedmill.sources.topics import open_topic, publish_by_rule, read_by_rule
 from feedmill.streaming.running import StreamJob, StreamRun
 
-logger = logging.getLogger(__name__)
-
 MATCHED_TWEET = columns(columns(response_id=BIGINT), FEED_TWEET)
+REJECTED_RULE = columns(RULE_EXPRESSION, reason=STRING)
 
-# The most rules that the feed service keeps active on one feed.
-MAX_EXPRESSIONS = 1_000
+_PRINTED_BYTES_AT_ONCE = 16 * 2**20
 
 
 def watch_feed(
-    spark: SparkSession,
-    feed: str,
-    keyword: str,
-    run: StreamRun,
-    table: str | None = None,
-    console_rows: int = 20,
+    spark: SparkSession, feed: str, keyword: str, run: StreamRun, table: str | None = None
 ) -> StreamJob:
-    """Print the tweets that match `keyword`, which may be any rule expression, as JSON lines.
+    """Print every tweet that matches `keyword`, which may be any rule expression, as a JSON line.
 
-    Like Spark's console sink this shows up to `console_rows` of each micro-batch, but without
-    first gathering the batch in one process. All matches are appended to `table` if one is given.
+    The lines reach the console a few megabytes at a time, however large a batch is. The matches
+    are also appended to `table` if one is given.
     """
     matches = rule_matches(stream_feed(spark, feed, run), keyword).select(
         "response_id", *(f"data.{name}" for name in FEED_TWEET.names)
     )
     kept = AppendTable(spark, table, MATCHED_TWEET).create_if_absent() if table else None
-    line = tweet_json(F.struct(*FEED_TWEET.names))
 
     def write(batch: DataFrame, load: str) -> None:
-        if kept:
-            kept.append(batch, load)
-        for (tweet,) in batch.select(line).take(console_rows):
-            print(tweet)
+        with cached(batch) as tweets:
+            if kept:
+                kept.append(tweets, load)
+            _print_lines(tweets.select(tweet_json(F.struct(*FEED_TWEET.names)).alias("line")))
 
     return StreamJob(matches, write, run)
 
@@ -105,41 +105,24 @@ def publish_under_changing_rule(
 
 
 def route_feed_by_expression(
-    spark: SparkSession, feed: str, rules: Mapping[int, str], topics: str, run: StreamRun
+    feed: str, expressions: DataFrame, topic: str, rejected: str, run: StreamRun
 ) -> StreamJob:
-    """Publish each tweet to `<topics>/rule_id=<id>` for every rule expression that it matches.
+    """Publish each tweet to `topic` for every rule expression that it matches, tagged with its id.
 
-    `rules` maps ids to expressions as described in `feedmill.functions.rules`. All of them are
-    tested in one pass over the feed, and a bad one is refused before anything is written.
+    See `feedmill.functions.rules` for the language. There may be any number of `expressions`; they
+    are read when the job starts. Invalid ones replace the table `rejected`, each with its reason.
     """
-    if not rules:
-        raise ValueError("at least one rule is needed")
-    verdicts = [
-        F.when(rule_predicate(rule, F.col("tweet")), F.lit(rule_id).cast("bigint"))
-        for rule_id, rule in rules.items()
-    ]
-    # Unlike array_compact, array_except lets the verdicts be compiled.
-    matching_rules = F.array_except(F.array(*verdicts), F.array(F.lit(None).cast("bigint")))
-    tweets = with_searchable_tweet(stream_feed(spark, feed, run))
-    matched = with_column_once(tweets, "rule_ids", matching_rules).where(F.size("rule_ids") > 0)
-    # A tweet is encoded once, however many rules it matches.
-    messages = feed_messages(matched, "rule_ids").withColumn("rule_id", F.explode("rule_ids"))
+    spark = expressions.sparkSession
+    rules = materialize(compile_expressions(expressions)).rows
+    SnapshotTable(spark, rejected, REJECTED_RULE).replace(rules.dropna(subset="reason"))
+    index = expression_index(rules)
+    matching_tweets = open_topic(spark, topic).create_if_absent()
 
     def write(batch: DataFrame, load: str) -> None:
-        publish_by_rule(batch, topics, load)
-
-    return StreamJob(messages.drop("rule_ids"), write, run)
+        matching_tweets.publish(feed_messages(match_expressions(batch, index), "rule_id"), load)
 
-
-def expression_rules(rule_table: DataFrame) -> dict[int, str]:
-    """The keywords of a rule table as expressions by id. Refuses more than the feed accepts.
-
-    A keyword that is no valid expression is reported and left out, so that it cannot stop the rest.
-    """
-    rules = dict(rule_table.select("rule_id", "keyword").take(MAX_EXPRESSIONS + 1))
-    if len(rules) > MAX_EXPRESSIONS:
-        raise ValueError(f"a feed takes at most {MAX_EXPRESSIONS} rule expressions")
-    return {rule_id: rule for rule_id, rule in rules.items() if _is_valid(rule)}
+    responses = stream_feed(spark, feed, run).select("response_id", "received_at", "data")
+    return StreamJob(responses, write, run)
 
 
 def read_routed(spark: SparkSession, topics: str) -> DataFrame:
@@ -157,15 +140,11 @@ def stream_feed(spark: SparkSession, feed: str, run: StreamRun) -> DataFrame:
     return stream_table(spark, feed, FEED_RESPONSE, run.batch_limit)
 
 
-def _is_valid(rule: str) -> bool:
-    if is_plain_keyword(rule):
-        return True
-    try:
-        rule_predicate(rule, F.col("tweet"))
-    except RuleError as error:
-        logger.warning("skipping %s", error)
-        return False
-    return True
+def _print_lines(lines: DataFrame) -> None:
+    portions = math.ceil(measure(lines).byte_count / _PRINTED_BYTES_AT_ONCE)
+    if portions:
+        for (line,) in lines.repartition(portions).toLocalIterator():
+            print(line)
 
 
 def _tweets(responses: DataFrame) -> DataFrame:

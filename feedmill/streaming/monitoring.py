@@ -8,10 +8,10 @@ from feedmill.functions.times import MICROS, floor_div, period_end, plus_seconds
 from feedmill.operators.intervals import least_covering
 from feedmill.operators.messages import with_tweet_id
 from feedmill.schemas import BIGINT, STRING, TIMESTAMP, columns
-from feedmill.sources.tables import AppendTable
 from feedmill.sources.topics import open_topic
 from feedmill.streaming.feed import stream_feed
-from feedmill.streaming.running import StreamJob, StreamRun, on_arrival_clock
+from feedmill.streaming.running import StreamJob, StreamRun
+from feedmill.streaming.windowed import RevisingJob
 
 TREND = columns(window_start=TIMESTAMP, hashtag=STRING, tweet_count=BIGINT, previous_count=BIGINT)
 PUBLISH_DELAY = columns(response_id=BIGINT, id=STRING, message_id=BIGINT, delay_ms=BIGINT)
@@ -26,8 +26,10 @@ def find_trends(
     min_tweets: int = 3,
     min_growth: float = 2.0,
 ) -> StreamJob:
-    """Append, per closed window, the hashtags that far more tweets use than in the one before."""
-    trends = AppendTable(spark, table, TREND).create_if_absent()
+    """Append, per closed window, the hashtags that far more tweets use than in the one before.
+
+    Read `table` with `read_revised`.
+    """
 
     # A use is held for its own window and again for the next, where it counts as a previous use.
     def role(windows_later: int) -> Column:
@@ -37,29 +39,27 @@ def find_trends(
         return F.struct(closes_at.alias("closes_at"), F.lit(windows_later == 0).alias("is_current"))
 
     is_tagged = F.col("data.id").isNotNull() & F.col("data.text").contains("#")
-    hashtag = F.explode_outer(F.when(is_tagged, hashtags("data.text")))
-    uses = (
-        stream_feed(spark, feed, run)
-        .select("received_at", "data.id", hashtag.alias("hashtag"))
-        .select("*", F.inline(F.array(role(0), role(1))))
-    )
-    distinct_uses = (
-        on_arrival_clock(uses, run, "received_at", "closes_at", keep=F.col("hashtag").isNotNull())
-        .groupBy("closes_at", "hashtag", "id", "is_current")
-        .count()
-    )
+    tags = F.when(is_tagged, hashtags("data.text")).alias("hashtags")
+    tweets = stream_feed(spark, feed, run).select("received_at", "data.id", tags)
 
-    def write(batch: DataFrame, load: str) -> None:
-        counts = batch.groupBy(
-            plus_seconds("closes_at", -window_seconds).alias("window_start"), "hashtag"
-        ).agg(
-            F.count_if("is_current").alias("tweet_count"),
-            F.count_if(~F.col("is_current")).alias("previous_count"),
-        )
+    def uses(batch: DataFrame) -> DataFrame:
+        tagged = batch.withColumn("hashtag", F.explode("hashtags"))
+        return tagged.select("hashtag", "id", F.inline(F.array(role(0), role(1)))).distinct()
+
+    def trends(held: DataFrame) -> DataFrame:
         needed = F.greatest(F.lit(min_tweets), min_growth * F.col("previous_count"))
-        trends.append(counts.where(F.col("tweet_count") >= needed), load)
+        return (
+            held.distinct()
+            .groupBy("closes_at", "hashtag")
+            .agg(
+                F.count_if("is_current").alias("tweet_count"),
+                F.count_if(~F.col("is_current")).alias("previous_count"),
+            )
+            .where(F.col("tweet_count") >= needed)
+            .withColumn("window_start", plus_seconds("closes_at", -window_seconds))
+        )
 
-    return StreamJob(distinct_uses, write, run, emit="closed")
+    return RevisingJob(tweets, ["received_at"], uses, trends, table, TREND, run)
 
 
 def measure_publish_delay(
@@ -75,11 +75,10 @@ def measure_publish_delay(
 
     A message counts if it was published and delivered within `patience_seconds` of the response;
     without one the response gets nulls. A stream-stream join would pair all responses and messages
-    of an often repeated id. Instead, both wait in state by period: a period's responses settle
+    of an often repeated id. Instead, both are stored by period: a period's responses settle
     together, against the deliveries that can serve them, once both streams are past its end and
-    the patience.
+    the patience. Read `table` with `read_revised`.
     """
-    delays = AppendTable(spark, table, PUBLISH_DELAY).create_if_absent()
     patience, period = patience_seconds * MICROS, period_seconds * MICROS
     closes_at = F.timestamp_micros((F.col("period") + 1) * period + patience)
 
@@ -108,20 +107,18 @@ def measure_publish_delay(
         .withColumn("closes_at", closes_at)
     )
 
-    def clocked(rows: DataFrame, arrival: str) -> DataFrame:
-        can_match = F.col("id").isNotNull() & F.col("period").isNotNull()
-        return on_arrival_clock(rows, run, arrival, "closes_at", keep=can_match)
-
-    waiting = clocked(responses, "received_at").unionByName(
-        clocked(deliveries, "delivered_at"), allowMissingColumns=True
-    )
     key, point, interval = ["closes_at", "id"], ["response_id", "point"], ["low", "high", "value"]
 
-    def write(batch: DataFrame, load: str) -> None:
-        points = batch.where(F.col("point").isNotNull()).select(*key, *point)
-        intervals = batch.where(F.col("point").isNull()).select(*key, *interval)
+    def matchable(batch: DataFrame) -> DataFrame:
+        return batch.dropna(subset=key).select(*key, *point, *interval)
+
+    def pair_up(held: DataFrame) -> DataFrame:
+        points = held.where(F.col("point").isNotNull()).select(*key, *point)
+        intervals = held.where(F.col("point").isNull()).select(*key, *interval)
         delay_ms = floor_div(F.col("value.published") - F.col("point"), 1_000)
         settled = least_covering(points, intervals, key)
-        delays.append(settled.select("*", "value.message_id", delay_ms.alias("delay_ms")), load)
+        return settled.select("*", "value.message_id", delay_ms.alias("delay_ms"))
 
-    return StreamJob(waiting.groupBy(*key, *point, *interval).count(), write, run, emit="closed")
+    both = responses.unionByName(deliveries, allowMissingColumns=True)
+    arrivals = ["received_at", "delivered_at"]
+    return RevisingJob(both, arrivals, matchable, pair_up, table, PUBLISH_DELAY, run)

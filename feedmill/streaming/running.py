@@ -1,4 +1,4 @@
-"""How streaming jobs are started, clocked and ended."""
+"""How streaming jobs are started and ended."""
 
 import enum
 import math
@@ -6,10 +6,8 @@ import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.operators.evaluation import materialize
@@ -20,12 +18,14 @@ from feedmill.sources.storage import Location
 # Writes one micro-batch. The second argument names the batch, identically on every replay.
 BatchWriter = Callable[[DataFrame, str], None]
 
-_END_OF_TIME_MICROS = 10**18
 _POLL_SECONDS = 5
 
 # A batch's output gets one task, and so one file, per this many bytes, not one per state partition.
 _BYTES_PER_TASK = 8 * 2**20
 
+# Stored input is taken in steps of this many files, so that a failure costs one step at most.
+_STORED_FILES_PER_BATCH = 5_000
+
 # A stream copies the session's settings as it starts, so only one may adjust them at a time.
 _starting = threading.Lock()
 
@@ -72,9 +72,9 @@ class StreamRun:
         until: when the job ends.
         batch_limit: the most files, or Kafka records, in one micro-batch.
         trigger_seconds: the time between micro-batches while following the input.
-        disorder_seconds: how far out of arrival order the source may hand over rows; windows are
-            kept open that much longer. None, for input in any order, keeps all of them open until
-            the end of input.
+        disorder_seconds: how much longer windows stay open for rows that the source hands over out
+            of arrival order. Rows that come later still amend what was written. None keeps all
+            windows open until the end of input.
     """
 
     checkpoint: str
@@ -86,98 +86,46 @@ class StreamRun:
     @classmethod
     def over_stored_input(cls, checkpoint: str) -> "StreamRun":
         """Run once to the end of input that is complete and may be stored in any order."""
-        return cls(checkpoint, Until.END_OF_INPUT, disorder_seconds=None)
+        return cls(checkpoint, Until.END_OF_INPUT, _STORED_FILES_PER_BATCH)
 
     def for_part(self, name: str) -> "StreamRun":
         """The same settings with a checkpoint of its own, for one of several jobs."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-class ClosedWindowError(RuntimeError):
-    """Rows that should count were read after their window had been written."""
-
-
-def on_arrival_clock(
-    rows: DataFrame,
-    run: StreamRun,
-    arrival: str,
-    event_time: str,
-    lag_seconds: int = 0,
-    keep: Column | None = None,
-) -> DataFrame:
-    """Let state keyed by `event_time` close once `arrival` is `lag_seconds` past it.
-
-    A watermark that follows publish times would be pushed ahead by a single publisher with a wrong
-    clock. This one follows the time of arrival, and jumps past everything at the end of input.
-    Rows that fail the test `keep` move the clock and are then left out, so windows also close
-    while nothing usable arrives. Apply this directly before the aggregation.
-    """
-    spark = rows.sparkSession
-    marker_folder = _end_marker_folder(rows, run)
-    marker_folder.make_folder()
-    end_of_time = F.timestamp_micros(F.lit(_END_OF_TIME_MICROS))
-    end_marker = spark.readStream.text(marker_folder.path).select(end_of_time.alias("_clock"))
-
-    clock = F.timestamp_micros(F.lit(0)) if run.disorder_seconds is None else F.col(arrival)
-    clocked = (
-        rows.withColumns({"_clock": clock, "_keep": F.lit(True) if keep is None else keep})
-        .unionByName(end_marker, allowMissingColumns=True)
-        .withWatermark("_clock", f"{lag_seconds + (run.disorder_seconds or 0)} seconds")
-    )
-    # Catalyst moves no test that mentions the clock below the watermark. Deriving the columns from
-    # it also makes them nullable with or without a marker, so the state's schema never changes.
-    is_kept = F.when(F.col("_keep"), F.col("_clock")) < end_of_time
-    kept = clocked.where(is_kept).select(
-        *(F.when(is_kept, F.col(name)).alias(name) for name in rows.columns)
-    )
-    # Spark finds the event-time column by its metadata, which is also how window() passes it on.
-    return kept.withMetadata(event_time, clocked.schema["_clock"].metadata)
-
-
 class StreamJob:
     """A started streaming job that hands each micro-batch of `rows` to `write`.
 
-    For a job with state, `emit` says whether a batch holds the groups that closed or those that
-    changed. Such a job is not called for empty batches, and may use a batch more than once.
+    With `updates`, `rows` is an aggregation and a batch holds the groups that changed. Such a job
+    is not called for empty batches, and may use a batch more than once.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        write: BatchWriter,
-        run: StreamRun,
-        emit: Literal["closed", "changed"] | None = None,
-    ):
+    def __init__(self, rows: DataFrame, write: BatchWriter, run: StreamRun, updates: bool = False):
         self._rows = rows
         self._write = write
         self._run = run
-        self._emit = emit
+        self._updates = updates
+        self._is_stopped = False
         self._identity = _identity(Location(rows.sparkSession, run.checkpoint))
-        # The end marker must not overtake any input. Without a limit, one batch takes all of it.
-        if run.batch_limit is None:
-            self._mark_end_of_input()
         self.query = self._start()
 
     def wait(self, timeout_seconds: int | None = None) -> bool:
         """Wait for the job to end and say whether it has. Raises if it failed."""
         while True:
             ended = self.query.awaitTermination(timeout_seconds or _POLL_SECONDS)
-            self._require_no_dropped_rows()
-            if ended and self._mark_end_of_input():
-                self.query = self._start()
-            elif ended or timeout_seconds is not None:
+            if ended or timeout_seconds is not None:
                 return ended
 
     def stop(self) -> None:
         """Stop now and leave open windows in the checkpoint."""
-        self._run = replace(self._run, until=Until.STOPPED)
+        self._is_stopped = True
         self.query.stop()
 
     def _start(self) -> StreamingQuery:
         spark = self._rows.sparkSession
         writer = (
             self._rows.writeStream.foreachBatch(self._write_batch)
-            .outputMode("update" if self._emit == "changed" else "append")
+            .outputMode("update" if self._updates else "append")
             .option("checkpointLocation", f"{self._run.checkpoint}/query")
         )
         if self._run.until == Until.STOPPED:
@@ -192,9 +140,9 @@ class StreamJob:
             return writer.start()
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
-        load = f"{self._identity}-{number:010d}"
+        load = self._load_name(number)
         with scratch_scope():
-            if self._emit is None:
+            if not self._updates:
                 self._write(batch, load)
                 return
             # This runs the stateful step exactly once, whatever `write` does, and hands the rows
@@ -204,32 +152,8 @@ class StreamJob:
                 tasks = math.ceil(emitted.byte_count / _BYTES_PER_TASK)
                 self._write(emitted.rows.coalesce(tasks), load)
 
-    def _mark_end_of_input(self) -> bool:
-        """Place the end marker if this run calls for one, and say whether it is new."""
-        if self._emit != "closed" or self._run.until != Until.END_OF_INPUT:
-            return False
-        marker = _end_marker_folder(self._rows, self._run) / "marker"
-        if marker.exists():
-            return False
-        marker.write_text("end of input\n")
-        return True
-
-    def _require_no_dropped_rows(self) -> None:
-        if self._emit != "closed":
-            return
-        for progress in self.query.recentProgress:
-            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                self.stop()
-                raise ClosedWindowError(
-                    f"batch {progress.batchId} of {self._run.checkpoint} held rows of windows that "
-                    "were already written. Input came after its declared end, or further out of "
-                    "order than disorder_seconds allows. Those rows are missing from the output: "
-                    "add them to a count table with correct-counts, or rebuild any other table."
-                )
-
-
-def _end_marker_folder(rows: DataFrame, run: StreamRun) -> Location:
-    return Location(rows.sparkSession, f"{run.checkpoint}/end-of-input")
+    def _load_name(self, number: int) -> str:
+        return f"{self._identity}-{number:010d}"
 
 
 def _identity(checkpoint: Location) -> str:

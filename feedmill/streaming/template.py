@@ -9,6 +9,7 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 from feedmill.operators.windows import WINDOW_SECONDS
+from feedmill.sources.catalog import TableName
 from feedmill.streaming.counts import count_sources
 from feedmill.streaming.running import StreamJob, StreamRun
 
@@ -27,12 +28,12 @@ class CountTemplate:
 
     Attributes:
         subscriptions: the topic address behind each subscription name.
-        warehouse: the folder that holds one subfolder per table name.
+        dead_letters: the folder that holds one dead-letter table per output table.
         run: how launches run. Each gets a checkpoint of its own below `run.checkpoint`.
     """
 
     subscriptions: Mapping[str, str]
-    warehouse: str
+    dead_letters: str
     run: StreamRun
 
     def launch(
@@ -45,6 +46,8 @@ class CountTemplate:
         """Start the count. Launching the same parameters again resumes where it stopped."""
         _require_form("input_subscription", input_subscription, SUBSCRIPTION_PATTERN)
         _require_form("output_table", output_table, TABLE_PATTERN)
+        if TableName.parse(spark, output_table) is None:
+            raise ParameterError(f"the catalog cannot hold a table named {output_table!r}")
         if type(window_interval_sec) is not int or window_interval_sec <= 0:
             raise ParameterError(
                 f"window_interval_sec must be a positive integer, not {window_interval_sec!r}"
@@ -56,28 +59,24 @@ class CountTemplate:
         return count_sources(
             spark,
             self.subscriptions[input_subscription],
-            self.table_path(output_table),
-            f"{self.warehouse}/dead_letters/{_folder_name(output_table)}",
+            output_table,
+            f"{self.dead_letters}/{_folder_name(output_table)}",
             self.run.for_part(hashlib.sha256(parameters.encode()).hexdigest()[:32]),
             window_interval_sec,
         )
 
-    def table_path(self, table_name: str) -> str:
-        """The folder of a named table."""
-        return f"{self.warehouse}/{_folder_name(table_name)}"
-
 
 def launch_count_template(
     spark: SparkSession,
     input_subscription: str,
     output_table: str,
     subscriptions: Mapping[str, str],
-    warehouse: str,
+    dead_letters: str,
     run: StreamRun,
     window_interval_sec: int = WINDOW_SECONDS,
 ) -> StreamJob:
-    """Start the windowed count from a named subscription into a named table of `warehouse`."""
-    deployment = CountTemplate(subscriptions, warehouse, run)
+    """Start the windowed count from a named subscription into a named catalog table."""
+    deployment = CountTemplate(subscriptions, dead_letters, run)
     return deployment.launch(spark, input_subscription, output_table, window_interval_sec)
 
 
@@ -87,5 +86,5 @@ def _require_form(parameter: str, value: str, pattern: str) -> None:
 
 
 def _folder_name(table_name: str) -> str:
-    """A single, visible path segment, so that no table name can lead out of the warehouse."""
+    """A single, visible path segment, so that no table name can lead out of its folder."""
     return f"table-{quote(table_name, safe='')}"

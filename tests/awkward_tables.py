@@ -151,7 +151,32 @@ def _archive(chance: random.Random) -> list[dict]:
         )
     histories = [None], [3, None], [3, 4]
     twins = [{**rows[0], "id": 555, "edit_history_tweet_ids": ids} for ids in histories]
-    return rows + twins + rows[:20] + [rows[1]] * 100
+    marks = ["", "", "RT @Ana: ", "RT @ana: ", "RT @b_2: ", "RT @é: ", "RT @ana:", "rt @ana: "]
+    bodies = ["", "rain", "Rain", "a\nb", "RT @ana: rain"]
+    retweets = [
+        {
+            **rows[2],
+            "id": chance.randrange(1_000, 1_080),
+            "created_at": at(chance.randrange(8) * -3_000),
+            "edit_history_tweet_ids": [],
+            "text": chance.choice(marks) + chance.choice(bodies),
+        }
+        for _ in range(100)
+    ]
+    return rows + twins + retweets + rows[:20] + [rows[1]] * 100
+
+
+def _expressions(chance: random.Random) -> list[dict]:
+    rules = ["cloud -rain", '"rain cloud" OR #c', "(a", None]
+    return [{"rule_id": number, "expression": rule} for number, rule in enumerate(rules)]
+
+
+def _notices(chance: random.Random) -> list[dict]:
+    ids = [None, 1, 1, -3, 10**18, *chance.sample(range(1_100), 60)]
+    return [
+        {"notice_id": number, "tweet_id": tweet_id, "noticed_at": at(_moment(chance))}
+        for number, tweet_id in enumerate(ids)
+    ]
 
 
 def _counts(chance: random.Random) -> list[dict]:
@@ -213,4 +238,6 @@ _MAKERS = {
     inputs.COUNTS.name: _counts,
     inputs.QUOTES.name: _quotes,
     inputs.STAGED.name: _staged_objects,
+    inputs.EXPRESSIONS.name: _expressions,
+    inputs.NOTICES.name: _notices,
 }

@@ -1,20 +1,24 @@
 """Rule expressions on tweets that are made up for the tests."""
 
+import random
+from collections import Counter
+from collections.abc import Callable
+
 import pytest
-from pyspark.sql import functions as F
 
-from feedmill.functions.rules import RuleError, rule_predicate, searchable
-from feedmill.schemas import FEED_RESPONSE, STREAM_RULE
+from feedmill.functions.rules import RuleError
+from feedmill.operators.matching import rule_matches
+from feedmill.schemas import FEED_RESPONSE, RULE_EXPRESSION
+from feedmill.sources.tables import read_table
 from feedmill.sources.topics import FolderTopic
 from feedmill.streaming.feed import (
-    MAX_EXPRESSIONS,
-    expression_rules,
+    REJECTED_RULE,
     publish_feed,
-    read_routed,
+    read_tagged,
     route_feed_by_expression,
 )
 from feedmill.streaming.running import StreamRun, Until
-from tests.helpers import bag, frame, response, write_rows
+from tests.helpers import bag, dicts, frame, response, write_rows
 
 FEED = [
     response(1, 0, "Rain, cloud and wind", lang="en", source="Web App", author_id="7"),
@@ -51,45 +55,71 @@ MATCHES = {
     "\U0001f680": {4},
     "!!!": set(),
 }
+INVALID = ["", "(a", "a)", "a OR", "OR a", '"a', "-a", "lang:en", "a OR is:retweet", "a is:big"]
 
 
-@pytest.mark.parametrize("rule", MATCHES)
-def test_a_rule_matches_its_tweets(spark, rule):
-    holds = rule_predicate(rule, searchable(F.col("data")))
-    verdicts = bag(frame(spark, FEED, FEED_RESPONSE).select("response_id", holds))
-    assert set(verdicts) == {(number, number in MATCHES[rule]) for number in range(1, 7)}
+def route(spark, root, rules: list[str | None]) -> Counter:
+    expressions = frame(spark, list(enumerate(rules)), RULE_EXPRESSION)
+    run = StreamRun(f"{root}/checkpoint", Until.CAUGHT_UP)
+    topic, rejected = f"{root}/topic", f"{root}/rejected"
+    route_feed_by_expression(f"{root}/feed", expressions, topic, rejected, run).wait()
+    return bag(read_tagged(spark, topic), "rule_id", "response_id")
 
 
-@pytest.mark.parametrize(
-    "rule", ["", "(a", "a)", "a OR", "OR a", '"a', "-a", "lang:en", "a OR is:retweet", "a is:big"]
-)
-def test_a_malformed_or_boundless_rule_is_refused(spark, tmp_path, rule):
-    run = StreamRun(f"{tmp_path}/checkpoint")
-    with pytest.raises(RuleError, match="bad rule"):
-        route_feed_by_expression(spark, f"{tmp_path}/feed", {1: rule}, f"{tmp_path}/topics", run)
-    assert list(tmp_path.iterdir()) == []
+def random_rule(chance: random.Random, depth: int) -> tuple[str, Callable[[str], bool]]:
+    """A valid rule over the words a to h, and a plain test of the same on a spaced text."""
+    if depth == 0:
+        words = " ".join(chance.choices("abcdefgh", k=chance.randint(1, 3)))
+        return f'"{words}"', lambda text: f" {words} " in f" {text} "
+    (left, holds_left), (right, holds_right) = (
+        random_rule(chance, chance.randrange(depth)) for _ in range(2)
+    )
+    return chance.choice(
+        [
+            (f"({left} {right})", lambda text: holds_left(text) and holds_right(text)),
+            (f"({left} OR {right})", lambda text: holds_left(text) or holds_right(text)),
+            (f"(-{left} {right})", lambda text: not holds_left(text) and holds_right(text)),
+        ]
+    )
 
 
-def test_a_rule_table_gives_its_valid_expressions_and_reports_the_rest(spark, caplog):
-    table = frame(spark, list(enumerate(["cloud", "", "(a", "a OR #b"])), STREAM_RULE)
-    assert expression_rules(table) == {0: "cloud", 3: "a OR #b"}
-    assert "skipping bad rule '(a'" in caplog.text
+@pytest.mark.parametrize("rule", MATCHES)
+def test_a_rule_matches_its_tweets(spark, rule):
+    matches = rule_matches(frame(spark, FEED, FEED_RESPONSE), rule)
+    assert bag(matches, "response_id") == {(number,): 1 for number in MATCHES[rule]}
 
 
-def test_a_rule_table_beyond_the_limit_is_refused_not_cut(spark):
-    table = frame(spark, [(number, "a") for number in range(MAX_EXPRESSIONS + 1)], STREAM_RULE)
-    with pytest.raises(ValueError, match="at most"):
-        expression_rules(table)
+@pytest.mark.parametrize("rule", INVALID)
+def test_a_malformed_or_boundless_rule_is_refused(spark, rule):
+    with pytest.raises(RuleError, match="bad rule"):
+        rule_matches(frame(spark, FEED, FEED_RESPONSE), rule)
 
 
-def test_all_rules_are_served_from_one_feed_across_a_restart(spark, tmp_path):
-    rules, topics = dict(enumerate(MATCHES)), f"{tmp_path}/topics"
+@pytest.mark.usefixtures("either_size")
+def test_valid_rules_are_served_across_a_restart_and_the_rest_rejected(spark, tmp_path):
+    invalid = [*INVALID, None, "(" * 5_000 + "a" + ")" * 5_000]
     for part in range(2):
         write_rows(tmp_path / "feed" / f"{part}.parquet", FEED[part::2], FEED_RESPONSE)
-        run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
-        route_feed_by_expression(spark, f"{tmp_path}/feed", rules, topics, run).wait()
-    assert bag(read_routed(spark, topics), "rule_id", "response_id") == {
-        (rule_id, number): 1 for rule_id, rule in rules.items() for number in MATCHES[rule]
+        routed = route(spark, tmp_path, [*MATCHES, *invalid])
+    assert routed == {
+        (rule_id, number): 1 for rule_id, rule in enumerate(MATCHES) for number in MATCHES[rule]
+    }
+    rejected = dicts(read_table(spark, f"{tmp_path}/rejected", REJECTED_RULE).orderBy("rule_id"))
+    assert [row["expression"] for row in rejected] == invalid
+    assert rejected[1]["reason"] == "bad rule '(a': unclosed '('"
+
+
+def test_five_thousand_rules_are_all_served(spark, tmp_path):
+    chance = random.Random(1)
+    rules, tests = zip(*(random_rule(chance, chance.randrange(6)) for _ in range(5_000)))
+    texts = [" ".join(chance.choices("abcdefgh", k=size % 9)) for size in range(25)]
+    responses = [response(number, 0, text) for number, text in enumerate(texts)]
+    write_rows(tmp_path / "feed" / "rows.parquet", responses, FEED_RESPONSE)
+    assert route(spark, tmp_path, rules) == {
+        (rule_id, number): 1
+        for rule_id, holds in enumerate(tests)
+        for number, text in enumerate(texts)
+        if holds(text)
     }
 
 

@@ -13,19 +13,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedmill.operators.messages import with_published_tweet
-from feedmill.plans.catalog import plan_sql
+from feedmill.plans.catalog import plan_sql, with_shared_views
 from feedmill.plans.inputs import DELIVERIES, FEED, RULES, STAGED, InputTable
 from feedmill.reports.counts import flow_summary
 from feedmill.schemas import DEAD_LETTER, DELIVERY, FEED_RESPONSE, RAW_TWEET, WINDOW_COUNT
-from feedmill.sources.tables import read_table
+from feedmill.sources.storage import Location
+from feedmill.sources.tables import AppendTable, read_table
 from feedmill.sources.topics import FolderTopic
 from feedmill.streaming import counts, export, feed, monitoring, staged_prices
-from feedmill.streaming.running import ClosedWindowError, StreamJob, StreamRun, Until
+from feedmill.streaming.running import StreamJob, StreamRun, Until
 from feedmill.streaming.template import CountTemplate, ParameterError
 from feedmill.streaming.warehouse import Warehouse, run_tweet_flow
+from feedmill.streaming.windowed import read_revised
 from tests.awkward_tables import HEADER, awkward_rows
 from tests.comparison import assert_matches_sql, connect
-from tests.helpers import at, bag, delivery, dicts, response, write_rows
+from tests.helpers import at, bag, delivery, dicts, frame, response, write_rows
 
 ARRIVAL = {FEED.name: "received_at", DELIVERIES.name: "delivered_at", STAGED.name: "updated_at"}
 SUBSCRIPTION = "projects/demo/subscriptions/tweets"
@@ -45,6 +47,14 @@ def table_of(schema) -> Callable:
     return lambda spark, path: read_table(spark, path, schema)
 
 
+def revised(schema) -> Callable:
+    return lambda spark, path: read_revised(spark, path, schema)
+
+
+def read_panes(spark, path):
+    return counts.read_counts(spark, path, counts.PANE_COUNT)
+
+
 def read_topic(spark, path):
     messages = with_published_tweet(FolderTopic(spark, path).read())
     return messages.select("publish_time", "tweet.*", F.lit(6).alias("member_count"))
@@ -84,34 +94,34 @@ CASES = [
         "stream_source_counts",
         counts.count_sources,
         (DELIVERIES, OUT, ASIDE),
-        table_of(WINDOW_COUNT),
+        counts.read_counts,
     ),
-    Case("window_count_panes", counts.count_panes, (DELIVERIES, OUT), table_of(counts.PANE_COUNT)),
-    Case("stream_sliding_counts", counts.count_sliding, (DELIVERIES, OUT), table_of(WINDOW_COUNT)),
+    Case("window_count_panes", counts.count_panes, (DELIVERIES, OUT), read_panes),
+    Case("stream_sliding_counts", counts.count_sliding, (DELIVERIES, OUT), counts.read_counts),
     Case(
         "stream_top_sources",
         counts.rank_sources,
         (DELIVERIES, OUT),
-        table_of(counts.LEADERBOARD),
+        revised(counts.LEADERBOARD),
     ),
     Case(
         "stream_source_sessions",
         counts.find_sessions,
         (DELIVERIES, OUT),
-        table_of(counts.SESSION),
+        counts.read_sessions,
     ),
     Case("stream_running_totals", counts.total_sources, (DELIVERIES, OUT), read_totals),
     Case(
         "stream_trending_hashtags",
         monitoring.find_trends,
         (FEED, OUT),
-        table_of(monitoring.TREND),
+        revised(monitoring.TREND),
     ),
     Case(
         "stream_publish_delay",
         monitoring.measure_publish_delay,
         (FEED, DELIVERIES, OUT),
-        table_of(monitoring.PUBLISH_DELAY),
+        revised(monitoring.PUBLISH_DELAY),
     ),
     Case(
         "stream_staged_upsert",
@@ -121,6 +131,16 @@ CASES = [
     ),
 ]
 each_case = pytest.mark.parametrize("case", CASES, ids=lambda case: case.plan)
+WINDOWED_JOBS = (
+    counts.count_sources,
+    counts.rank_sources,
+    counts.find_sessions,
+    monitoring.find_trends,
+    monitoring.measure_publish_delay,
+)
+each_windowed_case = pytest.mark.parametrize(
+    "case", [case for case in CASES if case.job in WINDOWED_JOBS], ids=lambda case: case.plan
+)
 
 
 def release(root, table: InputTable, part: int, parts: int, in_arrival_order: bool = True) -> None:
@@ -141,12 +161,14 @@ def release_inputs(case: Case, root, *args, **kwargs) -> None:
             release(root, table, *args, **kwargs)
 
 
-def run_case(spark, case: Case, root, run: StreamRun) -> None:
+def run_case(spark, case: Case, root, run: StreamRun) -> StreamJob:
     arguments = [
         value.path(root) if isinstance(value, InputTable) else value.format(root=root)
         for value in case.arguments
     ]
-    case.job(spark, *arguments, run).wait()
+    job = case.job(spark, *arguments, run)
+    job.wait()
+    return job
 
 
 def assert_result(spark, case: Case, root, awkward_dir: str) -> None:
@@ -185,19 +207,60 @@ def test_restarts_and_a_crash_after_writing_change_nothing(
 def test_stored_input_may_be_read_in_any_order_and_batches(spark, tmp_path, awkward_dir, case):
     for part in range(3):
         release_inputs(case, tmp_path, part, 3, in_arrival_order=False)
-    run = StreamRun.over_stored_input(f"{tmp_path}/checkpoint")
-    run_case(spark, case, tmp_path, replace(run, batch_limit=1))
+    run = StreamRun(f"{tmp_path}/checkpoint", Until.END_OF_INPUT, batch_limit=1)
+    run_case(spark, case, tmp_path, run)
     assert_result(spark, case, tmp_path, awkward_dir)
 
 
+@each_windowed_case
+def test_rows_for_written_windows_amend_them_without_any_stream_state(
+    spark, tmp_path, awkward_dir, monkeypatch, case
+):
+    def append_and_crash(table, rows, load=None, append=AppendTable.append):
+        append(table, rows, load)
+        if table.path == OUT.format(root=tmp_path):
+            raise OSError("power cut")
+
+    run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
+    release_inputs(case, tmp_path, 0, 2, in_arrival_order=False)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(AppendTable, "append", append_and_crash)
+        run_case(spark, case, tmp_path, run)
+    assert not case.read(spark, OUT.format(root=tmp_path)).isEmpty()
+
+    release_inputs(case, tmp_path, 1, 2, in_arrival_order=False)
+    job = run_case(spark, case, tmp_path, replace(run, until=Until.END_OF_INPUT))
+    assert job.query.lastProgress.stateOperators == []
+    assert_result(spark, case, tmp_path, awkward_dir)
+
+
+def test_the_count_sets_each_dead_letter_aside_once(spark, tmp_path, awkward_dir, monkeypatch):
+    def append_and_crash(table, rows, load=None, append=AppendTable.append):
+        append(table, rows, load)
+        if table.path.endswith("aside") and load.endswith("1"):
+            raise OSError("power cut")
+
+    for part in range(4):
+        release(tmp_path, DELIVERIES, part, 4, in_arrival_order=False)
+    run = StreamRun(f"{tmp_path}/checkpoint", Until.END_OF_INPUT, batch_limit=1)
+    arguments = spark, DELIVERIES.path(tmp_path), f"{tmp_path}/out", f"{tmp_path}/aside", run
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(AppendTable, "append", append_and_crash)
+        counts.count_sources(*arguments).wait()
+    counts.count_sources(*arguments).wait()
+    dead_letters = read_table(spark, f"{tmp_path}/aside", DEAD_LETTER).select("delivery_id")
+    uncountable = with_shared_views("SELECT delivery_id FROM payloads WHERE NOT is_countable")
+    assert_matches_sql(dead_letters, uncountable, awkward_dir, may_be_empty=False)
+
+
 def test_the_whole_flow_resumes_and_accounts_for_every_message(spark, tmp_path, awkward_dir):
     tables, topic = Warehouse(f"{tmp_path}/warehouse"), f"{tmp_path}/topic"
     for part, until in enumerate([Until.CAUGHT_UP, Until.END_OF_INPUT]):
-        release(tmp_path, FEED, part, 2)
+        release(tmp_path, FEED, part, 2, in_arrival_order=False)
         run = StreamRun(f"{tmp_path}/checkpoint", until)
         run_tweet_flow(spark, FEED.path(tmp_path), "cloud", topic, tables.root, run)
     tweets = read_table(spark, tables.raw_tweets, RAW_TWEET)
-    summary = flow_summary(tweets, read_table(spark, tables.source_counts, WINDOW_COUNT))
+    summary = flow_summary(tweets, counts.read_counts(spark, tables.source_counts))
     assert_matches_sql(summary, plan_sql("feed_to_warehouse"), awkward_dir)
     rejected = read_table(spark, tables.dead_letters("export"), DEAD_LETTER).count()
     assert 0 < rejected == FolderTopic(spark, topic).read().count() - tweets.count()
@@ -241,7 +304,7 @@ def test_a_following_count_writes_stamped_windows_and_dead_letters(spark, tmp_pa
     assert dead_letters == Counter([(b"\xff", "encoding"), (b"{}", "missing_source")])
 
 
-def test_input_after_the_declared_end_is_reported_not_ignored(spark, tmp_path):
+def test_input_after_the_declared_end_is_a_further_increment(spark, tmp_path):
     def count():
         run = StreamRun.over_stored_input(f"{tmp_path}/checkpoint")
         counts.count_panes(spark, f"{tmp_path}/topic", f"{tmp_path}/panes", run).wait()
@@ -250,8 +313,17 @@ def test_input_after_the_declared_end_is_reported_not_ignored(spark, tmp_path):
     write_rows(tmp_path / "topic" / "1.parquet", [delivery(1, 0, 0, WEB)], DELIVERY)
     assert count() == count() == 1
     write_rows(tmp_path / "topic" / "2.parquet", [delivery(2, 0, 0, WEB)], DELIVERY)
-    with pytest.raises(ClosedWindowError):
-        count()
+    assert count() == 2
+
+
+def test_deduplication_opens_only_the_keys_near_a_batch(spark, tmp_path):
+    rows = [delivery(number, 0, 0, WEB, message=number * 2**24) for number in range(5)]
+    write_rows(tmp_path / "topic" / "1.parquet", rows, DELIVERY)
+    run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
+    export.deduplicate_messages(spark, f"{tmp_path}/topic", f"{tmp_path}/kept", run).wait()
+    batch = frame(spark, [rows[0], rows[4]], DELIVERY)
+    opened = export.known_keys(Location(spark, f"{tmp_path}/kept/_keys"), batch).inputFiles()
+    assert sorted(file.split("/")[-3] for file in opened) == ["shelf=0", "shelf=4"]
 
 
 def test_a_second_export_appends_and_strict_mode_writes_nothing(spark, tmp_path):
@@ -279,6 +351,18 @@ def test_watching_prints_each_match_and_skips_keep_alives(spark, tmp_path, capsy
     assert [json.loads(line)["id"] for line in capsys.readouterr().out.splitlines()] == ["1"]
 
 
+@pytest.mark.parametrize("with_table", [False, True])
+def test_watching_prints_a_large_batch_whole(spark, tmp_path, capsys, monkeypatch, with_table):
+    monkeypatch.setattr(feed, "_PRINTED_BYTES_AT_ONCE", 50_000)
+    rows = [response(number, 0, "cloud") for number in range(1_000)]
+    write_rows(tmp_path / "feed" / "1.parquet", rows, FEED_RESPONSE)
+    run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
+    table = f"{tmp_path}/table" if with_table else None
+    feed.watch_feed(spark, f"{tmp_path}/feed", "cloud", run, table).wait()
+    printed = [int(json.loads(line)["id"]) for line in capsys.readouterr().out.splitlines()]
+    assert sorted(printed) == list(range(1_000))
+
+
 def test_each_rule_folder_is_a_topic_and_new_rules_need_no_restart(spark, tmp_path):
     responses, rules, topics = (f"{tmp_path}/{name}" for name in ("feed", "rules", "topics"))
     write_rows(f"{rules}/1.parquet", [(1, "cloud", at(0))], RULES.schema)
@@ -321,6 +405,7 @@ def test_price_files_are_merged_from_real_folders_by_their_age(spark, tmp_path):
         (SUBSCRIPTION + "-unknown", "data.counts", 60),
         (SUBSCRIPTION, "counts", 60),
         (SUBSCRIPTION, None, 60),
+        (SUBSCRIPTION, "data./../../counts", 60),
         (SUBSCRIPTION, "data.counts", 0),
         (SUBSCRIPTION, "data.counts", 1.5),
         (SUBSCRIPTION, "data.counts", True),
@@ -336,16 +421,16 @@ def test_the_template_refuses_bad_parameters_and_writes_nothing(
     assert list(tmp_path.iterdir()) == []
 
 
-def test_template_launches_resume_on_their_own_and_stay_in_the_warehouse(spark, tmp_path):
+def test_template_launches_resume_on_their_own_and_fill_named_tables(spark, tmp_path):
     def launch(table: str, seconds: int, until: Until) -> Counter:
         run = StreamRun(f"{tmp_path}/checkpoints", until)
         template = CountTemplate({SUBSCRIPTION: f"{tmp_path}/topic"}, f"{tmp_path}/warehouse", run)
         template.launch(spark, SUBSCRIPTION, table, seconds).wait()
-        return bag(read_table(spark, template.table_path(table), WINDOW_COUNT), "tweet_count")
+        return bag(spark.table(table.replace(":", "__")), "tweet_count")
 
     write_rows(tmp_path / "topic" / "1.parquet", [delivery(1, 1, 1, WEB)], DELIVERY)
     assert launch("demo:data.slow", 60, Until.CAUGHT_UP) == {}
     write_rows(tmp_path / "topic" / "2.parquet", [delivery(2, 31, 31, WEB)], DELIVERY)
-    assert launch("data./../../fast", 30, Until.END_OF_INPUT) == {(1,): 2}
+    assert launch("data.fast", 30, Until.END_OF_INPUT) == {(1,): 2}
     assert launch("demo:data.slow", 60, Until.END_OF_INPUT) == {(2,): 1}
     assert {path.name for path in tmp_path.iterdir()} == {"topic", "warehouse", "checkpoints"}
