@@ -1,5 +1,7 @@
 """Recomputing, repairing and rolling up the count table."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,26 @@ def recount_windows(
 
 
 def correct_counts(
-    deliveries: DataFrame, table: str, window_seconds: int = WINDOW_SECONDS
+    deliveries: DataFrame,
+    table: str,
+    window_seconds: int = WINDOW_SECONDS,
+    settled_until: datetime.datetime | None = None,
 ) -> DataFrame:
     """Append to the streaming count's `table` the `deliveries` that it lacks, such as late ones.
 
-    Returns the added rows. Windows after the last written one are left to the stream, which may
-    still hold them open. Counts are never lowered, and a second run adds nothing.
+    Returns the added rows. Counts are never lowered, and a second run adds nothing. After the end
+    of input every window is settled. While the count is still at work, give `settled_until`:
+    windows that end after that time are left to the stream, which may still hold them open.
     """
     counts = AppendTable(deliveries.sparkSession, table, WINDOW_COUNT).create_if_absent()
     has_this_size = F.col("window_end") == plus_seconds("window_start", window_seconds)
     written = counts.read().where(has_this_size)
-    settled = deliveries.where(F.col("publish_time") < written.agg(F.max("window_end")).scalar())
+    windowed = with_windows(countable(deliveries), window_seconds)
+    if settled_until is not None:
+        windowed = windowed.where(F.col("window_end") <= F.lit(settled_until))
 
     key = ["window_start", "window_end", "source"]
-    due = with_windows(countable(settled), window_seconds).select(*key, F.lit(1).alias("tweets"))
+    due = windowed.select(*key, F.lit(1).alias("tweets"))
     added = materialize(
         due.union(written.select(*key, -F.col("tweet_count")))
         .groupBy(*key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import utc_day
 from feedmill.schemas import BIGINT, BINARY, DATE, STRING, columns
-from feedmill.sources.tables import SnapshotTable
+from feedmill.sources.tables import DailyTable
 
 DAILY_SKETCH = columns(created_day=DATE, source=STRING, row_count=BIGINT, ids=BINARY)
 
@@ -16,12 +16,16 @@ SKETCH_BITS = 14
 
 
 def write_daily_sketches(tweets: DataFrame, table: str) -> DataFrame:
-    """Replace `table` with a row count and an id sketch per UTC day and source, and return it."""
-    sketches = SnapshotTable(tweets.sparkSession, table, DAILY_SKETCH)
-    sketches.replace(
+    """Store in `table` a row count and an id sketch per UTC day and source, and return it.
+
+    The days that occur in `tweets` are replaced, and all other days stay.
+    """
+    sketches = DailyTable(tweets.sparkSession, table, DAILY_SKETCH)
+    sketches.replace_days(
         tweets.where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
         .groupBy(utc_day("created_at").alias("created_day"), "source")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("id", SKETCH_BITS).alias("ids"))
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("id", SKETCH_BITS).alias("ids")),
+        F.col("created_day"),
     )
     return sketches.read()
 

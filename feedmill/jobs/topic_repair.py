@@ -91,10 +91,13 @@ def replay_tweets(tweets: DataFrame, topic: str, load: str | None = None) -> Non
     _publish_now(encode_raw_tweets(tweets).withColumn("message_id", message_id), topic, load)
 
 
-def republish_lost(responses: DataFrame, deliveries: DataFrame, topic: str) -> DataFrame:
+def republish_lost(
+    responses: DataFrame, deliveries: DataFrame, topic: str, load: str | None = None
+) -> DataFrame:
     """Publish to `topic`, once each, the feed's tweets that no readable delivery carries.
 
-    Returns them with their number of `responses` and the first of those.
+    Returns them with their number of `responses` and the first of those. A retry adds nothing: the
+    `load` is named after the lost tweets unless it is given a name.
     """
     first = F.min_by(
         F.struct("response_id", "received_at", "data"), F.struct("received_at", "response_id")
@@ -107,10 +110,11 @@ def republish_lost(responses: DataFrame, deliveries: DataFrame, topic: str) -> D
     published = with_tweet_id(deliveries).select("id").distinct()
     # Fixing the list first keeps it valid when `topic` is the one that `deliveries` come from.
     lost = materialize(
-        received.join(published, "id", "left_anti").select("id", "responses", "first.*")
-    ).rows
-    _publish_now(feed_messages(lost), topic)
-    return lost.select("id", "responses", "response_id", "received_at", "data.source")
+        received.join(published, "id", "left_anti").select("id", "responses", "first.*"),
+        digest=F.hex(F.bit_xor(F.xxhash64("id", "response_id"))),
+    )
+    _publish_now(feed_messages(lost.rows), topic, load or f"lost-{lost.totals['digest']}")
+    return lost.rows.select("id", "responses", "response_id", "received_at", "data.source")
 
 
 def _publish_now(messages: DataFrame, topic: str, load: str | None = None) -> None:

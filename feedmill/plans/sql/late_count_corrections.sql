@@ -8,5 +8,5 @@ WITH judged AS (
 )
 SELECT make_timestamp(window_us) AS window_start, source, count(*) AS tweet_count
 FROM judged
-WHERE is_dropped AND window_us <= (SELECT max(window_us) FROM judged WHERE NOT is_dropped)
+WHERE is_dropped
 GROUP BY window_us, source

@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from feedmill.jobs import count_tables, current_tweets, quote_tables, raw_table, topic_repair
+from feedmill.jobs.distinct_sketches import write_daily_sketches
 from feedmill.plans.inputs import ARCHIVE, COUNTS, DELIVERIES, QUOTES
 from feedmill.plans.topic import dead_letter_replay
 from feedmill.schemas import (
@@ -27,6 +28,7 @@ from feedmill.schemas import (
 from feedmill.sources import tables
 from feedmill.sources.tables import AppendTable, SchemaMismatchError, read_table
 from feedmill.sources.topics import FolderTopic
+from feedmill.streaming.counts import read_counts
 from tests.helpers import (
     at,
     bag,
@@ -180,12 +182,36 @@ def test_corrections_only_raise_settled_windows_and_only_once(spark, tmp_path):
     write_rows(tmp_path / "rows.parquet", written, WINDOW_COUNT)
     rows = [delivery(number, time, 999, WEB) for number, time in enumerate([0, 1, 59, 60, 120])]
     backlog = frame(spark, [*rows, delivery(9, 0, 999, {"source": None})], DELIVERY)
-    added = count_tables.correct_counts(backlog, str(tmp_path))
+    added = count_tables.correct_counts(backlog, str(tmp_path), settled_until=at(179))
     assert bag(added, "window_start", "source", "tweet_count") == {
         (at(0), "Web", 2): 1,
         (at(0), None, 1): 1,
     }
-    assert count_tables.correct_counts(backlog, str(tmp_path)).isEmpty()
+    assert count_tables.correct_counts(backlog, str(tmp_path), settled_until=at(179)).isEmpty()
+
+
+@pytest.mark.parametrize("written", [[], [(at(66), "Web", 1, at(0), at(60))]])
+def test_corrections_reach_a_full_recount_whichever_windows_came_late(spark, tmp_path, written):
+    write_rows(tmp_path / "rows.parquet", written, WINDOW_COUNT)
+    backlog = frame(spark, [delivery(time, time, 999, WEB) for time in (0, 1, 600)], DELIVERY)
+    count_tables.correct_counts(backlog, str(tmp_path))
+    totals = bag(read_counts(spark, str(tmp_path)), "window_start", "tweet_count")
+    assert totals == {(at(0), 2): 1, (at(600), 1): 1}
+
+
+def test_sketching_one_day_keeps_the_other_days(spark, tmp_path):
+    for times in ([0, TOMORROW], [TOMORROW, TOMORROW]):
+        tweets = frame(spark, [{"id": 1, "created_at": at(time)} for time in times], RAW_TWEET)
+        sketches = write_daily_sketches(tweets, str(tmp_path))
+    found = bag(sketches, "created_day", "row_count")
+    assert found == {(at(0).date(), 1): 1, (at(TOMORROW).date(), 2): 1}
+
+
+def test_a_retry_publishes_nothing_more_to_a_repair_topic(spark, tmp_path):
+    responses = frame(spark, [response(1, 0, "lost")], FEED_RESPONSE)
+    for _ in range(2):
+        topic_repair.republish_lost(responses, frame(spark, [], DELIVERY), str(tmp_path))
+    assert len(published(spark, tmp_path)) == 1
 
 
 def test_the_audit_keeps_the_dropped_deliveries_with_their_payloads(spark, tmp_path):
