@@ -18,6 +18,7 @@ from feedmill.jobs import (
     count_tables,
     current_tweets,
     distinct_sketches,
+    erasure,
     quote_tables,
     raw_table,
     staged_files,
@@ -29,6 +30,7 @@ from feedmill.plans.catalog import run_plan
 from feedmill.reports import cashtags, deliveries, hashtags, keywords, prices, staging, tweets
 from feedmill.reports import counts as count_reports
 from feedmill.reports.feed import connection_health
+from feedmill.reports.retweets import retweet_cascades
 from feedmill.session import build_session
 from feedmill.sources.staging import read_staged_files
 from feedmill.sources.tables import SchemaMismatchError, create_view, read_table, superseded_folders
@@ -65,6 +67,7 @@ COMMANDS: tuple[Callable, ...] = (
     current_tweets.seed_keyed_tweets,
     current_tweets.upsert_tweets,
     current_tweets.write_latest_versions,
+    erasure.erase_tweets,
     distinct_sketches.write_daily_sketches,
     distinct_sketches.estimate_distinct,
     topic_repair.quarantine_deliveries,
@@ -93,6 +96,7 @@ COMMANDS: tuple[Callable, ...] = (
     staging.staging_buckets,
     tweets.totals_by_source_and_language,
     tweets.version_families,
+    retweet_cascades,
     keywords.backtest_rules,
     keywords.suggest_keywords,
     keywords.frequent_terms,
@@ -122,6 +126,8 @@ COMMANDS: tuple[Callable, ...] = (
 TABLE_PARAMETERS = {
     "responses": schemas.FEED_RESPONSE,
     "rules": schemas.STREAM_RULE,
+    "expressions": schemas.RULE_EXPRESSION,
+    "notices": schemas.DELETION_NOTICE,
     "dead_letters": schemas.DEAD_LETTER,
     "tweets": schemas.RAW_TWEET,
     "counts": schemas.SOURCE_COUNT,
@@ -225,7 +231,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
         "--disorder-seconds",
         type=lambda text: None if text == "any" else int(text),
         default=StreamRun.disorder_seconds,
-        help="how far out of arrival order input may be read, or 'any'; default: %(default)s",
+        help="how long windows wait for input out of order, or 'any'; default: %(default)s",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.jobs import current_tweets, distinct_sketches, raw_table, staged_loads, topic_repair
 from feedmill.models import source_classifier, themes, volume_forecast
 from feedmill.plans.inputs import ARCHIVE, DELIVERIES, QUOTES, RULES
-from feedmill.reports import cashtags, hashtags, keywords, tweets
+from feedmill.reports import cashtags, hashtags, keywords, retweets, tweets
 from feedmill.schemas import RAW_TWEET
 from feedmill.sources.scratch import scratch_folder
 from feedmill.sources.tables import AppendTable
@@ -73,6 +73,11 @@ def edit_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return tweets.version_families(ARCHIVE.read(spark, data_dir))
 
 
+def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace retweets back to the tweets that they repeat."""
+    return retweets.retweet_cascades(ARCHIVE.read(spark, data_dir))
+
+
 def source_language_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count tweets by source, by language, by both and overall."""
     return tweets.totals_by_source_and_language(ARCHIVE.read(spark, data_dir))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.plans import archive, counts, feed, prices, staging, topic
+from feedmill.plans import archive, counts, feed, prices, staging, topic, warehouse
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +18,7 @@ def all_plans() -> dict[str, Plan]:
     """Every plan by name."""
     return {
         name: function
-        for module in (feed, topic, archive, counts, prices, staging)
+        for module in (feed, topic, archive, counts, prices, staging, warehouse)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
