@@ -41,16 +41,17 @@ class Observed(NamedTuple):
 TOO_SHORT = Rule("too_short", lambda doc: doc["n_words"] < 10)
 REPETITIVE = Rule("repetitive", lambda doc: 100 * doc["n_repeat_words"] > 20 * doc["n_words"])
 
+# The limits leave room for short, sound texts that repeat a line or give a few numbers.
 DEFAULT_RULES = (
     TOO_SHORT,
     REPETITIVE,
     Rule("symbol_heavy", lambda doc: 10 * doc["n_symbols"] > doc["n_words"]),
-    Rule("repeated_lines", lambda doc: 10 * doc["n_dup_lines"] > doc["n_words"]),
+    Rule("repeated_lines", lambda doc: 10 * (doc["n_dup_lines"] - 2) > doc["n_words"]),
     Rule(
         "odd_word_length",
         lambda doc: ~F.try_divide(doc["word_chars"], doc["n_words"]).between(2, 15),
     ),
-    Rule("few_letters", lambda doc: 2 * doc["n_letterless_words"] > doc["n_words"]),
+    Rule("few_letters", lambda doc: 3 * doc["n_letterless_words"] > 2 * doc["n_words"]),
     Rule("shouting", lambda doc: 2 * doc["n_capitals"] > F.length(doc["text"])),
     Rule("garbled", lambda doc: 20 * doc["n_garbled"] > F.length(doc["text"])),
 )

@@ -35,9 +35,9 @@ SELECT
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
     NOT base_failed
         AND 10 * n_symbols <= n_words
-        AND 10 * n_dup_lines <= n_words
+        AND 10 * (n_dup_lines - 2) <= n_words
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words
-        AND 2 * len([word FOR word IN words IF NOT regexp_matches(word, '\pL')]) <= n_words
+        AND 3 * len([word FOR word IN words IF NOT regexp_matches(word, '\pL')]) <= 2 * n_words
         AND 2 * len(regexp_extract_all(body, '\p{Lu}')) <= length(body)
         AND 20 * len(regexp_extract_all(body, '[\x00-\x08\x0E-\x1F\x{FFFD}]')) <= length(body)
         AS kept
