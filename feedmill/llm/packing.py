@@ -65,7 +65,6 @@ def pack_documents(
     def pack(batches: Batches) -> Batches:
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         for pool in text_batches(batches, pool_bytes):
-            pool = pool.sort_by("doc_id")
             ids, offsets = worker_encoder(definition).encode(pool["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             # In this order the pieces are consecutive slices of `ids`.
@@ -85,7 +84,9 @@ def pack_documents(
             )
             first_sequence += sequence.max() + 1
 
-    return map_batches(ids_and_texts(documents), pack, PIECES)
+    # Sorted, a task's documents form the same pools on a retry, in whatever order they arrive.
+    ordered = ids_and_texts(documents).sortWithinPartitions("doc_id", "text")
+    return map_batches(ordered, pack, PIECES)
 
 
 def training_cost[N: (int, np.ndarray)](length: N, break_even: float) -> N:
