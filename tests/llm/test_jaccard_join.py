@@ -84,9 +84,9 @@ def test_prefixes_are_shortened_further_when_the_measured_recall_is_low(spark, m
         Forest, "shared_nodes", lambda *it: tried.append(it[2]) or shared_nodes(*it)
     )
     rows = [(seed, edited(prose(1, 100), 1, seed)) for seed in range(60)]
-    join = JaccardJoin(recall=0.995, forest=Forest(trees=4, height=3))
+    join = JaccardJoin(recall=0.9, forest=Forest(trees=3, height=6))
     assert bag(near_duplicate_classes(documents(spark, rows), join), "class_id") == {(0,): 60}
-    assert tried[:2] == [3, 2]
+    assert tried == [6, 5, 4]
 
 
 def test_one_whole_row_of_each_class_stays(spark):
