@@ -4,7 +4,7 @@ Each document is taken to have one theme. That suits short texts and, unlike lat
 allocation, needs no iteration per document, so every step can afford to read all of them.
 
 Documents are given as `uses`: one row per `document` and `term`. The model is a table with a row
-per term, so the vocabulary may be of any size. Only figures per theme reach the driver.
+per term, so the vocabulary may be of any size. Only figures per theme are collected.
 """
 
 from collections.abc import Iterator

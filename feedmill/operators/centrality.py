@@ -38,11 +38,14 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     start = base + damping * F.col("strength") / nodes.totals["strength"]
     state = nodes.rows.withColumns({"score": start, "previous": start, "boost": F.lit(1.0)})
+    checkpoint = None
     for _ in range(MAX_CHECKPOINTS):
         for _ in range(STEPS_PER_CHECKPOINT):
             sent = state.select("*", every_slice).join(routes, ["node", "slice"])
             state = sent.groupBy(F.col("target").alias("node")).agg(*next_state)
-        checkpoint = materialize(state, unsettled=unsettled)
+        superseded, checkpoint = checkpoint, materialize(state, unsettled=unsettled)
+        if superseded:
+            superseded.release()
         state = checkpoint.rows
         if not checkpoint.totals["unsettled"]:
             return state.select("node", "neighbours", "score")

@@ -20,11 +20,20 @@ def component_roots(edges: DataFrame) -> Measured:
     links = _ordered_links(edges)
     roots = step = _tree_roots(links)
     while True:
-        links = _ordered_links(_relabel(_relabel(links.rows, "a", step), "b", step))
+        contracted = _ordered_links(_relabel(_relabel(links.rows, "a", step), "b", step))
+        links = _supersede(links, contracted)
+        if step is not roots:
+            step.release()
         if not links.row_count:
             return roots
         step = _tree_roots(links)
-        roots = materialize(_relabel(roots.rows, "root", step).unionByName(step.rows))
+        rerooted = _relabel(roots.rows, "root", step).unionByName(step.rows)
+        roots = _supersede(roots, materialize(rerooted))
+
+
+def _supersede(old: Measured, new: Measured) -> Measured:
+    old.release()
+    return new
 
 
 def _ordered_links(edges: DataFrame) -> Measured:
@@ -42,8 +51,8 @@ def _tree_roots(links: Measured) -> Measured:
         followed = pointers.rows
         for _ in range(_BROADCAST_HOPS if fits_broadcast(pointers) else 1):
             followed = _relabel(followed.withColumn("before", F.col("root")), "root", pointers)
-        pointers = materialize(followed, moving=F.count_if(F.col("root") != F.col("before")))
-        pointers = pointers._replace(rows=pointers.rows.select("node", "root"))
+        moved = materialize(followed, moving=F.count_if(F.col("root") != F.col("before")))
+        pointers = _supersede(pointers, moved._replace(rows=moved.rows.select("node", "root")))
         if not pointers.totals["moving"]:
             return pointers
 

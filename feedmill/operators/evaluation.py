@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from feedmill.sources.scratch import scratch_folder
+from feedmill.sources.scratch import own_scratch_folder
+from feedmill.sources.storage import OwnFolder
 
 _ROW_OVERHEAD_BYTES = 32
 _SLOT_BYTES = 8
@@ -25,6 +26,12 @@ class Measured(NamedTuple):
     row_count: int
     byte_count: int
     totals: dict[str, Any]
+    folder: OwnFolder | None = None
+
+    def release(self) -> None:
+        """Free the scratch space of materialised rows that nothing will read again."""
+        if self.folder:
+            self.folder.remove()
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -70,10 +77,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **totals: Co
     The table is read back by the session `spark`, if one is given.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/rows"
+    folder = own_scratch_folder(spark, "rows")
+    path = f"{folder.path}/rows"
     observation = Observation()
     rows.observe(observation, *_all_totals(rows, totals)).write.parquet(path)
-    return _measured(spark.read.schema(rows.schema).parquet(path), observation.get)
+    written = spark.read.schema(rows.schema).parquet(path)
+    return _measured(written, observation.get)._replace(folder=folder)
 
 
 def _measured(rows: DataFrame, totals: dict[str, Any]) -> Measured:

@@ -22,9 +22,16 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, empty folder that every executor can reach."""
-    if (scope := _scope.get()) is None:
-        return lasting_folder(spark, label)
-    return scope.enter_context(_new_folder(spark, label)).path
+    return own_scratch_folder(spark, label).path
+
+
+def own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A scratch folder that its maker may also remove early."""
+    folder = _new_folder(spark, label)
+    if (scope := _scope.get()) is not None:
+        return scope.enter_context(folder)
+    folder.remove_at_exit()
+    return folder
 
 
 def lasting_folder(spark: SparkSession, label: str) -> str:
