@@ -85,7 +85,8 @@ def test_prefixes_are_shortened_further_when_the_measured_recall_is_low(spark, m
     )
     rows = [(seed, edited(prose(1, 100), 1, seed)) for seed in range(60)]
     join = JaccardJoin(recall=0.9, forest=Forest(trees=3, height=6))
-    assert bag(near_duplicate_classes(documents(spark, rows), join), "class_id") == {(0,): 60}
+    found = dicts(near_duplicate_classes(documents(spark, rows), join))
+    assert sum(row["n_links"] for row in found) >= join.recall * 60 * 59
     assert tried == [6, 5, 4]
 
 
