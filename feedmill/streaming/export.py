@@ -15,9 +15,9 @@ from feedmill.streaming.running import StreamJob, StreamRun
 KEPT_MESSAGE = columns(DELIVERY, replaces=BIGINT)
 MESSAGE_KEY = columns(message_id=BIGINT, delivered_at=TIMESTAMP, delivery_id=BIGINT)
 
-# Keys are filed by ranges of 2^24 message ids, which take turns over a fixed number of shelves.
-_ID_RANGE_BITS = 24
-_SHELVES = 256
+# Keys are filed by ranges of 2^18 message ids, which take turns over a fixed number of shelves.
+_ID_RANGE_BITS = 18
+_SHELVES = 4096
 
 
 def export_tweets(
@@ -92,11 +92,13 @@ def known_keys(keys: Location, batch: DataFrame) -> DataFrame:
     """
     if not (filled := set(keys.find("shelf=*"))):
         return empty_rows(keys.spark, MESSAGE_KEY)
-    ids = measure(batch.select("message_id"), shelves=F.collect_set(_shelf()))
+    span = F.array(F.min("message_id"), F.max("message_id"))
+    ids = measure(batch.select("message_id"), span=span, shelves=F.collect_set(_shelf()))
     if not (needed := filled & {f"shelf={number}" for number in ids.totals["shelves"]}):
         return empty_rows(keys.spark, MESSAGE_KEY)
     reader = keys.spark.read.schema(MESSAGE_KEY).option("recursiveFileLookup", True)
     shelved = reader.parquet(*(f"{keys.path}/{shelf}" for shelf in needed))
+    shelved = shelved.where(F.col("message_id").between(*ids.totals["span"]))
     return lookup(shelved, ids, ["message_id"], "left_semi") if fits_broadcast(ids) else shelved
 
 

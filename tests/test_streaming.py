@@ -317,7 +317,7 @@ def test_input_after_the_declared_end_is_a_further_increment(spark, tmp_path):
 
 
 def test_deduplication_opens_only_the_keys_near_a_batch(spark, tmp_path):
-    rows = [delivery(number, 0, 0, WEB, message=number * 2**24) for number in range(5)]
+    rows = [delivery(number, 0, 0, WEB, message=number * 2**18) for number in range(5)]
     write_rows(tmp_path / "topic" / "1.parquet", rows, DELIVERY)
     run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
     export.deduplicate_messages(spark, f"{tmp_path}/topic", f"{tmp_path}/kept", run).wait()
