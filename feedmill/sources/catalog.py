@@ -77,6 +77,12 @@ class TableName:
         self.spark.catalog.refreshTable(self.sql)
 
 
+def table_folder(spark: SparkSession, address: str) -> Location:
+    """The folder of a table that is given by its folder or by its name."""
+    name = TableName.parse(spark, address)
+    return Location(spark, name.folder() if name else address)
+
+
 def quoted(name: str) -> str:
     """A name as one SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

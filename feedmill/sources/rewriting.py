@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.evaluation import materialize
 from feedmill.operators.joins import lookup
-from feedmill.sources.catalog import TableName
+from feedmill.sources.catalog import TableName, table_folder
 from feedmill.sources.storage import Location, OwnFolder, draft_folder
 
 # Readers skip both of these folders of a table.
@@ -29,8 +29,7 @@ def remove_rows(
     Old files are deleted if this run wrote them. Others are only put out of readers' sight, and the
     folders that hold them are returned for their owner to delete.
     """
-    name = TableName.parse(spark, table)
-    root = Location(spark, name.folder() if name else table)
+    root = table_folder(spark, table)
     if not root.exists():
         raise FileNotFoundError(f"there is no table {table}")
     try:
@@ -38,7 +37,7 @@ def remove_rows(
         _write_replacements(root, mark)
         _swap_in_replacements(root)
     finally:
-        if name:
+        if name := TableName.parse(spark, table):
             name.refresh()
     return [f"{root.path}/{folder}" for folder in root.find(f"{_SUPERSEDED}/*")]
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from feedmill.functions.times import utc_day
 from feedmill.schemas import DATE, STRING, columns
-from feedmill.sources.catalog import TableName, quoted
+from feedmill.sources.catalog import TableName, quoted, table_folder
 from feedmill.sources.storage import Location, OwnFolder, draft_folder
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def read_days(
     spark: SparkSession, path: str, schema: StructType, first: datetime.date, last: datetime.date
 ) -> DataFrame:
     """The rows of the UTC days from `first` to `last`, without opening the files of other days."""
-    table = _Table(spark, path, schema).location
+    table = table_folder(spark, path)
     if not table.holds(_BY_DAY):
         raise ValueError(f"{path} is not stored by day")
     [folder] = _current_folders(table) or [table.path]
@@ -129,11 +129,9 @@ class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self._name = TableName.parse(spark, path)
-        self.location = Location(spark, self._name.folder() if self._name else path)
+        self.location = table_folder(spark, path)
         self.path = self.location.path
         self.schema = schema
-        if self._name and spark.catalog.tableExists(self._name.sql):
-            self._require_schema(spark.table(self._name.sql).schema, "the catalog has")
 
     def read(self) -> DataFrame:
         """The table's current rows; none if it has never been written."""
@@ -217,7 +215,16 @@ class AppendTable(_Table):
                 logger.info("appended %d rows as %s", row_count, target.path)
 
 
-class DailyTable(_Table):
+class _ReplacedTable(_Table):
+    """New rows take the place of old ones, but the columns that the catalog knows must stay."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema)
+        if self._name and spark.catalog.tableExists(self._name.sql):
+            self._require_schema(spark.table(self._name.sql).schema, "the catalog has")
+
+
+class DailyTable(_ReplacedTable):
     """A table with one `day=<date>` subfolder per UTC day, refreshed day by day."""
 
     def replace_days(self, rows: DataFrame, day: Column) -> None:
@@ -230,7 +237,7 @@ class DailyTable(_Table):
         logger.info("replaced days of %s", self.path)
 
 
-class SnapshotTable(_Table):
+class SnapshotTable(_ReplacedTable):
     """A table whose rows are replaced all at once: its highest `version=<n>` subfolder."""
 
     def replace(
@@ -348,8 +355,7 @@ class KeyedTable(_Table):
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that a snapshot or keyed table no longer uses, for a retention policy."""
-    name = TableName.parse(spark, path)
-    location = Location(spark, name.folder() if name else path)
+    location = table_folder(spark, path)
     if not location.holds(_VERSIONED):
         return []
     if in_use := set(_current_shards(location).values()):
