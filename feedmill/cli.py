@@ -33,7 +33,13 @@ from feedmill.reports.feed import connection_health
 from feedmill.reports.retweets import retweet_cascades
 from feedmill.session import build_session
 from feedmill.sources.staging import read_staged_files
-from feedmill.sources.tables import SchemaMismatchError, create_view, read_table, superseded_folders
+from feedmill.sources.tables import (
+    SchemaMismatchError,
+    create_view,
+    read_days,
+    read_table,
+    superseded_folders,
+)
 from feedmill.sources.topics import open_topic
 from feedmill.streaming import counts, export, feed, monitoring, staged_prices, template, warehouse
 from feedmill.streaming.running import StreamJob, StreamRun, Until
@@ -212,6 +218,14 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         either.add_argument("--pattern", help="path pattern over real staging folders")
     elif kind is DataFrame:
         command.add_argument(flag, required=True, help="table or topic to read")
+        if parameter.name == "tweets":
+            command.add_argument(
+                "--days",
+                nargs=2,
+                metavar=("FIRST", "LAST"),
+                type=datetime.date.fromisoformat,
+                help="read only these UTC days of a table that is stored by day",
+            )
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:
@@ -259,6 +273,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
         return open_topic(spark, value).read()
     if kind is DataFrame and value is None:
         return read_staged_files(spark, options.pattern)
+    if kind is DataFrame and parameter.name == "tweets" and options.days:
+        return read_days(spark, value, schemas.RAW_TWEET, *options.days)
     if kind is DataFrame:
         return read_table(spark, value, TABLE_PARAMETERS[parameter.name])
     if typing.get_origin(kind) is Mapping:

@@ -85,6 +85,14 @@ def test_a_report_reads_real_folders_and_saves_its_rows(run, tmp_path):
     assert found == {"the_demo_a": True, "the_demo_b": False}
 
 
+def test_a_report_reads_chosen_days_of_a_named_table(spark, run, tmp_path):
+    rows = [{"id": 1, "created_at": at(time), "text": f"#at{time}"} for time in (0, 900)]
+    write_rows(tmp_path / "raw.parquet", rows, RAW_TWEET)
+    run(f"compact-tweets --tweets {tmp_path}/raw.parquet --table lake.tweets")
+    run(f"top-hashtags --tweets lake.tweets --days 2023-04-28 2023-04-30 --save-as {tmp_path}/top")
+    assert [row["hashtag"] for row in read_rows(tmp_path / "top")] == ["at900"]
+
+
 def test_a_plan_runs_by_name_and_shows_its_rows(run, awkward_dir, capsys):
     run(f"run-plan --name staging_discovery --data-dir {awkward_dir}")
     assert "has_price_file" in capsys.readouterr().out
