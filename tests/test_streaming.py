@@ -161,12 +161,16 @@ def release_inputs(case: Case, root, *args, **kwargs) -> None:
             release(root, table, *args, **kwargs)
 
 
-def run_case(spark, case: Case, root, run: StreamRun) -> StreamJob:
+def start_case(spark, case: Case, root, run: StreamRun) -> StreamJob:
     arguments = [
         value.path(root) if isinstance(value, InputTable) else value.format(root=root)
         for value in case.arguments
     ]
-    job = case.job(spark, *arguments, run)
+    return case.job(spark, *arguments, run)
+
+
+def run_case(spark, case: Case, root, run: StreamRun) -> StreamJob:
+    job = start_case(spark, case, root, run)
     job.wait()
     return job
 
@@ -234,6 +238,20 @@ def test_rows_for_written_windows_amend_them_without_any_stream_state(
     assert_result(spark, case, tmp_path, awkward_dir)
 
 
+@each_windowed_case
+def test_a_following_job_loses_nothing_of_an_unordered_backlog(spark, tmp_path, awkward_dir, case):
+    for part in range(2):
+        release_inputs(case, tmp_path, part, 2, in_arrival_order=False)
+    run = StreamRun(f"{tmp_path}/checkpoint", batch_limit=1, trigger_seconds=0)
+    job = start_case(spark, case, tmp_path, run)
+    try:
+        job.query.processAllAvailable()
+    finally:
+        job.stop()
+    run_case(spark, case, tmp_path, replace(run, until=Until.END_OF_INPUT))
+    assert_result(spark, case, tmp_path, awkward_dir)
+
+
 def test_the_count_sets_each_dead_letter_aside_once(spark, tmp_path, awkward_dir, monkeypatch):
     def append_and_crash(table, rows, load=None, append=AppendTable.append):
         append(table, rows, load)
