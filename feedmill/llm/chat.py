@@ -4,7 +4,7 @@ A turn is `<turn>` role `<text>` content `</turn>`. Roles and contents are encod
 the markers are spliced in as reserved ids, so no token straddles a boundary and no content can pose
 as a marker. Markers inside content are escaped as well, which makes the plain text unambiguous too.
 
-A conversation is one row if it is of ordinary size. A longer one becomes several rows, in the order
+A conversation of ordinary size `is_whole` in one row. A longer one becomes several, in the order
 of `block` and `part`, which different tasks assemble.
 """
 
@@ -13,20 +13,22 @@ import hashlib
 import itertools
 import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from feedmill.llm.ragged import offsets_of
-from feedmill.llm.tasks import map_records, runs_up_to, valid_text
-from feedmill.llm.tokenizing import load_tokenizer
+from feedmill.llm.tasks import MEGABYTE, map_records, runs_up_to, valid_text
+from feedmill.llm.tokenizing import TextEncoder
+from feedmill.operators.evaluation import materialize
+from feedmill.operators.joins import lookup
 
-_PLACE = "conv_id bigint, block bigint, part int"
+_PLACE = "conv_id bigint, block bigint, part int, is_whole boolean"
 FORMATTED = f"{_PLACE}, text string, input_ids array<int>, loss_mask array<boolean>"
 READ_BACK = (
     f"{_PLACE}, turns array<struct<role: string, text: string>>, loss_text string, "
@@ -38,8 +40,10 @@ DIGESTS = (
 )
 
 _LAST_BLOCK = 2**63 - 1
-_SEGMENTS_PER_TURN = 5
-_CONTENT_SEGMENT = 3
+_SUMMED = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
+
+# The segments of a turn, in order.
+_OPENING, _ROLE, _DIVIDER, _CONTENT, _CLOSING = _SEGMENTS = range(5)
 
 
 @dataclass(frozen=True)
@@ -64,11 +68,13 @@ class ChatCodec:
 
     def __init__(self, definition: str, template: ChatTemplate):
         self._template = template
-        self._tokenizer: Tokenizer = load_tokenizer(definition)
+        self._encoder = TextEncoder(definition)
+        self._tokenizer = self._encoder.tokenizer
         self._first_marker_id = self._tokenizer.get_vocab_size()
         added = self._tokenizer.get_added_tokens_decoder().values()
         controls = [*template.markers, *(token.content for token in added if token.special)]
-        self._opens_control = re.compile(f"(?={'|'.join(map(re.escape, controls))}).", re.DOTALL)
+        openings = (f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in controls)
+        self._opens_control = re.compile("|".join(openings))
 
     def escape(self, text: str) -> str:
         """Double each backslash, and put one after the first character of each control string."""
@@ -78,42 +84,47 @@ class ChatCodec:
     def unescape(text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
-    def assemble(self, turns: list[dict]) -> dict:
-        """The `text`, `input_ids` and `loss_mask` of turns that have a `role` and a `text`."""
+    def assemble(self, conversations: list[list[dict]]) -> Iterator[dict]:
+        """The `text`, `input_ids` and `loss_mask` of lists of turns with a `role` and a `text`."""
+        turns = list(itertools.chain.from_iterable(conversations))
         plain = [self.escape(turn[field]) for turn in turns for field in ("role", "text")]
-        encoded = self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)
-        marker_ids = [[self._first_marker_id + number] for number in range(3)]
-        segments = _splice([encoding.ids for encoding in encoded], *marker_ids)
-        starts = offsets_of(np.array([len(segment) for segment in segments]))
+        encoded, offsets = self._encoder.encode(pa.array(plain))
+        lengths = np.ones((len(turns), len(_SEGMENTS)), np.int64)
+        lengths[:, [_ROLE, _CONTENT]] = np.diff(offsets).reshape(-1, 2)
+        starts = offsets_of(lengths.ravel())[:-1].reshape(lengths.shape)
+
+        ids = np.full(lengths.sum(), -1, np.int32)
+        ids[starts[:, [_OPENING, _DIVIDER, _CLOSING]]] = self._first_marker_id + np.arange(3)
+        ids[ids < 0] = encoded
 
         # The mask is the running sum of +1 where learned content starts and -1 where it ends.
-        learned = np.flatnonzero([turn["role"] in self._template.learned_roles for turn in turns])
-        contents = learned * _SEGMENTS_PER_TURN + _CONTENT_SEGMENT
-        steps = np.zeros(starts[-1] + 1, np.int8)
-        steps[starts[contents]] += 1
-        steps[starts[contents + 1 + self._template.learn_end]] -= 1
-        return {
-            "text": "".join(_splice(plain, *self._template.markers)),
-            "input_ids": np.fromiter(itertools.chain.from_iterable(segments), np.int32),
-            "loss_mask": steps[:-1].cumsum() > 0,
-        }
-
-    def read(self, input_ids: list[int], loss_mask: list[bool]) -> dict:
+        learned = starts[[turn["role"] in self._template.learned_roles for turn in turns]]
+        steps = np.zeros(len(ids) + 1, np.int8)
+        steps[learned[:, _CONTENT]] += 1
+        steps[learned[:, _CLOSING] + self._template.learn_end] -= 1
+        mask = steps[:-1].cumsum(dtype=np.int8) > 0
+
+        opening, divider, closing = self._template.markers
+        for first, end in itertools.pairwise(offsets_of(np.array(list(map(len, conversations))))):
+            own = slice(starts[first, _OPENING], starts[end - 1, _CLOSING] + 1)
+            fields = itertools.batched(plain[2 * first : 2 * end], 2)
+            text = "".join(f"{opening}{role}{divider}{said}{closing}" for role, said in fields)
+            yield {"text": text, "input_ids": ids[own], "loss_mask": mask[own]}
+
+    def read(self, ids: np.ndarray, loss_mask: np.ndarray) -> dict:
         """The `turns` and the `loss_text` that tokens hold, unescaped."""
-        ids = np.array(input_ids)
         is_marker = ids >= self._first_marker_id
         turns = [
             {
-                "role": self._decode(input_ids[start + 1 : middle]),
-                "text": self._decode(input_ids[middle + 1 : end]),
+                "role": self._decode(ids[opening + 1 : divider]),
+                "text": self._decode(ids[divider + 1 : closing]),
             }
-            for start, middle, end in np.flatnonzero(is_marker).reshape(-1, 3).tolist()
+            for opening, divider, closing in np.flatnonzero(is_marker).reshape(-1, 3).tolist()
         ]
-        learned = ids[np.array(loss_mask) & ~is_marker]
-        return {"turns": turns, "loss_text": self._decode(learned.tolist())}
+        return {"turns": turns, "loss_text": self._decode(ids[loss_mask & ~is_marker])}
 
-    def _decode(self, ids: list[int]) -> str:
-        return self.unescape(self._tokenizer.decode(ids, skip_special_tokens=False))
+    def _decode(self, ids: np.ndarray) -> str:
+        return self.unescape(self._tokenizer.decode(ids.tolist(), skip_special_tokens=False))
 
 
 def format_conversations(
@@ -128,14 +139,16 @@ def format_conversations(
     A block is `block_turns` consecutive turn numbers. It is cut between turns into parts of at most
     `part_chars` characters; a longer turn is a part of its own. Nothing is truncated.
 
-    Null roles and texts are empty. Turns without a number come last, equal numbers are ordered by
-    role and text, and a repeated row is a turn again. Rows with a null id form one conversation.
+    Null roles and texts are empty. Turns without a number form a last block, equal numbers are
+    ordered by role and text, and a repeated row is a turn again. Rows with a null id form one
+    conversation.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     block = F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(_LAST_BLOCK)).alias("block")
     conv_id = F.col("conv_id").cast("bigint")
+    placed = turns.select(conv_id, block, "turn", valid_text("role"), valid_text())
     ordered = (
-        turns.select(conv_id, block, "turn", valid_text("role"), valid_text())
+        _with_spread(placed)
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
     )
@@ -144,11 +157,20 @@ def format_conversations(
     def characters(turn: dict) -> int:
         return len(turn["role"]) + len(turn["text"]) + overhead
 
-    def assemble(rows: Iterator[dict]) -> Iterator[dict]:
-        codec = _worker_codec(definition, template)
+    def parts(rows: Iterator[dict]) -> Iterator[tuple[dict, list[dict], int]]:
+        """Each part's place, turns and characters."""
         for (key, number), own in itertools.groupby(rows, operator.itemgetter("conv_id", "block")):
-            for part, some in enumerate(runs_up_to(own, characters, part_chars)):
-                yield {"conv_id": key, "block": number, "part": part, **codec.assemble(some)}
+            runs = itertools.chain(runs_up_to(own, characters, part_chars), [None])
+            for part, (some, more) in enumerate(itertools.pairwise(runs)):
+                is_whole = not (part or more or some[0]["is_spread"])
+                place = {"conv_id": key, "block": number, "part": part, "is_whole": is_whole}
+                yield place, some, sum(map(characters, some))
+
+    def assemble(rows: Iterator[dict]) -> Iterator[dict]:
+        for several in runs_up_to(parts(rows), operator.itemgetter(2), 4 * MEGABYTE):
+            places, conversations, _ = zip(*several)
+            assembled = _worker_codec(definition, template).assemble(conversations)
+            yield from map(operator.or_, places, assembled)
 
     return map_records(ordered, assemble, FORMATTED, lambda row: 8 * len(row["text"]))
 
@@ -166,7 +188,7 @@ def read_conversations(
             yield {**row, **codec.read(ids, mask), "n_tokens": len(ids)}
 
     measured = formatted.select(
-        *("conv_id", "block", "part", "input_ids", "loss_mask"),
+        *("conv_id", "block", "part", "is_whole", "input_ids", "loss_mask"),
         F.length("text").alias("formatted_chars"),
     )
     return map_records(measured, read, READ_BACK, lambda row: 2 * row["formatted_chars"])
@@ -176,30 +198,46 @@ def conversation_digests(read_back: DataFrame) -> DataFrame:
     """DIGESTS of each conversation, to prove that formatting lost nothing and masks the right text.
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_sha256`
-    covers the text under the mask. Parts stream through the hashes and are never held together.
+    covers the text under the mask. A whole conversation is digested where it is. The parts of
+    any other are brought into order and stream through the hashes, without being held together.
     """
 
-    def digest(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, parts in itertools.groupby(rows, operator.itemgetter("conv_id")):
-            spoken, learned = hashlib.sha256(), hashlib.sha256()
-            sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
-            for part in parts:
-                for turn in part["turns"]:
-                    spoken.update(f"{turn['role']}\n{turn['text']}\n".encode())
-                learned.update(part["loss_text"].encode())
-                part |= {"n_turns": len(part["turns"]), "loss_chars": len(part["loss_text"])}
-                sums = {name: total + part[name] for name, total in sums.items()}
-            hashes = {"turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest()}
-            yield {"conv_id": conv_id, **sums, **hashes}
-
-    ordered = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
-    return map_records(ordered, digest, DIGESTS)
-
-
-def _splice[T](fields: list[T], start: T, middle: T, end: T) -> list[T]:
-    """Put the markers around alternating roles and contents."""
-    turns = ((start, role, middle, content, end) for role, content in itertools.batched(fields, 2))
-    return list(itertools.chain.from_iterable(turns))
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield {"conv_id": row["conv_id"], "done": _digest([row])} if row["is_whole"] else row
+
+    def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for _, parts in itertools.groupby(rows, operator.itemgetter("conv_id")):
+            first = next(parts)
+            yield first["done"] or _digest(itertools.chain([first], parts))
+
+    reduced = map_records(
+        read_back,
+        digest_whole,
+        f"{READ_BACK}, done struct<{DIGESTS}>",
+        lambda row: 1024 + 2 * row.get("formatted_chars", 0),
+    )
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
+    return map_records(ordered, digest_rest, DIGESTS)
+
+
+def _digest(parts: Iterable[dict]) -> dict:
+    spoken, learned, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_SUMMED, 0)
+    for part in parts:
+        for turn in part["turns"]:
+            spoken.update(f"{turn['role']}\n{turn['text']}\n".encode())
+        learned.update(part["loss_text"].encode())
+        sizes = {**part, "n_turns": len(part["turns"]), "loss_chars": len(part["loss_text"])}
+        totals = {"conv_id": part["conv_id"], **{it: totals[it] + sizes[it] for it in _SUMMED}}
+    return {**totals, "turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest()}
+
+
+def _with_spread(turns: DataFrame) -> DataFrame:
+    """Add `is_spread`, which is true for every conversation that has turns in several blocks."""
+    # Unlike the id itself, its hash also matches when the id is null.
+    keyed = turns.withColumn("key", F.xxhash64("conv_id"))
+    spread = keyed.groupBy("key").agg((F.min("block") < F.max("block")).alias("is_spread"))
+    return lookup(keyed, materialize(spread.where("is_spread")), ["key"], "left").drop("key")
 
 
 @functools.lru_cache(maxsize=1)

@@ -58,17 +58,29 @@ def map_records(
     schema: str,
     weight: Callable[[dict], int] = lambda record: 1024,
 ) -> DataFrame:
-    """Stream each partition's rows through `work` as dicts. `weight` estimates a result's bytes."""
+    """Stream each partition's rows through `work` as dicts. `weight` estimates a result's bytes.
+
+    Lists of numbers or booleans come as NumPy arrays.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        results = work(record for batch in batches for record in batch.to_pylist())
+        results = work(record for batch in batches for record in _records(batch))
         for records in runs_up_to(results, weight, 4 * MEGABYTE):
             yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
     return map_batches(rows, run, schema)
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    def values(column: pa.Array) -> Iterable:
+        is_numeric = pa.types.is_list(column.type) and pa.types.is_primitive(column.values.type)
+        return column.to_numpy(zero_copy_only=False) if is_numeric else column.to_pylist()
+
+    names = batch.column_names
+    return (dict(zip(names, row)) for row in zip(*map(values, batch.columns)))
+
+
 def runs_up_to[T](items: Iterable[T], weight: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive items in lists that weigh at most `limit`. A heavier item stands alone."""
     run, total = [], 0

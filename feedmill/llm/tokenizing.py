@@ -2,6 +2,7 @@
 
 import functools
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -9,17 +10,17 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from feedmill.llm.ragged import from_lists, offsets_of, to_lists
-from feedmill.llm.words import split_words
+from feedmill.llm.words import Words, split_before_spaces, split_words
 
 # About 60 MB in each Python worker.
 REMEMBERED_WORDS = 1_500_000
 
 _WORDS_PER_CALL = 500
 _IDS = pa.list_(pa.uint32())
-_PROBE = " It's  a\tprobe,\r\n1 2 . . é "
+_PROBE = " It's  a\tprobe,\r\none of the 1 2 . . é "
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
+def _load_tokenizer(definition: str) -> Tokenizer:
     """A tokenizer from the text of its JSON file, which keeps to its task's one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -31,26 +32,30 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A tokenizer that drops white space is run only on words that have not been seen lately. Any
-    other is run on the texts themselves.
+    A tokenizer that drops white space, or starts a new token at each space, is run only on words
+    that have not been seen lately. A probe tells which it is. Any other is run on whole texts.
     """
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
-        self._tokenizer = load_tokenizer(definition)
+        self.tokenizer = _load_tokenizer(definition)
         self._capacity = remembered_words
         self._recent_words, self._recent_ids = pa.array([], pa.string()), pa.array([], _IDS)
-        by_word = self._encode_words(pa.array(_PROBE.split())).flatten()
-        self._drops_space = by_word.to_pylist() == self._encode_text(_PROBE)
+        self._split = next(filter(self._keeps_ids, (split_words, split_before_spaces)), None)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, none of them null, and the offsets at which each text's begin."""
-        if not self._drops_space:
+        if self._split is None:
             encoded = [np.array(self._encode_text(text.as_py()), np.uint32) for text in texts]
             return from_lists(pa.array(encoded, _IDS))
-        words = split_words(texts.cast(pa.string()))
+        words = self._split(texts.cast(pa.string()))
         ids, word_offsets = from_lists(self._look_up(words.distinct).take(words.codes))
         return ids, word_offsets[words.offsets]
 
+    def _keeps_ids(self, split: Callable[[pa.Array], Words]) -> bool:
+        words = split(pa.array([_PROBE]))
+        by_word = self._encode_words(words.distinct).take(words.codes).flatten()
+        return by_word.to_pylist() == self._encode_text(_PROBE)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, which then count as the most recently used."""
         asked_as = pc.index_in(self._recent_words, words).fill_null(-1).to_numpy()
@@ -71,13 +76,13 @@ class TextEncoder:
         parts = [pa.array([], _IDS)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
             parts.append(to_lists(np.array(encoding.ids, np.uint32), offsets_of(lengths)))
         return pa.concat_arrays(parts)
 
     def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @functools.lru_cache(maxsize=1)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from feedmill.llm.ragged import offsets_of
+from feedmill.llm.ragged import from_binaries, offsets_of, to_binaries
 
 
 class Words(NamedTuple):
@@ -34,6 +34,17 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, np.delete(codes, blanks), offsets)
 
 
+def split_before_spaces(texts: pa.Array) -> Words:
+    """Cut texts before each space that follows a visible ASCII character, and drop nothing."""
+    data, offsets = from_binaries(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    encoded = to_binaries(data, cuts).view(pa.string()).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit values with the finaliser of SplitMix64."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)

@@ -35,9 +35,8 @@ def turns(spark, rows):
 @pytest.mark.parametrize("learn_end", [False, True])
 def test_markers_are_spliced_and_the_mask_covers_the_answer(path, learn_end):
     codec = ChatCodec(Path(path).read_text(encoding="utf-8"), ChatTemplate(learn_end=learn_end))
-    row = codec.assemble(
-        [{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "Hello world"}]
-    )
+    spoken = [{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "Hello world"}]
+    _, row = codec.assemble([spoken[1:], spoken])
     assert row["text"] == "<turn>user<text>Hi</turn><turn>assistant<text>Hello world</turn>"
     question, answer = [TURN, 7220, TEXT, 17250, END], [TURN, 562, 10167, TEXT, 15496, 995, END]
     assert row["input_ids"].tolist() == question + answer
@@ -51,10 +50,10 @@ def test_no_content_can_pose_as_a_marker(path):
         texts = ["".join(chance.choices(HOSTILE, k=chance.randrange(6))) for _ in range(4)]
         roles = ["assistant", texts.pop(), "assistant"]
         spoken = [{"role": role, "text": text} for role, text in zip(roles, texts)]
-        row = codec.assemble(spoken)
+        [row] = codec.assemble([spoken])
         assert row["input_ids"][row["input_ids"] >= END_OF_TEXT].tolist() == [TURN, TEXT, END] * 3
         assert [row["text"].count(control) for control in HOSTILE[:4]] == [3, 3, 3, 0]
-        read = codec.read(row["input_ids"].tolist(), row["loss_mask"].tolist())
+        read = codec.read(row["input_ids"], row["loss_mask"])
         assert read == {"turns": spoken, "loss_text": texts[0] + texts[2]}
 
 
@@ -70,13 +69,17 @@ def test_conversations_come_back_whole_however_they_are_cut(spark, path):
         ],
         3: [(number, ["user", "assistant"][number % 2], f"{number}") for number in range(3_000)],
         4: [(2**63 - 1, "assistant", prose(1, 50_000))],
-        None: [(None, None, None)],
+        5: [(number, "user", prose(number, 300)) for number in range(4)],
+        6: [(0, "user", "short"), (499, "assistant", "and whole")],
+        None: [(0, "user", "first"), (None, None, None)],
     }
     rows = [(key, *turn) for key, own in ordered.items() for turn in own]
     random.Random(1).shuffle(rows)
     formatted = format_conversations(turns(spark, rows), path, block_turns=500, part_chars=4_000)
     assert max(len(row["text"]) for row in dicts(formatted.where("conv_id = 3"))) <= 4_000
 
+    assert bag(formatted.where("is_whole"), "conv_id") == {(4,): 1, (6,): 1}
+
     def digests(own: list[tuple]) -> tuple:
         spoken = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)
         learned = "".join(text or "" for _, role, text in own if role == "assistant")
