@@ -8,8 +8,6 @@ per term, so the vocabulary may be of any size. Only figures per theme are colle
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +34,13 @@ class Mixture(NamedTuple):
     table: Measured
     themes: list[str]
 
+    def for_each(self, formula: str) -> list[str]:
+        """SQL that recomputes each theme's column, given in terms of `{theme}` and `{number}`."""
+        return [
+            f"{formula.format(theme=theme, number=number)} AS {theme}"
+            for number, theme in enumerate(self.themes)
+        ]
+
     def sizes(self) -> np.ndarray:
         """Each theme's smoothed uses of all terms."""
         uses = np.array([self.table.totals[theme] for theme in self.themes])
@@ -82,38 +87,35 @@ def _stored(weights: DataFrame) -> Mixture:
 
 def _scores(uses: DataFrame, model: Mixture) -> DataFrame:
     """Each document with its `terms` and, per theme, its log probability plus a constant."""
-    logs = model.table.rows.withColumns(
-        {theme: F.log(F.col(theme) + SMOOTHING) for theme in model.themes}
-    )
+    logs = model.table.rows.selectExpr("term", *model.for_each(f"ln({{theme}} + {SMOOTHING}D)"))
     # As one array, the sizes stay out of the generated code, which all steps can then share.
-    log_sizes = F.lit(np.log(model.sizes()).tolist())
-    offsets = F.transform(log_sizes, lambda size: size * (1 - F.size("terms")))
+    log_sizes = ", ".join(f"{size}D" for size in np.log(model.sizes()))
+    offsets = F.transform(F.expr(f"array({log_sizes})"), lambda size: size * (1 - F.size("terms")))
+    document = [name for name in uses.columns if name != "term"]
     return (
         lookup(uses, model.table._replace(rows=logs), ["term"])
-        .groupBy(*(name for name in uses.columns if name != "term"))
-        .agg(F.collect_list("term").alias("terms"), *(F.sum(it).alias(it) for it in model.themes))
+        .groupBy(*document)
+        .agg(F.collect_list("term").alias("terms"), *map(F.expr, model.for_each("sum({theme})")))
         .withColumn("offsets", offsets)
-        .withColumns({it: F.col(it) + F.col("offsets")[at] for at, it in enumerate(model.themes)})
-        .drop("offsets")
+        .selectExpr(*document, "terms", *model.for_each("{theme} + offsets[{number}]"))
     )
 
 
 def _expected_uses(uses: DataFrame, model: Mixture) -> Mixture:
     """One step: share out each document's terms among the themes."""
-    odds = (
+    shares = (
         _scores(uses.select("document", "term"), model)
-        .withColumn("best", F.array_max(F.array(*model.themes)))
-        .withColumns({theme: F.exp(F.col(theme) - F.col("best")) for theme in model.themes})
-        .withColumn("total", reduce(add, map(F.col, model.themes)))
+        .selectExpr("*", f"greatest({', '.join(model.themes)}, double('-inf')) AS best")
+        .selectExpr("terms", *model.for_each("exp({theme} - best)"))
+        .selectExpr("*", f"{' + '.join(model.themes)} AS total")
+        .selectExpr("terms", *model.for_each("{theme} / total"))
         .withColumn("term", F.explode("terms"))
     )
-    shares = [F.sum(F.col(theme) / F.col("total")) for theme in model.themes]
-    return _stored(odds.groupBy("term").agg(*shares))
+    return _stored(shares.groupBy("term").sum(*model.themes))
 
 
 def _merged(model: Mixture, groups: list[list[str]]) -> Mixture:
-    sums = [reduce(add, map(F.col, group)) for group in groups]
-    return _stored(model.table.rows.select("term", *sums))
+    return _stored(model.table.rows.selectExpr("term", *map(" + ".join, groups)))
 
 
 def _closest_groups(model: Mixture, wanted: int) -> list[list[str]]:

@@ -6,7 +6,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from feedmill.sources.scratch import own_scratch_folder
 from feedmill.sources.storage import OwnFolder
@@ -43,14 +43,16 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def spread_over_cores(scanned: DataFrame, key: str) -> DataFrame:
+def spread_over_cores(
+    scanned: DataFrame, key: str, splits_per_core: float = _SPLITS_PER_CORE
+) -> DataFrame:
     """Share out by a unique `key` a scan that has too few splits to keep all cores busy.
 
     This pays for rows that cost far more to process than to move. Large inputs are left alone.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     splits = scanned.rdd.getNumPartitions()
-    if not 0 < splits < _SPLITS_PER_CORE * cores:
+    if not 0 < splits < splits_per_core * cores:
         return scanned
     return scanned.repartition(max(splits, min(cores, _MOST_TASKS_PER_SPLIT * splits)), key)
 
@@ -90,17 +92,20 @@ def _measured(rows: DataFrame, totals: dict[str, Any]) -> Measured:
 
 
 def _all_totals(rows: DataFrame, further: dict[str, Column]) -> list[Column]:
-    sizes = (_byte_size(rows[field.name], field.dataType) for field in rows.schema.fields)
-    row_size = sum(sizes, F.lit(_ROW_OVERHEAD_BYTES))
+    sizes = [size for field in rows.schema for size in _byte_sizes(rows, field)]
+    fixed = sum(size for size in sizes if isinstance(size, int)) + _ROW_OVERHEAD_BYTES
+    row_size = sum((size for size in sizes if not isinstance(size, int)), F.lit(fixed))
     totals = {"row_count": F.count("*"), "byte_count": F.sum(row_size), **further}
     return [total.alias(name) for name, total in totals.items()]
 
 
-def _byte_size(value: Column, kind: DataType) -> Column | int:
-    if isinstance(kind, StructType):
-        return sum((_byte_size(value[f.name], f.dataType) for f in kind.fields), _SLOT_BYTES)
-    if isinstance(kind, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + _SLOT_BYTES
-    if isinstance(kind, AtomicType):
-        return _SLOT_BYTES
-    return _byte_size(F.to_json(value), StringType())
+def _byte_sizes(parent: DataFrame | Column, field: StructField) -> Iterator[Column | int]:
+    """The fixed and the varying parts of the size of a row's or a struct's field."""
+    yield _SLOT_BYTES
+    if isinstance(field.dataType, StructType):
+        for inner in field.dataType:
+            yield from _byte_sizes(parent[field.name], inner)
+    elif isinstance(field.dataType, (StringType, BinaryType)):
+        yield F.zeroifnull(F.octet_length(parent[field.name]))
+    elif not isinstance(field.dataType, AtomicType):
+        yield F.zeroifnull(F.octet_length(F.to_json(parent[field.name])))
