@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.json_writing import tweet_json
 from feedmill.functions.text import distinct_tokens
-from feedmill.operators.evaluation import cached, materialize, measure
+from feedmill.operators.evaluation import cached, materialize, measure, spread_over_cores
 from feedmill.operators.matching import (
     compile_expressions,
     expression_index,
@@ -119,7 +119,8 @@ def route_feed_by_expression(
     matching_tweets = open_topic(spark, topic).create_if_absent()
 
     def write(batch: DataFrame, load: str) -> None:
-        matching_tweets.publish(feed_messages(match_expressions(batch, index), "rule_id"), load)
+        tweets = spread_over_cores(batch, "response_id", splits_per_core=0.5)
+        matching_tweets.publish(feed_messages(match_expressions(tweets, index), "rule_id"), load)
 
     responses = stream_feed(spark, feed, run).select("response_id", "received_at", "data")
     return StreamJob(responses, write, run)
