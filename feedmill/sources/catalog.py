@@ -1,5 +1,6 @@
 """Tables that are addressed by a name in Spark's catalog instead of by a folder."""
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ _WAREHOUSE_NAME = re.compile(r"(?:([\w.-]+):)?(\w+)\.(?!parquet\Z)(\w+)", re.ASC
 
 # The table property that names the folder with all of a table's loads or versions.
 _FOLDER_PROPERTY = "feedmill.folder"
+_WITH_SUBFOLDERS = "recursiveFileLookup = true"
 
 
 @dataclass(frozen=True)
@@ -48,14 +50,10 @@ class TableName:
     def folder(self) -> str:
         """Where the table's files belong. Creates its dataset if absent.
 
-        A table that feedmill did not create is refused, because the loads that feedmill adds to a
-        folder would be hidden from that table's readers.
+        Of tables that feedmill did not create, only unpartitioned Parquet can be written to.
         """
         if self.spark.catalog.tableExists(self.sql):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql}").collect())
-            if _FOLDER_PROPERTY not in properties:
-                raise FileExistsError(f"{self.sql} exists and was not created by feedmill")
-            return properties[_FOLDER_PROPERTY]
+            return self._recorded_folder() or self._plain_parquet_folder()
         dataset = ".".join(map(quoted, self.parts[:-1] or [self.spark.catalog.currentDatabase()]))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {dataset}")
         root = dict(self.spark.sql(f"DESCRIBE NAMESPACE {dataset}").collect())["Location"]
@@ -63,19 +61,34 @@ class TableName:
 
     def show(self, files: Location, folder: Location, schema: StructType) -> None:
         """Create the table if absent, and let it stand for the Parquet at or below `files`."""
+        recording = f"TBLPROPERTIES ({_FOLDER_PROPERTY} = {literal(folder.uri())})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql} ({schema.toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup = true) LOCATION {literal(files.uri())} "
-            f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {literal(folder.uri())})"
+            f"OPTIONS ({_WITH_SUBFOLDERS}) LOCATION {literal(files.uri())} {recording}"
         )
+        change = f"ALTER TABLE {self.sql} SET"
+        if not self._recorded_folder():
+            self.spark.sql(f"{change} SERDEPROPERTIES ({_WITH_SUBFOLDERS})")
+            self.spark.sql(f"{change} {recording}")
         if files.path != folder.path:
-            self.spark.sql(f"ALTER TABLE {self.sql} SET LOCATION {literal(files.uri())}")
+            self.spark.sql(f"{change} LOCATION {literal(files.uri())}")
         self.refresh()
 
     def refresh(self) -> None:
         """Make the session forget the files that it has listed for the table."""
         self.spark.catalog.refreshTable(self.sql)
 
+    def _recorded_folder(self) -> str | None:
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql}").collect()
+        return dict(properties).get(_FOLDER_PROPERTY)
+
+    def _plain_parquet_folder(self) -> str:
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql} AS JSON").first()[0])
+        is_divided = details.get("partition_columns") or details.get("bucket_columns")
+        if details.get("provider", "").lower() != "parquet" or is_divided:
+            raise ValueError(f"{self.sql} exists and is not an unpartitioned Parquet table")
+        return details["location"]
+
 
 def table_folder(spark: SparkSession, address: str) -> Location:
     """The folder of a table that is given by its folder or by its name."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill.operators.evaluation import materialize
 from feedmill.operators.joins import lookup
 from feedmill.sources.catalog import TableName, table_folder
-from feedmill.sources.storage import Location, OwnFolder, draft_folder
+from feedmill.sources.storage import DRAFT_PREFIX, Location, OwnFolder, draft_folder
 
 # Readers skip both of these folders of a table.
 _REPLACEMENTS = "_replacements"
@@ -27,7 +27,7 @@ def remove_rows(
     still counts as done. Nothing else may write to the table meanwhile.
 
     Old files are deleted if this run wrote them. Others are only put out of readers' sight, and the
-    folders that hold them are returned for their owner to delete.
+    folders that hold them are returned for their owner to delete, as are drafts of crashed writes.
     """
     root = table_folder(spark, table)
     if not root.exists():
@@ -39,7 +39,8 @@ def remove_rows(
     finally:
         if name := TableName.parse(spark, table):
             name.refresh()
-    return [f"{root.path}/{folder}" for folder in root.find(f"{_SUPERSEDED}/*")]
+    leftovers = root.find(f"{_SUPERSEDED}/*") + root.find(f"{DRAFT_PREFIX}*")
+    return [f"{root.path}/{folder}" for folder in leftovers]
 
 
 def _stored_rows(root: Location) -> DataFrame | None:

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = "_draft-"
+
 # The folders that this process has written and published.
 _published: set[str] = set()
 
@@ -111,7 +113,7 @@ class OwnFolder(Location):
 
 def draft_folder(parent: Location) -> OwnFolder:
     """A place for unfinished output inside `parent`. Spark's readers skip its name."""
-    return OwnFolder.create(parent.spark, parent.path, "_draft-")
+    return OwnFolder.create(parent.spark, parent.path, DRAFT_PREFIX)
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -12,7 +12,13 @@ from feedmill.jobs.erasure import erase_tweets
 from feedmill.jobs.staged_loads import load_prices
 from feedmill.schemas import DEAD_LETTER, DELETION_NOTICE, DELIVERY, QUOTE, RAW_TWEET, SOURCE_COUNT
 from feedmill.sources.storage import Location
-from feedmill.sources.tables import AppendTable, SchemaMismatchError, read_days, read_table
+from feedmill.sources.tables import (
+    AppendTable,
+    SchemaMismatchError,
+    SnapshotTable,
+    read_days,
+    read_table,
+)
 from feedmill.streaming.export import export_tweets
 from feedmill.streaming.running import StreamRun, Until
 from tests.helpers import at, bag, delivery, files_below, frame, quote, read_rows, write_rows
@@ -65,10 +71,19 @@ def test_a_resumed_export_appends_to_a_named_table(spark, tmp_path, address, nam
     assert spark.table(name).columns == RAW_TWEET.names
 
 
-def test_someone_else_s_catalog_table_is_not_written_to(spark):
-    frame(spark, [], RAW_TWEET).write.saveAsTable("default.theirs")
-    with pytest.raises(FileExistsError, match="not created by feedmill"):
-        AppendTable(spark, "default.theirs", RAW_TWEET)
+def test_existing_parquet_tables_are_written_to_and_others_refused(spark):
+    old, new = (frame(spark, [{"id": number, "lang": "en"}], RAW_TWEET) for number in (1, 2))
+    for name in ("grown", "replaced"):
+        old.write.saveAsTable(name)
+    AppendTable(spark, "default.grown", RAW_TWEET).create_if_absent().append(new)
+    for _ in range(2):
+        SnapshotTable(spark, "default.replaced", RAW_TWEET).replace(new)
+    assert bag(spark.table("grown")) == bag(old) + bag(new)
+    assert bag(spark.table("replaced")) == bag(new)
+
+    old.write.partitionBy("lang").saveAsTable("partitioned")
+    with pytest.raises(ValueError, match="not an unpartitioned Parquet table"):
+        AppendTable(spark, "default.partitioned", RAW_TWEET)
 
 
 @pytest.mark.parametrize("kind", ["raw", "compacted", "rollup"])
