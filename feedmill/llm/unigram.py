@@ -20,6 +20,10 @@ from feedmill.llm.ragged import from_binaries, from_lists, offsets_of, to_binari
 
 ROOT = 0
 
+# An unbroken run such as `aaaa...` is divided into pre-tokens of this many characters, which bounds
+# the depth of the trie. All of the run is encoded, but no piece spans such a division.
+LONGEST_PRE_TOKEN = 16_384
+
 # A symbol is the code point of a character that is a piece, or else one byte of that character.
 _FIRST_BYTE_SYMBOL = 0x110000
 _SYMBOLS = _FIRST_BYTE_SYMBOL + 256
@@ -85,6 +89,10 @@ class UnigramModel:
         is_cut[1:-1] = self._can_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
+        for run in np.flatnonzero(np.diff(cuts) > LONGEST_PRE_TOKEN):
+            characters = np.flatnonzero(data[cuts[run] : cuts[run + 1]] & 0xC0 != 0x80)
+            is_cut[cuts[run] + characters[::LONGEST_PRE_TOKEN]] = True
+        cuts = np.flatnonzero(is_cut)
         return to_binaries(data, cuts), np.searchsorted(cuts, offsets)
 
     def symbols(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:

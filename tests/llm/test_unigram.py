@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from feedmill.llm.segmentations import decode_segmentations, sample_segmentations
 from feedmill.llm.tasks import tokenizer_file
 from feedmill.llm.token_counts import count_tokens
-from feedmill.llm.unigram import PrefixLattice, UnigramModel
+from feedmill.llm.unigram import LONGEST_PRE_TOKEN, PrefixLattice, UnigramModel
 from tests.helpers import bag, dicts, frame
 from tests.llm.corpus import documents, prose, with_odd_rows
 
@@ -58,6 +58,13 @@ def test_the_trie_has_one_node_per_distinct_prefix(model):
     assert lattice.offsets.tolist() == [0, 3, 3, 5] and len(set(lattice.terminals)) == 3
 
 
+def test_an_endless_word_is_divided_between_characters_and_kept_whole(model):
+    pre_tokens, offsets = model.pre_tokens(pa.array(["ée" * 500_000]))
+    parts = [part.decode() for part in pre_tokens.to_pylist()]
+    assert "".join(parts) == " " + "ée" * 500_000 and offsets.tolist() == [0, len(parts)]
+    assert max(map(len, parts)) == LONGEST_PRE_TOKEN
+
+
 def test_counts_equal_those_over_all_segmentations(spark, path, model):
     texts = [*SHORT_TEXTS, "", None]
     for row in dicts(count_tokens(documents(spark, list(enumerate(texts))).coalesce(1), path)):
@@ -116,7 +123,7 @@ def test_samples_follow_the_law_of_drawing_without_replacement(spark, path, mode
 
 
 def test_samples_are_distinct_repeatable_and_decode_exactly(spark, path):
-    rows = with_odd_rows([prose(1, 50), prose(1, 50), prose(2, 100_000), "a" * 3_000])
+    rows = with_odd_rows([prose(1, 50), prose(1, 50), prose(2, 100_000), "a" * 1_000_000])
     corpus = documents(spark, rows)
     samples = sample_segmentations(corpus.coalesce(1), path)
     assert bag(samples) == bag(sample_segmentations(corpus.repartition(3), path, lattice_bytes=1))
