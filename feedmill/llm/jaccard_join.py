@@ -90,6 +90,7 @@ def _search(documents: DataFrame, join: JaccardJoin) -> tuple[Copies, DataFrame]
     depths = list(join.forest.depths(join.threshold, join.recall))
     texts = documents.select(*_identity(), valid_text())
     copies = collapse_copies(_sketches(texts, join))
+    fell_short = False
     for depth in depths:
         tiles = _tiles(texts, copies.originals.rows, join, depth)
         compared = materialize(
@@ -98,8 +99,11 @@ def _search(documents: DataFrame, join: JaccardJoin) -> tuple[Copies, DataFrame]
             unmatched=F.sum("unmatched"),
         )
         pairs, unmatched = compared.totals["pairs"], compared.totals["unmatched"]
-        if not unmatched or 1 - unmatched / pairs >= join.recall:
+        falls_short = bool(unmatched) and 1 - unmatched / pairs < join.recall
+        # Tiles do not see every missed pair, so a shortfall is followed by one level to spare.
+        if not (falls_short or fell_short):
             break
+        fell_short = falls_short
     return copies, compared.rows
 
 
