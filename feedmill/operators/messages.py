@@ -8,6 +8,8 @@ Decoding never fails on a payload. It adds a `reason` that is null for a usable
     cast            an id is not a 64-bit integer, or `created_at` is not a real ISO-8601 time
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
@@ -139,8 +141,15 @@ def with_object(
 
 
 def _with_members(deliveries: DataFrame, *names: str) -> DataFrame:
-    wanted = StructType([PAYLOAD_MEMBERS[name] for name in names])
-    return with_object(deliveries, "_members", payload_text(), wanted)
+    parsed, checked = _member_steps(names)
+    return with_column_once(deliveries.withColumn("_members", parsed), "_members", checked)
+
+
+@functools.cache
+def _member_steps(names: tuple[str, ...]) -> tuple[Column, Column]:
+    """The two expressions of `with_object`, kept because building them takes half a second."""
+    text, wanted = payload_text(), StructType([PAYLOAD_MEMBERS[name] for name in names])
+    return parse(text, wanted), checked_object(text, F.col("_members"), wanted)
 
 
 def _source() -> Column:
