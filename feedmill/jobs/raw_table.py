@@ -62,20 +62,14 @@ def append_backlog(
 def compact_tweets(tweets: DataFrame, table: str) -> DataFrame:
     """Replace `table` with the distinct rows of `tweets`, divided by UTC day, and return it.
 
-    The new version is only put to use once its files hold as many rows, day by day, as `tweets`
-    has distinct row digests.
+    `tweets` is read once. The new version is only put to use if its files hold as many rows as
+    that pass has counted.
     """
     compacted = SnapshotTable(tweets.sparkSession, table, RAW_TWEET)
-    day = utc_day("created_at").alias("day")
-    exact_row = F.struct(F.unix_micros("created_at"), *RAW_TWEET.names[1:])
-    digest = F.unhex(F.sha1(F.to_json(exact_row)))
-
-    def check(written: DataFrame) -> None:
-        expected = tweets.select(day, digest).distinct().select("day", F.lit(1).alias("missing"))
-        found = written.select(day, F.lit(-1))
-        balance = expected.union(found).groupBy("day").agg(F.sum("missing").alias("missing"))
-        if wrong := balance.where(F.col("missing") != 0).first():
-            raise RowCountError(f"day {wrong.day} of {table} is off by {-wrong.missing} rows")
-
-    compacted.replace(tweets.select(*RAW_TWEET.names).distinct(), day, check)
+
+    def check(written: DataFrame, expected: int) -> None:
+        if (found := written.count()) != expected:
+            raise RowCountError(f"the new files of {table} hold {found} of {expected} rows")
+
+    compacted.replace(tweets.select(*RAW_TWEET.names).distinct(), utc_day("created_at"), check)
     return compacted.read()

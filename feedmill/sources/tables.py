@@ -103,10 +103,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new folder, optionally with one subfolder per value of a column."""
-    if partition_by is None:
-        rows.write.parquet(path)
-    else:
-        _spread_for_writing(rows, partition_by).write.partitionBy(partition_by).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
 
 
 def append_to_partitions(
@@ -117,7 +114,7 @@ def append_to_partitions(
     Repeating a `load` adds only what an interrupted attempt has left out.
     """
     with draft_folder(root) as draft:
-        write_parquet(rows, f"{draft.path}/rows", partition_by)
+        write_parquet(_spread_for_writing(rows, partition_by), f"{draft.path}/rows", partition_by)
         partitions = (draft / "rows").find(f"{partition_by}=*")
         for name in partitions:
             if not (target := root / f"{name}/load={load}").exists():
@@ -244,19 +241,23 @@ class SnapshotTable(_ReplacedTable):
         self,
         rows: DataFrame,
         day: Column | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Callable[[DataFrame, int], None] | None = None,
     ) -> None:
-        """Replace all rows, divided by `day` if given, unless `check` raises on the new files."""
+        """Replace all rows, divided by `day` if given, unless `check` raises.
+
+        `check` is given the rows of the new files and the number of rows that were to be written.
+        """
         target = _next_version(self.location)
-        rows = self._conform(rows)
+        rows, partition_by = self._conform(rows), None
+        if day is not None:
+            rows, partition_by = _spread_for_writing(rows.withColumn("day", day), "day"), "day"
+        # Rows are counted after the last shuffle, where a repeated task does not count twice.
+        offered = Observation()
         with draft_folder(self.location) as draft:
             written = f"{draft.path}/rows"
-            if day is None:
-                write_parquet(rows, written)
-            else:
-                write_parquet(rows.withColumn("day", day), written, partition_by="day")
+            write_parquet(rows.observe(offered, F.count("*").alias("rows")), written, partition_by)
             if check is not None:
-                check(read_table(self.spark, written, self.schema))
+                check(read_table(self.spark, written, self.schema), offered.get["rows"])
             self._mark(_VERSIONED)
             draft.publish("rows", target)
         if day is not None:

@@ -123,6 +123,19 @@ def test_compaction_is_by_day_repeatable_and_checked(spark, tmp_path, monkeypatc
     assert bag(read_table(spark, str(tmp_path), RAW_TWEET)) == bag(once)
 
 
+def test_compaction_reads_its_source_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tweets = frame(spark, [{"id": 1, "created_at": at(0)}] * 3, RAW_TWEET)
+    raw_table.compact_tweets(tweets.mapInArrow(tally, tweets.schema), str(tmp_path))
+    assert rows_read.value == 3
+
+
 def test_merging_messages_again_changes_no_tweet(spark, tmp_path, awkward_dir):
     table, aside, no_id = (f"{tmp_path}/{name}" for name in ("table", "aside", "no_id"))
     archive, backlog = ARCHIVE.read(spark, awkward_dir), DELIVERIES.read(spark, awkward_dir)

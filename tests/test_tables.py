@@ -128,12 +128,12 @@ def test_replacing_leaves_earlier_readers_undisturbed(spark, tmp_path):
 
 
 def test_a_version_that_fails_its_check_is_not_used(spark, tmp_path):
-    def refuse(written):
-        raise ValueError(f"{written.count()} rows")
+    def refuse(written, expected):
+        raise ValueError(f"{written.count()} of {expected} rows")
 
     table = SnapshotTable(spark, str(tmp_path), NOTE)
     table.replace(notes(spark, (1, 1, "old")))
-    with pytest.raises(ValueError, match="2 rows"):
+    with pytest.raises(ValueError, match="2 of 2 rows"):
         table.replace(notes(spark, (1, 2, "new"), (2, 2, "new")), check=refuse)
     assert bag(table.read(), "note") == {("old",): 1}
 
