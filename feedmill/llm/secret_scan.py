@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.key_formats import decode_base64, is_signed_token, private_key_kind
-from feedmill.llm.tasks import valid_text
-from feedmill.sources.shipping import ship_package
+from feedmill.llm.tasks import prepare_workers, valid_text
 
 # By kind: a pattern whose first group is the secret, and the least length of that group.
 PATTERN_KINDS = {
@@ -62,7 +61,7 @@ class Span(NamedTuple):
 
 def scan_secrets(documents: DataFrame) -> DataFrame:
     """Per row: `doc_id` and `spans`, an array of (kind, start, end) as from `find_secrets`."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
     def spans_of(texts: pa.Array) -> pa.Array:
@@ -78,7 +77,7 @@ def redact_secrets(
 
     Where a text changes, `length_column` is set to its new length. Other rows stay as they are.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

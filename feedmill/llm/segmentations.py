@@ -22,9 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.ragged import offsets_of, owners_of, to_lists
-from feedmill.llm.tasks import MEGABYTE, Batches, ids_and_texts, map_batches, text_batches
+from feedmill.llm.tasks import (
+    MEGABYTE,
+    Batches,
+    ids_and_texts,
+    map_batches,
+    prepare_workers,
+    text_batches,
+)
 from feedmill.llm.unigram import ROOT, PrefixLattice, worker_model
-from feedmill.sources.shipping import ship_package
 
 SEGMENTATIONS = (
     "doc_id bigint, rank int, ids array<int>, log_prob double, log_inclusion double, "
@@ -95,7 +101,7 @@ def decode_segmentations(rows: DataFrame, model_path: str) -> DataFrame:
     give U+FFFD. An id outside the vocabulary is an error.
     """
     model_file = Path(model_path).read_bytes()
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("binary")
     def spell(ids: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,20 +15,40 @@ from feedmill.sources.shipping import ship_package
 
 MEGABYTE = 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * MEGABYTE
+
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and bound the session's Arrow batches unless it has a bound of its own.
+
+    Spark's default lets a batch of documents grow to 64 MB, and each task holds several copies of
+    it outside the heap. The bound is read when a plan runs, so it has to stay set.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    prepare_workers(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker outlives its task, and Arrow would keep the freed memory for it.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
     rows: DataFrame, key: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """`applyInArrow` for any callable of this package. The caller keeps the groups small."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def run(group: pa.Table) -> pa.Table:
         return work(group)
@@ -44,7 +64,7 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """`map_groups` over the groups of two tables that have the same key."""
-    ship_package(left.sparkSession)
+    prepare_workers(left.sparkSession)
 
     def run(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
         return work(left_group, right_group)

@@ -48,7 +48,11 @@ class TextEncoder:
             encoded = [np.array(self._encode_text(text.as_py()), np.uint32) for text in texts]
             return from_lists(pa.array(encoded, _IDS))
         words = self._split(texts.cast(pa.string()))
-        ids, word_offsets = from_lists(self._look_up(words.distinct).take(words.codes))
+        # Splitting and looking up each leave several times the texts' size in freed memory.
+        pa.default_memory_pool().release_unused()
+        word_ids = self._look_up(words.distinct)
+        pa.default_memory_pool().release_unused()
+        ids, word_offsets = from_lists(word_ids.take(words.codes))
         return ids, word_offsets[words.offsets]
 
     def _keeps_ids(self, split: Callable[[pa.Array], Words]) -> bool:

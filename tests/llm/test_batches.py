@@ -4,11 +4,13 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedmill.llm.ragged import offsets_of, pack_integers, unpack_integers
-from feedmill.llm.tasks import text_batches
+from feedmill.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, map_batches, text_batches
 from feedmill.llm.words import split_words
 
 quickly = settings(deadline=None, database=None, max_examples=100)
@@ -42,3 +44,18 @@ def test_batches_are_cut_and_joined_without_losing_a_row(sizes, limit):
     found = [list(map(len, batch["text"].to_pylist())) for batch in text_batches(batches, limit)]
     assert sum(found, []) == sum(sizes, [])
     assert all(own and sum(own[:-1]) < limit for own in found)
+
+
+@pytest.mark.parametrize("own_bound", [None, 300_000, 3 * BATCH_BYTES])
+def test_long_texts_reach_python_in_bounded_batches(spark, own_bound):
+    def count_rows(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_rows": [len(batch)]})
+
+    session, text_bytes = spark.newSession(), 100_000
+    if own_bound:
+        session.conf.set(BATCH_BYTES_SETTING, own_bound)
+    texts = session.range(200, numPartitions=1).select(F.repeat(F.lit("x"), text_bytes))
+    sizes = [row.n_rows for row in map_batches(texts, count_rows, "n_rows bigint").collect()]
+    assert sum(sizes) == 200
+    assert max(sizes) * text_bytes == pytest.approx(own_bound or BATCH_BYTES, abs=text_bytes)
