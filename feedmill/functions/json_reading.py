@@ -29,6 +29,7 @@ _USUAL_TIME = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?{_ZONE}\z"
 _ANY_TIME = (
     rf"\A(\d{{4}})(-?)(\d\d)\2(\d\d)T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d++))?)?)?{_ZONE}\z"
 )
+_WEEK_OR_ORDINAL_DATE = r"\A(\d{4})(-?)(?:W(\d\d)\2([1-7])|(\d{3}))(T.*+)\z"
 
 
 def parse(text: Column, members: StructType | MapType, single_quotes: bool = False) -> Column:
@@ -102,7 +103,30 @@ def as_int64_items(value: Column) -> Column:
 
 
 def as_instant(text: Column) -> Column:
-    """A real ISO-8601 calendar time with Z or an offset as a timestamp; null for anything else."""
+    """A real ISO-8601 time with Z or an offset as a timestamp; null for anything else."""
+    respelt = F.transform(F.array(text), _with_calendar_date)
+    unusual = F.when(text.rlike(_WEEK_OR_ORDINAL_DATE), F.transform(respelt, _calendar_instant)[0])
+    return F.coalesce(_calendar_instant(text), unusual)
+
+
+def _with_calendar_date(text: Column) -> Column:
+    """A time on a day such as 2023-W17-4 or 2023-117, by month; null if the year lacks that day."""
+    year, hyphen, week, weekday, ordinal, time = (
+        F.regexp_extract(text, _WEEK_OR_ORDINAL_DATE, group) for group in range(1, 7)
+    )
+    year, week, weekday, ordinal = (it.try_cast("int") for it in (year, week, weekday, ordinal))
+    # Week 1 holds the 4th of January, and a week belongs to the year of its Thursday.
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    thursday = F.date_add(fourth, 7 * (week - 1) + 3 - F.weekday(fourth))
+    counted = F.date_add(fourth, ordinal - 4)
+    day = F.coalesce(
+        F.when(F.year(thursday) == year, F.date_add(thursday, weekday - 4)),
+        F.when(F.year(counted) == year, counted),
+    )
+    return F.concat(F.replace(day.cast("string"), F.lit("-"), hyphen), time)
+
+
+def _calendar_instant(text: Column) -> Column:
     # Absent minutes and seconds come out as a lone 0, and present ones with one 0 too many.
     padded = F.regexp_replace(text, _ANY_TIME, "$1-$3-$4T$5:0$7:0$8.$9\\0$10")
     rewritten = F.regexp_replace(padded, r":0(\d\d)", ":$1")

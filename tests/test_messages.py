@@ -135,6 +135,17 @@ def test_member_census_agrees_with_python(deliveries):
         ("20230427T0905+0530", "2023-04-27T03:35:00Z"),
         ("2023-04-27T22:30:00,5Z", "2023-04-27T22:30:00.5Z"),
         ("2023-04-27T22-01:00", "2023-04-27T23:00:00Z"),
+        ("2023-W17-4T22:30:00Z", "2023-04-27T22:30:00Z"),
+        ("2020W537T0905+0530", "2021-01-03T03:35:00Z"),
+        ("2025-W01-1T00:00Z", "2024-12-30T00:00:00Z"),
+        ("2023-117T22:30:00Z", "2023-04-27T22:30:00Z"),
+        ("2024366T2230Z", "2024-12-31T22:30:00Z"),
+        ("2023-W53-1T22:30:00Z", None),
+        ("2023-W00-7T22:30:00Z", None),
+        ("2023-W17-8T22:30:00Z", None),
+        ("2023-366T22:30:00Z", None),
+        ("2023-000T22:30:00Z", None),
+        ("2023-117T22:30:00", None),
         ("2023-0427T22:30:00Z", None),
         ("20230427T226000Z", None),
         ("2023-02-29T10:00:00Z", None),
