@@ -34,6 +34,9 @@ KEPT_VERSIONS = 20
 # A merge into at most this many shards lets every task write to each, which saves a shuffle.
 FEW_SHARDS = 32
 
+FILE_MEMORY_SETTING = "spark.feedmill.rememberFilesDays"
+DEFAULT_FILE_MEMORY_DAYS = 36_500
+
 
 class SchemaMismatchError(ValueError):
     """A table, or the rows offered to it, don't have the declared columns."""
@@ -92,10 +95,14 @@ def stream_table(
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that follows every file that appears below a path."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    # Spark would otherwise skip a new file that is dated a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    """A reader that follows every file that appears below a path.
+
+    It remembers the name of each file, so that one with an old date is read too. A stream that runs
+    for months can bound this memory with FILE_MEMORY_SETTING. It then forgets, and skips, files
+    that are dated more than that many days before the newest.
+    """
+    days = int(spark.conf.get(FILE_MEMORY_SETTING, None) or DEFAULT_FILE_MEMORY_DAYS)
+    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", f"{days}d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader
