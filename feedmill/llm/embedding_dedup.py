@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from feedmill.llm.links import LINK_SUMMARY, collapse_copies, link_classes, summarise_links
 from feedmill.llm.pruned_graph import pair_cosines, range_search, robust_prune
 from feedmill.llm.ragged import from_lists, offsets_of, owners_of, to_lists
-from feedmill.llm.tasks import Batches, map_batches, map_groups
+from feedmill.llm.tasks import MEGABYTE, map_cogroups, map_groups
 from feedmill.llm.vector_cells import assign_cells, unit_vectors, with_cell_sizes
-from feedmill.operators.evaluation import Measured, materialize
+from feedmill.operators.evaluation import Measured, materialize, measure
+from feedmill.operators.joins import lookup
 
 _ADJACENCY = "id bigint, neighbours array<bigint>"
-_ROWS_PER_AUDIT_BLOCK = 1024
+_NEAR_COUNTS = "id bigint, copies bigint, near bigint"
+_BYTES_PER_AUDIT_BLOCK = 8 * MEGABYTE
+_ROWS_PER_PRODUCT = 512
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,12 @@ class GraphSearch:
     """Links vectors whose cosine is at least `threshold`.
 
     A vector lies in `overlap` clusters, a split has at most `fanout` centroids, and a shard holds
-    about `shard_size` vectors at most. See `pruned_graph` for `degree`, `slack` and `beam`. The
-    audit compares about `audit_size` vectors with all others; the search is made up to `attempts`
-    times until it finds the share `recall` of their links.
+    about `shard_size` vectors at most. See `pruned_graph` for `degree`, `slack` and `beam`.
+
+    The audit compares the share `audit_share` of the vectors, and no fewer than about `audit_size`,
+    with all others. It doubles until `audit_linked` of its vectors have links or it covers all, so
+    on a table with few links it compares every pair. The search is made up to `attempts` times
+    until it finds the share `recall` of the audited links.
     """
 
     threshold: float = 0.9
@@ -48,6 +54,8 @@ class GraphSearch:
     beam: int = 12
     audit_size: int = 4000
     attempts: int = 5
+    audit_share: float = 0.05
+    audit_linked: int = 1000
 
 
 def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
@@ -156,43 +164,74 @@ def _meet_earlier(tile: pa.Table) -> np.ndarray:
     return lies_in @ lies_in.T > 0
 
 
-def _exact_links(originals: Measured, search: GraphSearch) -> DataFrame:
-    """The audited vectors that have any links, with their `exact` number by brute force."""
-    drawn = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(max(originals.row_count, 1)))
-    audited = originals.rows.where(drawn < search.audit_size).toArrow()
-
-    def count(batches: Batches) -> Batches:
-        lengths = pc.list_value_length(audited["vector"]).to_numpy()
-        probes = {
-            length: unit_vectors(audited["vector"].filter(lengths == length))
-            for length in set(lengths)
-        }
-        links = np.zeros(len(audited), np.int64)
-        for batch in batches:
-            for length, vectors in probes.items():
-                alike = batch.filter(pc.equal(pc.list_value_length(batch["vector"]), length))
-                for start in range(0, len(alike), _ROWS_PER_AUDIT_BLOCK):
-                    block = alike[start : start + _ROWS_PER_AUDIT_BLOCK]
-                    near = vectors @ unit_vectors(block["vector"]).T >= search.threshold
-                    links[lengths == length] += near @ block["copies"].to_numpy()
-        counted = audited.select(["id", "copies"]).append_column("near", [links])
-        yield from counted.filter(links > 0).to_batches()
-
-    exact = (
-        map_batches(originals.rows, count, "id bigint, copies bigint, near bigint")
-        .groupBy("id")
-        .agg((F.sum("near") - F.first("copies")).alias("exact"))
+def _exact_links(originals: Measured, search: GraphSearch) -> Measured:
+    """The audited vectors that have any links, with their `exact` number by brute force.
+
+    There are none only if every vector was audited and the whole table has no link.
+    """
+    total = originals.row_count
+    drawn = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(max(total, 1)))
+    size = max(search.audit_size, math.ceil(search.audit_share * total), 1)
+    exact = materialize(_count_links(originals.rows.where(drawn < size), originals, search))
+    while exact.row_count < max(search.audit_linked, 1) and size < total:
+        further = originals.rows.where(drawn.between(size, 2 * size - 1))
+        exact = materialize(exact.rows.unionByName(_count_links(further, originals, search)))
+        size *= 2
+    return exact
+
+
+def _count_links(audited: DataFrame, originals: Measured, search: GraphSearch) -> DataFrame:
+    """Compare every block of the `audited` vectors with every block of the `originals`."""
+    audited_blocks = measure(audited).byte_count // _BYTES_PER_AUDIT_BLOCK + 1
+    cores = audited.sparkSession.sparkContext.defaultParallelism
+    all_blocks = max(originals.byte_count // _BYTES_PER_AUDIT_BLOCK + 1, cores // audited_blocks)
+    blocks = {"row": audited_blocks, "column": all_blocks}
+
+    def tiled(vectors: DataFrame, own: str, met: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int")
+        others = F.explode(F.sequence(F.lit(0), F.lit(blocks[met] - 1)))
+        # Aliases keep the two sides apart, as both come from one table.
+        columns = (F.col(name).alias(name) for name in ("id", "copies", "vector"))
+        return vectors.select(*columns, block.alias(own), others.alias(met))
+
+    counts = map_cogroups(
+        tiled(audited, "row", "column"),
+        tiled(originals.rows, "column", "row"),
+        list(blocks),
+        partial(_count_near, search.threshold),
+        _NEAR_COUNTS,
     )
-    return materialize(exact.where(F.col("exact") > 0)).rows
+    exact = counts.groupBy("id").agg((F.sum("near") - F.first("copies")).alias("exact"))
+    return exact.where(F.col("exact") > 0)
 
 
-def _audit(exact: DataFrame, summaries: DataFrame) -> float:
+def _count_near(threshold: float, audited: pa.Table, others: pa.Table) -> pa.Table:
+    """How many of the `others`, with their copies, lie within range of each audited vector."""
+    lengths, other_lengths = (
+        pc.list_value_length(side["vector"]).to_numpy() for side in (audited, others)
+    )
+    counts = np.zeros(len(audited), np.int64)
+    for length in np.intersect1d(lengths, other_lengths):
+        rows, alike = np.flatnonzero(lengths == length), others.filter(other_lengths == length)
+        probes = unit_vectors(audited["vector"].take(rows))
+        for start in range(0, len(alike), _ROWS_PER_PRODUCT):
+            block = alike[start : start + _ROWS_PER_PRODUCT]
+            near = probes @ unit_vectors(block["vector"]).T >= threshold
+            linked = near.any(axis=1)
+            counts[rows[linked]] += near[linked] @ block["copies"].to_numpy()
+    return audited.select(["id", "copies"]).append_column("near", [counts]).filter(counts > 0)
+
+
+def _audit(exact: Measured, summaries: DataFrame) -> float:
     """The lower of the recall over all audited links and the mean recall per audited vector."""
+    if not exact.row_count:
+        # Every pair has been compared, and there is no link to miss.
+        return 1.0
     found = (
-        summaries.join(F.broadcast(exact), "id", "left_semi")
+        lookup(summaries, exact, ["id"], "left_semi")
         .groupBy("id")
         .agg(F.sum("n_links").alias("found"))
     )
     hits = F.least(F.zeroifnull("found"), "exact")
     recall = F.least(F.sum(hits) / F.sum("exact"), F.avg(hits / F.col("exact")))
-    return exact.join(found, "id", "left").agg(F.coalesce(recall, F.lit(1.0))).first()[0]
+    return exact.rows.join(found, "id", "left").agg(recall).first()[0]

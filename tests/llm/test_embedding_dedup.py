@@ -9,6 +9,7 @@ import pytest
 from feedmill.llm import embedding_dedup
 from feedmill.llm.embedding_dedup import GraphSearch, embedding_duplicates
 from feedmill.llm.pruned_graph import range_search, robust_prune
+from feedmill.operators.evaluation import materialize
 from tests.helpers import bag, dicts, frame
 from tests.llm.corpus import classes_of, with_clashing_columns
 
@@ -24,6 +25,16 @@ def planted_vectors(singles: int, crowd: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def rare_twins(singles: int, twins: int) -> np.ndarray:
+    """Random unit vectors, followed by a twin at a cosine of 0.905 for each of the first few."""
+    random = np.random.default_rng(2)
+    alone, aside = random.normal(size=(singles, 64)), random.normal(size=(twins, 64))
+    alone /= np.linalg.norm(alone, axis=1, keepdims=True)
+    aside -= (aside * alone[:twins]).sum(axis=1, keepdims=True) * alone[:twins]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.vstack([alone, 0.905 * alone[:twins] + math.sqrt(1 - 0.905**2) * aside])
+
+
 def embeddings(spark, rows):
     return with_clashing_columns(frame(spark, rows, "vec_id bigint, embedding array<double>"))
 
@@ -61,6 +72,22 @@ def test_a_low_recall_is_noticed_and_mended(spark, monkeypatch):
     assert np.mean(recalls) >= 0.9
 
 
+def test_rare_links_outside_the_first_audit_are_not_lost(spark):
+    rows = list(enumerate(rare_twins(1_000, 19).tolist()))
+    search = GraphSearch(shard_size=150, overlap=1, audit_size=1)
+    found = dicts(embedding_duplicates(embeddings(spark, rows), search))
+    dropped = {row["vec_id"]: row["component_id"] for row in found if not row["kept"]}
+    assert dropped == {1_000 + twin: twin for twin in range(19)}
+
+
+def test_the_audit_grows_with_the_table_and_counts_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BYTES_PER_AUDIT_BLOCK", 60_000)
+    rows = [(key, 2, vector) for key, vector in enumerate(rare_twins(1_000, 1_000).tolist())]
+    originals = materialize(frame(spark, rows, "id bigint, copies bigint, vector array<double>"))
+    exact = embedding_dedup._exact_links(originals, GraphSearch(audit_size=5, audit_linked=1))
+    assert 70 < exact.row_count < 130 and bag(exact.rows, "exact") == {(2,): exact.row_count}
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     angle = math.acos(0.9)
