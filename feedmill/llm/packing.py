@@ -6,6 +6,7 @@ first, each document goes to the cheapest sequence that still has room for it.
 """
 
 import heapq
+import math
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -14,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmill.llm.ragged import offsets_of, to_binaries
-from feedmill.llm.tasks import MEGABYTE, Batches, ids_and_texts, map_batches, text_batches
+from feedmill.llm.tasks import MEGABYTE, Batches, ids_and_texts, map_batches
 from feedmill.llm.tokenizing import worker_encoder
+from feedmill.operators.evaluation import measure
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -51,9 +54,9 @@ def pack_documents(
     holds a piece's as little-endian unsigned 32-bit integers. Offsets in a sequence are gapless
     from 0; sequence ids are unique but not consecutive.
 
-    Nothing is shuffled. Each task packs its documents in pools of `pool_bytes` of text, and a pool
-    fills the least possible number of sequences, so it wastes less than one. To mix sources within
-    sequences, repartition the documents first.
+    The documents are read twice, to measure them and to deal them by length into pools of about
+    `pool_bytes`. Every pool so gets a like mix, wherever the long documents lie. A pool fills the
+    least possible number of sequences, so it wastes less than one.
 
     A null or empty text is the single id `end_id`. Null ids and repeated rows are packed like any
     other row. Documents of equal length are placed in the order of their ids.
@@ -64,7 +67,8 @@ def pack_documents(
 
     def pack(batches: Batches) -> Batches:
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        for pool in text_batches(batches, pool_bytes):
+        if held := list(batches):
+            pool = pa.concat_batches(held)
             ids, offsets = worker_encoder(definition).encode(pool["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             # In this order the pieces are consecutive slices of `ids`.
@@ -82,11 +86,24 @@ def pack_documents(
                     "cost": training_cost(length, break_even),
                 }
             )
-            first_sequence += sequence.max() + 1
 
-    # Sorted, a task's documents form the same pools on a retry, in whatever order they arrive.
-    ordered = ids_and_texts(documents).sortWithinPartitions("doc_id", "text")
-    return map_batches(ordered, pack, PIECES)
+    # Sorted, a pool is packed alike on a retry, in whatever order its documents arrive.
+    pools = _deal_by_length(ids_and_texts(documents), pool_bytes)
+    return map_batches(pools.sortWithinPartitions("doc_id", "text"), pack, PIECES)
+
+
+def _deal_by_length(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """One partition per pool. Each task deals its texts out like cards, longest first."""
+    pools = max(math.ceil(measure(texts).byte_count / pool_bytes), 1)
+    ranked = texts.sortWithinPartitions(F.octet_length("text").desc(), "doc_id", "text")
+    # Every lap starts at another pool, so that none always gets the longest text of a lap.
+    seat = F.col("rank") % pools
+    pool = (seat + F.pmod(F.xxhash64(F.col("rank") - seat), F.lit(pools))) % pools
+    return (
+        ranked.withColumn("rank", F.monotonically_increasing_id())
+        .repartitionById(pools, pool.cast("int"))
+        .drop("rank")
+    )
 
 
 def training_cost[N: (int, np.ndarray)](length: N, break_even: float) -> N:

@@ -66,6 +66,18 @@ def test_costs_are_more_even_than_when_filling_in_order():
     assert np.std(list(balanced.values())) < in_order.std() / 5
 
 
+def test_long_documents_that_lie_together_are_spread_over_all_pools(spark):
+    texts = [prose(seed, 150 if seed < 100 else 8) for seed in range(2_000)]
+    rows, path = documents(spark, list(enumerate(texts))), tokenizer_file("word_bpe_49k.json")
+    pool_bytes = sum(map(len, texts)) // 3
+    cost, filled = Counter(), Counter()
+    for piece in dicts(pack_documents(rows, path, 2, break_even=100, pool_bytes=pool_bytes)):
+        cost[piece["sequence_id"]] += piece["cost"]
+        filled[piece["sequence_id"]] += piece["length"]
+    per_token = np.array([cost[sequence] / filled[sequence] for sequence in cost])
+    assert per_token.std() < 0.15 * per_token.mean()
+
+
 def test_every_id_lies_in_exactly_one_piece(spark):
     path = tokenizer_file("word_bpe_49k.json")
     rows = with_odd_rows([*(prose(seed, 7 * seed + 1) for seed in range(60)), prose(0, 100_000)])
