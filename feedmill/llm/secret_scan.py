@@ -34,9 +34,6 @@ PATTERN_KINDS = {
     "hex": (re.compile("([0-9a-f]{16,})"), 16),
 }
 
-# How many times text is decoded in search of the secrets inside it.
-ENCODING_LAYERS = 3
-
 _ARMOUR = re.compile(
     r"-----BEGIN [A-Z0-9 ]+-----((?:(?!-----[BE]).)*+)-----END [A-Z0-9 ]+-----", re.DOTALL
 )
@@ -91,7 +88,7 @@ def redact_secrets(
     return documents.withColumns(changes)
 
 
-def find_secrets(text: str, layers: int = ENCODING_LAYERS) -> list[Span]:
+def find_secrets(text: str) -> list[Span]:
     """The secrets by start; at equal starts `assign`, `access`, `hex`, then the confirmed kinds."""
     spans = [
         Span(kind, *match.span(1))
@@ -100,14 +97,14 @@ def find_secrets(text: str, layers: int = ENCODING_LAYERS) -> list[Span]:
         if len(match[1]) >= least
     ]
     covered = 0
-    for span in sorted(_confirmed(text, layers), key=lambda span: (span.start, -span.end)):
+    for span in sorted(_confirmed(text), key=lambda span: (span.start, -span.end)):
         if span.end > covered:
             spans.append(span)
             covered = span.end
     return sorted(spans, key=lambda span: span.start)
 
 
-def _confirmed(text: str, layers: int) -> Iterator[Span]:
+def _confirmed(text: str) -> Iterator[Span]:
     for match in _ARMOUR.finditer(text):
         if kind := _armoured_kind(match[1]):
             yield Span(kind, *match.span())
@@ -116,7 +113,7 @@ def _confirmed(text: str, layers: int) -> Iterator[Span]:
             yield Span("signed_token", *match.span())
     for pattern, decode in ((_BASE64, decode_base64), (_HEX, bytes.fromhex)):
         for match in pattern.finditer(text):
-            if kind := _decoded_kind(decode(_LINE_BREAK.sub("", match[0])), layers):
+            if kind := _decoded_kind(decode(_LINE_BREAK.sub("", match[0]))):
                 yield Span(kind, *match.span())
 
 
@@ -130,10 +127,11 @@ def _armoured_kind(body: str) -> str | None:
     return private_key_kind(data)
 
 
-def _decoded_kind(data: bytes, layers: int) -> str | None:
+def _decoded_kind(data: bytes) -> str | None:
     if kind := private_key_kind(data):
         return kind
-    inner = find_secrets(data.decode(errors="replace"), layers - 1) if layers else []
+    # Each layer is at least a quarter shorter than the one around it, so this ends by itself.
+    inner = find_secrets(data.decode(errors="replace"))
     # Encoded hex digits alone are mostly digests.
     return "encoded_secret" if any(span.kind != "hex" for span in inner) else None
 
