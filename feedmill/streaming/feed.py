@@ -1,13 +1,13 @@
 """Jobs that filter the live feed and show or publish what passes."""
 
-import math
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.json_writing import tweet_json
 from feedmill.functions.text import distinct_tokens
-from feedmill.operators.evaluation import cached, materialize, measure, spread_over_cores
+from feedmill.operators.evaluation import cached, materialize, spread_over_cores
 from feedmill.operators.matching import (
     compile_expressions,
     expression_index,
@@ -28,6 +28,7 @@ from feedmill.schemas import (
     STRING,
     columns,
 )
+from feedmill.sources.storage import Location, draft_folder
 from feedmill.sources.tables import AppendTable, SnapshotTable, read_table, stream_table
 from feedmill.sources.topics import open_topic, publish_by_rule, read_by_rule
 from feedmill.streaming.running import StreamJob, StreamRun
@@ -35,27 +36,27 @@ from feedmill.streaming.running import StreamJob, StreamRun
 MATCHED_TWEET = columns(columns(response_id=BIGINT), FEED_TWEET)
 REJECTED_RULE = columns(RULE_EXPRESSION, reason=STRING)
 
-_PRINTED_BYTES_AT_ONCE = 16 * 2**20
-
 
 def watch_feed(
     spark: SparkSession, feed: str, keyword: str, run: StreamRun, table: str | None = None
 ) -> StreamJob:
     """Print every tweet that matches `keyword`, which may be any rule expression, as a JSON line.
 
-    The lines reach the console a few megabytes at a time, however large a batch is. The matches
-    are also appended to `table` if one is given.
+    The tasks print, so on a cluster the lines reach the executors' consoles. They also store each
+    batch's lines below `matches` in the checkpoint, and the caller's console shows that folder and
+    its count. The matches are also appended to `table` if one is given.
     """
     matches = rule_matches(stream_feed(spark, feed, run), keyword).select(
         "response_id", *(f"data.{name}" for name in FEED_TWEET.names)
     )
     kept = AppendTable(spark, table, MATCHED_TWEET).create_if_absent() if table else None
+    output = Location(spark, f"{run.checkpoint}/matches")
 
     def write(batch: DataFrame, load: str) -> None:
         with cached(batch) as tweets:
             if kept:
                 kept.append(tweets, load)
-            _print_lines(tweets.select(tweet_json(F.struct(*FEED_TWEET.names)).alias("line")))
+            _write_lines(tweets.select(tweet_json(F.struct(*FEED_TWEET.names))), output, load)
 
     return StreamJob(matches, write, run)
 
@@ -141,11 +142,22 @@ def stream_feed(spark: SparkSession, feed: str, run: StreamRun) -> DataFrame:
     return stream_table(spark, feed, FEED_RESPONSE, run.batch_limit)
 
 
-def _print_lines(lines: DataFrame) -> None:
-    portions = math.ceil(measure(lines).byte_count / _PRINTED_BYTES_AT_ONCE)
-    if portions:
-        for (line,) in lines.repartition(portions).toLocalIterator():
-            print(line)
+def _write_lines(lines: DataFrame, output: Location, load: str) -> None:
+    """Print a batch's lines from the tasks, and store them once however often it is replayed."""
+
+    def show(rows: Iterable[Row]) -> None:
+        for (line,) in rows:
+            # One write with its line break, as several tasks share a console.
+            print(f"{line}\n", end="", flush=True)
+
+    if count := lines.count():
+        folder = output / f"load={load}"
+        if not folder.exists():
+            with draft_folder(output) as draft:
+                lines.write.text(f"{draft.path}/lines")
+                draft.publish("lines", folder)
+        lines.foreachPartition(show)
+        print(f"{count} matching tweets in {folder.path}", flush=True)
 
 
 def _tweets(responses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import replace
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -360,25 +361,43 @@ def test_a_second_export_appends_and_strict_mode_writes_nothing(spark, tmp_path)
     assert bag(read_table(spark, aside, DEAD_LETTER), "payload", "reason") == {(b"{", "corrupt"): 2}
 
 
-def test_watching_prints_each_match_and_skips_keep_alives(spark, tmp_path, capsys):
+def watched_ids(console: str) -> list[str]:
+    """The tweet ids in the folders that the console names, after checking the counts it gives."""
+    ids = []
+    for report in console.splitlines():
+        count, folder = report.split(" matching tweets in ")
+        lines = b"".join(part.read_bytes() for part in Path(folder).glob("part-*")).splitlines()
+        assert len(lines) == int(count)
+        ids += [json.loads(line)["id"] for line in lines]
+    return ids
+
+
+def test_watching_writes_each_match_and_skips_keep_alives(spark, tmp_path, capsys):
     keep_alive = {**response(3, 0, None), "data": None}
     rows = [response(1, 0, "#Cloud, rain"), response(2, 0, "cloudy rain"), keep_alive]
     write_rows(tmp_path / "feed" / "1.parquet", rows, FEED_RESPONSE)
     run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
     feed.watch_feed(spark, f"{tmp_path}/feed", "RAIN cloud", run).wait()
-    assert [json.loads(line)["id"] for line in capsys.readouterr().out.splitlines()] == ["1"]
+    assert watched_ids(capsys.readouterr().out) == ["1"]
 
 
 @pytest.mark.parametrize("with_table", [False, True])
-def test_watching_prints_a_large_batch_whole(spark, tmp_path, capsys, monkeypatch, with_table):
-    monkeypatch.setattr(feed, "_PRINTED_BYTES_AT_ONCE", 50_000)
+def test_watching_writes_a_large_batch_whole(spark, tmp_path, capsys, monkeypatch, with_table):
+    # The lines have to be written by the tasks, without being fetched.
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", None)
     rows = [response(number, 0, "cloud") for number in range(1_000)]
     write_rows(tmp_path / "feed" / "1.parquet", rows, FEED_RESPONSE)
     run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
     table = f"{tmp_path}/table" if with_table else None
     feed.watch_feed(spark, f"{tmp_path}/feed", "cloud", run, table).wait()
-    printed = [int(json.loads(line)["id"]) for line in capsys.readouterr().out.splitlines()]
-    assert sorted(printed) == list(range(1_000))
+    assert sorted(map(int, watched_ids(capsys.readouterr().out))) == list(range(1_000))
+
+
+def test_a_replayed_batch_of_watched_tweets_is_stored_once(spark, tmp_path):
+    lines = frame(spark, [('{"id": "1"}',)], "line string")
+    for _ in range(2):
+        feed._write_lines(lines, Location(spark, f"{tmp_path}/matches"), "first")
+    assert spark.read.text(f"{tmp_path}/matches").count() == 1
 
 
 def test_each_rule_folder_is_a_topic_and_new_rules_need_no_restart(spark, tmp_path):
