@@ -4,6 +4,7 @@ Vectors are dealt into overlapping clusters, and a crowded cluster into several
 builds a graph, and every vector's edges from all its shards are united. Each vector then searches
 every shard of its clusters. What it finds is verified in double precision, and the recall is
 audited by brute force; if it falls short, all is done again with more overlap and a wider beam.
+No edge is followed out of a shard, so only more overlap reaches a pair without a common cluster.
 """
 
 import math
