@@ -1,7 +1,7 @@
 """Finding and redacting secrets in whole texts.
 
-Three kinds are reported on their pattern alone: `assign` (the value given to a name such as
-`password`), `access` (an access key id) and `hex` (a long run of hex digits). Anything else is only
+Three kinds are reported on their pattern alone: `assign` (a name such as `password` with the value
+given to it), `access` (an access key id) and `hex` (a long run of hex digits). All else is only
 a candidate until it has been decoded and its structure parsed: armoured blocks, base64 and hex
 that hold a private key, signed web tokens, and encoded text that itself holds a secret.
 
@@ -70,7 +70,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 def redact_secrets(
     documents: DataFrame, mark: str = "[REDACTED]", length_column: str | None = None
 ) -> DataFrame:
-    """All rows and columns, with `mark` in place of each secret.
+    """All rows and columns, with `mark` in place of each secret. An assignment keeps its name.
 
     Where a text changes, `length_column` is set to its new length. Other rows stay as they are.
     """
@@ -88,10 +88,13 @@ def redact_secrets(
     return documents.withColumns(changes)
 
 
-def find_secrets(text: str) -> list[Span]:
-    """The secrets by start; at equal starts `assign`, `access`, `hex`, then the confirmed kinds."""
+def find_secrets(text: str, values_only: bool = False) -> list[Span]:
+    """The secrets by start; at equal starts `assign`, `access`, `hex`, then the confirmed kinds.
+
+    An `assign` span starts at the name, or with `values_only` at the value.
+    """
     spans = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(1 if values_only else 0))
         for kind, (pattern, least) in PATTERN_KINDS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -139,7 +142,7 @@ def _decoded_kind(data: bytes) -> str | None:
 def _redact(text: str, mark: str) -> str | None:
     """`text` with one mark for each run of overlapping secrets, or None if it has none."""
     kept, done = [], 0
-    for span in find_secrets(text):
+    for span in find_secrets(text, values_only=True):
         if span.start >= done:
             kept.append(text[done : span.start])
         done = max(done, span.end)
