@@ -5,19 +5,27 @@ allocation, needs no iteration per document, so every step can afford to read al
 
 Documents are given as `uses`: one row per `document` and `term`. The model is a table with a row
 per term, so the vocabulary may be of any size. Only figures per theme are collected.
+
+The documents are dealt into blocks once, and stay there. In each step a block is sent the model's
+rows for its terms and answers with one row for each, so no figures per document are ever shuffled.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmill.operators.evaluation import Measured, materialize
 from feedmill.operators.joins import lookup
 from feedmill.operators.ordering import top_per_group
+from feedmill.sources.shipping import ship_package
 
 # From a random start, some themes come out fused and others split. So the search runs with this
 # many times the themes asked for, and the closest ones are then merged.
@@ -27,6 +35,18 @@ SEARCH_STEPS = 7
 # Every theme is credited with this much use of every term.
 SMOOTHING = 0.1
 
+# A task holds one block at a time. The larger they are, the fewer need a copy of a term's row.
+USES_PER_BLOCK = 2_000_000
+DOCUMENTS_SCORED_AT_ONCE = 20_000
+
+
+class Blocks(NamedTuple):
+    """The `documents`, each with its `block` and `terms`, and one row per `block` and `term`."""
+
+    block_count: int
+    documents: DataFrame
+    terms: DataFrame
+
 
 class Mixture(NamedTuple):
     """Per `term`, how often each theme is expected to use it: one column for each of `themes`."""
@@ -47,7 +67,28 @@ class Mixture(NamedTuple):
         return uses + SMOOTHING * self.table.row_count
 
 
-def fit_mixture(uses: DataFrame, themes: int, seed: int) -> Mixture:
+@contextmanager
+def in_blocks(uses: Measured) -> Iterator[Blocks]:
+    """Yield the documents in blocks of like size, which executors keep and recompute if lost."""
+    cores = uses.rows.sparkSession.sparkContext.defaultParallelism
+    count = max(cores, math.ceil(uses.row_count / USES_PER_BLOCK))
+    documents = (
+        uses.rows.withColumn("block", F.pmod(F.xxhash64("document"), F.lit(count)).cast("int"))
+        .repartitionById(count, "block")
+        .groupBy("block", *uses.rows.drop("term").columns)
+        .agg(F.collect_list("term").alias("terms"))
+        # Unlike a written table, the cache remembers that its rows are dealt and sorted by block.
+        .sortWithinPartitions("block")
+        .persist()
+    )
+    try:
+        terms = documents.select("block", F.explode("terms").alias("term")).distinct()
+        yield Blocks(count, documents, materialize(terms).rows)
+    finally:
+        documents.unpersist()
+
+
+def fit_mixture(blocks: Blocks, themes: int, seed: int) -> Mixture:
     """A model of the documents, of which there must be some, with its largest theme first."""
 
     def random_weight(theme: int) -> Column:
@@ -55,18 +96,24 @@ def fit_mixture(uses: DataFrame, themes: int, seed: int) -> Mixture:
         return -F.log((drawn + 0.5) / 2**30)
 
     weights = [random_weight(theme) for theme in range(SURPLUS * themes)]
-    model = _stored(uses.select("term").distinct().select("term", *weights))
+    model = _stored(blocks.terms.select("term").distinct().select("term", *weights))
     for _ in range(SEARCH_STEPS):
-        model = _expected_uses(uses, model)
-    model = _expected_uses(uses, _merged(model, _closest_groups(model, themes)))
+        model = _expected_uses(blocks, model)
+    model = _expected_uses(blocks, _merged(model, _closest_groups(model, themes)))
     return model._replace(themes=[model.themes[index] for index in np.argsort(-model.sizes())])
 
 
-def likeliest_themes(uses: DataFrame, model: Mixture) -> DataFrame:
-    """Each document, with all columns of `uses` but `term`, and the number of its `theme`."""
-    scores = F.array(*model.themes)
-    theme = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-    return _scores(uses, model).withColumn("theme", theme).drop("terms", *model.themes)
+def likeliest_themes(blocks: Blocks, model: Mixture) -> DataFrame:
+    """Each fitted document, with all columns of its uses but `term`, and its `theme`'s number."""
+    sizes = model.sizes()
+
+    def choose(documents: pa.Table, weights: pa.Table) -> pa.Table:
+        best = [scores.argmax(axis=0) for scores, _, _ in _scores(documents, weights, sizes)]
+        themes = pa.array(np.concatenate(best), pa.int32())
+        return documents.drop_columns(["block", "terms"]).append_column("theme", themes)
+
+    schema = StructType(list(blocks.documents.drop("block", "terms").schema))
+    return _for_each_block(blocks, model, choose, schema.add("theme", "integer"))
 
 
 def theme_labels(model: Mixture, terms: int) -> DataFrame:
@@ -85,33 +132,55 @@ def _stored(weights: DataFrame) -> Mixture:
     return Mixture(materialize(weights.toDF("term", *themes), **totals), themes)
 
 
-def _scores(uses: DataFrame, model: Mixture) -> DataFrame:
-    """Each document with its `terms` and, per theme, its log probability plus a constant."""
-    logs = model.table.rows.selectExpr("term", *model.for_each(f"ln({{theme}} + {SMOOTHING}D)"))
-    # As one array, the sizes stay out of the generated code, which all steps can then share.
-    log_sizes = ", ".join(f"{size}D" for size in np.log(model.sizes()))
-    offsets = F.transform(F.expr(f"array({log_sizes})"), lambda size: size * (1 - F.size("terms")))
-    document = [name for name in uses.columns if name != "term"]
-    return (
-        lookup(uses, model.table._replace(rows=logs), ["term"])
-        .groupBy(*document)
-        .agg(F.collect_list("term").alias("terms"), *map(F.expr, model.for_each("sum({theme})")))
-        .withColumn("offsets", offsets)
-        .selectExpr(*document, "terms", *model.for_each("{theme} + offsets[{number}]"))
-    )
-
-
-def _expected_uses(uses: DataFrame, model: Mixture) -> Mixture:
+def _for_each_block(
+    blocks: Blocks,
+    model: Mixture,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Apply `work` to each block's documents and to the model's rows for their terms."""
+    ship_package(blocks.documents.sparkSession)
+    weights = lookup(blocks.terms, model.table, ["term"]).select("block", "term", *model.themes)
+    dealt = weights.repartitionById(blocks.block_count, "block")
+    pairs = blocks.documents.groupBy("block").cogroup(dealt.groupBy("block"))
+    return pairs.applyInArrow(work, schema)
+
+
+def _scores(
+    documents: pa.Table, weights: pa.Table, sizes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each run of a block's documents: their log probabilities plus a constant, by theme.
+
+    With these come, for each use, its document's place in the run and its term's row in `weights`.
+    """
+    themes = weights.drop_columns(["block", "term"]).columns
+    logs = [np.log(theme.to_numpy() + SMOOTHING) for theme in themes]
+    all_lengths = pc.list_value_length(documents["terms"]).to_numpy()
+    all_rows = pc.index_in(pc.list_flatten(documents["terms"]), weights["term"])
+    rows_left = all_rows.cast(pa.int64()).to_numpy()
+    for first in range(0, len(documents), DOCUMENTS_SCORED_AT_ONCE):
+        lengths = all_lengths[first : first + DOCUMENTS_SCORED_AT_ONCE]
+        places = np.repeat(np.arange(len(lengths)), lengths)
+        rows, rows_left = np.split(rows_left, [len(places)])
+        sums = np.array([np.bincount(places, log[rows]) for log in logs])
+        yield sums + np.outer(np.log(sizes), 1 - lengths), places, rows
+
+
+def _expected_uses(blocks: Blocks, model: Mixture) -> Mixture:
     """One step: share out each document's terms among the themes."""
-    shares = (
-        _scores(uses.select("document", "term"), model)
-        .selectExpr("*", f"greatest({', '.join(model.themes)}, double('-inf')) AS best")
-        .selectExpr("terms", *model.for_each("exp({theme} - best)"))
-        .selectExpr("*", f"{' + '.join(model.themes)} AS total")
-        .selectExpr("terms", *model.for_each("{theme} / total"))
-        .withColumn("term", F.explode("terms"))
-    )
-    return _stored(shares.groupBy("term").sum(*model.themes))
+    sizes, columns = model.sizes(), ["term", *model.themes]
+
+    def share_out(documents: pa.Table, weights: pa.Table) -> pa.Table:
+        expected = np.zeros((len(sizes), len(weights)))
+        for scores, places, rows in _scores(documents, weights, sizes):
+            odds = np.exp(scores - scores.max(axis=0))
+            for of_theme, shares in zip(expected, odds / odds.sum(axis=0)):
+                of_theme += np.bincount(rows, shares[places], len(weights))
+        return pa.table([weights["term"], *expected], names=columns)
+
+    bare = blocks._replace(documents=blocks.documents.select("block", "terms"))
+    parts = _for_each_block(bare, model, share_out, model.table.rows.select(*columns).schema)
+    return _stored(parts.groupBy("term").sum(*model.themes))
 
 
 def _merged(model: Mixture, groups: list[list[str]]) -> Mixture:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import distinct_tokens
 from feedmill.functions.times import utc_day
-from feedmill.models.term_mixture import fit_mixture, likeliest_themes, theme_labels
+from feedmill.models.term_mixture import fit_mixture, in_blocks, likeliest_themes, theme_labels
 from feedmill.operators.evaluation import Measured, materialize, measure
 from feedmill.operators.joins import lookup
 
@@ -95,8 +95,9 @@ def _theme_counts(
 ) -> DataFrame:
     """Fit the model, and count by day and theme the documents that have a term of it."""
     all_uses = documents.select("document", "created_day", F.explode("terms").alias("term"))
-    uses = materialize(lookup(all_uses, vocabulary, ["term"], "left_semi")).rows
-    model = fit_mixture(uses, themes, seed)
-    counts = likeliest_themes(uses, model).groupBy("created_day", "theme").count()
-    labelled = counts.join(theme_labels(model, label_terms), "theme")
-    return materialize(labelled.select("created_day", "theme", "label", "count")).rows
+    uses = materialize(lookup(all_uses, vocabulary, ["term"], "left_semi"))
+    with in_blocks(uses) as blocks:
+        model = fit_mixture(blocks, themes, seed)
+        counts = likeliest_themes(blocks, model).groupBy("created_day", "theme").count()
+        labelled = counts.join(theme_labels(model, label_terms), "theme")
+        return materialize(labelled.select("created_day", "theme", "label", "count")).rows

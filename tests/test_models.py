@@ -2,16 +2,20 @@
 
 import datetime
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.models import term_mixture
 from feedmill.models.source_classifier import predict_sources, train_source_model
 from feedmill.models.symbol_peers import cluster_symbols, return_profiles
 from feedmill.models.themes import daily_themes
 from feedmill.models.volume_forecast import forecast_volume
+from feedmill.operators.evaluation import materialize
 from feedmill.plans import archive, prices
 from feedmill.plans.catalog import plan_sql
 from feedmill.plans.inputs import ARCHIVE, QUOTES
@@ -168,6 +172,45 @@ def test_a_small_theme_is_found_beside_thousands_of_commoner_terms(spark):
     assert all(term.startswith("rare") for term in small["top_terms"].split())
 
 
+def test_no_fitting_step_shuffles_the_tweets(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows, **totals):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(rows, **totals)
+
+    monkeypatch.setattr(term_mixture, "materialize", explained)
+    rows = [{"id": number, "text": f"a{number % 20} b{number % 30}"} for number in range(300)]
+    daily_themes(frame(spark, rows, RAW_TWEET), themes=2)
+
+    assert not any("hashpartitioning(document" in plan for plan in plans)
+    ways_to_the_tweets = re.findall("CoGroups(.*?)InMemoryTableScan", "".join(plans), re.DOTALL)
+    assert len(ways_to_the_tweets) == term_mixture.SEARCH_STEPS + 1
+    assert not any(re.search("Exchange|Sort", way) for way in ways_to_the_tweets)
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_step_over_blocks_equals_one_over_the_whole_matrix(spark):
+    chance = np.random.default_rng(6)
+    used = chance.random((5 * term_mixture.DOCUMENTS_SCORED_AT_ONCE, 30)) < 0.7 ** np.arange(1, 31)
+    terms, weights = np.array([f"t{number:02}" for number in range(30)]), chance.random((30, 3))
+    smoothed = weights + term_mixture.SMOOTHING
+    odds = smoothed.sum(axis=0) * np.exp(used @ np.log(smoothed / smoothed.sum(axis=0)))
+
+    documents, places = used.nonzero()
+    uses = spark.createDataFrame(pa.table({"document": documents, "term": terms[places]}))
+    model = term_mixture._stored(spark.createDataFrame(pa.table([terms, *weights.T], list("tabc"))))
+    with term_mixture.in_blocks(materialize(uses)) as blocks:
+        stepped = term_mixture._expected_uses(blocks, model).table.rows.toArrow().sort_by("term")
+        chosen = term_mixture.likeliest_themes(blocks, model).toArrow().sort_by("document")
+
+    expected = used.T @ (odds / odds.sum(axis=1, keepdims=True))
+    assert np.array(stepped.columns[1:]).T == pytest.approx(expected, rel=1e-9)
+    assert np.array_equal(chosen["document"], np.unique(documents))
+    assert np.array_equal(chosen["theme"], odds.argmax(axis=1)[np.unique(documents)])
+
+
 def test_theme_shares_account_for_every_tweet(spark, sample_dir):
     tweets = {(row["id"], row["text"]) for row in read_rows(ARCHIVE.path(sample_dir))}
     report = dicts(archive.tweet_topics(spark, sample_dir))
