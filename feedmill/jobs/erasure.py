tweet_erasure: search each table once for the rows to remove

Symptom: Removing erased tweets scanned every table four times, folders without any such tweet included.
Evidence: The rows to remove were worked out once to list the affected folders and again to rewrite them; at 10 times sf0.1 that made eight scans of about 1.1 million rows for the raw and keyed tables.
Fix: One search over each row's distinct ids gives both the id lists to remove and their folders, and the rewrite is an anti-join that opens only those folders. remove_rows now takes the key by which rows are removed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1228 -> 882 s, shuffle 2.71 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 5.19 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 453 -> 419 MB; at 6 GB of input CPU 7564 -> 5248 s, shuffle 50.38 -> 37.39 GB, spill 0.00 -> 0.00 GB, read 49.43 -> 36.17 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 608 -> 671 MB; with hot keys, at 1 GB of input CPU 1039 -> 1124 s, shuffle 2.69 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 5.19 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 453 -> 419 MB.

@@ -37,9 +37,9 @@ def erase_tweets(
         erased = _record_erased_ids(notices, tweet_tables, AppendTable(spark, ledger, ERASED_ID))
         leftovers = []
         for table in tweet_tables:
-            leftovers += remove_rows(spark, table, lambda rows: _mark(rows, _named_ids(), erased))
+            leftovers += remove_rows(spark, table, _named_ids(), lambda rows: _mark(rows, erased))
         for table in dead_letter_tables:
-            leftovers += remove_rows(spark, table, lambda rows: _mark(rows, _spelt_ids(), erased))
+            leftovers += remove_rows(spark, table, _spelt_ids(), lambda rows: _mark(rows, erased))
     if leftovers:
         logger.warning("delete these folders to complete the erasure: %s", ", ".join(leftovers))
     return leftovers
@@ -62,21 +62,22 @@ def _record_erased_ids(notices: DataFrame, tables: Sequence[str], ledger: Append
     return erased
 
 
-def _mark(rows: DataFrame, ids: Column, erased: Measured) -> DataFrame:
-    """Add `is_removed`: whether any of a row's `ids` is erased. Only the ids are exploded."""
-    listed = rows.withColumn("listed_ids", ids)
-    named = listed.select("listed_ids", F.explode("listed_ids").alias("id"))
-    doomed = lookup(named, erased, ["id"], "left_semi").select("listed_ids").distinct()
-    flags = materialize(doomed.withColumn("is_removed", F.lit(True)))
-    return lookup(listed, flags, ["listed_ids"], "left").fillna({"is_removed": False})
+def _mark(rows: DataFrame, erased: Measured) -> DataFrame:
+    """The rows whose `key`, a list of ids, holds an erased one; once for each such id."""
+    return lookup(rows.withColumn("id", F.explode("key")), erased, ["id"], "left_semi")
 
 
 def _named_ids() -> Column:
     history = F.coalesce("edit_history_tweet_ids", F.array().cast("array<bigint>"))
-    return F.array_compact(F.array_append(history, F.col("id")))
+    return _distinct_ids(F.array_append(history, F.col("id")))
 
 
 def _spelt_ids() -> Column:
     text = F.replace(F.decode("payload", "ISO-8859-1"), F.lit("\0"))
     numbers = F.regexp_extract_all(text, F.lit("(?<![0-9])(?:0|[1-9][0-9]*+)(?![0-9])"), 0)
-    return F.array_compact(F.transform(numbers, lambda digits: digits.try_cast("bigint")))
+    return _distinct_ids(F.transform(numbers, lambda digits: digits.try_cast("bigint")))
+
+
+def _distinct_ids(ids: Column) -> Column:
+    """`ids` without nulls and repeats. An edit history usually repeats the tweet's own id."""
+    return F.array_except(ids, F.array(F.lit(None).cast(BIGINT)))

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators.evaluation import materialize
@@ -18,9 +18,13 @@ _SUPERSEDED = "_superseded"
 
 
 def remove_rows(
-    spark: SparkSession, table: str, mark: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, table: str, key: Column, mark: Callable[[DataFrame], DataFrame]
 ) -> list[str]:
-    """Rewrite each folder of `table` in which `mark` flags any row as `is_removed`.
+    """Rewrite each folder of `table` in which `mark` finds any row to remove.
+
+    `mark` gets the stored rows, reduced to their `place` and `key`, and returns those that must go.
+    It decides by the key alone, and never picks a null one. The table is searched once, and only
+    the folders with such rows are read again.
 
     All replacements are written first, then swapped in one by one. A call that is cut short leaves
     the table readable, and the next one completes it. Folders keep their names, so a named load
@@ -34,7 +38,7 @@ def remove_rows(
         raise FileNotFoundError(f"there is no table {table}")
     try:
         _swap_in_replacements(root)
-        _write_replacements(root, mark)
+        _write_replacements(root, key, mark)
         _swap_in_replacements(root)
     finally:
         if name := TableName.parse(spark, table):
@@ -52,7 +56,7 @@ def _stored_rows(root: Location) -> DataFrame | None:
     def reader() -> DataFrameReader:
         return root.spark.read.option("recursiveFileLookup", True)
 
-    if reader().format("binaryFile").load(root.path).select("path").isEmpty():
+    if reader().format("binaryFile").load(root.path).select("path").first() is None:
         return None
     # Parts are counted instead of characters, because one URI can be spelt in several ways.
     depth = len([part for part in root.uri().split("/") if part])
@@ -61,19 +65,27 @@ def _stored_rows(root: Location) -> DataFrame | None:
     return reader().parquet(root.path).withColumn("place", F.array_join(place, "/"))
 
 
-def _write_replacements(root: Location, mark: Callable[[DataFrame], DataFrame]) -> None:
+def _write_replacements(
+    root: Location, key: Column, mark: Callable[[DataFrame], DataFrame]
+) -> None:
     if (rows := _stored_rows(root)) is None:
         return
-    affected = materialize(mark(rows).where("is_removed").select("place").distinct())
-    if not affected.row_count:
+    keyed, found = rows.withColumn("key", key), Observation()
+    marked = mark(keyed.select("place", "key"))
+    marked = marked.observe(found, F.collect_set("place").alias("places"))
+    doomed = materialize(marked.select("key").distinct())
+    if not doomed.row_count:
         return
-    rewritten = mark(lookup(rows, affected, ["place"], "left_semi")).where(~F.col("is_removed"))
+    places = found.get["places"]
+    # A place follows from the file's path, so Spark does not open the files of other places.
+    affected = keyed.where(F.col("place").isin(places))
+    rewritten = lookup(affected, doomed, ["key"], "left_anti")
     with draft_folder(root) as draft:
         encoded = rewritten.select(*rows.columns).withColumn("place", F.hex("place"))
         encoded.write.partitionBy("place").parquet(f"{draft.path}/rows")
         # A place that loses all its rows is replaced by an empty folder.
-        for (place,) in affected.rows.select(F.hex("place")).toLocalIterator():
-            (draft / f"rows/place={place}").make_folder()
+        for place in places:
+            (draft / f"rows/place={place.encode().hex().upper()}").make_folder()
         draft.publish("rows", root / f"{_REPLACEMENTS}/{uuid.uuid4()}")
 
 

@@ -1,9 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from feedmill.plans.inputs import INPUT_TABLES
 from feedmill.session import build_session, default_settings
@@ -72,6 +72,19 @@ def as_if_huge(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def writes_reading(monkeypatch) -> Callable[[str], int]:
+    """Tells how many of the test's writes so far have had files at or below a path as input."""
+    inputs = []
+
+    def record(writer, rows, create=DataFrameWriter.__init__):
+        inputs.append(rows.inputFiles())
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return lambda path: sum(any(path in file for file in files) for files in inputs)
+
+
 @pytest.fixture(params=["small", "huge"])
 def either_size(request) -> None:
     if request.param == "huge":

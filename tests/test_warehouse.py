@@ -11,6 +11,7 @@ from feedmill.jobs import count_tables, current_tweets, raw_table
 from feedmill.jobs.erasure import erase_tweets
 from feedmill.jobs.staged_loads import load_prices
 from feedmill.schemas import DEAD_LETTER, DELETION_NOTICE, DELIVERY, QUOTE, RAW_TWEET, SOURCE_COUNT
+from feedmill.sources import rewriting
 from feedmill.sources.storage import Location
 from feedmill.sources.tables import (
     AppendTable,
@@ -142,3 +143,49 @@ def test_files_of_other_runs_are_set_aside_and_reported_not_deleted(spark, tmp_p
     assert bag(read_table(spark, f"{tmp_path}/raw", RAW_TWEET), "id") == {(2,): 1, (3,): 1}
     assert list(files_below(leftover).values()) == [old]
     assert (tmp_path / "raw" / "untouched.parquet").is_file()
+
+
+def test_an_erasure_reads_a_table_once_each_to_link_search_and_rewrite(
+    spark, tmp_path, writes_reading
+):
+    raw = f"{tmp_path}/raw"
+    write_rows(f"{raw}/load=a/rows.parquet", [{"id": 1}, {"id": 2}], RAW_TWEET)
+    erase_tweets(notices(spark, 1), [raw], [], f"{tmp_path}/ledger")
+    assert writes_reading(raw) == 3
+    assert bag(read_table(spark, raw, RAW_TWEET), "id") == {(2,): 1}
+
+
+def test_the_rewrite_does_not_open_folders_without_erased_rows(spark, tmp_path, monkeypatch):
+    raw, clean = tmp_path / "raw", tmp_path / "raw" / "load=b" / "rows.parquet"
+    write_rows(raw / "load=a" / "rows.parquet", [{"id": 1}, {"id": 2}], RAW_TWEET)
+    write_rows(clean, [{"id": 3}], RAW_TWEET)
+    intact = clean.read_bytes()
+
+    def spoil_after_the_search(parent: Location, create=rewriting.draft_folder):
+        # This damage is made up for the test: it fails any further read of the file.
+        clean.write_bytes(bytes(len(intact)))
+        return create(parent)
+
+    monkeypatch.setattr(rewriting, "draft_folder", spoil_after_the_search)
+    erase_tweets(notices(spark, 1), [str(raw)], [], f"{tmp_path}/ledger")
+    clean.write_bytes(intact)
+    assert bag(read_table(spark, str(raw), RAW_TWEET), "id") == {(2,): 1, (3,): 1}
+
+
+def test_erasure_of_nulls_repeats_and_oddly_named_folders(spark, tmp_path, either_size):
+    raw, aside, empty = (f"{tmp_path}/{name}" for name in ("raw", "aside", "empty"))
+    staying = [(None, None, None), (None, [], None), (None, [None], None), (None, [5, 5], 5)]
+    going = [(None, None, 1), (None, [1, None, 1, 2], None), (None, [2], 2), (None, [], 2)]
+    write_rows(f"{raw}/load=a b%20é+/rows.parquet", (staying + going) * 9, RAW_TWEET)
+    write_rows(f"{raw}/load=emptied/rows.parquet", going, RAW_TWEET)
+    write_rows(f"{empty}/rows.parquet", [], RAW_TWEET)
+    # These broken payloads are made up for the test.
+    payloads = [None, b"", b"{5 5", b"9" * 30, b"{2 5 2", b"9" * 30 + b" 1"]
+    letters = [{"delivery_id": number, "payload": it} for number, it in enumerate(payloads)]
+    write_rows(f"{aside}/load=a/rows.parquet", letters * 2, DEAD_LETTER)
+
+    erase_tweets(notices(spark, 1, 1, None), [raw, empty], [aside], f"{tmp_path}/ledger")
+    assert bag(read_table(spark, raw, RAW_TWEET)) == bag(frame(spark, staying * 9, RAW_TWEET))
+    left = bag(read_table(spark, aside, DEAD_LETTER), "delivery_id")
+    assert left == {(number,): 2 for number in range(4)}
+    assert read_table(spark, empty, RAW_TWEET).isEmpty()
