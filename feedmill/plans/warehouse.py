@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from feedmill.functions.times import utc_day
 from feedmill.jobs import current_tweets, erasure, raw_table, staged_loads
 from feedmill.operators.evaluation import materialize
+from feedmill.operators.prices import DOWNLOAD_ORDER, latest_quotes, select_quotes
 from feedmill.plans.inputs import ARCHIVE, DELIVERIES, NOTICES, QUOTES
 from feedmill.plans.prices import RUN_DATE
-from feedmill.schemas import DEAD_LETTER, RAW_TWEET
+from feedmill.schemas import DEAD_LETTER, RAW_TWEET, TRACKED_TICKERS
 from feedmill.sources.catalog import TableName
 from feedmill.sources.scratch import scratch_dataset, scratch_folder
 from feedmill.sources.tables import AppendTable, read_table
@@ -30,6 +31,9 @@ def warehouse_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, counted = f"{tweets}.raw_tweets", f"{tweets}.source_counts"
     prices = f"{scratch_dataset(spark, 'stock_dataset')}.stock_data_table"
     topic, quotes = DELIVERIES.path(data_dir), QUOTES.read(spark, data_dir)
+    # The loads differ only in their first day, so they share one search for the latest closes.
+    tracked = select_quotes(quotes, TRACKED_TICKERS, min(FIRST_PRICE_DAYS), RUN_DATE)
+    closes = materialize(latest_quotes(tracked, ["adj_close", *DOWNLOAD_ORDER])).rows
 
     def daily_totals(table: str, day: Column, total: Column) -> DataFrame:
         name = F.lit(table.rpartition(".")[2]).alias("table_name")
@@ -45,7 +49,7 @@ def warehouse_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         for job in jobs:
             job.wait()
         days = {"start": first_day, "run_date": RUN_DATE}
-        staged_loads.load_prices(quotes, prices, f"{out}/staging", **days, retry_delay_seconds=0)
+        staged_loads.load_prices(closes, prices, f"{out}/staging", **days, retry_delay_seconds=0)
         state = (
             daily_totals(raw, utc_day("created_at"), F.count("*"))
             .union(daily_totals(counted, utc_day("window_start"), F.sum("tweet_count")))

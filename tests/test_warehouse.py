@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedmill.jobs import count_tables, current_tweets, raw_table
 from feedmill.jobs.erasure import erase_tweets
 from feedmill.jobs.staged_loads import load_prices
+from feedmill.plans.inputs import DELIVERIES, QUOTES
+from feedmill.plans.warehouse import warehouse_named_tables
 from feedmill.schemas import DEAD_LETTER, DELETION_NOTICE, DELIVERY, QUOTE, RAW_TWEET, SOURCE_COUNT
 from feedmill.sources import rewriting
 from feedmill.sources.storage import Location
@@ -72,6 +74,34 @@ def test_a_resumed_export_appends_to_a_named_table(spark, tmp_path, address, nam
     assert spark.table(name).columns == RAW_TWEET.names
 
 
+def test_both_price_loads_share_one_search_of_the_quotes(
+    spark, tmp_path, monkeypatch, writes_reading
+):
+    january, march, april = (datetime.date(2023, month, 2) for month in (1, 3, 4))
+    quotes = [
+        quote(1, "AMZN", january, 1.0),
+        quote(2, "MSFT", march, 2.0, fetched=9),
+        quote(3, "MSFT", march, 3.0, fetched=8),
+        quote(4, "GOOGL", april, None),
+        quote(5, "IBM", march, 5.0),
+        quote(6, None, march, 6.0),
+        quote(7, "AMZN", None, 7.0),
+    ]
+    write_rows(QUOTES.path(tmp_path), quotes * 2, QUOTE)
+    write_rows(DELIVERIES.path(tmp_path), [], DELIVERY)
+    loaded = []
+
+    def replace_and_note(table, rows, replace=SnapshotTable.replace):
+        replace(table, rows)
+        loaded.append(bag(table.read()))
+
+    monkeypatch.setattr(SnapshotTable, "replace", replace_and_note)
+    warehouse_named_tables(spark, str(tmp_path))
+    later = [(march, None, None, 2.0), (april, None, None, None)]
+    assert loaded == [Counter([(january, 1.0, None, None), *later]), Counter(later)]
+    assert writes_reading(QUOTES.path(tmp_path)) == 1
+
+
 def test_existing_parquet_tables_are_written_to_and_others_refused(spark):
     old, new = (frame(spark, [{"id": number, "lang": "en"}], RAW_TWEET) for number in (1, 2))
     for name in ("grown", "replaced"):
