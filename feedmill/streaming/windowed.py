@@ -15,7 +15,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,12 +109,12 @@ class _WindowedJob(StreamJob, abc.ABC):
         self._finish_settlement()
         if load > self._progress.load:
             with cached(batch) as rows:
+                latest = self._latest_arrivals(rows)
                 folders = self._hold(self._reduce(rows), load)
-                latest = rows.agg(*(F.unix_micros(F.max(name)) for name in self._arrivals)).first()
                 if self._set_aside:
                     self._set_aside(rows, load)
             arrivals = dict(self._progress.arrivals)
-            for name, time in zip(self._arrivals, latest):
+            for name, time in latest.items():
                 if time is not None:
                     arrivals[name] = max(time, arrivals.get(name, time))
             waiting = sorted({*self._progress.waiting, *folders})
@@ -122,6 +122,14 @@ class _WindowedJob(StreamJob, abc.ABC):
         if self._run.until == Until.STOPPED:
             self._settle_to(self._clock())
 
+    def _latest_arrivals(self, rows: DataFrame) -> dict[str, int | None]:
+        """Each input's latest arrival. It takes one pass, which also fills the cache of `rows`."""
+        seen = Observation()
+        latest = [F.unix_micros(F.max(name)).alias(name) for name in self._arrivals]
+        times = rows.select(*self._arrivals).observe(seen, *latest)
+        times.write.format("noop").mode("append").save()
+        return seen.get
+
     def _clock(self) -> int:
         if self._run.disorder_seconds is None:
             return -_END_OF_TIME

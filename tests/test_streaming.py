@@ -253,6 +253,33 @@ def test_a_following_job_loses_nothing_of_an_unordered_backlog(spark, tmp_path,
     assert_result(spark, case, tmp_path, awkward_dir)
 
 
+def test_a_counted_batch_needs_no_extra_job_for_its_clock(spark, tmp_path):
+    write_rows(tmp_path / "topic" / "0.parquet", [delivery(1, 1, 1, WEB)], DELIVERY)
+    run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
+    job = counts.count_sources(spark, *(f"{tmp_path}/{it}" for it in ("topic", "out", "bad")), run)
+    job.wait()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    # One job decodes the batch, two count it, and one sets the dead letters aside.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(job.query.runId)) == 4
+
+
+def test_uncounted_deliveries_move_the_clock_and_those_without_arrival_do_not(spark, tmp_path):
+    topic, out, aside = (f"{tmp_path}/{name}" for name in ("topic", "out", "aside"))
+    run = StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP, disorder_seconds=0)
+    batches = [
+        [delivery(1, 1, 1, WEB)] * 2,
+        [],
+        [delivery(2, 90, 90, WEB) | {"delivered_at": None}],
+        [delivery(3, 90, 90, {})],
+    ]
+    written = []
+    for number, rows in enumerate(batches):
+        write_rows(f"{topic}/{number}.parquet", rows, DELIVERY)
+        counts.count_sources(spark, topic, out, aside, run).wait()
+        written.append(bag(counts.read_counts(spark, out), "source", "tweet_count"))
+    assert written == [{}, {}, {}, {("Web", 2): 1}]
+
+
 def test_the_count_sets_each_dead_letter_aside_once(spark, tmp_path, awkward_dir, monkeypatch):
     def append_and_crash(table, rows, load=None, append=AppendTable.append):
         append(table, rows, load)
