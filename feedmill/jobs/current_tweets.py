@@ -33,25 +33,20 @@ def seed_keyed_tweets(tweets: DataFrame, table: str, rows_without_id: str) -> Da
     """
     spark = tweets.sparkSession
     keyed = keyed_tweet_table(spark, table)
+    quarantine = AppendTable(spark, rows_without_id, RAW_TWEET).create_if_absent()
     scalars = ("created_at", "lang", "source", "text")
     order = F.struct(
-        *(_nulls_last(F.col(name)).alias(name) for name in scalars),
+        *(part for name in scalars for part in (F.isnull(name), name)),
         F.transform("edit_history_tweet_ids", _nulls_last).alias("history"),
     )
-    keyed.seed(
-        tweets.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min(order).alias("least"))
-        .select(
-            "id",
-            *(F.col(f"least.{name}.value").alias(name) for name in scalars),
-            F.col("least.history.value").alias("edit_history_tweet_ids"),
-            F.lit(None).cast(TIMESTAMP).alias("publish_time"),
-            F.lit(None).cast(BIGINT).alias("delivery_id"),
-        )
+    least = F.min(order)
+    winner = F.struct(
+        *(least[name].alias(name) for name in scalars),
+        least["history"]["value"].alias("edit_history_tweet_ids"),
+        F.lit(None).cast(TIMESTAMP).alias("publish_time"),
+        F.lit(None).cast(BIGINT).alias("delivery_id"),
     )
-    quarantine = AppendTable(spark, rows_without_id, RAW_TWEET).create_if_absent()
-    quarantine.append(tweets.where(F.col("id").isNull()))
+    keyed.seed(tweets.select(*RAW_TWEET.names), winner, keyless=quarantine)
     return keyed.read()
 
 

@@ -34,6 +34,9 @@ KEPT_VERSIONS = 20
 # A merge into at most this many shards lets every task write to each, which saves a shuffle.
 FEW_SHARDS = 32
 
+# The folder to which Spark writes the rows whose shard is null.
+_NO_SHARD = "shard=__HIVE_DEFAULT_PARTITION__"
+
 FILE_MEMORY_SETTING = "spark.feedmill.rememberFilesDays"
 DEFAULT_FILE_MEMORY_DAYS = 36_500
 
@@ -303,12 +306,18 @@ class KeyedTable(_Table):
         self._shard = shard
         self._own_versions: list[OwnFolder] = []
 
-    def seed(self, rows: DataFrame) -> None:
-        """Fill a new table."""
+    def seed(
+        self, rows: DataFrame, winner: Column | None = None, keyless: AppendTable | None = None
+    ) -> None:
+        """Fill a new table in one pass over `rows`.
+
+        `winner` takes the place of the precedence: it aggregates a key's rows to a struct of their
+        values. If `keyless` is given, all rows whose shard is null go to that table instead.
+        """
         if self.location.holds("version=*"):
             raise FileExistsError(f"{self.path} already holds a table")
-        winners = self._winners(rows, F.lit("kept"))
-        self._write(_spread_for_writing(winners, "shard"), _next_version(self.location))
+        winners = self._winners(rows, F.lit("kept"), winner, spare_keyless=keyless is not None)
+        self._write(_spread_for_writing(winners, "shard"), _next_version(self.location), keyless)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert `updates`, which may hold any number of rows per key."""
@@ -332,20 +341,51 @@ class KeyedTable(_Table):
         self._write(winners if is_narrow else _spread_for_writing(winners, "shard"), target)
         self._remove_own_superseded_versions()
 
-    def _winners(self, rows: DataFrame, outcome: Column) -> DataFrame:
-        winner = F.max_by(F.struct(*self._values), self._precedence)
-        winners = (
-            rows.groupBy(*self._key)
-            .agg(winner.alias("winner"), outcome.alias("outcome"))
-            .select(*self._key, "winner.*", "outcome")
-        )
+    def _winners(
+        self,
+        rows: DataFrame,
+        outcome: Column,
+        winner: Column | None = None,
+        spare_keyless: bool = False,
+    ) -> DataFrame:
+        if winner is None:
+            winner = F.max_by(F.struct(*self._values), self._precedence)
+        results = winner.alias("winner"), outcome.alias("outcome")
+        if spare_keyless:
+            winners = self._reduce_all_but_keyless(rows, results)
+        else:
+            winners = rows.groupBy(*self._key).agg(*results).select("*", "winner.*")
         return self._conform(winners).withColumn("shard", self._shard)
 
-    def _write(self, sharded: DataFrame, target: Location) -> None:
+    def _reduce_all_but_keyless(self, rows: DataFrame, results: Sequence[Column]) -> DataFrame:
+        """One row per key, and every row without a shard as it is.
+
+        The latter are grouped by their values and their partition, and then repeated by their
+        count. So they spread over all tasks, in the same way on every retry.
+        """
+        is_keyless = self._shard.isNull()
+        values = [name for name in rows.columns if name not in self._key]
+        copies = F.when(is_keyless, F.count("*")).otherwise(1).cast("int")
+        return (
+            rows.withColumn("spared", F.when(is_keyless, F.struct(F.spark_partition_id(), *values)))
+            .withColumns({name: F.when(~is_keyless, F.col(name)) for name in values})
+            .groupBy(*self._key, "spared")
+            .agg(*results, copies.alias("copies"))
+            .select("*", "winner.*", F.explode(F.array_repeat(F.lit(True), "copies")))
+            .withColumns({name: F.coalesce(f"spared.{name}", name) for name in values})
+        )
+
+    def _write(
+        self, sharded: DataFrame, target: Location, keyless: AppendTable | None = None
+    ) -> None:
         with draft_folder(self.location) as draft:
             sharded.write.partitionBy("shard").parquet(f"{draft.path}/rows")
+            if has_keyless := keyless is not None and draft.holds(f"rows/{_NO_SHARD}"):
+                (draft / f"rows/{_NO_SHARD}").move_to(draft / "keyless")
             self._mark(_VERSIONED)
             self._own_versions.append(draft.publish("rows", target))
+            if has_keyless:
+                keyless.append(read_table(self.spark, f"{draft.path}/keyless", self.schema))
         logger.info("wrote the changed shards as %s", target.path)
 
     def _remove_own_superseded_versions(self) -> None:

@@ -136,6 +136,29 @@ def test_compaction_reads_its_source_once(spark, tmp_path):
     assert rows_read.value == 3
 
 
+def test_seeding_reads_its_source_once(spark, tmp_path, writes_reading):
+    write_rows(ARCHIVE.path(tmp_path), [{"id": 1}, {"id": None}], RAW_TWEET)
+    archive = ARCHIVE.read(spark, tmp_path)
+    current_tweets.seed_keyed_tweets(archive, f"{tmp_path}/table", f"{tmp_path}/no_id")
+    assert writes_reading(ARCHIVE.path(tmp_path)) == 1
+
+
+@pytest.mark.parametrize(("with_id", "without_id"), [(2, 9), (1, 0), (0, 1), (0, 0)])
+def test_seeding_keeps_the_least_row_of_an_id_and_every_row_without_one(
+    spark, tmp_path, with_id, without_id
+):
+    least = [(at(1), [2, 1], 1, "en", None, ""), (None, None, 2), (None, [], -3)]
+    greater = [(None, [], 1, "de", "Web", ""), (at(1), [2, None], 1, "en", None, "")]
+    greater += [(at(1), [], 1, "en", None, None), (None, [], 2)]
+    keyless = [(None, None), (None, []), (None, [None]), (at(0), [1], None, "en", "Web", "a")]
+    rows = (greater + least) * with_id + keyless * without_id
+    table, no_id = f"{tmp_path}/table", f"{tmp_path}/no_id"
+    seeded = current_tweets.seed_keyed_tweets(frame(spark, rows, RAW_TWEET), table, no_id)
+    assert bag(seeded, *RAW_TWEET.names) == bag(frame(spark, least if with_id else [], RAW_TWEET))
+    set_aside = bag(read_table(spark, no_id, RAW_TWEET))
+    assert set_aside == bag(frame(spark, keyless * without_id, RAW_TWEET))
+
+
 def test_merging_messages_again_changes_no_tweet(spark, tmp_path, awkward_dir):
     table, aside, no_id = (f"{tmp_path}/{name}" for name in ("table", "aside", "no_id"))
     archive, backlog = ARCHIVE.read(spark, awkward_dir), DELIVERIES.read(spark, awkward_dir)
